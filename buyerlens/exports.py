@@ -7,16 +7,23 @@ from buyerlens.operators.cleaning import clean_table, type_table
 from buyerlens.session import configure, in_parallel
 from buyerlens.sources.csv_files import csv_sink
 from buyerlens.sources.csv_text import LANDING_SCHEMA
+from buyerlens.sources.files import Files
 from buyerlens.sources.scratch import scratch_folder
-from buyerlens.tables import CUSTOMERS, ITEMS, MESSAGE, ORDERS, PAYMENTS, PURCHASED_AT, REVIEWS, TABLES, TableSpec
+from buyerlens.sources.warehouse import SILVER, SILVER_STATUS, require_audited_silver
+from buyerlens.tables import CUSTOMERS, ITEMS, MESSAGE, ORDERS, PAYMENTS, PURCHASED_AT, REVIEWS, TABLE_KEYS, TABLES, TableSpec
 
 
 class Exports:
-    """The ``raw_<table>.parquet`` and ``landing_files.parquet`` tables of one folder."""
+    """The ``raw_<table>.parquet`` and ``landing_files.parquet`` tables of one folder.
+
+    The folder may also be a warehouse. The five clean tables are then read from Silver, so that many
+    reports can run without cleaning the exports again each time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
+        self._has_silver = Files(spark).exists(f"{folder}/{SILVER_STATUS}")
 
     def _path(self, spec: TableSpec) -> str:
         return f"{self.folder}/raw_{spec.name}.parquet"
@@ -46,6 +53,9 @@ class Exports:
     def clean(self, spec: TableSpec, *needed: str) -> DataFrame:
         """One usable row per key. Naming the ``needed`` columns spares reading those after them."""
         spec = spec.narrowed(*needed) if needed else spec
+        if self._has_silver and spec.name in TABLE_KEYS:
+            require_audited_silver(self.spark, self.folder)
+            return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{SILVER}/{spec.name}")
         return clean_table(self.raw(spec), spec)
 
     def feature_inputs(self) -> dict[str, DataFrame]:

@@ -6,21 +6,17 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from buyerlens.errors import DataError, IncompleteInputError
+from buyerlens.errors import DataError
 from buyerlens.plans.bronze import FILE_PATTERN, ingest
 from buyerlens.quality.keys import key_gate
 from buyerlens.session import in_parallel
 from buyerlens.sources.files import Files
-from buyerlens.sources.warehouse import BRONZE, SILVER, Warehouse
+from buyerlens.sources.warehouse import AUDITED, BRONZE, LOADING, SILVER, SILVER_STATUS, Warehouse, require_audited_silver
 from buyerlens.tables import TABLE_KEYS
 
 Result = TypeVar("Result")
 log = logging.getLogger(__name__)
 
-# Five tables cannot be replaced in one step, so a note beside them says whether they belong together.
-STATUS_NOTE = "_STATUS"
-LOADING, AUDITED = "loading", "audited"
-
 
 def retry_once(step: Callable[[], Result]) -> Result:
     """Run a step that replaces its output, and run it again if it fails for any reason but bad data."""
@@ -41,7 +37,7 @@ def load_silver(warehouse: Warehouse, source: str, pattern: str = FILE_PATTERN)
 
 def replace_silver(warehouse: Warehouse, store: Callable[[str], DataFrame]) -> DataFrame:
     """Have ``store`` replace each Silver table by name, audit what it stored, and release Silver if that passes."""
-    files, status = Files(warehouse.spark), warehouse.path(SILVER, STATUS_NOTE)
+    files, status = Files(warehouse.spark), warehouse.path(SILVER_STATUS)
     files.write_note(status, LOADING)
     stored = in_parallel(warehouse.spark, lambda name: retry_once(lambda: store(name)), TABLE_KEYS)
     audit = retry_once(lambda: key_gate(dict(zip(TABLE_KEYS, stored)), TABLE_KEYS))
@@ -51,6 +47,5 @@ def replace_silver(warehouse: Warehouse, store: Callable[[str], DataFrame]) -> D
 
 def read_silver(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The Silver tables by name. Fails if their last load stopped halfway or didn't pass its audit."""
-    if Files(warehouse.spark).read_note(warehouse.path(SILVER, STATUS_NOTE)) != AUDITED:
-        raise IncompleteInputError(f"{warehouse.path(SILVER)} holds no finished and audited load")
+    require_audited_silver(warehouse.spark, warehouse.root)
     return {name: warehouse.read(SILVER, name) for name in TABLE_KEYS}

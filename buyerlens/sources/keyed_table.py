@@ -43,6 +43,10 @@ class KeyedTable:
         self.compact_after = compact_after
         self._files = Files(spark)
 
+    def exists(self) -> bool:
+        """Whether any write to the table has finished."""
+        return bool(self._live_versions())
+
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows or, for a stream batch that may be a replay, the rows as that batch first found them."""
         live = self._live_versions(before_batch)

@@ -13,6 +13,16 @@ from buyerlens.sources.scratch import scratch_folder
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
+# Five tables cannot be replaced in one step, so a note beside them says whether they belong together.
+SILVER_STATUS = f"{SILVER}/_STATUS"
+LOADING, AUDITED = "loading", "audited"
+
+
+def require_audited_silver(spark: SparkSession, root: str) -> None:
+    """Fail unless the last Silver load under ``root`` ran to its end and passed its audit."""
+    if Files(spark).read_note(f"{root}/{SILVER_STATUS}") != AUDITED:
+        raise IncompleteInputError(f"{root}/{SILVER} holds no finished and audited load")
+
 
 def table_scan(spark: SparkSession, table: str, path: str | None = None) -> DataFrame:
     """Read a named table. If the catalog doesn't know it, as without a metastore, register it from ``path``."""

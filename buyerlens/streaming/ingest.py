@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from buyerlens.functions.dates import SECONDS_PER_DAY, elapsed_seconds
 from buyerlens.operators.cleaning import has_key, type_table, usable_rows
-from buyerlens.plans.upsert import merge_order_updates, orders_table
+from buyerlens.plans.upsert import merge_order_updates, orders_table, seed_orders
 from buyerlens.sources.csv_text import read_records, zero_byte_files
 from buyerlens.streaming.job import StreamJob, first_arrivals
 from buyerlens.tables import ITEMS, ORDER_STATUSES, ORDER_UPDATES, ORDERS, TableSpec
@@ -61,11 +61,16 @@ class KeyedIngest(StreamJob):
 
 
 class OrdersUpsert(StreamJob):
-    """Merge each batch of order updates into ``orders``. An older version that arrives later changes nothing."""
+    """Merge each batch of order updates into the stored orders, which begin as ``clean_orders``.
 
-    def __init__(self, spark: SparkSession, output: str):
+    An older version that arrives later changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, clean_orders: DataFrame):
         super().__init__(spark, output)
         self.orders = orders_table(spark, f"{output}/orders")
+        if not self.orders.exists():
+            seed_orders(self.orders, clean_orders)
 
     def prepare(self, raw_updates: DataFrame) -> DataFrame:
         return raw_updates

@@ -7,7 +7,6 @@ and start it on ``read_feed``.
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.exports import Exports
-from buyerlens.plans.upsert import seed_orders
 from buyerlens.sources.scratch import scratch_folder, scratch_table
 from buyerlens.streaming.feeds import replay
 from buyerlens.streaming.ingest import FeedMonitor, FileIngest, KeyedIngest, OrdersUpsert
@@ -29,8 +28,8 @@ def stream_ingest_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored orders, kept current from the update feed."""
-    exports, job = Exports(spark, folder), OrdersUpsert(spark, scratch_folder(spark, "orders"))
-    seed_orders(job.orders, exports.clean(ORDERS))
+    exports = Exports(spark, folder)
+    job = OrdersUpsert(spark, scratch_folder(spark, "orders"), exports.clean(ORDERS))
     return replay(job, exports.delivered(ORDER_UPDATES))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.definitions import definition, self_contained
 from buyerlens.features.store import GENERATED_AT
+from buyerlens.sources.summaries import summary_table
 
 # Queries whose result is stated by a SQL file of another name.
 DEFINED_BY = {
@@ -35,6 +36,12 @@ DEFINED_BY = {
     "stream_unreviewed_orders": "unreviewed_orders",
 }
 
+SPREAD_OUT = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 5,
+}
+
 
 def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -53,6 +60,10 @@ def sql_rows(db, statement: str) -> list[tuple]:
     return db.sql(self_contained(statement)).fetchall()
 
 
+def table(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
+    return summary_table(spark, records, schema)
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """All rows in a fixed order, with times as naive UTC whatever the machine's time zone."""
     columns = [column.to_pylist() for column in df.toArrow().columns]
