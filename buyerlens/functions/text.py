@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text made only of code points below the combining marks is already composed.
-_MAY_BE_DECOMPOSED = r"[^\x00-˿]"
+_MAY_BE_DECOMPOSED = r"[^\x00-\u02ff]"
 _LETTERS = r"\p{L}++"
 
 

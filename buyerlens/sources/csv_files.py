@@ -48,7 +48,7 @@ def _file_headers(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
     numbered = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("line"))
     first_lines = (
-        numbered.where(F.btrim("value", F.lit(" ﻿")) != "")
+        numbered.where(F.btrim("value", F.lit(" \ufeff")) != "")
         .groupBy("file_path")
         .agg(F.min_by("value", "line").alias("csv_text"))
     )

@@ -13,7 +13,7 @@ LANDING_SCHEMA = "file_id bigint, drop_id bigint, source_table string, landed_at
 
 # A quote opens a quoted stretch only at the start of a field; anywhere else it is an ordinary character.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
-_RECORD = rf"(?:\A﻿)?+(?!\A﻿)(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"(?:\A\ufeff)?+(?!\A\ufeff)(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
 _TERMINATED_FIELD = rf"({_FIELD}),"
 
 

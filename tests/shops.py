@@ -120,7 +120,7 @@ def awkward_shop(seed: int = 7, order_count: int = 420) -> Shop:
 
     def review() -> tuple:
         asked = datetime(2023, pick(1, 6, 12), 4)
-        message = pick(None, "Não veio", "não gostei, \"ruim\"\r\nmesmo", "ótimo 👍", "\n", "null", "bom\\")
+        message = pick(None, "Não veio", "na\u0303o gostei, \"ruim\"\r\nmesmo", "ótimo 👍", "\n", "null", "bom\\")
         return (hot("r", 300), hot("o", order_count + 9), pick(*"1234556", "4.7", "x"), None, message, time(asked, 2), time(asked, 20))
 
     def update() -> tuple:
@@ -162,6 +162,6 @@ def _landing_files(shop: Shop, dice: random.Random) -> list[tuple]:
                     records.append(dice.choice([values] * 6 + [values[:2], [*values, "surplus"], []]))
                 framing = {"lineterminator": dice.choice(["\n", "\r\n"]), "quoting": dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])}
                 text = csv_text(header, records, **framing)
-                text = dice.choice([text] * 9 + ["﻿" + text, "\n" + text, text.rstrip("\r\n"), ""])
+                text = dice.choice([text] * 9 + ["\ufeff" + text, "\n" + text, text.rstrip("\r\n"), ""])
                 files.append((len(files), drop, spec.name, datetime(2024, 1, 1 + drop), text))
     return files

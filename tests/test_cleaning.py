@@ -15,9 +15,9 @@ from tests.support import assert_same_rows, rows, settings, table
 READINGS = {
     read_text: {" a ": "a", "   ": None, "": None, "\ta": "\ta", " a\n ": "a\n", "\xa0": "\xa0"},
     read_integer: {
-        **dict.fromkeys(["4", "+4", "04", "4.0", "4.7", "\t4\n", "0000000000004"], 4),
+        **dict.fromkeys(["4", "4 ", "+4", "04", "4.0", "4.7", "\t4\n", "0000000000004"], 4),
         **{"-4.7": -4, "2147483647": 2147483647, "-2147483648": -2147483648},
-        **dict.fromkeys(["1e2", "x", "2147483648", "99999999999", "4 4", "4\xa0", "4 ", "٤", "", "-"]),
+        **dict.fromkeys(["1e2", "x", "2147483648", "99999999999", "4 4", "4\xa0", "4\u2028", "٤", "", "-"]),
     },
     read_amount: {
         **{"1.5": 1.5, "1e2": 100.0, "-1.5E-1": -0.15, "+.5": 0.5, "5.": 5.0, "\t2\r\n": 2.0, "-0.00": 0.0},

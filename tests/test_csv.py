@@ -31,7 +31,7 @@ def landed(folder: str, *specs: TableSpec) -> list[dict]:
     names = [spec.name for spec in specs]
     files = [file for file in pq.read_table(f"{folder}/landing_files.parquet").to_pylist() if file["source_table"] in names]
     for file in files:
-        lines = [line for line in csv.reader(io.StringIO(file["csv_text"].removeprefix("﻿"), newline="")) if line]
+        lines = [line for line in csv.reader(io.StringIO(file["csv_text"].removeprefix("\ufeff"), newline="")) if line]
         header, *records = lines or [[]]
         columns = SPECS[file["source_table"]].columns
         bound = [tuple(dict(zip(header, record)).get(name) or None for name in columns) for record in records]
@@ -89,7 +89,7 @@ def test_streamed_files_are_each_taken_once(spark, folder):
 
 def test_very_long_fields_and_stray_quotes(spark):
     long = 'a "quoted", broken\nline ' * 20_000
-    texts = ['a,b\n"' + long.replace('"', '""') + '",x', 'a,b\n5" disk,"""y"""\n,\n', "﻿", "﻿\r\nb\r\n1"]
+    texts = ['a,b\n"' + long.replace('"', '""') + '",x', 'a,b\n5" disk,"""y"""\n,\n', "\ufeff", "\ufeff\r\nb\r\n1"]
     files = table(spark, "file_id int, csv_text string", enumerate(texts))
     assert_same_rows(read_records(files, ["a", "b"]), [(0, long, "x"), (1, '5" disk', '"y"'), (1, None, None), (3, None, "1")])
 
@@ -102,7 +102,7 @@ def test_written_text_reads_back_unchanged(spark, tmp_path):
 
 
 def test_files_of_one_folder_may_differ_in_their_columns(spark, tmp_path):
-    contents = {"plain.csv": "a,b\n1,2\n3\n4,5,6\n", "odd [name] 100%.csv": '﻿"b",a\r\n"x\ny",7\r\n', "wide.csv": "\nc,a\n8,9"}
+    contents = {"plain.csv": "a,b\n1,2\n3\n4,5,6\n", "odd [name] 100%.csv": '\ufeff"b",a\r\n"x\ny",7\r\n', "wide.csv": "\nc,a\n8,9"}
     for name, text in contents.items():
         (tmp_path / name).write_bytes(text.encode())
     expected = [("1", "2", None), ("3", None, None), ("4", "5", None), ("7", "x\ny", None), ("9", None, "8")]

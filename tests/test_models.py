@@ -164,7 +164,7 @@ def test_sentiment(spark, folder, db, tmp_path):
     assert area_under_roc(unseen.is_negative, unseen.negative_probability) >= 0.85
 
     # Made-up comments: no letters, unknown words, and one sentence in two Unicode forms.
-    texts = ["123 👍", "zzyzx qwrt", "a entrega não foi rápida", "A ENTREGA NÃO FOI RÁPIDA", "a entrega foi rápida"]
+    texts = ["123 👍", "zzyzx qwrt", "a entrega não foi rápida", "A ENTREGA NA\u0303O FOI RA\u0301PIDA", "a entrega foi rápida"]
     scores = dict(rows(comments.score_sentiment(table(spark, f"{MESSAGE} string", zip(texts)), str(tmp_path / "model"))))
     assert all(0 < score < 1 for score in scores.values()) and scores[texts[2]] == scores[texts[3]] > scores[texts[4]]
 

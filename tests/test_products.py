@@ -13,7 +13,8 @@ from buyerlens.products.centrality import page_rank, partner_counts
 from tests.support import assert_same_rows, rows, table
 
 _dice = random.Random(4)
-BASKETS = [sorted(_dice.sample("abcdefghijkl", _dice.choice([1, 1, 2, 3, 4, 9]))) for _ in range(50)] + [["lonely"]]
+BASKETS = [sorted(_dice.sample("abcdefghijkl", _dice.choice([1, 1, 2, 3, 4, 9]))) for _ in range(50)]
+BASKETS += [["lonely"], *(sorted("bdfh" + extra) for extra in ("", "a", "ac", "acl", "l", "al", "a"))]
 SUBSETS = Counter(subset for basket in BASKETS for size in range(2, 10) for subset in combinations(basket, size))
 PAIRS = {subset: count for subset, count in SUBSETS.items() if len(subset) == 2}
 
