@@ -74,7 +74,7 @@ class Exports:
 
     def valued_orders(self) -> DataFrame:
         """Valid orders with their ``payment_count`` and exact ``order_value``."""
-        return rfm.attach_order_value(self.valid_orders(), rfm.order_value(self.clean(PAYMENTS)))
+        return rfm.valued_orders(self.clean(ORDERS, PURCHASED_AT), self.clean(CUSTOMERS), self.clean(PAYMENTS))
 
     def purchases(self) -> DataFrame:
         """Valid orders with a person and a purchase time."""

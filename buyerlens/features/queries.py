@@ -31,8 +31,7 @@ def order_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Recency, frequency and spend of each person, with scores and a segment."""
-    exports = Exports(spark, folder)
-    return _store_in_gold("customer_rfm", rfm.customer_rfm(exports.valid_orders(), exports.clean(PAYMENTS)), output)
+    return _store_in_gold("customer_rfm", rfm.customer_rfm(Exports(spark, folder).valued_orders()), output)
 
 
 def customer_review_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.columns import named
-from buyerlens.functions.money import rounded_ratio
+from buyerlens.functions.money import rounded_mean
 from buyerlens.tables import LOW_SCORE, MESSAGE, PERSON
 
 REVIEW_TOTALS = ("review_count", "score_sum", "low_count", "comment_count", "comment_length_sum")
@@ -42,10 +42,10 @@ def review_aggregates() -> dict[str, Column]:
     reviews, scores, low, comments, length = (F.sum(name) for name in REVIEW_TOTALS)
     return {
         "review_count": reviews,
-        "avg_review_score": rounded_ratio(scores, reviews, 2),
-        "low_score_ratio": rounded_ratio(low, reviews, 4),
-        "comment_ratio": rounded_ratio(comments, reviews, 4),
-        "avg_comment_length": rounded_ratio(length, comments, 1),
+        "avg_review_score": rounded_mean(scores, reviews, 2),
+        "low_score_ratio": rounded_mean(low, reviews, 4),
+        "comment_ratio": rounded_mean(comments, reviews, 4),
+        "avg_comment_length": rounded_mean(length, comments, 1),
     }
 
 

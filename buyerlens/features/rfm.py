@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.features.staging import stg_orders
 from buyerlens.functions.columns import all_of, first_match, named
 from buyerlens.functions.dates import calendar_days
 from buyerlens.functions.money import exact, rounded, total
@@ -26,6 +27,7 @@ SEGMENT_RULES = {
 DEFAULT_SEGMENT = "lapsed"
 SEGMENTS = (*SEGMENT_RULES, DEFAULT_SEGMENT)
 
+VALUE_COLUMNS = ("payment_count", "order_value")
 MEASURES = ("frequency", "monetary", "first_order_ts", "last_order_ts")
 SCORES = ("r_score", "f_score", "m_score", "rfm_segment")
 RFM_COLUMNS = (PERSON, *MEASURES, "recency_days", *SCORES)
@@ -40,7 +42,16 @@ def order_value(payments: DataFrame) -> DataFrame:
 def attach_order_value(stg: DataFrame, values: DataFrame) -> DataFrame:
     """Add the columns of ``order_value`` to every order. An unpaid order stays, with zeros."""
     valued = stg.join(values, "order_id", "left")
-    return valued.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("payment_count", "order_value")})
+    return valued.withColumns({name: F.coalesce(name, F.lit(0)) for name in VALUE_COLUMNS})
+
+
+def valued_orders(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """The valid orders with their value.
+
+    Freshly cleaned orders are still partitioned by order id, so joining their payments before their
+    customers saves a shuffle.
+    """
+    return stg_orders(attach_order_value(orders, order_value(payments)), customers, extra=VALUE_COLUMNS)
 
 
 def measure_aggregates() -> dict[str, Column]:
@@ -53,9 +64,9 @@ def measure_aggregates() -> dict[str, Column]:
     }
 
 
-def rfm_measures(valued_orders: DataFrame) -> DataFrame:
-    """Per person: number of orders, spend, and first and last purchase time."""
-    return valued_orders.groupBy(PERSON).agg(*named(measure_aggregates()))
+def rfm_measures(orders: DataFrame) -> DataFrame:
+    """Per person, from ``valued_orders``: number of orders, spend, and first and last purchase time."""
+    return orders.groupBy(PERSON).agg(*named(measure_aggregates()))
 
 
 def reference_time(df: DataFrame, time: str = PURCHASED_AT) -> DataFrame:
@@ -96,7 +107,7 @@ def monetary_score(df: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
 
 
 def quantile_scores(df: DataFrame, buckets: int = SCORE_BUCKETS, group: Sequence[str] = ()) -> DataFrame:
-    """Add ``r_score`` and ``m_score`` together, from one sort, separately for each ``group``."""
+    """Add ``r_score`` and ``m_score`` together, in the same passes, separately for each ``group``."""
     return with_ntiles(df, _score_orders(), PERSON, buckets, group)
 
 
@@ -122,9 +133,9 @@ def score_persons(measures: DataFrame) -> DataFrame:
     return rfm_segment(frequency_score(recency_days(scored))).drop("ref_ts")
 
 
-def customer_rfm(stg: DataFrame, payments: DataFrame) -> DataFrame:
-    """RFM measures, scores and segment per person. Orders without a person form one row of their own."""
-    return score_persons(rfm_measures(attach_order_value(stg, order_value(payments)))).select(*RFM_COLUMNS)
+def customer_rfm(orders: DataFrame) -> DataFrame:
+    """RFM measures, scores and segment per person, from ``valued_orders``. Orders without a person form one row."""
+    return score_persons(rfm_measures(orders)).select(*RFM_COLUMNS)
 
 
 def approx_rfm_scores(measures: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:

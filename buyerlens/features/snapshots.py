@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from buyerlens.features import rfm
 from buyerlens.functions.money import rounded
-from buyerlens.operators.joins import overall
+from buyerlens.operators.joins import attach_figures
 from buyerlens.sources.parquet import replace_partitions
 from buyerlens.sources.scratch import checkpoint
-from buyerlens.sources.summaries import summary_table
+from buyerlens.sources.summaries import settled, summary_table
 from buyerlens.tables import PERSON, PURCHASED_AT
 
 NEWCOMER = "none"
@@ -35,20 +35,20 @@ def monthly_measures(purchases: DataFrame, only: Sequence[date] | None = None) -
             F.lead("month").over(timeline).alias("next_month"),
             F.sum("orders").over(timeline).alias("frequency"),
             rounded(F.sum("spend").over(timeline), 2).alias("monetary"),
-            "last_order_ts",
+            # Only the day counts, and finding it here spares doing so in every snapshot.
+            F.to_date("last_order_ts").alias("last_order_ts"),
         )
     )
 
     months = states.groupBy(F.col("month").alias("snapshot_date")).agg(F.max("last_order_ts").alias("ref_ts"))
+    calendar = settled(months.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("calendar")))
+    start, end = (F.array_position("calendar.snapshot_date", F.col(name)) for name in ("month", "next_month"))
+    covered = F.slice("calendar", start, F.coalesce(end - start, F.size("calendar")))
+    measures = (PERSON, "frequency", "monetary", "last_order_ts")
+    snapshots = attach_figures(states, calendar).select(F.inline(covered), *measures)
     if only is not None:
-        months = months.where(F.col("snapshot_date").isin(list(only)))
-    covered = F.filter(
-        "calendar",
-        lambda entry: (entry.snapshot_date >= F.col("month"))
-        & (F.isnull("next_month") | (entry.snapshot_date < F.col("next_month"))),
-    )
-    snapshots = states.withColumn("calendar", overall(months, F.collect_list(F.struct("snapshot_date", "ref_ts"))))
-    return rfm.recency_days(snapshots.select(F.inline(covered), PERSON, "frequency", "monetary", "last_order_ts"))
+        snapshots = snapshots.where(F.col("snapshot_date").isin(list(only)))
+    return rfm.recency_days(snapshots)
 
 
 def rfm_monthly_snapshots(purchases: DataFrame, only: Sequence[date] | None = None) -> DataFrame:

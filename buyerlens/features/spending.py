@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.columns import named
-from buyerlens.functions.money import exact, rounded, rounded_ratio, total
+from buyerlens.functions.money import exact, rounded, rounded_mean, rounded_ratio, total
 from buyerlens.tables import PAYMENT_TYPES, PERSON
 
 BASKET_FEATURES = ("avg_basket_size", "avg_item_price", "total_freight", "freight_to_price_ratio")
@@ -57,7 +57,7 @@ def basket_aggregates() -> dict[str, Column]:
     """The basket features as aggregates over rows of ``order_basket``. An item without a price still counts."""
     items, value, freight = F.sum("items_in_order"), F.sum("items_value"), F.sum("freight_value")
     return {
-        "avg_basket_size": rounded_ratio(items, F.count("items_in_order"), 2),
+        "avg_basket_size": rounded_mean(items, F.count("items_in_order"), 2),
         "avg_item_price": rounded_ratio(value, items, 2),
         "total_freight": rounded(freight, 2),
         "freight_to_price_ratio": rounded_ratio(freight, value, 4),
@@ -67,7 +67,7 @@ def basket_aggregates() -> dict[str, Column]:
 def installment_aggregates() -> dict[str, Column]:
     """The installment features as aggregates over rows of ``payment_totals``."""
     return {
-        "avg_installments": rounded_ratio(F.sum("installment_sum"), F.sum("installment_plans"), 2),
+        "avg_installments": rounded_mean(F.sum("installment_sum"), F.sum("installment_plans"), 2),
         "max_installments": F.max("longest_plan").cast("long"),
     }
 

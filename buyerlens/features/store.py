@@ -25,6 +25,9 @@ FEATURE_COLUMNS = (PERSON, *ADDRESS, "recency_days", *rfm.MEASURES, *rfm.SCORES,
 RELATIVE_FEATURES = ("recency_days", *rfm.SCORES)
 OWN_FEATURES = (*ADDRESS, *rfm.MEASURES, *BEHAVIOUR_FEATURES)
 
+# Whether a person has any rows of a kind, which decides the marts that they appear in.
+PRESENCE_FLAGS = {"has_items": "items_in_order", "has_payments": "payment_count", "has_reviews": "review_count"}
+
 
 def _newest_address() -> Column:
     """Aggregate: the address of the newest order. Unknown times rank oldest; ties go to the greatest order id."""
@@ -68,13 +71,13 @@ def order_facts(tables: Tables) -> DataFrame:
 
 
 def own_features(tables: Tables) -> DataFrame:
-    """Per person: the ``OWN_FEATURES``, and ``has_payments``, from one aggregation of their orders.
+    """Per person: the ``OWN_FEATURES`` and ``PRESENCE_FLAGS``, from one aggregation of their orders.
 
     The result is lazy. When only some columns are selected, Spark drops the joins and scans of the rest.
     """
     aggregates = {
         "newest": _newest_address(),
-        "has_payments": F.count("payment_count") > 0,
+        **{flag: F.count(total) > 0 for flag, total in PRESENCE_FLAGS.items()},
         **rfm.measure_aggregates(),
         **reviews.review_aggregates(),
         **spending.basket_aggregates(),
@@ -83,7 +86,7 @@ def own_features(tables: Tables) -> DataFrame:
     }
     persons = order_totals(tables).groupBy(PERSON).agg(*named(aggregates))
     address = [f"newest.{name}" for name in ADDRESS]
-    return persons.selectExpr(PERSON, *address, *rfm.MEASURES, *BEHAVIOUR_FEATURES, "has_payments")
+    return persons.selectExpr(PERSON, *address, *rfm.MEASURES, *BEHAVIOUR_FEATURES, *PRESENCE_FLAGS)
 
 
 def finish_features(persons: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -121,14 +124,20 @@ def customer_360(tables: Tables, generated_at: datetime | None = None) -> DataFr
 
 
 def feature_marts(scored_persons: DataFrame) -> dict[str, DataFrame]:
-    """The three topic marts, cut from the scored ``own_features`` so that orders are aggregated only once."""
-    with_items = scored_persons.where(F.isnotnull("avg_basket_size")).select(PERSON, *spending.BASKET_FEATURES)
-    with_payments = scored_persons.where("has_payments").select(PERSON, *spending.PAYMENT_FEATURES)
-    with_reviews = scored_persons.where(F.isnotnull("review_count")).select(PERSON, *reviews.REVIEW_FEATURES)
+    """The three topic marts, cut from the scored ``own_features`` so that orders are aggregated only once.
+
+    Features that the caller has dropped are missing from the marts too.
+    """
+
+    def topic(flag: str, features: Sequence[str]) -> DataFrame:
+        return scored_persons.where(flag).select(PERSON, *[name for name in features if name in scored_persons.columns])
+
     return {
         "customer_rfm": scored_persons.select(*rfm.RFM_COLUMNS),
-        "customer_review_features": with_reviews,
-        "customer_basket_payment_features": spending.merge_feature_sets(with_items, with_payments),
+        "customer_review_features": topic("has_reviews", reviews.REVIEW_FEATURES),
+        "customer_basket_payment_features": spending.merge_feature_sets(
+            topic("has_items", spending.BASKET_FEATURES), topic("has_payments", spending.PAYMENT_FEATURES)
+        ),
     }
 
 

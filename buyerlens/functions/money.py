@@ -13,8 +13,8 @@ from buyerlens.functions.columns import ColumnOrName, column
 AMOUNT_TYPE = "decimal(28,6)"
 TOTAL_TYPE = "decimal(38,6)"
 
-# Beyond this a double has no digits left for the places that rounding would decide.
-_ROUNDING_LIMIT = 1e13
+# A quotient of doubles is off from the exact one by less than this share of its size.
+_DOUBLE_ERROR = 1e-15
 
 
 def exact(amount: ColumnOrName) -> Column:
@@ -37,16 +37,29 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(column(numerator).cast("double"), denominator)
 
 
+def rounded_mean(whole_sum: Column, count: Column, places: int) -> Column:
+    """A sum of whole numbers over their count, rounded exactly with halves away from zero; null if the count is 0."""
+    scale = 10**places
+    half = F.when(whole_sum < 0, -count).otherwise(count)
+    return F.call_function("div", whole_sum * (2 * scale) + half, F.when(count > 0, count * 2)) / scale
+
+
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """The exact quotient of two decimals or counts, rounded to at most four places with halves away from zero.
+    """The exact quotient of two decimals or counts, rounded with halves away from zero; null if the denominator is 0.
 
-    Decimal division rounds by itself, and rounding its result again can tip a value over a half.
-    Cutting the quotient off one digit further cannot. Null if the denominator is zero.
+    Dividing decimals is slow and rounds by itself, which can tip a value over a half. So the division
+    is done on doubles, and a quotient too close to a half to tell is settled by multiplying it back.
     """
-    scale = 10 ** (places + 1)
-    approximate = ratio(numerator, denominator)
-    digits = F.call_function("div", numerator.cast(TOTAL_TYPE) * scale, F.nullif(denominator, F.lit(0)))
-    return F.when(F.abs(approximate) < _ROUNDING_LIMIT, F.round(digits, -1) / scale).otherwise(approximate)
+    scale = 10**places
+    steps = ratio(numerator, denominator) * scale
+    size = F.abs(steps)
+    lower = F.floor(size)
+    is_close = (F.abs(size - lower - 0.5) <= size * _DOUBLE_ERROR) & (size < 1 / _DOUBLE_ERROR)
+    dividend, divisor = F.abs(numerator).cast(TOTAL_TYPE), F.abs(denominator).cast(TOTAL_TYPE)
+    reaches_half = dividend * (2 * scale) >= divisor * (lower * 2 + 1)
+    nearest = F.when(is_close, F.signum(steps) * (lower + reaches_half.cast("int"))).otherwise(F.rint(steps))
+    # Adding zero turns -0.0 into 0.0.
+    return nearest / scale + 0.0
 
 
 def amounts_as_doubles(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ amounts, a lone number as a year, and a time of day as a time of today.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_PART = r"^\s*+[+-]?\d++(?=(?:\.\d*+)?\s*+\z)"
+_INTEGER = r"^\s*+[+-]?\d++(?:\.\d*+)?\s*+\z"
 _AMOUNT = r"^\s*+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _STARTS_WITH_DATE = r"^\s*+(?!0000)\d{4}-\d\d?-\d"
 _INFINITY = float("inf")
@@ -15,12 +15,15 @@ _INFINITY = float("inf")
 
 def read_text(text: Column) -> Column:
     """Text without surrounding spaces, null if nothing is left. Tabs and line breaks are content."""
-    return F.nullif(F.trim(text), F.lit(""))
+    trimmed = F.trim(text)
+    return F.when(trimmed != "", trimmed)
 
 
 def read_integer(text: Column) -> Column:
     """A 32-bit integer. A fraction is cut off, so ``+4``, ``04`` and ``4.7`` all give 4."""
-    return F.regexp_substr(text, F.lit(_WHOLE_PART)).try_cast("int")
+    # Nearly all positions, installments and scores are one digit, which needs no pattern.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(is_digit, text).when(text.rlike(_INTEGER), F.substring_index(text, ".", 1)).try_cast("int")
 
 
 def read_amount(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """From exported text to typed, keyed tables. Every step also works on a stream."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +14,16 @@ from buyerlens.tables import Kind, TableSpec
 RAW_ROWS = "_raw_rows"
 
 _READERS = {"int": read_integer, "double": read_amount, "string": lambda value: value.cast("string")}
+_NUMBER_TYPES = {Kind.INTEGER: "int", Kind.AMOUNT: "double"}
 
 
 def _replace(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.withColumns(columns) if columns else df
 
 
-def blank_to_null(df: DataFrame) -> DataFrame:
-    """Strip surrounding spaces from every text column; text that is then empty becomes null."""
-    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+def blank_to_null(df: DataFrame, skip: Collection[str] = ()) -> DataFrame:
+    """Strip surrounding spaces from every text column but those in ``skip``; text that is then empty becomes null."""
+    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType) and field.name not in skip]
     return _replace(df, {name: read_text(column(name)) for name in texts})
 
 
@@ -74,12 +75,14 @@ def is_usable(spec: TableSpec) -> Column:
 
 def type_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Trim, case and type every row of an export. Columns that the spec doesn't know stay as trimmed text."""
-    numbers = dict.fromkeys(spec.columns_of(Kind.INTEGER), "int") | dict.fromkeys(spec.columns_of(Kind.AMOUNT), "double")
+    numbers = {name: _NUMBER_TYPES[kind] for name, kind in spec.columns.items() if kind in _NUMBER_TYPES}
+    times = spec.columns_of(Kind.TIME)
     return (
-        blank_to_null(raw)
+        # Reading a number or a time ignores spaces by itself.
+        blank_to_null(raw, skip=[*numbers, *times])
         .transform(normalize_case, spec.columns_of(Kind.LOWER), spec.columns_of(Kind.UPPER))
         .transform(cast_columns, numbers)
-        .transform(parse_timestamps, spec.columns_of(Kind.TIME))
+        .transform(parse_timestamps, times)
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.columns import ColumnOrName, column, quoted
+from buyerlens.sources.scratch import scratch_table
 
 
 def nulls_last(values: Sequence[ColumnOrName]) -> Column:
@@ -30,9 +31,19 @@ def dedup_by_key(
     return groups.selectExpr(*fields, *([f"_rows AS {quoted(count_as)}"] if count_as else []))
 
 
+def possible_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and the very few whose key only has the same hash as another.
+
+    Most keys occur once, so counting eight-byte hashes first spares comparing nearly all whole rows.
+    """
+    hashed = df.withColumn("_key_hash", F.xxhash64(*map(quoted, key)))
+    repeated = scratch_table(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"))
+    return hashed.join(repeated, "_key_hash", "left_semi").drop("_key_hash")
+
+
 def displacing_rows(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName] = ()
 ) -> DataFrame:
-    """The incoming rows that a merge must write: per key the first one, if it is new or ranks before the stored row."""
+    """The incoming rows that a merge must write: per key the first, if it is new or ranks before the stored row."""
     contest = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
     return dedup_by_key(contest, key, order_by).where("_incoming").drop("_incoming")

@@ -1,12 +1,19 @@
-"""Equal-count buckets over a whole table, without sorting it in one task."""
+"""Equal-count buckets and leaders of a whole table, without sorting it."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.operators.joins import attach_figures
-from buyerlens.sources.scratch import checkpoint
+from buyerlens.operators.joins import attach_figures, null_safe_join
+from buyerlens.operators.running import sum_before, with_running
+from buyerlens.sources.summaries import settled
+
+# The values of one band differ by about this share. All doubles together fall into 1.5 million bands.
+BAND_WIDTH = 0.001
+
+# A band with more rows than this is sorted by many tasks.
+ROWS_PER_TASK = 200_000
 
 
 def with_ntiles(
@@ -14,56 +21,64 @@ def with_ntiles(
 ) -> DataFrame:
     """Add one column per entry of ``orders``, equal to ``ntile(buckets)`` over that number and ``tie_break``.
 
-    Both sort ascending with nulls first, and ``tie_break`` must be unique within a group. The
-    built-in would move each group to one task. Here only the sort keys go through one range-partitioned
-    sort, which finds the first key of every bucket; each row then compares itself with those few
-    keys. ``df`` is read more than once, so checkpoint it if it is expensive.
+    Both sort ascending with nulls first, and ``tie_break`` must be unique within a group. The built-in
+    would sort each group in one task. Here a histogram tells in which narrow band of values each bucket
+    starts, only those bands are sorted, and every row compares itself with the buckets' first keys.
+
+    Groups may be of any size, but their number must be bounded, as that of months is. ``df`` is read
+    three times, so checkpoint it if it is expensive.
     """
     keys = {
         name: F.struct(value.cast("double").alias("value"), F.col(tie_break).alias("tie"))
         for name, value in orders.items()
     }
+    stacked = df.select(*group, F.posexplode(F.array(*keys.values())).alias("ordering", "key"))
+    first_keys = _first_keys(stacked, [*group, "ordering"], buckets)
+    lists = [
+        F.sort_array(F.collect_list(F.when(F.col("ordering") == index, F.col("key")))).alias(f"_{name}_starts")
+        for index, name in enumerate(keys)
+    ]
+    starts = settled(first_keys.groupBy(*group).agg(*lists))
 
     def bucket(name: str) -> Column:
-        starts = F.col(f"_{name}_starts")
-        reached = [F.when(keys[name] >= F.get(starts, number - 2), number) for number in range(buckets, 1, -1)]
+        firsts = F.col(f"_{name}_starts")
+        reached = [F.when(keys[name] >= F.get(firsts, number - 2), number) for number in range(buckets, 1, -1)]
         return F.coalesce(*reached, F.lit(1)).cast("long")
 
-    with_starts = attach_figures(df, _bucket_starts(df, keys, buckets, group), group)
+    with_starts = null_safe_join(df, F.broadcast(starts), group, "left") if group else attach_figures(df, starts)
     return with_starts.withColumns({name: bucket(name) for name in keys}).drop(*(f"_{name}_starts" for name in keys))
 
 
-def _bucket_starts(df: DataFrame, keys: Mapping[str, Column], buckets: int, group: Sequence[str]) -> DataFrame:
-    """Per group, for each ordering, the ascending first keys of the second to the last bucket."""
-    ranking = [*group, "ordering"]
-    order = [*ranking, "value", "tie"]
-    stacked = df.select(*group, F.posexplode(F.array(*keys.values())).alias("ordering", "key")).select(*ranking, "key.*")
-    # Row ids are consecutive within a partition and rise from one partition to the next.
-    ranked = checkpoint(
-        stacked.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"slice": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()})
-    )
+def _band(value: Column) -> Column:
+    """A number that never falls as the value rises, with null first and NaN last."""
+    logarithm = F.nanvl(F.signum(value) * F.log1p(F.abs(value)), F.lit(float("inf")))
+    return F.floor(logarithm / BAND_WIDTH)
 
+
+def _first_keys(rows: DataFrame, ranking: Sequence[str], buckets: int) -> DataFrame:
+    """Per ranking, the rows whose ``key`` opens its second to its last bucket."""
+    band = [*ranking, "band"]
+    rows = rows.withColumn("band", _band(F.col("key.value")))
+    openings = settled(_openings(rows.groupBy(band).agg(F.count("*").alias("size")), ranking, buckets))
+    candidates = null_safe_join(rows, F.broadcast(openings.drop("size")), band)
+    if openings.where(F.col("size") > ROWS_PER_TASK).isEmpty():
+        placed = candidates.withColumn("place", F.row_number().over(Window.partitionBy(band).orderBy("key")) - 1)
+    else:
+        placed = with_running(candidates, band, ["key"], place=sum_before(F.lit(1)))
+    return placed.where(F.array_contains("places", F.col("place")))
+
+
+def _openings(histogram: DataFrame, ranking: Sequence[str], buckets: int) -> DataFrame:
+    """The bands in which a bucket after the first starts, with the ``places`` in the band, counting from 0."""
     whole = Window.partitionBy(*ranking)
-    slices = ranked.groupBy(*ranking, "slice").agg(F.min("row_id").alias("first_id"), F.count("*").alias("size"))
-    placed = slices.withColumns(
-        {"before": F.sum("size").over(whole.orderBy("slice")) - F.col("size"), "rows": F.sum("size").over(whole)}
+    counted = histogram.withColumns(
+        {"before": F.sum("size").over(whole.orderBy("band")) - F.col("size"), "rows": F.sum("size").over(whole)}
     )
     # Every bucket holds rows div buckets rows, and the first rows mod buckets of them hold one more.
-    start = F.expr(f"filled * (rows div {buckets}) + least(filled, rows % {buckets}) - before")
-    start_ids = (
-        placed.withColumn("filled", F.explode(F.sequence(F.lit(1), F.lit(buckets))))
-        .where((start >= 0) & (start < F.col("size")))
-        .select((F.col("first_id") + start).alias("row_id"))
-    )
-    starts = [
-        F.sort_array(F.collect_list(F.when(F.col("ordering") == index, F.struct("value", "tie")))).alias(f"_{name}_starts")
-        for index, name in enumerate(keys)
-    ]
-    # Without groups there are fewer than buckets ids per ordering; with them, Spark goes by the measured size.
-    wanted = start_ids if group else F.broadcast(start_ids)
-    return ranked.join(wanted, "row_id", "left_semi").groupBy(*group).agg(*starts)
+    start = f"filled * (rows div {buckets}) + least(filled, rows % {buckets})"
+    offsets = f"transform(sequence(1, {buckets}), filled -> {start} - before)"
+    places = F.expr(f"filter({offsets}, place -> place >= 0 AND place < size)")
+    return counted.select(*ranking, "band", "size", places.alias("places")).where(F.size("places") > 0)
 
 
 def with_approximate_ntiles(df: DataFrame, orders: Mapping[str, Column], buckets: int) -> DataFrame:

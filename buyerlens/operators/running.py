@@ -76,8 +76,13 @@ def run_over_slices(sliced: DataFrame, group: Sequence[str], order: Sequence[str
         f"_carried_{name}": running.aggregate(name).over(running.frame(group, [SLICE]))
         for name, running in columns.items()
     }
-    local = {name: running.aggregate(running.value).over(running.frame(piece, order)) for name, running in columns.items()}
-    joined = null_safe_join(sliced.withColumns(local), F.broadcast(totals.select(*piece, *named(carried))), piece, "left")
+    local = {
+        name: running.aggregate(running.value).over(running.frame(piece, order)) for name, running in columns.items()
+    }
+    # Hashing would put several slices of a hot group into one partition.
+    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    windowed = sliced.repartitionById(partitions, SLICE).withColumns(local)
+    joined = null_safe_join(windowed, F.broadcast(totals.select(*piece, *named(carried))), piece, "left")
     combined = {name: running.combine(F.col(name), F.col(f"_carried_{name}")) for name, running in columns.items()}
     return joined.withColumns(combined).drop(*carried)
 

@@ -27,22 +27,35 @@ def page_rank(contents: DataFrame, iterations: int = 20, damping: float = 0.85)
     baskets, so what it receives from a basket is the basket's total less its own offer. An iteration
     is thus linear in the basket contents, however large a basket is.
     """
-    others = contents.groupBy("order_id").agg((F.count("*") - 1).alias("others")).where("others > 0")
-    members = scratch_table(lookup_join(contents, others, "order_id"))
-    weights = scratch_table(members.groupBy("product_id").agg(F.sum("others").alias("weight")))
-    even_share = 1 / max(weights.count(), 1)
+    members, products = _numbered(contents)
+    even_share = 1 / max(products.count(), 1)
 
-    scores = weights.withColumn("score", F.lit(even_share))
+    scores = products.withColumn("score", F.lit(even_share))
     for _ in range(iterations):
-        offers = members.join(scores.selectExpr("product_id", "score / weight AS offer"), "product_id")
-        pots = offers.groupBy("order_id").agg(F.sum("offer").alias("pot"))
+        offers = members.join(scores.selectExpr("product", "score / weight AS offer"), "product")
+        pots = offers.groupBy("basket").agg(F.sum("offer").alias("pot"))
         received = F.sum(F.col("pot") - F.col("offer"))
         scores = scratch_table(
-            lookup_join(offers, pots, "order_id")
-            .groupBy("product_id")
+            lookup_join(offers, pots, "basket")
+            .groupBy("product")
             .agg(F.sum("others").alias("weight"), ((1 - damping) * even_share + damping * received).alias("score"))
         )
-    return scores.drop("weight")
+    return products.join(scores, "product").select("product_id", "score")
+
+
+def _numbered(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give baskets and products numbers, which every iteration shuffles far more cheaply than text ids.
+
+    Returns the members (``basket``, ``product`` and the count of ``others`` in that basket) and the
+    products (``product_id``, ``product`` and total link ``weight``), without baskets of one product.
+    """
+    number = F.monotonically_increasing_id()
+    baskets = contents.groupBy("order_id").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    linked = contents.join(scratch_table(baskets.withColumn("basket", number)), "order_id")
+    linked = scratch_table(linked.drop("order_id"))
+    products = linked.groupBy("product_id").agg(F.sum("others").alias("weight"))
+    products = scratch_table(products.withColumn("product", number))
+    return scratch_table(linked.join(products, "product_id").select("basket", "product", "others")), products
 
 
 def product_rank(contents: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from buyerlens.errors import KeyCheckError
 from buyerlens.functions.columns import first_match
+from buyerlens.functions.money import total
 from buyerlens.operators.cleaning import has_key, in_ranges, is_usable, type_table, usable_rows
-from buyerlens.operators.dedup import dedup_by_key
-from buyerlens.operators.joins import lookup_join, union_all
+from buyerlens.operators.dedup import dedup_by_key, possible_repeats
+from buyerlens.operators.joins import union_all
 from buyerlens.sources.scratch import checkpoint
 from buyerlens.sources.summaries import settled
 from buyerlens.tables import TableSpec
@@ -24,11 +25,14 @@ def key_as_text(spec: TableSpec) -> list[Column]:
 def key_audit(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per table: rows, distinct keys (null counting as a value), rows with a null in the key, and the verdict."""
     audits = union_all(
-        table.agg(
+        # Grouping by the key itself needs no shuffle if the table was just deduplicated.
+        table.groupBy(*keys[name])
+        .agg(F.count("*").alias("_rows"))
+        .agg(
             F.lit(name).alias("table_name"),
-            F.count("*").alias("total"),
-            F.count_distinct(F.struct(*keys[name])).alias("distinct_keys"),
-            F.count_if(~has_key(keys[name])).alias("null_keys"),
+            total("_rows").alias("total"),
+            F.count("*").alias("distinct_keys"),
+            total(F.when(~has_key(keys[name]), F.col("_rows"))).alias("null_keys"),
         )
         for name, table in tables.items()
     )
@@ -49,7 +53,8 @@ def key_gate(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]])
 
 def dedup_conflicts(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys whose usable rows still differ after cleaning, with the columns that they differ in."""
-    versions = usable_rows(raw, spec).groupBy(*spec.columns).agg(F.count("*").alias("copies"))
+    repeats = possible_repeats(usable_rows(raw, spec), spec.key)
+    versions = repeats.groupBy(*spec.columns).agg(F.count("*").alias("copies"))
 
     def differs(name: str) -> Column:
         sometimes_null = F.count(name).between(1, F.count("*") - 1)
@@ -67,19 +72,12 @@ def dedup_conflicts(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def dropped_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every raw row that cleaning drops: ``reason``, the cleaned key as text, and the untouched row in ``original``."""
+    """Every raw row that cleaning drops: ``reason``, the cleaned key as text, and the untouched ``original`` row."""
+    rows = type_table(raw.withColumn("_original", F.struct("*")), spec)
+    repeats = possible_repeats(rows.where(is_usable(spec)), spec.key)
     # Exact copies can be told apart only by a row id, and the checkpoint keeps that id the same in both reads.
-    numbered = raw.select("*", F.struct("*").alias("_original"), F.monotonically_increasing_id().alias("_row_id"))
-    rows = checkpoint(type_table(numbered, spec))
-    survivors = dedup_by_key(rows.where(is_usable(spec)).drop("_original"), spec.key, spec.attributes, count_as="_copies")
-    contested = survivors.where("_copies > 1").select(*spec.key, F.col("_row_id").alias("_survivor"))
-    reason = first_match(
-        {
-            "invalid_score": ~in_ranges(spec),
-            "null_key": ~has_key(spec.key),
-            "duplicate": F.col("_row_id") != F.col("_survivor"),
-        }
-    )
-    judged = lookup_join(rows, contested, list(spec.key), "left")
-    dropped = judged.select(reason.alias("reason"), *key_as_text(spec), F.col("_original").alias("original"))
-    return dropped.where(F.isnotnull("reason"))
+    repeats = checkpoint(repeats.withColumn("_row_id", F.monotonically_increasing_id()))
+    survivors = dedup_by_key(repeats.drop("_original"), spec.key, spec.attributes).select("_row_id")
+    dropped = union_all([rows.where(~is_usable(spec)), repeats.join(survivors, "_row_id", "left_anti")])
+    reason = first_match({"invalid_score": ~in_ranges(spec), "null_key": ~has_key(spec.key)}, otherwise="duplicate")
+    return dropped.select(reason.alias("reason"), *key_as_text(spec), F.col("_original").alias("original"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from buyerlens.functions.parsing import read_text
 from buyerlens.operators.cleaning import type_table
 from buyerlens.sources.summaries import summary_table
-from buyerlens.tables import TableSpec
+from buyerlens.tables import Kind, TableSpec
 
 _COUNTS = ("row_count", "blank_count", "padded_count", "unreadable_count")
 
@@ -17,8 +17,11 @@ def column_profile(raw: DataFrame, spec: TableSpec) -> DataFrame:
     Unreadable values are the ones to watch, since cleaning turns them into null without a word.
     """
     typed = type_table(raw.withColumn("_original", F.struct(*spec.columns)), spec)
+    # Values are only compared, and writing out a number is far cheaper than formatting a time.
+    typed = typed.withColumns({name: F.unix_micros(name) for name in spec.columns_of(Kind.TIME)})
     cells = [
-        F.struct(F.col("_original")[name].alias("text"), F.col(name).cast("string").alias("value")) for name in spec.columns
+        F.struct(F.col("_original")[name].alias("text"), F.col(name).cast("string").alias("value"))
+        for name in spec.columns
     ]
     trimmed = read_text(F.col("text"))
     per_value = (

@@ -9,8 +9,9 @@ from buyerlens.exports import Exports
 from buyerlens.features import rfm, store
 from buyerlens.operators.joins import union_all
 from buyerlens.quality import checks, deliveries, keys, orders, profiles
-from buyerlens.quality.declared import ALL_CHECKS, NON_NEGATIVE, SILVER_CHECKS
-from buyerlens.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PERSON, TABLE_KEYS, TABLES, TableSpec
+from buyerlens.quality.declared import ALL_CHECKS, GOLD_CHECKS, NON_NEGATIVE, SILVER_CHECKS
+from buyerlens.session import in_parallel
+from buyerlens.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PERSON, REVIEWS, TABLE_KEYS, TABLES, TableSpec
 
 _SPECS = {spec.name: spec for spec in TABLES}
 
@@ -23,7 +24,8 @@ def _labelled(df: DataFrame, **labels: str) -> DataFrame:
 
 
 def _per_table(exports: Exports, report: Callable[[DataFrame, TableSpec], DataFrame]) -> DataFrame:
-    return union_all(_labelled(report(exports.raw(spec), spec), table_name=spec.name) for spec in TABLES)
+    reports = in_parallel(exports.spark, lambda spec: report(exports.raw(spec), spec), TABLES)
+    return union_all(_labelled(rows, table_name=spec.name) for spec, rows in zip(TABLES, reports))
 
 
 def _per_check(kind: type[checks.Check], violations: Callable[[checks.Check], DataFrame]) -> DataFrame:
@@ -74,9 +76,14 @@ def check_rule(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The failures of all 25 declared data tests on the clean tables and the feature tables."""
-    clean = Exports(spark, folder).feature_inputs()
-    persons = rfm.score_persons(store.own_features(clean))
-    features = {**store.feature_marts(persons), "customer_360": store.select_features(persons)}
+    exports = Exports(spark, folder)
+    clean = exports.feature_inputs()
+    # No test reads most of the features, so they are left out of the tables and never computed.
+    tested = {check.column for check in GOLD_CHECKS} | {*rfm.MEASURES, *store.PRESENCE_FLAGS}
+    persons = store.own_features(clean)
+    persons = rfm.score_persons(persons.select([name for name in persons.columns if name in tested]))
+    features = {**store.feature_marts(persons), "customer_360": store.select_features(persons, persons.columns)}
+    clean[REVIEWS.name] = exports.clean(REVIEWS, "review_score")
     return checks.quality_report(clean | features, ALL_CHECKS)
 
 

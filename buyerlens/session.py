@@ -18,13 +18,22 @@ REQUIRED_SETTINGS = {
 
 # Only speed and memory depend on these, so a value that the session already sets is left alone.
 PREFERRED_SETTINGS = {
+    # Split the hot keys of joins early, even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # Hash a join side whose measured partitions are all this small, instead of sorting long text ids.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # The JVM never compiles a larger method, and the wide feature rows can lead to one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Cached tables are mostly random ids, which don't compress.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Streams remember every key, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # These can only be chosen before the application starts.

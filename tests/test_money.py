@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from buyerlens.functions.money import exact, rounded, rounded_ratio
+from buyerlens.functions.money import exact, rounded, rounded_mean, rounded_ratio
 from tests.support import rows, table
 
 amounts = st.one_of(
@@ -33,6 +33,23 @@ def test_ratios_round_the_exact_quotient_half_away_from_zero(spark, pairs):
     ]
 
 
+def test_a_quotient_that_doubles_take_for_a_half_is_rounded_by_its_exact_value(spark):
+    divisor, half = Decimal(10**14), Decimal("1.005")
+    dividends = [sign * (half * divisor + Decimal(off) / 10**6) for sign in (1, -1) for off in (-1, 0, 1)]
+    df = table(spark, "n decimal(38,6), d decimal(38,6)", [(dividend, divisor) for dividend in dividends])
+    quotients = dict(rows(df.repartition(2).select("n", rounded_ratio(F.col("n"), F.col("d"), 2))))
+    assert [quotients[dividend] for dividend in dividends] == [1.0, 1.01, 1.01, -1.0, -1.01, -1.01]
+
+
+def test_means_of_whole_numbers_round_half_away_from_zero(spark):
+    pairs = [(total, count) for total in (*range(-45, 46), 10**12 + 1) for count in (0, 1, 3, 8, 32, 40, 200)]
+    df = table(spark, "n bigint, d bigint", pairs).repartition(2)
+    result = df.select("n", "d", *[rounded_mean(F.col("n"), F.col("d"), places) for places in (1, 2, 4)])
+    assert sorted(rows(result)) == [
+        (n, d, *(half_away(Fraction(n, d), places) if d else None for places in (1, 2, 4))) for n, d in pairs
+    ]
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(amounts, min_size=40, max_size=200))
 @example([Decimal(text) for text in ("999999999999999", "9999999999999.99", "999999999.999999", "-0.000001", "1e21")])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from buyerlens.operators import neighbours
+from buyerlens.operators import neighbours, ranking
 from buyerlens.operators.components import connected_components
 from buyerlens.operators.levels import daily_levels
 from buyerlens.operators.periods import periods
@@ -46,6 +46,21 @@ def test_ntiles_of_a_whole_table_split_ties_and_put_nulls_first(skewed, size):
     assert_same_rows(with_ntiles(df, orders, "id", 4), expected)
 
 
+@pytest.mark.parametrize("group", [["g"], []])
+def test_ntiles_split_a_tie_that_is_too_large_for_one_task(skewed, monkeypatch, group):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 10)
+    expected = skewed.withColumn("score", F.ntile(7).over(Window.partitionBy(*group).orderBy("v", "id")))
+    assert_same_rows(with_ntiles(skewed, {"score": F.col("v")}, "id", 7, group), expected)
+
+
+def test_ntiles_order_extreme_and_nearly_equal_values(spark):
+    texts = ["-inf", "-1e308", "-1", "-1e-300", "-0.0", "0.0", "1e-300", "1", "1.0000001", "1e308", "inf", "nan", None]
+    df = table(spark, "id int, v string", enumerate(texts[::-1] * 3))
+    value = F.col("v").cast("double")
+    expected = df.withColumn("score", F.ntile(19).over(Window.orderBy(value, "id")))
+    assert_same_rows(with_ntiles(df, {"score": value}, "id", 19), expected)
+
+
 @pytest.mark.parametrize("group", [["g"], []])
 def test_running_aggregates_equal_window_functions(skewed, group):
     window = Window.partitionBy(*group).orderBy("v", "id")

@@ -10,9 +10,11 @@ from buyerlens.exports import Exports
 from buyerlens.features import rfm, store
 from buyerlens.operators.dedup import dedup_by_key
 from buyerlens.operators.joins import lookup_join
+from buyerlens.operators.running import sum_before, with_running
+from buyerlens.quality.keys import key_audit
 from buyerlens.reports import dashboard
 from buyerlens.reports import queries as reports
-from buyerlens.tables import ITEMS
+from buyerlens.tables import ITEMS, PERSON, TABLE_KEYS
 from tests.support import settings
 
 
@@ -32,6 +34,16 @@ def test_repeats_are_reduced_before_the_only_shuffle(exports):
     assert "partial_min" in below and "Exchange" not in above + below
 
 
+def test_auditing_a_freshly_cleaned_table_shuffles_no_key_again(exports):
+    plan = final_plan(key_audit({ITEMS.name: exports.clean(ITEMS)}, TABLE_KEYS))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_running_totals_keep_every_slice_in_a_partition_of_its_own(exports):
+    totals = with_running(exports.purchases(), [PERSON], ["order_id"], earlier=sum_before(F.lit(1)))
+    assert re.search(r"Exchange (\w+)", final_plan(totals))[1] == "shufflepartitionidpassthrough"
+
+
 def test_the_feature_table_scans_each_export_once_and_stays_in_the_jvm(exports):
     plan = final_plan(store.own_features(exports.feature_inputs()))
     assert plan.count("FileScan") == 5
