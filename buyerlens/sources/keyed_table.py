@@ -1,7 +1,7 @@
 """Upserts on plain Parquet, at a cost that follows the change rather than the table."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,25 +49,21 @@ class KeyedTable:
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows or, for a stream batch that may be a replay, the rows as that batch first found them."""
-        live = self._live_versions(before_batch)
-        snapshots = [version.path for version in live if version.is_snapshot]
-        changed = [version.path for version in live if not version.is_snapshot]
-        if snapshots:
-            rows = self.spark.read.schema(self.schema).parquet(*snapshots)
-        else:
-            rows = summary_table(self.spark, [], self.schema)
-        if not changed:
-            return rows
-        changes = self._read_changes(changed)
-        latest = changes
-        if len(changed) > 1:
-            latest = changes.groupBy(self.key).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
-        untouched = null_safe_join(rows, changes.select(self.key), self.key, "left_anti")
-        return untouched.unionByName(self._kept(latest))
+        return self._merged(self._live_versions(before_batch), lambda rows: rows)
 
     def lookup(self, wanted: DataFrame, before_batch: int | None = None) -> DataFrame:
-        """The rows that agree with some row of ``wanted`` in all of its columns."""
-        return null_safe_join(self.read(before_batch), wanted.distinct(), wanted.columns, "left_semi")
+        """The rows that agree with some row of ``wanted`` in all of its columns.
+
+        Rows are picked before their versions are merged, so a small lookup never shuffles the table.
+        """
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return null_safe_join(rows, wanted.distinct(), wanted.columns, "left_semi")
+
+        live = self._live_versions(before_batch)
+        if set(wanted.columns) <= set(self.key):
+            return self._latest(matching(self._read_versions(live)), live)
+        return self._merged(live, matching)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -79,7 +75,7 @@ class KeyedTable:
         A stream ``batch`` is applied only once. Returns the inserted and updated rows as stored.
         """
         if applied := self._version_of(batch):
-            return self._kept(self._read_changes([applied.path]))
+            return self._written([applied])
         number = self._next_number()
         path = f"{self.path}/{number:010d}-changes" + ("" if batch is None else f"-batch-{batch}")
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
@@ -87,7 +83,7 @@ class KeyedTable:
         parquet_writer(rows.select(*self._declared_columns(), *marks)).save(path)
         if len(self._live_versions()) > self.compact_after:
             self.replace(self.read())
-        return self._kept(self._read_changes([path]))
+        return self._written([_Version(number, path, is_snapshot=False, batch=batch)])
 
     def superseded(self) -> list[str]:
         """Folders that neither the current rows nor a replay of the latest write need."""
@@ -97,11 +93,31 @@ class KeyedTable:
     def _declared_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
-    def _read_changes(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema, *_CHANGE_FIELDS])).parquet(*paths)
-
-    def _kept(self, changes: DataFrame) -> DataFrame:
-        return changes.where("NOT _deleted").select(self.schema.names)
+    def _read_versions(self, versions: Sequence[_Version]) -> DataFrame:
+        """All rows of the versions. Those of a snapshot have null in the ``_CHANGE_FIELDS``."""
+        schema = StructType([*self.schema, *_CHANGE_FIELDS])
+        if not versions:
+            return summary_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+
+    def _latest(self, rows: DataFrame, versions: Sequence[_Version]) -> DataFrame:
+        """Per key, the newest of the rows from these versions, unless it is a deletion."""
+        if len(versions) > 1:
+            newest = F.max_by(F.struct("*"), F.coalesce("_version", F.lit(0)))
+            rows = rows.groupBy(self.key).agg(newest.alias("row")).select("row.*")
+        return rows.where("_deleted IS NOT TRUE").select(self.schema.names)
+
+    def _written(self, versions: Sequence[_Version]) -> DataFrame:
+        return self._latest(self._read_versions(versions), versions)
+
+    def _merged(self, live: Sequence[_Version], pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The picked rows of the snapshot that no change touches, and those of the changes."""
+        rows = pick(self._written([version for version in live if version.is_snapshot]))
+        changes = [version for version in live if not version.is_snapshot]
+        if not changes:
+            return rows
+        untouched = null_safe_join(rows, self._read_versions(changes).select(self.key), self.key, "left_anti")
+        return untouched.unionByName(pick(self._written(changes)))
 
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_FOLDER.fullmatch, self._files.names(self.path)))

@@ -42,8 +42,10 @@ class LedgerJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.staged(batch)
-        records = self.customers.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
-        entries = lookup_join(batch, records, "customer_id", "left")
+        # Payments have no customer id, and a join would send all of them to the partition of null.
+        placed, others = batch.where("customer_id IS NOT NULL"), batch.where("customer_id IS NULL")
+        records = self.customers.join(placed.select("customer_id").distinct(), "customer_id", "left_semi")
+        entries = union_all([lookup_join(placed, records, "customer_id", "left"), others])
 
         before = self.staged(self.ledger.lookup(batch.select("order_id"), before_batch=batch_id), "before")
         written = self.ledger.upsert(displacing_rows(before, entries, self.ledger.key), batch=batch_id)

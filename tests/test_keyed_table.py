@@ -29,6 +29,14 @@ def test_inserts_updates_and_deletes_include_the_null_key(stored):
     assert rows(stored.lookup(table(stored.spark, "v int", [(None,), (None,)]))) == [("c", None)]
 
 
+def test_a_lookup_never_finds_a_replaced_or_deleted_row(stored):
+    change(stored, {"a": 2, "c": 1})
+    change(stored, {"b": -1, "c": 2})
+    keys = table(stored.spark, "k string", [("a",), ("b",), ("c",), (None,), ("unknown",)])
+    assert dict(rows(stored.lookup(keys))) == {"a": 2, "c": 2, None: 1}
+    assert rows(stored.lookup(table(stored.spark, "v int", [(1,), (-1,)]))) == [(None, 1)]
+
+
 def test_a_replayed_batch_sees_the_old_rows_and_writes_nothing_even_after_compaction(stored):
     for batch in range(6):
         change(stored, {"a": batch + 10}, batch)
