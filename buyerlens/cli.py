@@ -1,6 +1,6 @@
 """Command line for the batch jobs, the streams and the queries.
 
-The exit status is 0 on success, 1 if the data stopped the job, and 3 if Gold was built but a data test failed.
+The exit status is 0 on success, 1 if the data stopped the job, and 3 if a data test failed.
 """
 
 import argparse
@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.catalog import all_queries
 from buyerlens.errors import DataError
-from buyerlens.plans import bronze, gold, silver
+from buyerlens.plans import bronze, gold, incremental, silver
+from buyerlens.plans.publish import publish_features
 from buyerlens.reports import dashboard
 from buyerlens.session import build_session
+from buyerlens.sources.csv_files import csv_scan
 from buyerlens.sources.parquet import parquet_sink
 from buyerlens.sources.warehouse import GOLD, Warehouse
 from buyerlens.streaming.catalog import FEED_SCHEMAS, STREAMS
@@ -25,6 +27,10 @@ SUCCESS, BAD_DATA, FAILED_TESTS = 0, 1, 3
 log = logging.getLogger(__name__)
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.suffix)
+
+
 def _show(df: DataFrame) -> int:
     df.show(40, truncate=60)
     return SUCCESS
@@ -42,22 +48,42 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def load_silver(spark: SparkSession, args: argparse.Namespace) -> int:
     """Clean the CSV exports into Bronze, replace Silver and audit its keys."""
-    return _show(silver.load_silver(Warehouse(spark, args.warehouse, args.suffix), args.source, args.pattern))
+    return _show(silver.load_silver(_warehouse(spark, args), args.source, args.pattern))
 
 
 def build_gold(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild the Gold feature tables from Silver and run the data tests."""
-    return _show_tests(gold.build_gold(Warehouse(spark, args.warehouse, args.suffix)))
+    return _show_tests(gold.build_gold(_warehouse(spark, args)))
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run load-silver and, if that passes, build-gold."""
-    return _show_tests(gold.refresh(Warehouse(spark, args.warehouse, args.suffix), args.source, args.pattern))
+    return _show_tests(gold.refresh(_warehouse(spark, args), args.source, args.pattern))
+
+
+def check(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run the data tests on the stored tables, without rebuilding any."""
+    return _show_tests(gold.check_tables(_warehouse(spark, args)))
+
+
+def update(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Apply later order versions to the live copies of the orders and the feature table."""
+    warehouse = _warehouse(spark, args)
+    return _show(dashboard.kpi_summary(incremental.update_warehouse(warehouse, csv_scan(spark, args.updates))))
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish the feature table if no row of it is violating, and keep the last good version otherwise."""
+    warehouse = _warehouse(spark, args)
+    features = incremental.live_tables(warehouse)[0].read() if args.live else warehouse.read(GOLD, "customer_360")
+    decision = publish_features(warehouse, features)
+    log.info("%d rows, %d of them violating; published: %s", *decision)
+    return SUCCESS if decision.published else FAILED_TESTS
 
 
 def kpis(spark: SparkSession, args: argparse.Namespace) -> int:
     """Show the dashboard's figures from the stored feature table."""
-    features = Warehouse(spark, args.warehouse, args.suffix).read(GOLD, "customer_360")
+    features = _warehouse(spark, args).read(GOLD, "customer_360")
     _show(dashboard.kpi_summary(features))
     return _show(dashboard.top_states(features, args.states))
 
@@ -65,9 +91,10 @@ def kpis(spark: SparkSession, args: argparse.Namespace) -> int:
 def stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a streaming job on the Parquet files that land in FEEDS/<table>."""
     job, feeds, fixed_table = STREAMS[args.job]
-    fixed = [fixed_table(silver.read_silver(Warehouse(spark, args.warehouse, args.suffix)))] if fixed_table else []
+    fixed = [fixed_table(silver.read_silver(_warehouse(spark, args)))] if fixed_table else []
     sources = [read_feed(spark, f"{args.feeds}/{name}", FEED_SCHEMAS[name]) for name in feeds]
-    job(spark, f"{args.warehouse}/streams/{args.job}", *fixed).start(*sources, interval=args.interval).awaitTermination()
+    output = f"{args.warehouse}/streams/{args.job}"
+    job(spark, output, *fixed).start(*sources, interval=args.interval).awaitTermination()
     return SUCCESS
 
 
@@ -77,6 +104,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(parquet_sink(result, args.save) if args.save else result)
 
 
+def _stores_output(name: str) -> bool:
+    return "output" in inspect.signature(all_queries()[name]).parameters
+
+
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("source", help="folder of the CSV exports")
@@ -97,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     command(load_silver, source, warehouse)
     command(build_gold, warehouse)
     command(refresh, source, warehouse)
+    command(check, warehouse)
+    command(update, warehouse).add_argument("updates", help="CSV file, folder or glob of order versions")
+    command(publish, warehouse).add_argument("--live", action="store_true", help="include the updates since Gold")
     command(kpis, warehouse).add_argument("--states", type=int, default=5, help="how many leading states to show")
 
     streaming = command(stream, warehouse)
@@ -120,7 +154,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in all_queries().items():
             print(f"{name:34}{function.__doc__}")
         return SUCCESS
-    if args.command == "query" and args.output and "output" not in inspect.signature(all_queries()[args.name]).parameters:
+    if args.command == "query" and args.output and not _stores_output(args.name):
         parser.error(f"{args.name} takes no --output; use --save for its result")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

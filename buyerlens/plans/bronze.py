@@ -1,6 +1,7 @@
 """The cleaning job: from raw exports to one typed, deduplicated Parquet folder per table."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from buyerlens.operators.cleaning import RAW_ROWS, drop_null_keys, has_key, tall
 from buyerlens.operators.joins import union_all
 from buyerlens.quality.keys import dropped_rows, key_gate
 from buyerlens.session import configure, in_parallel
-from buyerlens.sources.csv_files import check_source_files, csv_scan
+from buyerlens.sources.csv_files import check_source_files, csv_scan, is_header_mismatch, uniform_csv_scan
 from buyerlens.sources.parquet import parquet_sink
 from buyerlens.sources.summaries import settled
 from buyerlens.tables import TABLES, TableSpec
@@ -19,6 +20,8 @@ from buyerlens.tables import TABLES, TableSpec
 # Where a table lies in the source folder: a file, a folder of files or a glob.
 FILE_PATTERN = "{table}.csv"
 
+log = logging.getLogger(__name__)
+
 
 def ingest(
     spark: SparkSession, source: str, bronze: str, specs: Sequence[TableSpec] = TABLES, pattern: str = FILE_PATTERN
@@ -26,8 +29,19 @@ def ingest(
     """Clean the CSV exports in ``source`` into ``bronze/<table>`` and return the ``ingest_summary``."""
     paths = {spec.name: f"{source}/{pattern.replace('{table}', spec.name)}" for spec in specs}
     check_source_files(configure(spark), list(paths.values()))
-    scans = in_parallel(spark, lambda path: csv_scan(spark, path), paths.values())
-    return write_bronze(spark, dict(zip(paths, scans)), bronze, specs)
+
+    def run(scan: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        tables = in_parallel(spark, lambda path: scan(spark, path), paths.values())
+        return write_bronze(spark, dict(zip(paths, tables)), bronze, specs)
+
+    # The files of an export nearly always share one header, and assuming so saves a pass over all of them.
+    try:
+        return run(uniform_csv_scan)
+    except Exception as error:
+        if not (isinstance(error, SourceFileError) or is_header_mismatch(error)):
+            raise
+    log.warning("The first header of an export doesn't do for all of its files; reading each file by its own")
+    return run(csv_scan)
 
 
 def write_bronze(
@@ -37,13 +51,15 @@ def write_bronze(
 
     All tables pass the gate before any is written, so a bad export leaves Bronze as it was.
     """
-    lacking = [f"{spec.name}.{name}" for spec in specs for name in spec.columns if name not in raw[spec.name].columns]
-    if lacking:
-        raise SourceFileError(f"the exports lack these columns: {', '.join(lacking)}")
+    require_columns(raw, specs)
+    tallies = {}
+
+    def count(spec: TableSpec) -> DataFrame:
+        tallies[spec.name] = tally_table(raw[spec.name], spec).persist()
+        return settled(ingest_summary(tallies, [spec]))
 
-    tallies = {spec.name: tally_table(raw[spec.name], spec).persist() for spec in specs}
     try:
-        summary = settled(ingest_summary(tallies, specs))
+        summary = union_all(in_parallel(spark, count, specs))
         clean = {spec.name: drop_null_keys(tallies[spec.name], spec.key).drop(RAW_ROWS) for spec in specs}
         key_gate(clean, {spec.name: spec.key for spec in specs})
         in_parallel(spark, lambda name: parquet_sink(clean[name], f"{bronze}/{name}"), clean)
@@ -53,6 +69,13 @@ def write_bronze(
     return summary
 
 
+def require_columns(raw: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> None:
+    """Fail if any export lacks a declared column, naming all that are missing."""
+    lacking = [f"{spec.name}.{name}" for spec in specs for name in spec.columns if name not in raw[spec.name].columns]
+    if lacking:
+        raise SourceFileError(f"the exports lack these columns: {', '.join(lacking)}")
+
+
 def ingest_summary(tallies: Mapping[str, DataFrame], specs: Sequence[TableSpec] = TABLES) -> DataFrame:
     """Raw, clean and dropped rows per table, from each one's ``tally_table``."""
     counts = union_all(

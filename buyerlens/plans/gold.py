@@ -27,15 +27,19 @@ def build_gold(warehouse: Warehouse, generated_at: datetime | None = None) -> Da
 
     A failed test is reported and the new tables stay. To hold a table back instead, see ``publish_if_valid``.
     """
-    silver = read_silver(warehouse)
-    persons = rfm.score_persons(store.own_features(silver))
+    persons = rfm.score_persons(store.own_features(read_silver(warehouse)))
     marts = store.feature_marts(persons)
-    gold = dict(zip(marts, in_parallel(warehouse.spark, lambda name: warehouse.replace(GOLD, name, marts[name]), marts)))
+    spine, *topics = in_parallel(warehouse.spark, lambda name: warehouse.replace(GOLD, name, marts[name]), marts)
 
-    spine, *topics = gold.values()
     wide = store.assemble_features(spine, persons.select(PERSON, *ADDRESS), *topics)
-    gold["customer_360"] = warehouse.replace(GOLD, "customer_360", store.stamp_features(wide, generated_at=generated_at))
-    return settled(quality_report(silver | gold, ALL_CHECKS))
+    warehouse.replace(GOLD, "customer_360", store.stamp_features(wide, generated_at=generated_at))
+    return check_tables(warehouse)
+
+
+def check_tables(warehouse: Warehouse) -> DataFrame:
+    """Run all data tests on the stored Silver and Gold tables, and return their report."""
+    tables = read_silver(warehouse) | {name: warehouse.read(GOLD, name) for name in GOLD_TABLES}
+    return settled(quality_report(tables, ALL_CHECKS))
 
 
 def refresh(warehouse: Warehouse, source: str, pattern: str = FILE_PATTERN) -> DataFrame:

@@ -5,10 +5,37 @@ from pyspark.sql import functions as F
 
 from buyerlens.features import rfm, store
 from buyerlens.operators.joins import null_safe_join, union_all
-from buyerlens.plans.upsert import newer_versions, set_aside_unusable
+from buyerlens.plans.bronze import require_columns
+from buyerlens.plans.silver import read_silver
+from buyerlens.plans.upsert import newer_versions, orders_table, seed_orders, set_aside_unusable
+from buyerlens.sources.files import Files
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.scratch import checkpoint, scratch_table
-from buyerlens.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PERSON, REVIEWS
+from buyerlens.sources.warehouse import GOLD, LIVE, Warehouse
+from buyerlens.tables import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, PERSON, REVIEWS
+
+
+def live_tables(warehouse: Warehouse) -> tuple[KeyedTable, KeyedTable]:
+    """The copies of the feature table and of the orders that take updates. Every Gold build starts them afresh."""
+    spark, built = warehouse.spark, warehouse.read(GOLD, "customer_360")
+    features = KeyedTable(spark, warehouse.path(LIVE, "customer_360"), [PERSON], built.schema)
+    orders = orders_table(spark, warehouse.path(LIVE, ORDERS.name))
+
+    files, note = Files(spark), warehouse.path(LIVE, "_GOLD_BUILT_AT")
+    built_at = str(built.agg(F.max(store.GENERATED_AT).cast("string")).first()[0])
+    if files.read_note(note) != built_at:
+        seed_orders(orders, read_silver(warehouse)[ORDERS.name])
+        features.replace(built)
+        files.write_note(note, built_at)
+    return features, orders
+
+
+def update_warehouse(warehouse: Warehouse, raw_updates: DataFrame) -> DataFrame:
+    """Apply order updates to the warehouse's ``live_tables``, and return the live feature table."""
+    require_columns({ORDER_UPDATES.name: raw_updates}, [ORDER_UPDATES])
+    features, orders = live_tables(warehouse)
+    apply_order_updates(features, orders, read_silver(warehouse), raw_updates, warehouse.path(LIVE, "rejected"))
+    return features.read()
 
 
 def apply_order_updates(
@@ -48,5 +75,7 @@ def _inputs_of_affected_persons(tables: store.Tables, stored: DataFrame, changed
 
     merged = changed.unionByName(stored.join(changed, "order_id", "left_anti"))
     their_orders = scratch_table(merged.join(records, "customer_id", "left_semi"))
-    details = {spec.name: tables[spec.name].join(their_orders, "order_id", "left_semi") for spec in (ITEMS, PAYMENTS, REVIEWS)}
+    details = {
+        spec.name: tables[spec.name].join(their_orders, "order_id", "left_semi") for spec in (ITEMS, PAYMENTS, REVIEWS)
+    }
     return {CUSTOMERS.name: records, ORDERS.name: their_orders, **details}

@@ -9,6 +9,7 @@ from buyerlens.quality.declared import NON_NEGATIVE
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.parquet import parquet_sink
 from buyerlens.sources.scratch import checkpoint
+from buyerlens.sources.warehouse import PUBLISHED, Warehouse
 from buyerlens.tables import PERSON, STATE
 
 
@@ -36,3 +37,9 @@ def publish_if_valid(candidate: DataFrame, published: KeyedTable, quarantine: st
     if accepted:
         published.replace(candidate)
     return Decision(rows, violating, accepted)
+
+
+def publish_features(warehouse: Warehouse, candidate: DataFrame) -> Decision:
+    """Offer a feature table to the warehouse's ``published`` folder."""
+    published = KeyedTable(warehouse.spark, warehouse.path(PUBLISHED, "customer_360"), [PERSON], candidate.schema)
+    return publish_if_valid(candidate, published, warehouse.path(PUBLISHED, "quarantine"))

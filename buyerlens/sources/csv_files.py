@@ -1,7 +1,8 @@
 """Headed CSV files whose quoted fields may hold commas, line breaks and doubled quotes."""
 
 import re
-from functools import partial, reduce
+from collections import defaultdict
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from buyerlens.errors import SourceFileError
+from buyerlens.operators.joins import union_all
 from buyerlens.sources.csv_text import split_files
 from buyerlens.sources.files import Files
 
@@ -21,41 +23,48 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 def csv_scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a file, folder or glob as text columns, binding each file's columns by its own header.
 
-    Spark would apply one file's header to all of them and silently swap reordered columns, so the
-    files are grouped by header first. A file with line breaks inside fields is read by one task;
+    Spark would apply one file's header to all of them and silently swap reordered columns, so a first
+    pass groups the files by header. A file with line breaks inside fields is read by one task;
     deliver large exports as many files, or turn ``multi_line`` off where no field spans lines.
     """
     check_source_files(spark, [path])
-    headers = _file_headers(spark, path)
-    layouts = sorted(row.header for row in headers.select("header").distinct().collect())
+    numbered = _opening_lines(spark, path).withColumn("line", F.monotonically_increasing_id())
+    first_lines = numbered.groupBy("file_path").agg(F.min_by("csv_text", "line").alias("csv_text"))
+    # One row per file, like the listing that Spark keeps for any scan.
+    layouts = defaultdict(list)
+    for file in split_files(first_lines).select("file_path", "header").toLocalIterator():
+        layouts[tuple(file.header)].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file.file_path)))
     if not layouts:
         raise SourceFileError(f"no header in {path}")
+    return union_all(
+        spark.read.csv(files if len(layouts) > 1 else path, _text_schema(header, path), multiLine=multi_line, **DIALECT)
+        for header, files in sorted(layouts.items())
+    )
+
 
-    def read(header: list[str], paths: list[str]) -> DataFrame:
-        return spark.read.csv(paths, _text_schema(header, path), multiLine=multi_line, **DIALECT)
+def uniform_csv_scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """``csv_scan`` without its first pass, for files that all have the same header.
 
-    if len(layouts) == 1:
-        return read(layouts[0], [path])
-    paths = {tuple(header): [] for header in layouts}
-    for file in headers.toLocalIterator():
-        paths[tuple(file.header)].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file.file_path)))
-    parts = [read(header, paths[tuple(header)]) for header in layouts]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    A file with another header fails the job that reads it, with an error that ``is_header_mismatch`` recognises.
+    """
+    first = split_files(_opening_lines(spark, path)).select("header").first()
+    if first is None:
+        raise SourceFileError(f"no header in {path}")
+    return spark.read.csv(path, _text_schema(first.header, path), multiLine=multi_line, enforceSchema=False, **DIALECT)
 
 
-def _file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """The path and column names of every file that has a header."""
+def is_header_mismatch(error: Exception) -> bool:
+    # Spark gives these failures no error class of their own.
+    return "CSV header" in str(error)
+
+
+def _opening_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines, other than blank ones, of the first block of every file, in reading order."""
     lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-    numbered = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("line"))
-    first_lines = (
-        numbered.where(F.btrim("value", F.lit(" \ufeff")) != "")
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line").alias("csv_text"))
-    )
-    return split_files(first_lines).select("file_path", "header")
+    return lines.where(F.btrim("value", F.lit(" \ufeff")) != "").selectExpr("value AS csv_text", "_metadata.file_path")
 
 
-def _text_schema(header: list[str], path: str) -> StructType:
+def _text_schema(header: Sequence[str], path: str) -> StructType:
     names = [name or f"_c{position}" for position, name in enumerate(header)]
     if len({name.lower() for name in names}) < len(names):
         raise SourceFileError(f"a header in {path} repeats a name: {header}")

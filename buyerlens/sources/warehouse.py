@@ -13,6 +13,9 @@ from buyerlens.sources.scratch import scratch_folder
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
+# Beside the layers: copies that take updates between refreshes, and the last feature table that passed its gate.
+LIVE, PUBLISHED = "live", "published"
+
 # Five tables cannot be replaced in one step, so a note beside them says whether they belong together.
 SILVER_STATUS = f"{SILVER}/_STATUS"
 LOADING, AUDITED = "loading", "audited"

@@ -15,7 +15,7 @@ from buyerlens.plans.bronze import ingest
 from buyerlens.plans.publish import publish_if_valid
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
-from buyerlens.tables import ORDER_UPDATES, PERSON, TABLE_KEYS
+from buyerlens.tables import CUSTOMERS, ORDER_UPDATES, PERSON, TABLE_KEYS
 from tests import shops
 from tests.support import assert_matches_definition, assert_same_rows, connect, data_folder, rows, sql_rows, table
 
@@ -50,6 +50,48 @@ def test_the_command_line_refreshes_and_serves_a_warehouse(spark, source, small_
     assert rows(spark.read.parquet(str(tmp_path / "kpis"))) == [(7, 810, 3.39)]
 
 
+def test_the_command_line_updates_and_publishes_the_features(spark, source, tmp_path):
+    root = tmp_path / "warehouse"
+
+    def run(command: str, *arguments: str) -> int:
+        return cli.main([command, *arguments, "--suffix", "_daily"])
+
+    def update(*versions: tuple) -> int:
+        records = [(*version, "2018-06-20", None, None, None, None, "2018-08-01") for version in versions]
+        (tmp_path / "updates.csv").write_text(shops.csv_text(ORDER_UPDATES.columns, records))
+        return run("update", str(root), str(tmp_path / "updates.csv"))
+
+    def frequencies(folder: str) -> dict[str, int]:
+        stored = KeyedTable(spark, str(root / folder / "customer_360"), [PERSON], f"{PERSON} string, frequency bigint")
+        return dict(rows(stored.read()))
+
+    with Path(source, "customers.csv").open("a") as customers:
+        customers.write("stateless,Z,,,\n")
+    assert run("refresh", source, str(root)) == run("check", str(root)) == run("publish", str(root)) == cli.SUCCESS
+    built = frequencies("published")
+    assert built == {"A": 3, "B": 1, "C": 1, "D": 2, "E": 1, "F": 1, "G": 1}
+
+    assert update(("o5", "stateless", "delivered")) == cli.SUCCESS
+    assert frequencies("live") == {person.replace("C", "Z"): orders for person, orders in built.items()}
+    assert run("publish", str(root), "--live") == cli.FAILED_TESTS
+    assert frequencies("published") == built
+
+    assert run("build-gold", str(root)) == run("publish", str(root), "--live") == cli.SUCCESS
+    assert frequencies("live") == built
+
+
+@pytest.mark.parametrize("columns", [list(CUSTOMERS.columns)[::-1], ["customer_id", PERSON], [*CUSTOMERS.columns, "x"]])
+@pytest.mark.parametrize("records", [1, 200])
+def test_the_files_of_one_export_may_have_different_headers(spark, source, tmp_path, columns, records):
+    added = [{"customer_id": f"new{number}", PERSON: "Z"} for number in range(records)]
+    text = shops.csv_text(columns, [[record.get(name) for name in columns] for record in added])
+    Path(source, "customers_more.csv").write_text(text)
+    ingest(spark, source, str(tmp_path / "bronze"), [CUSTOMERS], pattern="{table}*.csv")
+    stored = spark.read.parquet(str(tmp_path / "bronze" / "customers")).select("customer_id", PERSON)
+    expected = [record[:2] for record in shops.small_shop()["customers"]] + [tuple(record.values()) for record in added]
+    assert_same_rows(stored, expected)
+
+
 def test_all_missing_and_empty_files_are_named_before_anything_is_written(spark, source, tmp_path, caplog):
     Path(source, "orders.csv").unlink()
     Path(source, "order_items.csv").write_text("")
