@@ -10,7 +10,18 @@ from buyerlens.sources.csv_text import LANDING_SCHEMA
 from buyerlens.sources.files import Files
 from buyerlens.sources.scratch import scratch_folder
 from buyerlens.sources.warehouse import SILVER, SILVER_STATUS, require_audited_silver
-from buyerlens.tables import CUSTOMERS, ITEMS, MESSAGE, ORDERS, PAYMENTS, PURCHASED_AT, REVIEWS, TABLE_KEYS, TABLES, TableSpec
+from buyerlens.tables import (
+    CUSTOMERS,
+    ITEMS,
+    MESSAGE,
+    ORDERS,
+    PAYMENTS,
+    PURCHASED_AT,
+    REVIEWS,
+    TABLE_KEYS,
+    TABLES,
+    TableSpec,
+)
 
 
 class Exports:

@@ -60,7 +60,9 @@ def customer_affinity_features(stg: DataFrame, items: DataFrame) -> DataFrame:
     """Per person: how many products and sellers they use, which products they reorder, and their main seller."""
     bought = lookup_join(items, stg.select("order_id", PERSON).where(F.isnotnull(PERSON)), "order_id")
     # Stacking an item's product and seller lets one shuffle count both.
-    stacked = bought.select(PERSON, "order_id", F.expr("stack(2, false, product_id, true, seller_id) AS (is_seller, id)"))
+    stacked = bought.select(
+        PERSON, "order_id", F.expr("stack(2, false, product_id, true, seller_id) AS (is_seller, id)")
+    )
     per_id = stacked.groupBy(PERSON, "is_seller", "id").agg(
         F.count("*").alias("items"), (F.min("order_id") != F.max("order_id")).alias("reordered")
     )

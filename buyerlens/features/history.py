@@ -20,7 +20,9 @@ def order_status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
 
 def customer_address_history(purchases: DataFrame) -> DataFrame:
     """Each person's periods of ordering to the same address. Returning to an old address starts a new period."""
-    history = periods(purchases, PERSON, [PURCHASED_AT, "order_id"], ["customer_zip_code_prefix", "customer_city", STATE])
+    history = periods(
+        purchases, PERSON, [PURCHASED_AT, "order_id"], ["customer_zip_code_prefix", "customer_city", STATE]
+    )
     return history.withColumnRenamed("version_count", "order_count")
 
 

@@ -44,7 +44,9 @@ def customer_review_features(spark: SparkSession, folder: str, output: str | Non
 def customer_basket_payment_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Basket, freight, installment and payment-type features of each person."""
     exports = Exports(spark, folder)
-    mart = spending.customer_basket_payment_features(exports.valid_orders(), exports.clean(ITEMS), exports.clean(PAYMENTS))
+    mart = spending.customer_basket_payment_features(
+        exports.valid_orders(), exports.clean(ITEMS), exports.clean(PAYMENTS)
+    )
     return _store_in_gold("customer_basket_payment_features", mart, output)
 
 
@@ -83,7 +85,9 @@ def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
 def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's statuses, with validity periods, from the export and its later versions."""
     exports = Exports(spark, folder)
-    return history.order_status_history(exports.clean(ORDERS, "order_status"), exports.clean(ORDER_UPDATES, "order_status"))
+    return history.order_status_history(
+        exports.clean(ORDERS, "order_status"), exports.clean(ORDER_UPDATES, "order_status")
+    )
 
 
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +100,9 @@ def rfm_monthly_snapshots(
     spark: SparkSession, folder: str, output: str | None = None, only: Sequence[date] | None = None
 ) -> DataFrame:
     """The history table of RFM scores, after writing every month end to it, or ``only`` the given ones."""
-    return snapshots.write_snapshots(Exports(spark, folder).valued_purchases(), output or scratch_folder(spark, "history"), only)
+    return snapshots.write_snapshots(
+        Exports(spark, folder).valued_purchases(), output or scratch_folder(spark, "history"), only
+    )
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:

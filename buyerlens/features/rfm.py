@@ -121,7 +121,8 @@ def rfm_segment(
 ) -> DataFrame:
     """Add ``rfm_segment``: the first of ``rules`` whose least scores the person reaches."""
     qualifies = {
-        segment: all_of(F.col(score) >= least for score, least in minimums.items()) for segment, minimums in rules.items()
+        segment: all_of(F.col(score) >= least for score, least in minimums.items())
+        for segment, minimums in rules.items()
     }
     return df.withColumn("rfm_segment", first_match(qualifies, default))
 

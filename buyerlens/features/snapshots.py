@@ -97,4 +97,6 @@ def segment_forecast(migration: DataFrame, months: int = 12) -> DataFrame:
         for ahead in range(months + 1)
         for segment, expected in zip(rfm.SEGMENTS, sizes @ np.linalg.matrix_power(odds, ahead))
     ]
-    return summary_table(migration.sparkSession, rows, "months_ahead bigint, rfm_segment string, expected_customers double")
+    return summary_table(
+        migration.sparkSession, rows, "months_ahead bigint, rfm_segment string, expected_customers double"
+    )

@@ -4,7 +4,8 @@ WITH compared AS (
     FROM purchases
     WINDOW timeline AS (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id)
 ), numbered AS (
-    SELECT *, sum(moved::INT) OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id) AS moves
+    SELECT *, sum(moved::INT)
+           OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id) AS moves
     FROM compared
 )
 SELECT customer_unique_id, moves::BIGINT AS version_no, customer_zip_code_prefix, customer_city, customer_state,

@@ -1,5 +1,6 @@
 WITH paid AS (
-    SELECT customer_unique_id, kind, sum(micros) AS whole, sum(micros * (payment_type IS NOT DISTINCT FROM kind)::INT) AS part
+    SELECT customer_unique_id, kind, sum(micros) AS whole,
+           sum(micros * (payment_type IS NOT DISTINCT FROM kind)::INT) AS part
     FROM (
         SELECT *, (payment_value::DECIMAL(28, 6) * 1000000)::HUGEINT AS micros,
                unnest(['credit_card', 'boleto', 'voucher', 'debit_card']) AS kind
@@ -7,7 +8,8 @@ WITH paid AS (
     )
     GROUP BY ALL
 ), shares AS (
-    SELECT *, sign(part) * sign(whole) * ((20000 * abs(part) + abs(whole)) // nullif(2 * abs(whole), 0)) / 10000 AS portion
+    SELECT *,
+           sign(part) * sign(whole) * ((20000 * abs(part) + abs(whole)) // nullif(2 * abs(whole), 0)) / 10000 AS portion
     FROM paid
 )
 SELECT customer_unique_id,

@@ -5,7 +5,8 @@ WITH measures AS (
     JOIN (SELECT DISTINCT last_day(order_date) AS snapshot_date FROM purchases) ON order_date <= snapshot_date
     GROUP BY ALL
 ), scores AS (
-    SELECT snapshot_date, customer_unique_id, max(last_date) OVER month_end - last_date AS recency_days, frequency, monetary,
+    SELECT snapshot_date, customer_unique_id, max(last_date)
+           OVER month_end - last_date AS recency_days, frequency, monetary,
            ntile(4) OVER (month_end ORDER BY last_date, customer_unique_id) AS r_score,
            least(frequency, 3) AS f_score,
            ntile(4) OVER (month_end ORDER BY monetary, customer_unique_id) AS m_score

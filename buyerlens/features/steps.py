@@ -140,7 +140,9 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     exports = Exports(spark, folder)
     orders = checkpoint(exports.valued_orders())
     reviewed = reviews.attach_reviews(orders, reviews.review_totals(exports.clean(REVIEWS, MESSAGE)))
-    return store.assemble_features(rfm.rfm_measures(orders), store.latest_profile(orders), reviews.review_score_features(reviewed))
+    return store.assemble_features(
+        rfm.rfm_measures(orders), store.latest_profile(orders), reviews.review_score_features(reviewed)
+    )
 
 
 def stamp_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from buyerlens.tables import PERSON
 
 
 def _signals() -> dict[str, Column]:
-    """Measures for which only a high value is suspicious. Shares are weighted by volume, so one odd order isn't enough."""
+    """Measures for which only a high value is suspicious. Shares count by volume, so one odd order isn't enough."""
     return {
         "many_orders": F.col("frequency"),
         "high_order_value": F.col("monetary") / F.col("frequency"),
@@ -40,12 +40,16 @@ def customer_anomalies(features: DataFrame, flagged_share: float = 0.01) -> Data
     scores = checkpoint(
         lookup_join(values, tails, ["signal", "value"])
         .groupBy(PERSON)
-        .agg(F.sum(F.ln(1 / F.col("tail_share"))).alias("anomaly_score"), F.min(F.struct("tail_share", "signal", "value")).alias("rarest"))
+        .agg(
+            F.sum(F.ln(1 / F.col("tail_share"))).alias("anomaly_score"),
+            F.min(F.struct("tail_share", "signal", "value")).alias("rarest"),
+        )
     )
+    threshold = overall(scores, F.percentile_approx("anomaly_score", 1 - flagged_share))
     return scores.select(
         PERSON,
         "anomaly_score",
-        (F.col("anomaly_score") > overall(scores, F.percentile_approx("anomaly_score", 1 - flagged_share))).alias("flagged"),
+        (F.col("anomaly_score") > threshold).alias("flagged"),
         F.col("rarest.signal").alias("main_signal"),
         F.col("rarest.value").alias("signal_value"),
         F.col("rarest.tail_share").alias("signal_tail_share"),

@@ -40,7 +40,11 @@ def buyer_history(orders: DataFrame, as_of: date, horizon: int, sums: Sequence[s
     age = F.col("age")
     days = (
         orders.groupBy(PERSON, calendar_days(PURCHASED_AT, F.lit(as_of)).alias("age"))
-        .agg(F.count("*").alias("orders"), total("order_value").alias("spend"), *[F.sum(name).alias(name) for name in sums])
+        .agg(
+            F.count("*").alias("orders"),
+            total("order_value").alias("spend"),
+            *[F.sum(name).alias(name) for name in sums],
+        )
         .where(age >= -horizon)
     )
 
@@ -86,16 +90,23 @@ def _fit_and_score(
     values = F.array(*inputs).cast("array<double>")
     examples = training.select(values.alias("inputs"), label.cast("double").alias("label"), F.lit(1.0).alias("weight"))
     # A faint prior of one miss and one hit keeps the fit defined for a shop too young to have examples.
-    prior = summary_table(training.sparkSession, [([0.0] * len(inputs), outcome, 0.01) for outcome in (0.0, 1.0)], examples.schema)
+    prior_rows = [([0.0] * len(inputs), outcome, 0.01) for outcome in (0.0, 1.0)]
+    prior = summary_table(training.sparkSession, prior_rows, examples.schema)
     examples = checkpoint(examples.union(prior).withColumn("features", array_to_vector(F.col("inputs"))).drop("inputs"))
 
     estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=0.01, maxIter=50)
     estimator.fit(examples).write().overwrite().save(path)
-    return GeneralizedLinearRegressionModel.load(path).transform(scoring.withColumn("features", array_to_vector(values)))
+    stored = GeneralizedLinearRegressionModel.load(path)
+    return stored.transform(scoring.withColumn("features", array_to_vector(values)))
 
 
 def repeat_purchase_model(
-    purchases: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame, output: str, horizon: int = HORIZON_DAYS
+    purchases: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    output: str,
+    horizon: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Per person known at the cutoff: whether they bought again, and the logistic regression's probability of it."""
     orders = checkpoint(
@@ -118,7 +129,8 @@ def repeat_purchase_model(
     ]
     inputs = _rhythm() + [F.log1p(F.greatest(habit, F.lit(0))) for habit in habits]
     returned = F.col("later_orders") > 0
-    scored = _fit_and_score(history(cutoff - timedelta(horizon)), history(cutoff), inputs, returned, "binomial", f"{output}/model")
+    training, known = history(cutoff - timedelta(horizon)), history(cutoff)
+    scored = _fit_and_score(training, known, inputs, returned, "binomial", f"{output}/model")
     result = checkpoint(scored.select(PERSON, returned.alias("bought_again"), F.col("prediction").alias("probability")))
 
     outcome = F.col("bought_again").cast("double")
@@ -140,7 +152,9 @@ def customer_value_model(purchases: DataFrame, output: str, horizon: int = HORIZ
     training = buyer_history(orders, cutoff - timedelta(horizon), horizon)
     scored = _fit_and_score(training, known, _rhythm(), F.col("later_orders"), "poisson", f"{output}/model")
 
-    typical = parquet_sink(known.agg(ratio(F.sum("spend"), F.sum("orders")).alias("typical_value")), f"{output}/order_value")
+    typical = parquet_sink(
+        known.agg(ratio(F.sum("spend"), F.sum("orders")).alias("typical_value")), f"{output}/order_value"
+    )
     value = (F.col("spend") + PRIOR_ORDERS * F.col("typical_value")) / (F.col("orders") + PRIOR_ORDERS)
     result = checkpoint(
         attach_figures(scored, typical).select(

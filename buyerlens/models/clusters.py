@@ -43,7 +43,9 @@ def fit_clusters(persons: DataFrame, model: str, clusters: int = 5, seed: int =
 def assign_clusters(persons: DataFrame, model: str) -> DataFrame:
     """Give each person, old or new, their standardised ``AXES`` and the ``cluster_id`` of the nearest stored centre."""
     scaling, centres = (parquet_scan(persons.sparkSession, f"{model}/{name}") for name in ("scaling", "centres"))
-    nearest = F.array_min(F.transform("centres", lambda entry: F.struct(_distance(entry.centre), entry.cluster_id.alias("id"))))
+    nearest = F.array_min(
+        F.transform("centres", lambda entry: F.struct(_distance(entry.centre), entry.cluster_id.alias("id")))
+    )
     return (
         standardise(_coordinates(persons), scaling, AXES)
         .withColumn("centres", overall(centres, F.collect_list(F.struct("cluster_id", "centre"))))
@@ -56,4 +58,6 @@ def customer_clusters(persons: DataFrame, model: str, clusters: int = 5) -> Data
     fit_clusters(persons, model, clusters)
     members = checkpoint(assign_clusters(persons, model))
     means = members.groupBy("cluster_id").agg(F.array(*map(F.avg, AXES)).alias("mean"))
-    return members.join(F.broadcast(means), "cluster_id").select(PERSON, "cluster_id", _distance(F.col("mean")).alias("distance"))
+    return members.join(F.broadcast(means), "cluster_id").select(
+        PERSON, "cluster_id", _distance(F.col("mean")).alias("distance")
+    )

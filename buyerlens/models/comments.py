@@ -36,7 +36,7 @@ def _comments(reviews: DataFrame) -> DataFrame:
 
 
 def _with_terms(comments: DataFrame) -> DataFrame:
-    """Replace ``words`` with ``terms``: the words and each word with its successor, which is what catches a negation."""
+    """Replace ``words`` with ``terms``: the words and each word with its successor, which catches a negation."""
     successors = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", successors, lambda word, successor: F.concat(word, F.lit(" "), successor))
     return comments.withColumn("terms", F.concat("words", F.array_compact(pairs))).drop("words")
@@ -44,7 +44,8 @@ def _with_terms(comments: DataFrame) -> DataFrame:
 
 def _score_terms(comments: DataFrame, model: str) -> DataFrame:
     scored = PipelineModel.load(model).transform(comments)
-    return scored.select(*comments.columns, vector_to_array(F.col("probability"))[1].alias("negative_probability")).drop("terms")
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*comments.columns, probability.alias("negative_probability")).drop("terms")
 
 
 def score_sentiment(messages: DataFrame, model: str) -> DataFrame:
@@ -83,14 +84,22 @@ def review_topics(reviews: DataFrame, output: str, topics: int = 8, min_reviews:
     stop_words = StopWordsRemover.loadDefaultStopWords("portuguese")
     remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True)
     comments = checkpoint(remover.transform(_comments(reviews)).drop("words", "review_creation_date"))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=min_reviews, vocabSize=TOPIC_VOCABULARY, binary=True)
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="features", minDF=min_reviews, vocabSize=TOPIC_VOCABULARY, binary=True
+    )
     counter = counter.fit(comments)
     if not (vocabulary := counter.vocabulary):
         return summary_table(spark, [], _TOPIC_SCHEMA).unionByName(comments.drop("terms"), allowMissingColumns=True)
 
     counted = checkpoint(counter.transform(comments).drop("terms"))
     model = LDA(
-        k=topics, maxIter=30, subsamplingRate=0.25, learningOffset=1.0, docConcentration=[0.1], optimizeDocConcentration=False, seed=1
+        k=topics,
+        maxIter=30,
+        subsamplingRate=0.25,
+        learningOffset=1.0,
+        docConcentration=[0.1],
+        optimizeDocConcentration=False,
+        seed=1,
     ).fit(counted)
     PipelineModel([remover, counter, model]).write().overwrite().save(f"{output}/model")
 

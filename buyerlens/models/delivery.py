@@ -44,17 +44,24 @@ def fit_delivery_time(deliveries: DataFrame, model: str) -> None:
 
 
 def predict_delivery_time(orders: DataFrame, model: str) -> DataFrame:
-    """Add ``predicted_days`` from the stored model. A mean of logarithms estimates the median, which minimises the absolute error."""
+    """Add ``predicted_days`` from the stored model.
+
+    A mean of logarithms estimates the median, which minimises the absolute error.
+    """
     scored = attach_figures(orders, parquet_scan(orders.sparkSession, f"{model}/level"))
     for factor in FACTORS:
         scored = _add_effect(scored, parquet_scan(orders.sparkSession, f"{model}/{factor}"), factor)
     return scored.withColumn("predicted_days", F.greatest(F.expm1("log_days"), F.lit(0.0))).drop("log_days")
 
 
-def delivery_time_model(stg: DataFrame, items: DataFrame, payments: DataFrame, output: str, held_out_days: int = 90) -> DataFrame:
+def delivery_time_model(
+    stg: DataFrame, items: DataFrame, payments: DataFrame, output: str, held_out_days: int = 90
+) -> DataFrame:
     """Learn from the orders delivered by the cutoff; return actual and predicted days of those purchased after it."""
     traits = order_traits(stg.where(F.isnotnull(PURCHASED_AT)), items, payments)
-    orders = checkpoint(traits.select("order_id", PURCHASED_AT, DELIVERED_AT, delivery_days().alias("actual_days"), *FACTORS))
+    orders = checkpoint(
+        traits.select("order_id", PURCHASED_AT, DELIVERED_AT, delivery_days().alias("actual_days"), *FACTORS)
+    )
     cutoff = cutoff_date(orders, held_out_days)
     learning = orders.where(F.isnotnull("actual_days") & (F.to_date(DELIVERED_AT) <= cutoff))
     fit_delivery_time(learning, f"{output}/model")
@@ -62,6 +69,6 @@ def delivery_time_model(stg: DataFrame, items: DataFrame, payments: DataFrame, o
     scored = predict_delivery_time(orders.where(F.to_date(PURCHASED_AT) > cutoff), f"{output}/model")
     result = checkpoint(scored.select("order_id", "actual_days", "predicted_days"))
     compared = result.withColumn("median_days", overall(learning, F.percentile_approx("actual_days", 0.5)))
-    errors = compared.agg(*[F.avg(F.abs(F.col(name) - F.col("actual_days"))) for name in ("predicted_days", "median_days")])
-    report_quality(result.sparkSession, output, {"mean_absolute_error": errors.first()})
+    errors = [F.avg(F.abs(F.col(name) - F.col("actual_days"))) for name in ("predicted_days", "median_days")]
+    report_quality(result.sparkSession, output, {"mean_absolute_error": compared.agg(*errors).first()})
     return result

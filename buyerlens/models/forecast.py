@@ -52,16 +52,17 @@ def forecast_revenue(sales: DataFrame, cutoff: date, days: int) -> DataFrame:
 
     rate = F.col("weighted_orders") / F.col("weighted_days") * F.coalesce("weekday_factor", F.lit(0))
     value = (F.col("revenue") + PRIOR_ORDERS * F.col("typical_value")) / (F.col("orders") + PRIOR_ORDERS)
+    dates = F.sequence(F.date_add(F.lit(cutoff), 1), F.date_add(F.lit(cutoff), days))
     return (
         attach_figures(states, shop)
-        .withColumn("forecast_date", F.explode(F.sequence(F.date_add(F.lit(cutoff), 1), F.date_add(F.lit(cutoff), days))))
+        .withColumn("forecast_date", F.explode(dates))
         .join(F.broadcast(weekdays), F.weekday("forecast_date") == F.col("weekday"), "left")
         .select(STATE, "forecast_date", (rate * F.greatest(value, F.lit(0))).alias("predicted_revenue"))
     )
 
 
 def revenue_forecast(purchases: DataFrame, output: str, days: int = 28) -> DataFrame:
-    """Forecast the latest ``days`` from the time before, store it, and compare it with repeating the last known week."""
+    """Forecast the latest ``days`` from the time before, store it, and compare it with repeating the last week."""
     sales = checkpoint(daily_sales(purchases))
     cutoff = cutoff_date(sales, days)
 
@@ -69,7 +70,9 @@ def revenue_forecast(purchases: DataFrame, output: str, days: int = 28) -> DataF
         return rows.join(sales.drop("orders").toDF(STATE, on, name), [STATE, on], "left").fillna(0.0, name)
 
     forecast = with_revenue(forecast_revenue(sales, cutoff, days), "forecast_date", "actual_revenue")
-    stored = parquet_sink(forecast.select(STATE, "forecast_date", "actual_revenue", "predicted_revenue"), f"{output}/forecast")
+    stored = parquet_sink(
+        forecast.select(STATE, "forecast_date", "actual_revenue", "predicted_revenue"), f"{output}/forecast"
+    )
 
     same_weekday = F.date_sub(F.lit(cutoff), F.pmod(F.datediff(F.lit(cutoff), "forecast_date"), _WEEK))
     compared = with_revenue(stored.withColumn("last_known", same_weekday), "last_known", "repeated_revenue")

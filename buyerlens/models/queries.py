@@ -34,14 +34,17 @@ def repeat_purchase_model(spark: SparkSession, folder: str, output: str | None =
 
 def customer_value_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each customer's expected spend over 180 days, beside what they spent."""
-    return buyers.customer_value_model(Exports(spark, folder).valued_purchases(), output or scratch_folder(spark, "value"))
+    return buyers.customer_value_model(
+        Exports(spark, folder).valued_purchases(), output or scratch_folder(spark, "value")
+    )
 
 
 def delivery_time_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Predicted and actual delivery time of the orders of the latest 90 days."""
     exports = Exports(spark, folder)
-    inputs = (exports.valid_orders(DELIVERED_AT), exports.clean(ITEMS, "seller_id"), exports.clean(PAYMENTS, "payment_type"))
-    return delivery.delivery_time_model(*inputs, output or scratch_folder(spark, "delivery"))
+    orders = exports.valid_orders(DELIVERED_AT)
+    items, payments = exports.clean(ITEMS, "seller_id"), exports.clean(PAYMENTS, "payment_type")
+    return delivery.delivery_time_model(orders, items, payments, output or scratch_folder(spark, "delivery"))
 
 
 def product_recommendations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -53,7 +56,9 @@ def product_recommendations(spark: SparkSession, folder: str, output: str | None
 
 def revenue_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each state's forecast and actual revenue for the latest 28 days."""
-    return forecast.revenue_forecast(Exports(spark, folder).valued_purchases(), output or scratch_folder(spark, "forecast"))
+    return forecast.revenue_forecast(
+        Exports(spark, folder).valued_purchases(), output or scratch_folder(spark, "forecast")
+    )
 
 
 def review_sentiment_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -45,7 +45,8 @@ def learn_tastes(history: DataFrame, passes: int = 4) -> DataFrame:
 
         owned = labelled.groupBy(PERSON, "breadth", "taste", "size").agg(F.count("*").alias("owned"))
         lead = F.expr("if(owned > 1, owned - 2 * breadth * size, 1)")
-        backed = owned.groupBy(PERSON).agg(F.max(F.struct(lead, "size", F.xxhash64("taste"), "taste", "owned")).alias("backs"))
+        ranking = F.struct(lead, "size", F.xxhash64("taste"), "taste", "owned")
+        backed = owned.groupBy(PERSON).agg(F.max(ranking).alias("backs"))
 
         # Decimals add up the same in any order, so ties between tastes fall the same way in every run.
         vote = F.expr("cast((backs.owned - int(backs.taste = taste)) / (breadth - 1) AS decimal(8, 6))")
@@ -104,9 +105,8 @@ def product_recommendations(purchases: DataFrame, items: DataFrame, output: str,
     """Recommend from the purchases up to the cutoff, store the lists, and report their hit rate on later purchases."""
     orders = scratch_table(purchases.select("order_id", PERSON, PURCHASED_AT))
     by_cutoff = F.to_date(F.min(PURCHASED_AT)) <= cutoff_date(orders, held_out_days)
-    bought = scratch_table(
-        items.where(F.isnotnull("product_id")).join(orders, "order_id").groupBy(PERSON, "product_id").agg(by_cutoff.alias("known"))
-    )
+    sold = items.where(F.isnotnull("product_id")).join(orders, "order_id")
+    bought = scratch_table(sold.groupBy(PERSON, "product_id").agg(by_cutoff.alias("known")))
     history = bought.where("known").drop("known")
     stored = parquet_sink(recommend(history, learn_tastes(history)), f"{output}/recommendations")
 

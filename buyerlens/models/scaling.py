@@ -23,6 +23,7 @@ def fit_scaling(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def standardise(df: DataFrame, scaling: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace each column with its distance from the mean in standard deviations. Nulls and constants become 0."""
     scaled = {
-        name: F.coalesce(F.try_divide(F.col(name) - F.col(f"{name}_mean"), f"{name}_spread"), F.lit(0.0)) for name in names
+        name: F.coalesce(F.try_divide(F.col(name) - F.col(f"{name}_mean"), f"{name}_spread"), F.lit(0.0))
+        for name in names
     }
     return attach_figures(df, scaling).withColumns(scaled).drop(*scaling.columns)

@@ -22,11 +22,15 @@ def daily_levels(
     Each interval becomes a step up and a step down. Steps are summed per day before any window, so
     the running total sees at most one row per calendar day.
     """
-    steps = [F.struct(F.col(day).alias("on"), F.lit(-1).alias("level"), F.lit(0).alias("step"))]
+
+    def step(date: Column, level: int, change: int) -> Column:
+        return F.struct(date.alias("on"), F.lit(level).alias("level"), F.lit(change).alias("step"))
+
+    # Level -1 changes no count; it only marks the days that have rows.
+    steps = [step(F.col(day), level=-1, change=0)]
     for level, (start, end) in enumerate(intervals.values()):
         covers_a_day = start.isNotNull() & (end.isNull() | (start < end))
-        for date, step in ((start, 1), (end, -1)):
-            steps.append(F.struct(F.when(covers_a_day, date).alias("on"), F.lit(level).alias("level"), F.lit(step).alias("step")))
+        steps += [step(F.when(covers_a_day, start), level, 1), step(F.when(covers_a_day, end), level, -1)]
     sums = [total(F.when(F.col("level") == level, F.col("step"))).alias(name) for level, name in enumerate(intervals)]
     changes = checkpoint(
         df.select(*group, F.inline(F.array(*steps)))

@@ -48,7 +48,8 @@ def nearest_neighbours(
     at_home = checkpoint(_route(queries.withColumn("radius", F.lit(0.0)), cells, axes))
     near = checkpoint(_search(at_home, placed, axes, count))
     radii = near.groupBy("id").agg(F.max("distance").alias("radius"))
-    visiting = _route(at_home.drop("radius").withColumnRenamed("cell", "home").join(radii, "id"), cells, axes).where("cell <> home")
+    reaching = at_home.drop("radius").withColumnRenamed("cell", "home").join(radii, "id")
+    visiting = _route(reaching, cells, axes).where("cell <> home")
     found = near.unionByName(_search(checkpoint(visiting), placed, axes, count))
     return top_per_group(found, ["id"], [F.asc("distance"), F.asc("neighbour")], count, "rank")
 
@@ -93,7 +94,9 @@ def _route(rows: DataFrame, cells: Broadcast, axes: list[str]) -> DataFrame:
                 for child, inside in zip(children, (offsets < 0, offsets >= 0)):
                     widened = gaps.copy()
                     widened[~inside, axis] = offsets[~inside] ** 2
-                    enters = np.where(widened.any(axis=1), widened.sum(axis=1) < reach[members], inside | (reach[members] > 0))
+                    enters = np.where(
+                        widened.any(axis=1), widened.sum(axis=1) < reach[members], inside | (reach[members] > 0)
+                    )
                     if enters.any():
                         pending.append((child, members[enters], widened[enters]))
             if positions:
@@ -109,7 +112,9 @@ def _search(queries: DataFrame, candidates: DataFrame, axes: list[str], count: i
         points, targets = asking[axes].to_numpy(), offered[axes].to_numpy()
         wanted, norms = min(count, len(targets)), (targets**2).sum(axis=1)
         blocks = np.array_split(points, len(points) * len(targets) // DISTANCES_PER_BLOCK + 1)
-        best = np.concatenate([(norms - 2 * block @ targets.T).argpartition(wanted - 1)[:, :wanted].copy() for block in blocks])
+        best = np.concatenate(
+            [(norms - 2 * block @ targets.T).argpartition(wanted - 1)[:, :wanted].copy() for block in blocks]
+        )
         return pd.DataFrame(
             {
                 "id": asking["id"].to_numpy().repeat(wanted),
@@ -122,8 +127,8 @@ def _search(queries: DataFrame, candidates: DataFrame, axes: list[str], count: i
     shards = F.broadcast(queries.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("shards")))
     in_one = F.pmod(F.xxhash64("id"), "shards")
     in_all = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    sides = [
-        rows.join(shards, "cell").select("cell", shard, "id", *axes).toDF("cell", "shard", "id", *axes).groupBy("cell", "shard")
+    asking, offered = (
+        rows.join(shards, "cell").select("cell", shard.alias("shard"), "id", *axes).groupBy("cell", "shard")
         for rows, shard in ((queries, in_one), (candidates, in_all))
-    ]
-    return sides[0].cogroup(sides[1]).applyInPandas(nearest, "id string, neighbour string, distance double")
+    )
+    return asking.cogroup(offered).applyInPandas(nearest, "id string, neighbour string, distance double")

@@ -52,7 +52,8 @@ def ingest_order_reviews(spark: SparkSession, folder: str, output: str | None =
 
 def ingest_bronze(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the cleaning job on the exports as CSV files, and report the rows it kept and dropped."""
-    return bronze.ingest(spark, Exports(spark, folder).as_csv(), f"{output or scratch_folder(spark, 'ingest')}/{BRONZE}")
+    source = Exports(spark, folder).as_csv()
+    return bronze.ingest(spark, source, f"{output or scratch_folder(spark, 'ingest')}/{BRONZE}")
 
 
 def ingest_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

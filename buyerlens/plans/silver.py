@@ -11,7 +11,15 @@ from buyerlens.plans.bronze import FILE_PATTERN, ingest
 from buyerlens.quality.keys import key_gate
 from buyerlens.session import in_parallel
 from buyerlens.sources.files import Files
-from buyerlens.sources.warehouse import AUDITED, BRONZE, LOADING, SILVER, SILVER_STATUS, Warehouse, require_audited_silver
+from buyerlens.sources.warehouse import (
+    AUDITED,
+    BRONZE,
+    LOADING,
+    SILVER,
+    SILVER_STATUS,
+    Warehouse,
+    require_audited_silver,
+)
 from buyerlens.tables import TABLE_KEYS
 
 Result = TypeVar("Result")

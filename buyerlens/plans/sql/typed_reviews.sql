@@ -3,6 +3,7 @@ SELECT review_id, order_id,
        review_comment_title, review_comment_message,
        -- The cast drops an offset, so it is subtracted by hand.
        try_cast(COLUMNS('^.*(?:timestamp|_date)$') AS TIMESTAMP) - coalesce(
-           try_cast(ltrim(regexp_extract(COLUMNS('^.*(?:timestamp|_date)$'), '[+-]\d\d:\d\d$'), '+') || ':00' AS INTERVAL),
+           try_cast(ltrim(regexp_extract(COLUMNS('^.*(?:timestamp|_date)$'), '[+-]\d\d:\d\d$'), '+')
+               || ':00' AS INTERVAL),
            INTERVAL 0 MINUTE) AS '\0'
 FROM blank_to_null

@@ -9,7 +9,18 @@ from buyerlens.plans import bronze
 from buyerlens.sources import parquet
 from buyerlens.sources.scratch import scratch_folder
 from buyerlens.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
-from buyerlens.tables import CUSTOMERS, EXCLUDED_STATUSES, ITEMS, ORDERS, PAYMENTS, REVIEWS, SCORE_RANGE, STATE, TABLES, Kind
+from buyerlens.tables import (
+    CUSTOMERS,
+    EXCLUDED_STATUSES,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
+    REVIEWS,
+    SCORE_RANGE,
+    STATE,
+    TABLES,
+    Kind,
+)
 
 
 def blank_to_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,13 +37,16 @@ def normalize_case(spark: SparkSession, folder: str) -> DataFrame:
 def cast_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The trimmed payment export with its numbers typed."""
     payments = cleaning.blank_to_null(Exports(spark, folder).raw(PAYMENTS))
-    return cleaning.cast_columns(payments, {"payment_sequential": "int", "payment_installments": "int", "payment_value": "double"})
+    return cleaning.cast_columns(
+        payments, {"payment_sequential": "int", "payment_installments": "int", "payment_value": "double"}
+    )
 
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """The five times of every exported order row, typed."""
     times = ORDERS.columns_of(Kind.TIME)
-    return cleaning.parse_timestamps(cleaning.blank_to_null(Exports(spark, folder).raw(ORDERS).select("order_id", *times)), times)
+    orders = cleaning.blank_to_null(Exports(spark, folder).raw(ORDERS).select("order_id", *times))
+    return cleaning.parse_timestamps(orders, times)
 
 
 def filter_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,4 +121,5 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def materialize(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's latest address, stored as a Gold table."""
-    return Warehouse.at(spark).replace(GOLD, "latest_profile", store.latest_profile(Exports(spark, folder).valid_orders()))
+    profiles = store.latest_profile(Exports(spark, folder).valid_orders())
+    return Warehouse.at(spark).replace(GOLD, "latest_profile", profiles)

@@ -21,7 +21,7 @@ def seed_orders(table: KeyedTable, orders: DataFrame) -> None:
 
 
 def newer_versions(table: KeyedTable, raw_updates: DataFrame) -> DataFrame:
-    """Per order, the latest usable update, if it beats the stored row. A tie goes to the row that cleaning would keep."""
+    """Per order, the latest usable update, if it beats the stored row. A tie goes to the row that cleaning keeps."""
     updates = usable_rows(raw_updates.select(*ORDER_UPDATES.columns), ORDER_UPDATES)
     stored = table.lookup(updates.select(*ORDERS.key))
     return displacing_rows(stored, updates, ORDERS.key, order_by=[-F.unix_micros("exported_at")])

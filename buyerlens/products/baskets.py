@@ -63,7 +63,8 @@ def joint_purchases(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     sized = lookup_join(members, blocks, "order_id", "left").fillna(1, "blocks")
 
     def side(suffix: str, block: Column) -> DataFrame:
-        return sized.select("order_id", block, "product_id", "bulk").toDF("order_id", "block", f"product_{suffix}", f"bulk_{suffix}")
+        names = {"product_id": f"product_{suffix}", "bulk": f"bulk_{suffix}"}
+        return sized.select("order_id", block.alias("block"), *names).withColumnsRenamed(names)
 
     in_one_block = side("a", F.pmod(F.xxhash64("product_id"), "blocks"))
     in_every_block = side("b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -72,7 +73,7 @@ def joint_purchases(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
 
 
 def overlapping_masks(products: DataFrame) -> DataFrame:
-    """Each ``bulk_a`` and ``bulk_b`` that share a basket, with ``products_b``, the products that have the second mask."""
+    """Each ``bulk_a`` and ``bulk_b`` that share a basket, with ``products_b``, the products with the second mask."""
     masks = products.where("bulk <> 0").groupBy("bulk").agg(F.count("*").alias("products"))
     bits = masks.withColumn("bit", F.explode(F.expr("filter(sequence(0, 62), place -> getbit(bulk, place) = 1)")))
     first, second = (bits.toDF(f"bulk_{suffix}", f"products_{suffix}", "bit") for suffix in "ab")

@@ -19,7 +19,8 @@ def products_bought_together(contents: DataFrame, min_baskets: int = 3, bulk_bas
 
     pair = ["product_a", "product_b", "bulk_a", "bulk_b"]
     # Bulk baskets alone can make a pair frequent. Those pairs are listed from their masks, and each is a result.
-    by_bulk = overlapping_masks(products).where(shared_bulk() >= min_baskets).join(first, "bulk_a").join(second, "bulk_b")
+    frequent_masks = overlapping_masks(products).where(shared_bulk() >= min_baskets)
+    by_bulk = frequent_masks.join(first, "bulk_a").join(second, "bulk_b")
     sightings = union_all(
         [joint_purchases(members).select(*pair, "order_id"), by_bulk.where("product_a < product_b").select(pair)]
     )
@@ -49,7 +50,9 @@ def frequent_product_sets(contents: DataFrame, one_in: int = 5000, min_baskets:
     # With fewer bulk baskets than the threshold, every frequent set also occurs in an ordinary basket.
     members = set_bulk_aside(contents, threshold, min(BULK_BASKETS, threshold - 1)).members
 
-    pairs = joint_purchases(members).selectExpr("order_id", "array(product_a, product_b) AS products", "bulk_a & bulk_b AS bulk")
+    pairs = joint_purchases(members).selectExpr(
+        "order_id", "array(product_a, product_b) AS products", "bulk_a & bulk_b AS bulk"
+    )
     sets, occurrences = _keep_frequent(pairs, threshold)
     steps = occurrences.selectExpr("order_id", "products[0] AS last", "products[1] AS next", "bulk AS step_bulk")
     levels = [sets]

@@ -11,11 +11,17 @@ from buyerlens.sources.scratch import scratch_table
 def partner_counts(contents: DataFrame, bulk_baskets: int = BULK_BASKETS) -> DataFrame:
     """Per product that shares a basket: the number of distinct products it shares one with."""
     products, members = set_bulk_aside(contents, bulk_baskets=bulk_baskets)
-    reach = overlapping_masks(products).groupBy(F.col("bulk_a").alias("bulk")).agg((F.sum("products_b") - 1).alias("partners"))
+    reach = (
+        overlapping_masks(products)
+        .groupBy(F.col("bulk_a").alias("bulk"))
+        .agg((F.sum("products_b") - 1).alias("partners"))
+    )
     in_bulk = lookup_join(products, reach, "bulk").select("product_id", "partners")
 
     links = joint_purchases(members).where(shared_bulk() == 0).select("product_a", "product_b").distinct()
-    elsewhere = links.select(F.explode(F.array("product_a", "product_b")).alias("product_id"), F.lit(1).alias("partners"))
+    elsewhere = links.select(
+        F.explode(F.array("product_a", "product_b")).alias("product_id"), F.lit(1).alias("partners")
+    )
     counts = union_all([in_bulk, elsewhere]).groupBy("product_id").agg(F.sum("partners").alias("partner_count"))
     return counts.where("partner_count > 0")
 

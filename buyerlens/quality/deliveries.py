@@ -51,7 +51,11 @@ def delivery_gate(files: DataFrame, specs: Sequence[TableSpec] = TABLES) -> Data
         .agg(F.count_if(is_own).alias("file_count"), F.bool_or(is_own & F.col("is_empty")).alias("has_empty_file"))
     )
     verdict = first_match(
-        {"missing": F.col("file_count") == 0, "zero_bytes": F.col("has_empty_file"), "no_rows": F.col("clean_rows") == 0},
+        {
+            "missing": F.col("file_count") == 0,
+            "zero_bytes": F.col("has_empty_file"),
+            "no_rows": F.col("clean_rows") == 0,
+        },
         otherwise="ok",
     )
     return (

@@ -42,7 +42,8 @@ def column_profile(raw: DataFrame, spec: TableSpec) -> DataFrame:
         F.max("max_length").cast("long").alias("max_length"),
     )
     columns = summary_table(raw.sparkSession, enumerate(spec.columns), "position int, column_name string")
-    return columns.join(F.broadcast(profile), "position", "left").drop("position").fillna(0, [*_COUNTS, "distinct_count"])
+    report = columns.join(F.broadcast(profile), "position", "left").drop("position")
+    return report.fillna(0, [*_COUNTS, "distinct_count"])
 
 
 def hot_keys(raw: DataFrame, name: str, min_share: float = 0.01) -> DataFrame:

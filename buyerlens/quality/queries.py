@@ -30,7 +30,9 @@ def _per_table(exports: Exports, report: Callable[[DataFrame, TableSpec], DataFr
 
 def _per_check(kind: type[checks.Check], violations: Callable[[checks.Check], DataFrame]) -> DataFrame:
     declared = [check for check in SILVER_CHECKS if isinstance(check, kind)]
-    return union_all(_labelled(violations(check), table_name=check.table, column_name=check.column) for check in declared)
+    return union_all(
+        _labelled(violations(check), table_name=check.table, column_name=check.column) for check in declared
+    )
 
 
 def _on_incoming(exports: Exports, check: checks.Check) -> DataFrame:
@@ -47,7 +49,9 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The incoming rows that break a declared not-null test."""
     exports = Exports(spark, folder)
-    return _per_check(checks.NotNull, lambda check: _on_incoming(exports, check).select(keys.key_as_text(_SPECS[check.table])))
+    return _per_check(
+        checks.NotNull, lambda check: _on_incoming(exports, check).select(keys.key_as_text(_SPECS[check.table]))
+    )
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,5 +13,6 @@ UNION ALL
 SELECT 'order_items' AS table_name, 'order_id' AS column_name, order_id AS key_1, order_item_id::VARCHAR AS key_2
 FROM clean_items WHERE order_id IS NULL
 UNION ALL
-SELECT 'order_payments' AS table_name, 'order_id' AS column_name, order_id AS key_1, payment_sequential::VARCHAR AS key_2
+SELECT 'order_payments' AS table_name, 'order_id' AS column_name, order_id AS key_1,
+       payment_sequential::VARCHAR AS key_2
 FROM clean_payments WHERE order_id IS NULL

@@ -3,11 +3,14 @@ WITH texts AS (
     UNION ALL
     SELECT 'orders' AS table_name, * FROM raw_orders UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'order_items' AS table_name, * FROM raw_order_items UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'order_items' AS table_name, *
+    FROM raw_order_items UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'order_payments' AS table_name, * FROM raw_order_payments UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'order_payments' AS table_name, *
+    FROM raw_order_payments UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'order_reviews' AS table_name, * FROM raw_order_reviews UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'order_reviews' AS table_name, *
+    FROM raw_order_reviews UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), cleaned AS (
     SELECT 'customers' AS table_name, *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM clean_customers) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
@@ -34,5 +37,6 @@ FROM (
     GROUP BY ALL
 )
 NATURAL JOIN (
-    SELECT table_name, column_name, count(cell) AS readable, count(DISTINCT cell) AS distinct_count FROM cleaned GROUP BY ALL
+    SELECT table_name, column_name, count(cell) AS readable, count(DISTINCT cell) AS distinct_count
+    FROM cleaned GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH ids AS (
-    SELECT 'customers' AS table_name, 'customer_unique_id' AS column_name, customer_unique_id AS key_value FROM clean_customers
+    SELECT 'customers' AS table_name, 'customer_unique_id' AS column_name, customer_unique_id AS key_value
+    FROM clean_customers
     UNION ALL
     SELECT 'orders' AS table_name, 'customer_id' AS column_name, customer_id AS key_value FROM clean_orders
     UNION ALL

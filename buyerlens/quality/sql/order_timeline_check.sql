@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT order_id, unnest([1, 2, 3, 4]) AS place, unnest(['purchase', 'approval', 'carrier', 'delivery']) AS step_name,
+    SELECT order_id, unnest([1, 2, 3, 4]) AS place,
+           unnest(['purchase', 'approval', 'carrier', 'delivery']) AS step_name,
            unnest([order_purchase_timestamp, order_approved_at,
                    order_delivered_carrier_date, order_delivered_customer_date]) AS reached
     FROM ingest_orders

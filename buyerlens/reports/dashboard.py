@@ -64,4 +64,6 @@ def winback_audience(features: DataFrame, per_state: int = 100) -> DataFrame:
     """The biggest spenders of each state among the valuable customers who have stopped buying."""
     at_risk = drop_null_keys(features, [PERSON, STATE]).where(F.col("rfm_segment") == "at_risk_high_value")
     leaders = top_per_group(at_risk, [STATE], [F.desc("monetary"), F.asc(PERSON)], per_state, rank_as="state_rank")
-    return leaders.select(STATE, "state_rank", PERSON, "customer_city", "customer_zip_code_prefix", "monetary", "recency_days")
+    return leaders.select(
+        STATE, "state_rank", PERSON, "customer_city", "customer_zip_code_prefix", "monetary", "recency_days"
+    )

@@ -15,7 +15,7 @@ from buyerlens.tables import DELIVERED_AT, PERSON, PROMISED_AT, PURCHASED_AT, SH
 
 
 def delivery_performance(orders: DataFrame) -> DataFrame:
-    """Per state and purchase month of valid orders: mean and exact percentiles of delivery time, and missed promises."""
+    """Per state and purchase month: mean and exact percentiles of delivery time, and missed promises."""
     group = [STATE, "order_month"]
     deliveries = checkpoint(
         orders.where(is_delivery()).select(
@@ -39,7 +39,8 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
     An order marked delivered without a delivery time would look open for ever, so it is left out.
     """
     untimed_delivery = (F.col("order_status") == "delivered") & F.isnull(DELIVERED_AT)
-    dated = orders.where(F.isnotnull(PURCHASED_AT) & ~untimed_delivery).withColumn("backlog_date", F.to_date(PURCHASED_AT))
+    counted = orders.where(F.isnotnull(PURCHASED_AT) & ~untimed_delivery)
+    dated = counted.withColumn("backlog_date", F.to_date(PURCHASED_AT))
     opened, closed = F.col("backlog_date"), F.to_date(DELIVERED_AT)
     due = F.when(F.isnotnull(PROMISED_AT), F.greatest(opened, F.to_date(PROMISED_AT)))
     intervals = {"open_orders": (opened, closed), "overdue_orders": (due, closed)}

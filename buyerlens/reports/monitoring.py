@@ -64,7 +64,10 @@ def feature_correlations(features: DataFrame, names: Sequence[str] = NUMERIC_FEA
         F.count(a).alias("pair_count"), F.when(both_vary, pearson).alias("correlation")
     )
     return correlations.select(
-        labels[F.col("first")].alias("feature_a"), labels[F.col("second")].alias("feature_b"), "pair_count", "correlation"
+        labels[F.col("first")].alias("feature_a"),
+        labels[F.col("second")].alias("feature_b"),
+        "pair_count",
+        "correlation",
     )
 
 
@@ -78,7 +81,9 @@ def feature_drift(snapshots: DataFrame, names: Sequence[str] = DRIFT_FEATURES, b
     comparisons = (
         histogram.groupBy(group)
         .agg(F.array(*edges).alias("edges"))
-        .select("feature_name", "edges", F.col("snapshot_date").alias("baseline_date"), successor.alias("compared_date"))
+        .select(
+            "feature_name", "edges", F.col("snapshot_date").alias("baseline_date"), successor.alias("compared_date")
+        )
         .where(F.isnotnull("compared_date"))
         .withColumn("snapshot_date", F.explode(F.array("baseline_date", "compared_date")))
     )

@@ -9,7 +9,18 @@ from buyerlens.reports import comments, dashboard, logistics, monitoring, retent
 from buyerlens.sources.csv_files import csv_sink
 from buyerlens.sources.parquet import parquet_sink
 from buyerlens.sources.scratch import scratch_folder
-from buyerlens.tables import ADDRESS, DELIVERED_AT, ITEMS, MESSAGE, PAYMENTS, PERSON, PROMISED_AT, REVIEWS, SHIPPED_AT, STATE
+from buyerlens.tables import (
+    ADDRESS,
+    DELIVERED_AT,
+    ITEMS,
+    MESSAGE,
+    PAYMENTS,
+    PERSON,
+    PROMISED_AT,
+    REVIEWS,
+    SHIPPED_AT,
+    STATE,
+)
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,13 +105,17 @@ def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
 def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Review scores by days of late delivery."""
     exports = Exports(spark, folder)
-    return logistics.review_score_by_delay(exports.valid_orders(DELIVERED_AT, PROMISED_AT), exports.clean(REVIEWS, MESSAGE))
+    return logistics.review_score_by_delay(
+        exports.valid_orders(DELIVERED_AT, PROMISED_AT), exports.clean(REVIEWS, MESSAGE)
+    )
 
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, reach, shipping discipline and review score of each seller."""
     exports = Exports(spark, folder)
-    return logistics.seller_scorecard(exports.valid_orders(SHIPPED_AT), exports.clean(ITEMS, "price"), exports.clean(REVIEWS, MESSAGE))
+    return logistics.seller_scorecard(
+        exports.valid_orders(SHIPPED_AT), exports.clean(ITEMS, "price"), exports.clean(REVIEWS, MESSAGE)
+    )
 
 
 def review_terms(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,13 +30,15 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
     )
     cohort = Window.partitionBy("cohort_month").orderBy("order_month")
     end = F.add_months(overall(activity, F.max("order_month")), 1)
+    next_activity = F.coalesce(F.lead("order_month").over(cohort), end)
+    # Each month with activity also stands for the quiet months after it.
     stretches = activity.select(
         "cohort_month",
         "active",
         F.first("active").over(cohort).alias("cohort_size"),
         F.sum("spend").over(cohort).alias("revenue"),
         F.months_between("order_month", "cohort_month").cast("long").alias("first"),
-        F.months_between(F.coalesce(F.lead("order_month").over(cohort), end), "cohort_month").cast("long").alias("next"),
+        F.months_between(next_activity, "cohort_month").cast("long").alias("next"),
     )
     active = F.when(F.col("months_since") == F.col("first"), F.col("active")).otherwise(0)
     return stretches.withColumn("months_since", F.explode(F.sequence("first", F.col("next") - 1))).select(
@@ -75,7 +77,9 @@ def repurchase_survival(purchases: DataFrame) -> DataFrame:
             total(F.when(F.isnull("return_day"), F.col("persons"))).alias("censored"),
         )
     )
-    return durations.withColumn("survival", F.product(1 - ratio("repurchased", "at_risk")).over(Window.orderBy("duration_days")))
+    return durations.withColumn(
+        "survival", F.product(1 - ratio("repurchased", "at_risk")).over(Window.orderBy("duration_days"))
+    )
 
 
 def rolling_active_customers(purchases: DataFrame, windows: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:

@@ -102,4 +102,5 @@ def approx_order_value_quantiles(valued_orders: DataFrame, percents: Sequence[in
         F.percentile_approx(F.col("order_value").cast("double"), shares, accuracy=10_000).alias("order_value"),
     )
     points = F.arrays_zip(F.lit(list(percents)).cast("array<bigint>").alias("percent_point"), "order_value")
-    return states.select(STATE, "order_count", F.inline(points)).select(STATE, "percent_point", "order_count", "order_value")
+    quantiles = states.select(STATE, "order_count", F.inline(points))
+    return quantiles.select(STATE, "percent_point", "order_count", "order_value")

@@ -9,5 +9,6 @@ SELECT cohort_month, months_since, count(DISTINCT customer_unique_id) AS cohort_
        active_customers / cohort_size AS retention,
        (sum(paid) FILTER (month_number <= months_since))::DOUBLE / cohort_size AS revenue_per_customer
 FROM grid
-JOIN (SELECT *, date_diff('month', cohort_month, order_month) AS month_number FROM cohort_purchases) USING (cohort_month)
+JOIN (SELECT *, date_diff('month', cohort_month, order_month) AS month_number FROM cohort_purchases)
+    USING (cohort_month)
 GROUP BY cohort_month, months_since

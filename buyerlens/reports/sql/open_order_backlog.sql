@@ -4,7 +4,8 @@ WITH tracked AS (
     FROM valid_order_details
     WHERE opened IS NOT NULL AND NOT (order_status = 'delivered' AND closed IS NULL)
 )
-SELECT backlog_date, customer_state, count(*) AS open_orders, count(*) FILTER (promised <= backlog_date) AS overdue_orders
+SELECT backlog_date, customer_state, count(*) AS open_orders,
+       count(*) FILTER (promised <= backlog_date) AS overdue_orders
 FROM (SELECT unnest(generate_series(min(opened), max(opened), INTERVAL 1 DAY))::DATE AS backlog_date FROM tracked)
 JOIN tracked ON opened <= backlog_date AND backlog_date < coalesce(closed, DATE 'infinity')
 GROUP BY ALL

@@ -84,6 +84,8 @@ def check_source_files(spark: SparkSession, paths: list[str]) -> None:
     """Fail if any of the paths is missing or holds no bytes, naming all of them."""
     files = Files(spark)
     sizes = {path: files.size(path) for path in paths}
-    faults = [f"{path} {'is missing' if size is None else 'has zero bytes'}" for path, size in sizes.items() if not size]
+    faults = [
+        f"{path} {'is missing' if size is None else 'has zero bytes'}" for path, size in sizes.items() if not size
+    ]
     if faults:
         raise SourceFileError("; ".join(faults))

@@ -67,7 +67,7 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
-        """The warehouse at ``root``. Without one, a temporary warehouse whose namespaces leave the real tables alone."""
+        """The warehouse at ``root``. Without one, a temporary one whose namespaces leave the real tables alone."""
         if root is not None:
             return cls(spark, root)
         root = scratch_folder(spark, "warehouse")

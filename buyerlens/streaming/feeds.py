@@ -13,7 +13,11 @@ from buyerlens.streaming.job import StreamJob
 
 def read_feed(spark: SparkSession, folder: str, schema: str | StructType, batch_bytes: int = 1 << 38) -> DataFrame:
     """The Parquet files that land anywhere under ``folder``, in batches of at most ``batch_bytes``."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+        .parquet(folder)
+    )
 
 
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:

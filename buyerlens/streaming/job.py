@@ -79,7 +79,9 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     others = [name for name in stream.columns if name not in key]
     # On a stream this is the time of the batch. Spark logs it, so a replayed batch gets the same one.
     stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*key).agg(F.min(F.struct("_batch", *others)).alias("_first"), F.max("_batch").alias("_latest"))
+    seen = stamped.groupBy(*key).agg(
+        F.min(F.struct("_batch", *others)).alias("_first"), F.max("_batch").alias("_latest")
+    )
     fresh = seen.where(F.col("_first._batch") == F.col("_latest"))
     return fresh.select(*[name if name in key else f"_first.{name}" for name in stream.columns])
 

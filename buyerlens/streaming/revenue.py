@@ -31,8 +31,8 @@ class LedgerJob(StreamJob):
         self.ledger = self.table(
             "ledger",
             PAYMENTS.key,
-            f"order_id string, payment_sequential int, customer_id string, order_status string, {PURCHASED_AT} timestamp, "
-            "payment_type string, payment_installments int, payment_value double, "
+            "order_id string, payment_sequential int, customer_id string, order_status string, "
+            f"{PURCHASED_AT} timestamp, payment_type string, payment_installments int, payment_value double, "
             f"{PERSON} string, {STATE} string, has_customer boolean",
         )
 
@@ -50,7 +50,8 @@ class LedgerJob(StreamJob):
         before = self.staged(self.ledger.lookup(batch.select("order_id"), before_batch=batch_id), "before")
         written = self.ledger.upsert(displacing_rows(before, entries, self.ledger.key), batch=batch_id)
         after = dedup_by_key(before.unionByName(written), self.ledger.key)
-        self.book(self._valid_orders(before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))), batch_id)
+        orders = self._valid_orders(before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1)))
+        self.book(orders, batch_id)
 
     @abstractmethod
     def book(self, orders: DataFrame, batch_id: int) -> None:
@@ -63,7 +64,9 @@ class LedgerJob(StreamJob):
     def _valid_orders(self, *entries: DataFrame) -> DataFrame:
         # Only the order's own entry has these columns, so their maximum is its value.
         own = [F.max(name).alias(name) for name in ("has_customer", "order_status", PURCHASED_AT, PERSON, STATE)]
-        paid = [F.count("payment_sequential").alias("payment_count"), total(exact("payment_value")).alias("order_value")]
+        paid = [
+            F.count("payment_sequential").alias("payment_count"), total(exact("payment_value")).alias("order_value")
+        ]
         return self.valid(union_all(entries).groupBy("order_id", "sign").agg(*own, *paid))
 
 

@@ -36,7 +36,8 @@ class ReviewFeatures(StreamJob):
         stored = self.staged(self.reviews.lookup(batch.select(key), before_batch=batch_id), "before")
         written = self.reviews.upsert(displacing_rows(stored, batch, key), batch=batch_id)
         displaced = review_totals(stored.join(written, key, "left_semi"))
-        per_order = review_totals(written).unionByName(displaced.withColumns({name: -F.col(name) for name in REVIEW_TOTALS}))
+        taken_back = displaced.withColumns({name: -F.col(name) for name in REVIEW_TOTALS})
+        per_order = review_totals(written).unionByName(taken_back)
 
         sums = {name: F.sum(name) for name in REVIEW_TOTALS}
         deltas = self.staged(per_order.join(self.owners, "order_id").groupBy(PERSON).agg(*named(sums)), "deltas")
@@ -106,11 +107,10 @@ class ReviewReminders(StreamJob):
         self.reminders = self.table("reminders", key, schema)
 
     def prepare(self, raw_orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:
-        delivered = usable_rows(raw_orders, ORDERS).where((F.col("order_status") == "delivered") & F.isnotnull(DELIVERED_AT))
+        is_delivered = (F.col("order_status") == "delivered") & F.isnotnull(DELIVERED_AT)
+        delivered = usable_rows(raw_orders, ORDERS).where(is_delivered).withColumnRenamed(DELIVERED_AT, "delivered_at")
         answered = usable_rows(raw_reviews, REVIEWS).where(F.isnotnull(ANSWERED_AT))
-        return union_all(
-            [delivered.select("order_id", F.col(DELIVERED_AT).alias("delivered_at")), answered.select("order_id", ANSWERED_AT)]
-        )
+        return union_all([delivered.select("order_id", "delivered_at"), answered.select("order_id", ANSWERED_AT)])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.staged(batch)
@@ -131,7 +131,8 @@ class ReviewReminders(StreamJob):
             "answered": (F.col("earliest") <= F.col("due_at")).eqNullSafe(True),
             "is_due": (F.col("due_at") < clock).eqNullSafe(True),
         }
-        judged = self.staged(lookup_join(candidates.distinct(), answers, "order_id", "left").withColumns(verdicts), "judged")
+        with_answers = lookup_join(candidates.distinct(), answers, "order_id", "left")
+        judged = self.staged(with_answers.withColumns(verdicts), "judged")
         self.pending.upsert(judged, delete_where=F.expr("answered OR is_due"), batch=batch_id)
         self.reminders.upsert(judged.where("is_due"), delete_where=F.col("answered"), batch=batch_id)
 

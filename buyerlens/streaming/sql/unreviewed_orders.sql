@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT order_id, review_answer_timestamp AS answered FROM clean_reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL
+    SELECT order_id, review_answer_timestamp AS answered
+    FROM clean_reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL
 )
 SELECT *
 FROM (

@@ -83,8 +83,8 @@ class TableSpec:
         Later columns only break ties between rows that agree on all earlier ones. Cleaning the
         narrowed table therefore keeps the same values, without reading, parsing or shuffling the rest.
         """
-        last = max((self.attributes.index(name) for name in (*self.ranges, *needed) if name not in self.key), default=-1)
-        cut = self.attributes[last + 1 :]
+        places = [self.attributes.index(name) for name in (*self.ranges, *needed) if name not in self.key]
+        cut = self.attributes[max(places, default=-1) + 1 :]
         return replace(self, columns={name: kind for name, kind in self.columns.items() if name not in cut})
 
 

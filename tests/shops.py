@@ -17,7 +17,13 @@ _TIME = pa.timestamp("us")
 _SCHEMAS = {spec.name: pa.schema(dict.fromkeys(spec.columns, pa.string())) for spec in TABLES} | {
     ORDER_UPDATES.name: pa.schema(dict.fromkeys(ORDER_UPDATES.columns, pa.string()) | {"received_at": _TIME}),
     "landing_files": pa.schema(
-        {"file_id": pa.int64(), "drop_id": pa.int64(), "source_table": pa.string(), "landed_at": _TIME, "csv_text": pa.string()}
+        {
+            "file_id": pa.int64(),
+            "drop_id": pa.int64(),
+            "source_table": pa.string(),
+            "landed_at": _TIME,
+            "csv_text": pa.string(),
+        }
     ),
 }
 
@@ -66,7 +72,9 @@ def small_shop() -> Shop:
         order, customer = f"o{number}", f"c{number}"
         shop["customers"].append((customer, person, *address))
         shop["orders"].append((order, customer, status, f"2018-{time}:00"))
-        shop["order_items"] += [(order, str(n), "p", "s", None, *map(str, item)) for n, item in enumerate(items, start=1)]
+        shop["order_items"] += [
+            (order, str(n), "p", "s", None, *map(str, item)) for n, item in enumerate(items, start=1)
+        ]
         shop["order_payments"] += [(order, str(n), *map(str, paid)) for n, paid in enumerate(payments, start=1)]
     shop["order_reviews"] = [
         ("r1", "o1", "5", None, "ótimo"),
@@ -81,7 +89,7 @@ def small_shop() -> Shop:
 
 
 def awkward_shop(seed: int = 7, order_count: int = 420) -> Shop:
-    """A shop full of ties, nulls, conflicting repeats and unreadable text, where single keys hold a third of the rows."""
+    """A shop full of ties, nulls, conflicting repeats and unreadable text, where hot keys hold a third of the rows."""
     dice = random.Random(seed)
 
     def pick(*options):
@@ -93,11 +101,25 @@ def awkward_shop(seed: int = 7, order_count: int = 420) -> Shop:
     def time(after: datetime, most_days: int) -> str:
         moment = after + timedelta(days=dice.randint(min(most_days, 0), abs(most_days)))
         plain = f"{moment:%Y-%m-%d %H:%M:%S}"
-        odd = (plain[:10], f"{moment:%Y-%m-%dT%H:%M:%S}-03:00", f"{plain}.25", f"{plain}Z", "2023-02-30 00:00:00", "soon")
+        odd = (
+            plain[:10], f"{moment:%Y-%m-%dT%H:%M:%S}-03:00", f"{plain}.25", f"{plain}Z", "2023-02-30 00:00:00", "soon"
+        )
         return plain if dice.random() < 0.85 else pick(*odd)
 
     def amount() -> str:
-        return pick("10.00", "10.00", "1.00", "1.01", "0", "-25.50", "0.005", "1e2", "12,50", "NaN", f"{dice.random() * 300:.2f}")
+        return pick(
+            "10.00",
+            "10.00",
+            "1.00",
+            "1.01",
+            "0",
+            "-25.50",
+            "0.005",
+            "1e2",
+            "12,50",
+            "NaN",
+            f"{dice.random() * 300:.2f}",
+        )
 
     def order(number: int) -> tuple:
         # No purchase falls in March or April, and many share an instant or lie exactly 30 minutes apart.
@@ -107,21 +129,45 @@ def awkward_shop(seed: int = 7, order_count: int = 420) -> Shop:
         return (f"o{number}", hot("c", 260), status, time(bought, 0), *later)
 
     def customer(number: int) -> tuple:
-        person = "u0" if number == 0 else pick(hot("u", 90), f"U{dice.randrange(40)}", f"é{dice.randrange(9)}", "😀", "～")
-        return (f"c{number}", person, pick("01001", "02002"), pick("São Um", 'dois, "x"'), pick("aa", "AA", "bb", "\tCC"))
+        person = pick(hot("u", 90), f"U{dice.randrange(40)}", f"é{dice.randrange(9)}", "😀", "～") if number else "u0"
+        return (
+            f"c{number}", person, pick("01001", "02002"), pick("São Um", 'dois, "x"'), pick("aa", "AA", "bb", "\tCC")
+        )
 
     def item() -> tuple:
         position = pick(str(dice.randint(1, 400)), str(dice.randint(1, 4)), "+1", "2.7", "x")
-        return (hot("o", order_count + 9), position, hot("p", 14), hot("s", 9), time(datetime(2023, 5, 1), 60), amount(), amount())
+        return (
+            hot("o", order_count + 9),
+            position,
+            hot("p", 14),
+            hot("s", 9),
+            time(datetime(2023, 5, 1), 60),
+            amount(),
+            amount(),
+        )
 
     def payment() -> tuple:
         kind = pick("credit_card", "Credit_Card", "boleto", "voucher", "debit_card", "store_credit")
-        return (hot("o", order_count + 9), pick("1", "01", "2", str(dice.randint(1, 99))), kind, pick("1", "3", "0", "1e2"), amount())
+        return (
+            hot("o", order_count + 9),
+            pick("1", "01", "2", str(dice.randint(1, 99))),
+            kind,
+            pick("1", "3", "0", "1e2"),
+            amount(),
+        )
 
     def review() -> tuple:
         asked = datetime(2023, pick(1, 6, 12), 4)
         message = pick(None, "Não veio", "na\u0303o gostei, \"ruim\"\r\nmesmo", "ótimo 👍", "\n", "null", "bom\\")
-        return (hot("r", 300), hot("o", order_count + 9), pick(*"1234556", "4.7", "x"), None, message, time(asked, 2), time(asked, 20))
+        return (
+            hot("r", 300),
+            hot("o", order_count + 9),
+            pick(*"1234556", "4.7", "x"),
+            None,
+            message,
+            time(asked, 2),
+            time(asked, 20),
+        )
 
     def update() -> tuple:
         exported = datetime(2024, 1, 1) + timedelta(hours=dice.randrange(60))
@@ -130,20 +176,25 @@ def awkward_shop(seed: int = 7, order_count: int = 420) -> Shop:
 
     def damaged(records: list[tuple]) -> list[tuple]:
         def damage(value):
-            return pick(None, "", "  ", f" {value} ", f"{value}  ") if isinstance(value, str) and dice.random() < 0.05 else value
+            is_hit = isinstance(value, str) and dice.random() < 0.05
+            return pick(None, "", "  ", f" {value} ", f"{value}  ") if is_hit else value
 
         records = [tuple(map(damage, record)) for record in records + dice.choices(records, k=len(records) // 8)]
         return dice.sample(records, len(records))
 
+    def with_repeats(count: int) -> list[int]:
+        return [*range(1, count), *dice.choices(range(1, count), k=60)]
+
     shop = {
-        "customers": damaged([customer(number) for number in [*range(1, 250), *dice.choices(range(1, 250), k=60)]]) + [customer(0)],
-        "orders": damaged([order(number) for number in [*range(1, order_count), *dice.choices(range(1, order_count), k=60)]]),
+        "customers": damaged([customer(number) for number in with_repeats(250)]) + [customer(0)],
+        "orders": damaged([order(number) for number in with_repeats(order_count)]),
         "order_items": damaged([item() for _ in range(order_count * 5)]),
         "order_payments": damaged([payment() for _ in range(order_count * 2)]),
         "order_reviews": damaged([review() for _ in range(order_count * 2)]),
         "order_updates": damaged([update() for _ in range(order_count // 2)]),
     }
-    shop["orders"] += [("o0", "c0", "delivered", "2023-05-02 00:00:00", None, "2023-06-01", "2023-06-03")] * (order_count // 2)
+    hot_order = ("o0", "c0", "delivered", "2023-05-02 00:00:00", None, "2023-06-01", "2023-06-03")
+    shop["orders"] += [hot_order] * (order_count // 2)
     shop["landing_files"] = _landing_files(shop, dice)
     return shop
 
@@ -155,12 +206,17 @@ def _landing_files(shop: Shop, dice: random.Random) -> list[tuple]:
         for spec in TABLES:
             for _ in range(dice.choice([0, 1, 1, 1, 1, 1, 1, 1, 2, 2])):
                 names = list(spec.columns)
-                header = dice.choice([names, names, names, names[::-1], names[:-1], names[1:], ["sales.channel", *names]])
+                header = dice.choice(
+                    [names, names, names, names[::-1], names[:-1], names[1:], ["sales.channel", *names]]
+                )
                 records = []
                 for row in dice.sample(shop[spec.name], dice.choice([0, 3, 9, 9, 9, 20])):
                     values = [(dict(zip(names, row)).get(name) or "").replace("\r", "") for name in header]
                     records.append(dice.choice([values] * 6 + [values[:2], [*values, "surplus"], []]))
-                framing = {"lineterminator": dice.choice(["\n", "\r\n"]), "quoting": dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])}
+                framing = {
+                    "lineterminator": dice.choice(["\n", "\r\n"]),
+                    "quoting": dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+                }
                 text = csv_text(header, records, **framing)
                 text = dice.choice([text] * 9 + ["\ufeff" + text, "\n" + text, text.rstrip("\r\n"), ""])
                 files.append((len(files), drop, spec.name, datetime(2024, 1, 1 + drop), text))

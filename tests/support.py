@@ -67,7 +67,9 @@ def table(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFra
 def rows(df: DataFrame) -> list[tuple]:
     """All rows in a fixed order, with times as naive UTC whatever the machine's time zone."""
     columns = [column.to_pylist() for column in df.toArrow().columns]
-    naive = [[value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in column] for column in columns]
+    naive = [
+        [value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in column] for column in columns
+    ]
     return in_order(zip(*naive))
 
 

@@ -25,9 +25,15 @@ def test_distinct_customers(spark, folder):
 
 
 def test_order_value_quantiles(spark, folder):
-    values = dict(sql_rows(connect(folder), "SELECT customer_state, list(paid::DOUBLE ORDER BY paid) FROM valued_orders GROUP BY 1"))
+    values = dict(
+        sql_rows(
+            connect(folder), "SELECT customer_state, list(paid::DOUBLE ORDER BY paid) FROM valued_orders GROUP BY 1"
+        )
+    )
     result = rows(reports.approx_order_value_quantiles(spark, folder))
-    assert_same_rows([row[:3] for row in result], [(state, p, len(values[state])) for state in values for p in (25, 50, 75, 90, 99)])
+    assert_same_rows(
+        [row[:3] for row in result], [(state, p, len(values[state])) for state in values for p in (25, 50, 75, 90, 99)]
+    )
     for state, percent, count, value in result:
         positions = range(bisect_left(values[state], value) + 1, bisect_right(values[state], value) + 1)
         assert any(abs(position - count * percent / 100) <= 0.001 * count + 1 for position in positions)

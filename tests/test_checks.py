@@ -50,7 +50,9 @@ def test_the_audit_counts_null_as_a_value_and_the_gate_names_every_failing_table
     contents = {"gaps": [(1, 1), (1, None), (1, None), (None, None)], "empty": [], "sound": [(1, 1), (1, 2)]}
     tables = {name: table(spark, "a int, b int", records) for name, records in contents.items()}
     keys = dict.fromkeys(tables, ("a", "b"))
-    assert rows(key_audit(tables, keys)) == [("empty", 0, 0, 0, False), ("gaps", 4, 3, 3, False), ("sound", 2, 2, 0, True)]
+    assert rows(key_audit(tables, keys)) == [
+        ("empty", 0, 0, 0, False), ("gaps", 4, 3, 3, False), ("sound", 2, 2, 0, True)
+    ]
     with pytest.raises(KeyCheckError) as failure:
         key_gate(tables, keys)
     assert [name for name in tables if name in str(failure.value)] == ["gaps", "empty"]
@@ -59,6 +61,8 @@ def test_the_audit_counts_null_as_a_value_and_the_gate_names_every_failing_table
 def test_dropped_rows_keep_their_original_text(spark):
     heads = [("r", "o", "1"), (" r ", "o", "2"), (" r ", "o", "2"), ("r", "  ", "3"), (None, "o", "seven")]
     raw = table(spark, REVIEWS.raw_schema, [(*head, None, None, None, None) for head in heads])
-    dropped = dropped_rows(raw, REVIEWS).select("reason", "original.review_id", "original.order_id", "original.review_score")
+    dropped = dropped_rows(raw, REVIEWS).select(
+        "reason", "original.review_id", "original.order_id", "original.review_score"
+    )
     reasons = ["duplicate", "duplicate", "null_key", "invalid_score"]
     assert_same_rows(dropped, [(reason, *head) for reason, head in zip(reasons, heads[1:])])

@@ -21,7 +21,9 @@ READINGS = {
     },
     read_amount: {
         **{"1.5": 1.5, "1e2": 100.0, "-1.5E-1": -0.15, "+.5": 0.5, "5.": 5.0, "\t2\r\n": 2.0, "-0.00": 0.0},
-        **dict.fromkeys(["1,5", "$ 12.50", "NaN", "Infinity", "inf", "1e999", "-1e999", "12d", "0x10", "1_000", ".", ""]),
+        **dict.fromkeys(
+            ["1,5", "$ 12.50", "NaN", "Infinity", "inf", "1e999", "-1e999", "12d", "0x10", "1_000", ".", ""]
+        ),
     },
     read_time: {
         "2018-01-02": datetime(2018, 1, 2),
@@ -61,7 +63,12 @@ def test_an_invalid_repeat_never_displaces_a_valid_row(spark):
 
 
 def test_the_survivor_is_one_whole_row_chosen_by_typed_values_with_nulls_last(spark):
-    records = [("o", "1", None, "1", "1"), ("o", "+1", "a", "10", "2"), (" o ", "1.0", "a", "9", None), ("o", "x", "a", "1", "1")]
+    records = [
+        ("o", "1", None, "1", "1"),
+        ("o", "+1", "a", "10", "2"),
+        (" o ", "1.0", "a", "9", None),
+        ("o", "x", "a", "1", "1"),
+    ]
     assert rows(clean_table(table(spark, PAYMENTS.raw_schema, records), PAYMENTS)) == [("o", 1, "a", 9, None)]
 
 
@@ -74,7 +81,8 @@ def test_cleaning_ignores_row_order_copies_and_padding_and_is_idempotent(spark,
 
 
 @pytest.mark.parametrize(
-    ("spec", "needed"), [(ORDERS, "order_status"), (ITEMS, "seller_id"), (REVIEWS, "order_id"), (ORDER_UPDATES, "customer_id")]
+    ("spec", "needed"),
+    [(ORDERS, "order_status"), (ITEMS, "seller_id"), (REVIEWS, "order_id"), (ORDER_UPDATES, "customer_id")],
 )
 def test_a_narrowed_table_keeps_the_values_of_the_whole_one(spark, awkward_shop, spec, needed):
     exports = Exports(spark, awkward_shop)

@@ -16,7 +16,7 @@ from buyerlens.sources.csv_files import csv_scan, csv_sink
 from buyerlens.sources.csv_text import read_records
 from buyerlens.streaming import queries as streaming
 from buyerlens.tables import ORDERS, REVIEWS, TABLES, TableSpec
-from tests.support import assert_same_rows, data_folder, rows, sql_rows, table
+from tests.support import assert_same_rows, data_folder, sql_rows, table
 
 SPECS = {spec.name: spec for spec in TABLES}
 
@@ -27,9 +27,11 @@ def folder(request, awkward_shop):
 
 
 def landed(folder: str, *specs: TableSpec) -> list[dict]:
-    """The files of some tables, each with its ``header``, its ``records`` and those ``bound`` to the table's columns."""
+    """The files of some tables, each with its ``header``, its ``records`` and those ``bound`` to their columns."""
     names = [spec.name for spec in specs]
-    files = [file for file in pq.read_table(f"{folder}/landing_files.parquet").to_pylist() if file["source_table"] in names]
+    files = [
+        file for file in pq.read_table(f"{folder}/landing_files.parquet").to_pylist() if file["source_table"] in names
+    ]
     for file in files:
         lines = [line for line in csv.reader(io.StringIO(file["csv_text"].removeprefix("\ufeff"), newline="")) if line]
         header, *records = lines or [[]]
@@ -41,7 +43,9 @@ def landed(folder: str, *specs: TableSpec) -> list[dict]:
 
 def cleaned(db, spec: TableSpec, records: list[tuple], statement: str) -> list[tuple]:
     schema = pa.schema(dict.fromkeys(spec.columns, pa.string()))
-    db.register(f"raw_{spec.name}", pa.Table.from_pylist([dict(zip(spec.columns, record)) for record in records], schema))
+    db.register(
+        f"raw_{spec.name}", pa.Table.from_pylist([dict(zip(spec.columns, record)) for record in records], schema)
+    )
     return sql_rows(db, statement)
 
 
@@ -55,7 +59,11 @@ def test_layout_report(spark, folder):
         header, expected = file["header"], list(SPECS[file["source_table"]].columns)
         surplus = [len(record) - len(header) for record in file["records"]]
         return (
-            *(file["file_id"], file["source_table"], len(surplus), sum(n < 0 for n in surplus), sum(n > 0 for n in surplus)),
+            file["file_id"],
+            file["source_table"],
+            len(surplus),
+            sum(n < 0 for n in surplus),
+            sum(n > 0 for n in surplus),
             [name for name in expected if name not in header],
             [name for name in header if name not in expected],
             [name for name in header if name in expected] != [name for name in expected if name in header],
@@ -76,14 +84,19 @@ def test_delivery_gate(spark, folder):
         faults = {"missing": not files, "zero_bytes": any(not file["csv_text"] for file in files), "no_rows": not clean}
         return drop, spec.name, len(files), len(records), clean, next((name for name in faults if faults[name]), "ok")
 
-    drops = [[judge(drop, spec) for spec in TABLES] for drop in set(pq.read_table(f"{folder}/landing_files.parquet")["drop_id"].to_pylist())]
+    drops = [
+        [judge(drop, spec) for spec in TABLES]
+        for drop in set(pq.read_table(f"{folder}/landing_files.parquet")["drop_id"].to_pylist())
+    ]
     expected = [(*row, all(other[-1] == "ok" for other in drop)) for drop in drops for row in drop]
     assert_same_rows(quality.key_gate(spark, folder), expected)
 
 
 def test_streamed_files_are_each_taken_once(spark, folder):
     db, keyed = duckdb.connect(), "SELECT * FROM clean_orders WHERE order_id IS NOT NULL"
-    expected = [(file["file_id"], *row) for file in landed(folder, ORDERS) for row in cleaned(db, ORDERS, file["bound"], keyed)]
+    expected = [
+        (file["file_id"], *row) for file in landed(folder, ORDERS) for row in cleaned(db, ORDERS, file["bound"], keyed)
+    ]
     assert_same_rows(streaming.stream_file_ingest(spark, folder), expected)
 
 
@@ -91,18 +104,41 @@ def test_very_long_fields_and_stray_quotes(spark):
     long = 'a "quoted", broken\nline ' * 20_000
     texts = ['a,b\n"' + long.replace('"', '""') + '",x', 'a,b\n5" disk,"""y"""\n,\n', "\ufeff", "\ufeff\r\nb\r\n1"]
     files = table(spark, "file_id int, csv_text string", enumerate(texts))
-    assert_same_rows(read_records(files, ["a", "b"]), [(0, long, "x"), (1, '5" disk', '"y"'), (1, None, None), (3, None, "1")])
+    assert_same_rows(
+        read_records(files, ["a", "b"]), [(0, long, "x"), (1, '5" disk', '"y"'), (1, None, None), (3, None, "1")]
+    )
 
 
 def test_written_text_reads_back_unchanged(spark, tmp_path):
-    texts = [" padded ", "\ttab\t", 'a,"b"', '"', '""', "end\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "null", "#x", "01001", "😀", None]
+    texts = [
+        " padded ",
+        "\ttab\t",
+        'a,"b"',
+        '"',
+        '""',
+        "end\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        "null",
+        "#x",
+        "01001",
+        "😀",
+        None,
+    ]
     records = [(text, text) for text in texts]
     assert_same_rows(csv_sink(table(spark, "a string, b string", records), str(tmp_path / "out")), records)
     assert_same_rows(csv_scan(spark, str(tmp_path / "out")), records)
 
 
 def test_files_of_one_folder_may_differ_in_their_columns(spark, tmp_path):
-    contents = {"plain.csv": "a,b\n1,2\n3\n4,5,6\n", "odd [name] 100%.csv": '\ufeff"b",a\r\n"x\ny",7\r\n', "wide.csv": "\nc,a\n8,9"}
+    contents = {
+        "plain.csv": "a,b\n1,2\n3\n4,5,6\n",
+        "odd [name] 100%.csv": '\ufeff"b",a\r\n"x\ny",7\r\n',
+        "wide.csv": "\nc,a\n8,9",
+    }
     for name, text in contents.items():
         (tmp_path / name).write_bytes(text.encode())
     expected = [("1", "2", None), ("3", None, None), ("4", "5", None), ("7", "x\ny", None), ("9", None, "8")]

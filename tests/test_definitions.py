@@ -14,7 +14,9 @@ DEFINED = [name for name in QUERIES if DEFINED_BY.get(name, name) in definition_
 
 def _compare_selected(request, spark, folder: str) -> dict:
     """Run the selected queries a few at a time, since small tables leave most cores idle."""
-    selected = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [
+        item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames
+    ]
 
     def compare(name: str) -> int:
         return assert_matches_definition(QUERIES[name](spark, folder), connect(folder), DEFINED_BY.get(name, name))

@@ -57,13 +57,16 @@ def test_the_table_ends_with_one_generation_time(features):
 
 def test_dashboard_figures(features):
     assert rows(dashboard.kpi_summary(features)) == [(7, 810, 3.39)]
-    assert rows(dashboard.revenue_by_state(features)) == [("BA", 1, 0), ("MG", 1, 20), ("PR", 1, 60), ("RJ", 2, 180), ("SP", 2, 550)]
+    assert rows(dashboard.revenue_by_state(features)) == [
+        ("BA", 1, 0), ("MG", 1, 20), ("PR", 1, 60), ("RJ", 2, 180), ("SP", 2, 550)
+    ]
     assert rows(dashboard.top_states(features, 2)) == [(1, "SP", 550, 550 / 810), (2, "RJ", 180, 180 / 810)]
 
 
 def test_business_rules_can_be_replaced(spark, features):
     segments = rfm.rfm_segment(features, {"big": {"m_score": 4}, "regular": {"f_score": 2}}, default="other")
-    assert dict(rows(segments.where("rfm_segment <> 'other'").select(PERSON, "rfm_segment"))) == {"A": "regular", "B": "big", "D": "regular"}
+    matched = segments.where("rfm_segment <> 'other'").select(PERSON, "rfm_segment")
+    assert dict(rows(matched)) == {"A": "regular", "B": "big", "D": "regular"}
 
     schema = "order_id string, payment_type string, payment_installments int, payment_value double"
     totals = spending.payment_totals(table(spark, schema, [("o", "pix", 1, 1.0), ("o", "Pix", 1, 2.0)]), ["pix"])
@@ -76,7 +79,9 @@ def test_rerunning_one_month_replaces_only_that_snapshot(spark, small_shop, tmp_
 
     corrected = shops.small_shop()
     corrected["order_payments"].append(("o1", "9", "voucher", "1", "1000"))
-    after = rows(queries.rfm_monthly_snapshots(spark, shops.write_exports(tmp_path / "new", corrected), history, only=[march]))
+    after = rows(
+        queries.rfm_monthly_snapshots(spark, shops.write_exports(tmp_path / "new", corrected), history, only=[march])
+    )
 
     assert len(after) == len(before)
     assert [row for row in after if row[0] != march] == [row for row in before if row[0] != march]

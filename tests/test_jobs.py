@@ -108,7 +108,9 @@ def test_a_bad_export_leaves_all_of_bronze_as_it_was(spark, source, tmp_path):
     written = sorted(bronze.rglob("*"))
 
     with pytest.raises(KeyCheckError, match="order_reviews has 0 rows"):
-        ingest(spark, shops.write_csv_exports(tmp_path / "bad", shops.small_shop() | {"order_reviews": []}), str(bronze))
+        ingest(
+            spark, shops.write_csv_exports(tmp_path / "bad", shops.small_shop() | {"order_reviews": []}), str(bronze)
+        )
     Path(source, "customers.csv").write_text("customer_id\nc1\n")
     with pytest.raises(SourceFileError, match="customers.customer_state"):
         ingest(spark, source, str(bronze))
@@ -146,7 +148,9 @@ def test_a_failed_audit_is_not_retried_and_blocks_gold(spark):
     def store_with_repeats(name):
         stored.append(name)
         key = TABLE_KEYS[name]
-        return table(spark, ", ".join(f"{part} string" for part in key), [("k",) * len(key)] * (1 if name == "orders" else 2))
+        return table(
+            spark, ", ".join(f"{part} string" for part in key), [("k",) * len(key)] * (1 if name == "orders" else 2)
+        )
 
     with pytest.raises(KeyCheckError) as failure:
         silver.retry_once(lambda: silver.replace_silver(warehouse, store_with_repeats))
@@ -175,7 +179,9 @@ def test_merging_the_same_updates_again_writes_no_row(spark, awkward_shop, tmp_p
     assert upsert.newer_versions(upsert.orders_table(spark, str(tmp_path / "orders")), updates).count() == 0
 
     rejected = spark.read.parquet(str(tmp_path / "rejected"))
-    unusable = sql_rows(connect(awkward_shop), "SELECT 1 FROM typed_updates WHERE order_id IS NULL OR exported_at IS NULL")
+    unusable = sql_rows(
+        connect(awkward_shop), "SELECT 1 FROM typed_updates WHERE order_id IS NULL OR exported_at IS NULL"
+    )
     assert rejected.count() == len(unusable) > 0 and rejected.exceptAll(updates).count() == 0
 
 
@@ -184,7 +190,9 @@ def test_incremental_features_equal_a_full_rebuild(spark, awkward_shop, tmp_path
     folder = awkward_shop if data == "awkward" else data_folder("sf0.01")
     result = queries.customer_360_incremental(spark, folder, str(tmp_path))
     db = connect(folder)
-    db.sql(f"CREATE TABLE merged AS SELECT COLUMNS(* EXCLUDE (exported_at))::VARCHAR FROM ({definition('orders_upsert')})")
+    db.sql(
+        f"CREATE TABLE merged AS SELECT COLUMNS(* EXCLUDE (exported_at))::VARCHAR FROM ({definition('orders_upsert')})"
+    )
     db.sql("CREATE OR REPLACE VIEW raw_orders AS SELECT * FROM merged")
     assert_matches_definition(result, db, "customer_360")
 
@@ -192,14 +200,17 @@ def test_incremental_features_equal_a_full_rebuild(spark, awkward_shop, tmp_path
     (max((tmp_path / "orders").iterdir()) / "_SUCCESS").unlink()
     exports, orders = Exports(spark, folder), upsert.orders_table(spark, str(tmp_path / "orders"))
     features = KeyedTable(spark, str(tmp_path / "customer_360"), [PERSON], result.schema)
-    incremental.apply_order_updates(features, orders, exports.feature_inputs(), exports.delivered(ORDER_UPDATES), str(tmp_path / "rejected"))
+    incremental.apply_order_updates(
+        features, orders, exports.feature_inputs(), exports.delivered(ORDER_UPDATES), str(tmp_path / "rejected")
+    )
     assert_same_rows(features.read().drop(GENERATED_AT), result.drop(GENERATED_AT))
     assert_matches_definition(orders.read(), connect(folder), "orders_upsert")
 
 
 def test_readers_keep_the_last_good_version(spark, tmp_path):
     schema = f"{PERSON} string, customer_state string, monetary double, recency_days int"
-    published, quarantine = KeyedTable(spark, str(tmp_path / "published"), [PERSON], schema), str(tmp_path / "quarantine")
+    published = KeyedTable(spark, str(tmp_path / "published"), [PERSON], schema)
+    quarantine = str(tmp_path / "quarantine")
     good = [("a", "SP", 0.0, None)]
     bad = [(None, None, 1.0, 1), ("b", None, 1.0, 1), ("c", "SP", -0.01, None), ("d", "SP", 1.0, -1)]
 

@@ -50,13 +50,17 @@ def other_future(folder, db, tmp_path_factory):
     """The same shop, but without the orders of the twenty days before its last one."""
     [(latest,)] = sql_rows(db, f"SELECT {LATEST}")
     age = f"DATE '{latest}' - try_cast(order_purchase_timestamp AS TIMESTAMP)::DATE"
-    statement = f"FROM raw_orders QUALIFY NOT bool_and(coalesce({age} BETWEEN 2 AND 21, false)) OVER (PARTITION BY trim(order_id))"
+    statement = f"""
+        FROM raw_orders
+        QUALIFY NOT bool_and(coalesce({age} BETWEEN 2 AND 21, false)) OVER (PARTITION BY trim(order_id))"""
     return altered(folder, tmp_path_factory.mktemp("future") / "exports", "raw_orders", statement)
 
 
 def test_repeat_purchase(spark, folder, other_future, db, tmp_path):
     result = queries.repeat_purchase_model(spark, folder, str(tmp_path))
-    outcomes = f"SELECT {PERSON}, max(order_date) > {LATEST} - 180 FROM purchases GROUP BY 1 HAVING min(order_date) <= {LATEST} - 180"
+    outcomes = f"""
+        SELECT {PERSON}, max(order_date) > {LATEST} - 180
+        FROM purchases GROUP BY 1 HAVING min(order_date) <= {LATEST} - 180"""
     assert_same_rows(result.drop("probability"), sql_rows(db, outcomes))
 
     frame = result.toPandas()
@@ -77,7 +81,8 @@ def test_customer_value(spark, folder, other_future, db, tmp_path):
     assert_same_rows(result.drop("predicted_spend"), [row[:2] for row in spend])
 
     frame = result.toPandas()
-    error, baseline = (frame.predicted_spend - frame.actual_spend).abs().mean(), np.mean([abs(a - b) for _, a, b in spend])
+    error = (frame.predicted_spend - frame.actual_spend).abs().mean()
+    baseline = np.mean([abs(later - earlier) for _, later, earlier in spend])
     assert error < baseline and quality(tmp_path)["mean_absolute_error"] == pytest.approx((error, baseline))
     assert frame.nlargest(len(frame) // 10, "predicted_spend").actual_spend.sum() >= 0.4 * frame.actual_spend.sum()
     assert 0.5 <= frame.predicted_spend.sum() / frame.actual_spend.sum() <= 2 and (frame.predicted_spend >= 0).all()
@@ -88,7 +93,9 @@ def test_customer_value(spark, folder, other_future, db, tmp_path):
 
 def test_revenue_forecast(spark, folder, other_future, db, tmp_path):
     result = queries.revenue_forecast(spark, folder, str(tmp_path))
-    statement = f"SELECT customer_state, order_date, order_date - ({LATEST} - 28), sum(paid)::DOUBLE FROM purchases GROUP BY ALL"
+    statement = f"""
+        SELECT customer_state, order_date, order_date - ({LATEST} - 28), sum(paid)::DOUBLE
+        FROM purchases GROUP BY ALL"""
     revenue = {(state, ahead): value for state, _, ahead, value in sql_rows(db, statement)}
     states = {state for state, ahead in revenue if state is not None and ahead <= 0}
     frame = result.toPandas().assign(ahead=lambda f: f.forecast_date.rank(method="dense").astype(int))
@@ -98,7 +105,9 @@ def test_revenue_forecast(spark, folder, other_future, db, tmp_path):
     error = (frame.predicted_revenue - frame.actual_revenue).abs().sum()
     baseline = sum(abs(value - revenue.get((state, (ahead - 1) % 7 - 6), 0)) for state, ahead, value in actual)
     assert error <= 0.95 * baseline and quality(tmp_path)["total_absolute_error"] == pytest.approx((error, baseline))
-    assert_same_rows(queries.revenue_forecast(spark, other_future).drop("actual_revenue"), result.drop("actual_revenue"))
+    assert_same_rows(
+        queries.revenue_forecast(spark, other_future).drop("actual_revenue"), result.drop("actual_revenue")
+    )
 
 
 def test_delivery_time(spark, folder, other_future, db, tmp_path):
@@ -110,11 +119,15 @@ def test_delivery_time(spark, folder, other_future, db, tmp_path):
     tested = f"SELECT order_id, if(took >= 0, took, NULL) FROM ({orders}) WHERE order_purchase_timestamp::DATE > cutoff"
     assert_same_rows(result.drop("predicted_days"), sql_rows(db, tested))
 
-    [(median,)] = sql_rows(db, f"SELECT median(took) FROM ({orders}) WHERE took >= 0 AND order_delivered_customer_date::DATE <= cutoff")
+    [(median,)] = sql_rows(
+        db, f"SELECT median(took) FROM ({orders}) WHERE took >= 0 AND order_delivered_customer_date::DATE <= cutoff"
+    )
     frame = result.toPandas()
     assert (frame.predicted_days - frame.actual_days).abs().mean() <= 0.85 * (median - frame.actual_days).abs().mean()
 
-    predicted, blind = (dict(rows(side.drop("actual_days"))) for side in (result, queries.delivery_time_model(spark, other_future)))
+    predicted, blind = (
+        dict(rows(side.drop("actual_days"))) for side in (result, queries.delivery_time_model(spark, other_future))
+    )
     assert 0 < len(blind) < len(predicted) and blind == pytest.approx({order: predicted[order] for order in blind})
 
 
@@ -136,7 +149,9 @@ def test_recommendations(spark, folder, db, tmp_path):
         assert sorted(ranked) == list(range(1, 11)) and len(set(ranked.values()) & buyers.keys() - owned[person]) == 10
     tested = discovered.keys() & owned.keys()
     hits = np.mean([bool(discovered[person] & set(lists[person].values())) for person in tested])
-    baseline = np.mean([bool(discovered[p] & set(islice((x for x in charts if x not in owned[p]), 10))) for p in tested])
+    baseline = np.mean(
+        [bool(discovered[p] & set(islice((x for x in charts if x not in owned[p]), 10))) for p in tested]
+    )
     assert hits >= 1.3 * baseline and quality(tmp_path)["hit_rate"] == pytest.approx((hits, baseline))
 
 
@@ -156,7 +171,8 @@ def test_someone_who_owns_nearly_everything_gets_all_the_rest(spark):
 def test_sentiment(spark, folder, db, tmp_path):
     result = queries.review_sentiment_model(spark, folder, str(tmp_path))
     statement = f"""
-        SELECT review_id, order_id, coalesce(max(review_creation_date::DATE) OVER () - review_creation_date::DATE < 90, true),
+        SELECT review_id, order_id,
+               coalesce(max(review_creation_date::DATE) OVER () - review_creation_date::DATE < 90, true),
                review_score < 3
         FROM ingest_order_reviews WHERE {MESSAGE} IS NOT NULL"""
     assert_same_rows(result.drop("negative_probability"), sql_rows(db, statement))
@@ -164,14 +180,26 @@ def test_sentiment(spark, folder, db, tmp_path):
     assert area_under_roc(unseen.is_negative, unseen.negative_probability) >= 0.85
 
     # Made-up comments: no letters, unknown words, and one sentence in two Unicode forms.
-    texts = ["123 👍", "zzyzx qwrt", "a entrega não foi rápida", "A ENTREGA NA\u0303O FOI RA\u0301PIDA", "a entrega foi rápida"]
-    scores = dict(rows(comments.score_sentiment(table(spark, f"{MESSAGE} string", zip(texts)), str(tmp_path / "model"))))
+    texts = [
+        "123 👍",
+        "zzyzx qwrt",
+        "a entrega não foi rápida",
+        "A ENTREGA NA\u0303O FOI RA\u0301PIDA",
+        "a entrega foi rápida",
+    ]
+    scores = dict(
+        rows(comments.score_sentiment(table(spark, f"{MESSAGE} string", zip(texts)), str(tmp_path / "model")))
+    )
     assert all(0 < score < 1 for score in scores.values()) and scores[texts[2]] == scores[texts[3]] > scores[texts[4]]
 
     reviews = Exports(spark, folder).clean(REVIEWS).join(result.select(*REVIEWS.key, "held_out"), list(REVIEWS.key))
-    flipped = reviews.selectExpr("* EXCEPT (review_score)", "if(held_out, 6 - review_score, review_score) AS review_score")
+    flipped = reviews.selectExpr(
+        "* EXCEPT (review_score)", "if(held_out, 6 - review_score, review_score) AS review_score"
+    )
     blind = comments.review_sentiment_model(flipped, str(tmp_path / "blind"))
-    assert [row[-1] for row in rows(blind.drop("is_negative"))] == pytest.approx([row[-1] for row in rows(result.drop("is_negative"))], abs=1e-9)
+    assert [row[-1] for row in rows(blind.drop("is_negative"))] == pytest.approx(
+        [row[-1] for row in rows(result.drop("is_negative"))], abs=1e-9
+    )
 
 
 def test_topics_separate_comments_with_different_vocabularies(spark, tmp_path):
@@ -180,7 +208,9 @@ def test_topics_separate_comments_with_different_vocabularies(spark, tmp_path):
     themes = ["entrega atraso correio prazo frete remessa".split(), "tecido costura botão cor tamanho material".split()]
     records = [(f"r{n}", "o", 1 + 4 * (n % 2), " ".join(dice.choice(themes[n % 2], 5)), None) for n in range(300)]
     schema = f"review_id string, order_id string, review_score int, {MESSAGE} string, review_creation_date timestamp"
-    frame = comments.review_topics(table(spark, schema, [*records, ("none", "o", 3, "!!!", None)]), str(tmp_path), topics=2).toPandas()
+    frame = comments.review_topics(
+        table(spark, schema, [*records, ("none", "o", 3, "!!!", None)]), str(tmp_path), topics=2
+    ).toPandas()
 
     assert frame[frame.topic_id.isna()].review_id.tolist() == ["none"]
     frame = frame.dropna()
@@ -208,7 +238,9 @@ def test_clusters(spark, folder, db, tmp_path):
     assert (distances.argmin(axis=1) == frame.cluster_id).mean() >= 0.98
     assert (frame.distance**2).sum() <= 0.35 * (points.to_numpy() ** 2).sum()
 
-    newcomer = table(spark, f"{PERSON} string, recency_days long, frequency long, monetary double", [("new", 3, 1, -5.0)])
+    newcomer = table(
+        spark, f"{PERSON} string, recency_days long, frequency long, monetary double", [("new", 3, 1, -5.0)]
+    )
     assert clusters.assign_clusters(newcomer, str(tmp_path)).first().cluster_id in range(5)
 
 
@@ -226,7 +258,9 @@ def test_lookalikes_are_the_true_nearest(spark, folder, db):
         FROM customer_360 WHERE {PERSON} IS NOT NULL"""
     persons = sql_rows(db, statement)
     points, loyal = standardised([row[:-1] for row in persons]), np.array([row[-1] for row in persons])
-    nearest = np.sort(np.linalg.norm(points[loyal].sort_index().to_numpy()[:, None] - points[~loyal].to_numpy(), axis=2))[:, :5]
+    nearest = np.sort(
+        np.linalg.norm(points[loyal].sort_index().to_numpy()[:, None] - points[~loyal].to_numpy(), axis=2)
+    )[:, :5]
 
     frame = queries.lookalike_customers(spark, folder).toPandas().sort_values([PERSON, "match_rank"])
     assert np.allclose(frame.distance, nearest.ravel())
@@ -236,8 +270,18 @@ def test_lookalikes_are_the_true_nearest(spark, folder, db):
 
 def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     # Made-up customers: ordinary ones, and three who each stand out in one way.
-    usual = dict(frequency=1, monetary=50, avg_basket_size=2, voucher_share=0, freight_to_price_ratio=None, low_score_ratio=0, review_count=1)
-    planted = {"many_orders": {"frequency": 400}, "voucher_use": {"voucher_share": 1}, "net_refunds": {"monetary": -900}}
+    usual = dict(
+        frequency=1,
+        monetary=50,
+        avg_basket_size=2,
+        voucher_share=0,
+        freight_to_price_ratio=None,
+        low_score_ratio=0,
+        review_count=1,
+    )
+    planted = {
+        "many_orders": {"frequency": 400}, "voucher_use": {"voucher_share": 1}, "net_refunds": {"monetary": -900}
+    }
     persons = [(f"u{n}", *(usual | {"monetary": 50 + n % 7}).values()) for n in range(400)]
     persons += [(name, *(usual | change).values()) for name, change in planted.items()]
     features = table(spark, ", ".join([f"{PERSON} string", *(f"{name} double" for name in usual)]), persons)

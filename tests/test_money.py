@@ -21,8 +21,12 @@ def half_away(value: Fraction, places: int) -> float:
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(amounts, amounts.filter(lambda divisor: not 0 < abs(divisor) < 0.01)), min_size=40, max_size=200))
-@example([(Decimal("2.01"), Decimal(2)), (Decimal("-2.01"), Decimal(2)), (Decimal(1), Decimal(-8)), (Decimal(1), Decimal(0))])
+@given(
+    st.lists(st.tuples(amounts, amounts.filter(lambda divisor: not 0 < abs(divisor) < 0.01)), min_size=40, max_size=200)
+)
+@example(
+    [(Decimal("2.01"), Decimal(2)), (Decimal("-2.01"), Decimal(2)), (Decimal(1), Decimal(-8)), (Decimal(1), Decimal(0))]
+)
 @example([(Decimal("49999.999999"), Decimal(1_000_000_000)), (Decimal("1004999.999999"), Decimal(1_000_000))])
 def test_ratios_round_the_exact_quotient_half_away_from_zero(spark, pairs):
     df = table(spark, "row int, n double, d double", [(row, float(n), float(d)) for row, (n, d) in enumerate(pairs)])

@@ -26,7 +26,11 @@ def skewed(spark):
     """Rows with few distinct values, of which one group holds a half and the null group a quarter."""
     dice = random.Random(1)
     records = [
-        (dice.choice(["hot", "hot", None, f"{dice.choice('az')}{dice.randrange(40)}"]), row, dice.choice([None, 0.0, 0.0, 1.5, -2.0, dice.random()]))
+        (
+            dice.choice(["hot", "hot", None, f"{dice.choice('az')}{dice.randrange(40)}"]),
+            row,
+            dice.choice([None, 0.0, 0.0, 1.5, -2.0, dice.random()]),
+        )
         for row in dice.sample(range(900), 900)
     ]
     return table(spark, "g string, id int, v double", records)
@@ -34,7 +38,9 @@ def skewed(spark):
 
 @pytest.mark.parametrize("buckets", [1, 4, 7])
 def test_ntiles_equal_the_built_in_for_every_group_size(spark, buckets):
-    df = table(spark, "g int, id int, v int", [(size, row or None, row % 3) for size in range(1, 30) for row in range(size)])
+    df = table(
+        spark, "g int, id int, v int", [(size, row or None, row % 3) for size in range(1, 30) for row in range(size)]
+    )
     expected = df.withColumn("score", F.ntile(buckets).over(Window.partitionBy("g").orderBy("v", "id")))
     assert_same_rows(with_ntiles(df, {"score": F.col("v")}, "id", buckets, ["g"]), expected)
 
@@ -66,9 +72,16 @@ def test_running_aggregates_equal_window_functions(skewed, group):
     window = Window.partitionBy(*group).orderBy("v", "id")
     before, after = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(1, Window.unboundedFollowing)
     expected = skewed.withColumns(
-        {"a": F.sum("id").over(before), "b": F.sum("id").over(after), "c": F.max("id").over(before), "d": F.min("v").over(after)}
+        {
+            "a": F.sum("id").over(before),
+            "b": F.sum("id").over(after),
+            "c": F.max("id").over(before),
+            "d": F.min("v").over(after),
+        }
+    )
+    actual = with_running(
+        skewed, group, ["v", "id"], a=sum_before("id"), b=sum_after("id"), c=max_before("id"), d=min_after("v")
     )
-    actual = with_running(skewed, group, ["v", "id"], a=sum_before("id"), b=sum_after("id"), c=max_before("id"), d=min_after("v"))
     assert_same_rows(actual, expected.fillna(0, ["a", "b"]))
 
 
@@ -85,7 +98,9 @@ def test_quantiles_equal_the_built_in(skewed):
 
 def test_periods_may_span_whole_slices(spark):
     held = ["a"] * 300 + [None] * 2 + ["b", "a", None] + ["a"] * 200
-    versions = table(spark, "k string, at int, held string", [("k", at or None, value) for at, value in enumerate(held)])
+    versions = table(
+        spark, "k string, at int, held string", [("k", at or None, value) for at, value in enumerate(held)]
+    )
     expected, start = [], 0
     for number, (value, run) in enumerate(groupby(held), start=1):
         end = start + len(list(run))
@@ -107,7 +122,9 @@ def test_daily_levels_handle_open_empty_and_backward_intervals(spark):
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(2).sample(range(1000, 1400), 400)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(7, 307)), (1, 2), (2, 1), (1, 2), (3, 3), (None, 4)]
-    expected = [*((node, 1000, 400) for node in chain), *((node, 7, 300) for node in range(7, 307)), (1, 1, 2), (2, 1, 2)]
+    expected = [
+        *((node, 1000, 400) for node in chain), *((node, 7, 300) for node in range(7, 307)), (1, 1, 2), (2, 1, 2)
+    ]
     assert_same_rows(connected_components(table(spark, "a int, b int", edges)), expected)
 
 
@@ -118,18 +135,28 @@ def test_nearest_neighbours_equal_brute_force(spark, monkeypatch, candidate_coun
 
     def points(count: int) -> np.ndarray:
         """A heavy tail, an axis with three values, a constant one, and a third of the points in one place."""
-        spread = np.c_[dice.standard_cauchy(count), dice.normal(size=count), dice.integers(0, 3, count), np.zeros(count)]
+        spread = np.c_[
+            dice.standard_cauchy(count), dice.normal(size=count), dice.integers(0, 3, count), np.zeros(count)
+        ]
         return np.where(dice.random((count, 1)) < 1 / 3, 0.5, spread)
 
     asking, offered = points(300), points(candidate_count)
     queries, candidates = (
-        table(spark, "id string, w double, x double, y double, z double", [(str(n), *point) for n, point in enumerate(side.tolist())])
+        table(
+            spark,
+            "id string, w double, x double, y double, z double",
+            [(str(n), *point) for n, point in enumerate(side.tolist())],
+        )
         for side in (asking, offered)
     )
     found = rows(neighbours.nearest_neighbours(queries, candidates, "wxyz", count=5, cell_size=40))
 
     distances = np.linalg.norm(asking[:, None] - offered[None], axis=2)
-    best = [(str(n), rank, float(d)) for n, row in enumerate(np.sort(distances)[:, :5]) for rank, d in enumerate(row, start=1)]
+    best = [
+        (str(n), rank, float(d))
+        for n, row in enumerate(np.sort(distances)[:, :5])
+        for rank, d in enumerate(row, start=1)
+    ]
     assert_same_rows([(query, rank, distance) for query, _, distance, rank in found], best)
     assert all(distance == pytest.approx(distances[int(query), int(other)]) for query, other, distance, _ in found)
     assert len({(query, other) for query, other, *_ in found}) == len(found)

@@ -68,8 +68,13 @@ def test_leaders_are_cut_before_the_shuffle(exports):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_split_when_joined_to_a_freshly_deduplicated_table(spark, spread_out, how):
-    facts = spark.range(0, 90_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS k", "md5(string(id)) AS payload")
+    facts = spark.range(0, 90_000, numPartitions=12).selectExpr(
+        "if(id % 3 = 0, 0, id) AS k", "md5(string(id)) AS payload"
+    )
     lookup = dedup_by_key(spark.range(90_000).selectExpr("id AS k", "id AS v"), ["k"])
-    sizes = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    sizes = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
     with settings(spark, sizes | {"spark.sql.shuffle.partitions": 16}):
         assert "skew=true" in final_plan(lookup_join(facts, lookup, "k", how).agg(F.sum(F.hash("*"))))

@@ -29,7 +29,9 @@ def contents(spark):
 def test_pairs_and_partners_are_the_same_for_any_number_of_bulk_baskets(contents, bulk_baskets):
     pairs = products_bought_together(contents, 6, bulk_baskets).select("product_a", "product_b", "basket_count")
     assert_same_rows(pairs, [(*pair, count) for pair, count in PAIRS.items() if count >= 6])
-    assert_same_rows(partner_counts(contents, bulk_baskets), Counter(product for pair in PAIRS for product in pair).items())
+    assert_same_rows(
+        partner_counts(contents, bulk_baskets), Counter(product for pair in PAIRS for product in pair).items()
+    )
 
 
 def test_blocks_list_each_joint_purchase_once(contents):
@@ -38,7 +40,9 @@ def test_blocks_list_each_joint_purchase_once(contents):
 
 
 def test_frequent_sets_of_every_size(contents):
-    expected = [(list(subset), len(subset), count, count / len(BASKETS)) for subset, count in SUBSETS.items() if count >= 5]
+    expected = [
+        (list(subset), len(subset), count, count / len(BASKETS)) for subset, count in SUBSETS.items() if count >= 5
+    ]
     assert max(size for _, size, *_ in expected) >= 4
     assert_same_rows(frequent_product_sets(contents), expected)
 

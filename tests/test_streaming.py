@@ -25,8 +25,12 @@ class Harness:
     def __init__(self, spark, root, name: str):
         self.spark, self.root, self.stream = spark, root, STREAMS[name]
         clean = {
-            CUSTOMERS.name: table(spark, CUSTOMERS.schema, [("a", "A", None, None, "SP"), ("b", "B", None, None, None)]),
-            ORDERS.name: table(spark, ORDERS.schema, [(f"o{n}", who, "shipped", *[None] * 5) for n, who in enumerate("ab", 1)]),
+            CUSTOMERS.name: table(
+                spark, CUSTOMERS.schema, [("a", "A", None, None, "SP"), ("b", "B", None, None, None)]
+            ),
+            ORDERS.name: table(
+                spark, ORDERS.schema, [(f"o{n}", who, "shipped", *[None] * 5) for n, who in enumerate("ab", 1)]
+            ),
         }
         self.fixed = [self.stream.fixed_table(clean)] if self.stream.fixed_table else []
 
@@ -72,12 +76,15 @@ def test_a_late_survivor_moves_an_order_to_another_person(spark, tmp_path):
 def test_a_late_review_survivor_takes_back_the_stored_one(spark, tmp_path):
     harness = Harness(spark, tmp_path, "review_features")
     assert harness.deliver(order_reviews=[("r", "o1", "5", None, "bom")]) == [("A", 1, 5.0, 0.0, 1.0, 3.0)]
-    assert harness.deliver(crash=True, order_reviews=[("r", "o1", "1"), ("r", "o1", "0")]) == [("A", 1, 1.0, 1.0, 0.0, None)]
+    corrected = harness.deliver(crash=True, order_reviews=[("r", "o1", "1"), ("r", "o1", "0")])
+    assert corrected == [("A", 1, 1.0, 1.0, 0.0, None)]
 
 
 def test_a_late_purchase_joins_two_sessions(spark, tmp_path):
     harness = Harness(spark, tmp_path, "purchase_sessions")
-    first, middle, last, apart = ((f"o{n}", "a", "shipped", str(at(1, *time))) for n, time in enumerate([(0, 0), (0, 30), (1, 0), (1, 31)]))
+    first, middle, last, apart = (
+        (f"o{n}", "a", "shipped", str(at(1, *time))) for n, time in enumerate([(0, 0), (0, 30), (1, 0), (1, 31)])
+    )
     assert len(harness.deliver(orders=[first, last, apart])) == 3
     joined = harness.deliver(crash=True, orders=[middle, first])
     assert joined == [("A", at(1), at(1, 1), 3), ("A", at(1, 1, 31), at(1, 1, 31), 1)]
@@ -86,7 +93,9 @@ def test_a_late_purchase_joins_two_sessions(spark, tmp_path):
 def test_an_alert_is_lifted_when_good_reviews_arrive_and_copies_count_once(spark, tmp_path):
     harness = Harness(spark, tmp_path, "low_score_alerts")
     reviews = [(f"r{n}", "o1", "1" if n < 3 else "5", None, None, None, str(at(10))) for n in range(12)]
-    assert_same_rows(harness.deliver(order_reviews=reviews), [("SP", date(2023, 1, day), 12, 3, 0.25) for day in range(4, 11)])
+    assert_same_rows(
+        harness.deliver(order_reviews=reviews), [("SP", date(2023, 1, day), 12, 3, 0.25) for day in range(4, 11)]
+    )
     later = harness.deliver(crash=True, order_reviews=[*reviews, ("r", "o1", "5", None, None, None, str(at(11)))])
     assert later == [("SP", date(2023, 1, 4), 12, 3, 0.25)]
 
@@ -111,7 +120,9 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, tmp_path):
         return "o1", "a", status, *[None] * 5, exported, at(20)
 
     harness.deliver(order_updates=[version("delivered", str(at(5)))])
-    result = harness.deliver(crash=True, order_updates=[version("approved", str(at(4))), version("canceled", "unreadable")])
+    result = harness.deliver(
+        crash=True, order_updates=[version("approved", str(at(4))), version("canceled", "unreadable")]
+    )
     assert [(row[0], row[2], row[-1]) for row in result] == [("o1", "delivered", at(5)), ("o2", "shipped", None)]
     assert rows(spark.read.parquet(str(tmp_path / "output" / "rejected")).select("exported_at")) == [("unreadable",)]
 
@@ -120,7 +131,8 @@ def test_keyless_records_and_empty_files_are_set_aside(spark, tmp_path):
     files = [(1, 1, "orders", at(1), "order_status,order_id\nShipped,o\n lost ,\n"), (2, 1, "orders", at(1), "")]
     result = Harness(spark, tmp_path, "order_files").deliver(crash=True, landing_files=files)
     assert result == [(1, "o", None, "shipped", *[None] * 5)]
-    assert rows(spark.read.parquet(str(tmp_path / "output" / "rejected")).select("file_id", "order_status")) == [(1, " lost ")]
+    rejected = spark.read.parquet(str(tmp_path / "output" / "rejected"))
+    assert rows(rejected.select("file_id", "order_status")) == [(1, " lost ")]
     assert rows(spark.read.parquet(str(tmp_path / "output" / "zero_byte_files")).select("file_id")) == [(2,)]
 
 
@@ -133,7 +145,9 @@ def test_a_key_is_appended_once_across_a_crash(spark, tmp_path):
 
 def test_streamed_items_have_the_batch_keys_and_whole_input_rows(spark, awkward_shop):
     db, result = connect(awkward_shop), rows(queries.stream_ingest_order_items(spark, awkward_shop))
-    assert_same_rows([row[:2] for row in result], sql_rows(db, "SELECT order_id, order_item_id FROM ingest_order_items"))
+    assert_same_rows(
+        [row[:2] for row in result], sql_rows(db, "SELECT order_id, order_item_id FROM ingest_order_items")
+    )
     assert set(result) <= set(sql_rows(db, "SELECT * FROM clean_items"))
 
 
