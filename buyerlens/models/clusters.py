@@ -1,6 +1,6 @@
 """Customer groups learned from the RFM measures by k-means, as an alternative to the rule-based segments."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from buyerlens.models.scaling import fit_scaling, log_spend, standardise
 from buyerlens.operators.cleaning import drop_null_keys
 from buyerlens.operators.joins import overall
+from buyerlens.session import in_parallel
 from buyerlens.sources.parquet import parquet_scan, parquet_sink
 from buyerlens.sources.scratch import checkpoint
 from buyerlens.sources.summaries import summary_table
@@ -15,6 +16,11 @@ from buyerlens.tables import PERSON
 
 AXES = ("recency", "log_frequency", "log_spend")
 
+# Training sees a grid of this many standard deviations, whose cells stop multiplying long before persons do.
+CELL_WIDTH = 0.05
+# With fewer cells than this the grid would be too coarse, and training sees the points themselves.
+MIN_CELLS = 1000
+
 
 def _coordinates(persons: DataFrame) -> DataFrame:
     known = drop_null_keys(persons, [PERSON, "recency_days"])
@@ -25,17 +31,33 @@ def _distance(centre: Column) -> Column:
     return F.sqrt(sum((F.col(axis) - centre[index]) ** 2 for index, axis in enumerate(AXES)))
 
 
-def fit_clusters(persons: DataFrame, model: str, clusters: int = 5, seed: int = 1) -> None:
-    """Learn the groups, and store ``scaling`` and ``centres`` under ``model``."""
+def _weighted_points(points: DataFrame) -> DataFrame:
+    """The mean ``features`` and the ``count`` of the points in each cell. No two of the means coincide."""
+
+    def pooled(cell: list[Column]) -> DataFrame:
+        mean = array_to_vector(F.array(*map(F.avg, AXES)))
+        return checkpoint(points.groupBy(cell).agg(mean.alias("features"), F.count("*").alias("count")))
+
+    cells = pooled([F.floor(F.col(axis) / CELL_WIDTH).alias(f"{axis}_cell") for axis in AXES])
+    return cells if cells.count() >= MIN_CELLS else pooled(list(map(F.col, AXES)))
+
+
+def fit_clusters(persons: DataFrame, model: str, clusters: int = 5, starts: int = 4) -> None:
+    """Learn the groups, and store ``scaling`` and ``centres`` under ``model``.
+
+    One run of k-means can settle on poor groups, so the best of several random ``starts`` is kept.
+    """
     points = _coordinates(persons)
     scaling = parquet_sink(fit_scaling(points, AXES), f"{model}/scaling")
-    # Equal points go in once, with a weight, so that no two starting centres coincide.
-    distinct = standardise(points, scaling, AXES).groupBy(*AXES).count()
-    training = checkpoint(distinct.select(array_to_vector(F.array(*AXES)).alias("features"), "count"))
+    training = _weighted_points(standardise(points, scaling, AXES))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, weightCol="count", initSteps=4, maxIter=100, tol=1e-3, seed=seed).fit(training)
+
     centres = []
     if not training.isEmpty():
-        fitted = KMeans(k=clusters, weightCol="count", initSteps=4, maxIter=100, tol=1e-3, seed=seed).fit(training)
-        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+        best = min(in_parallel(persons.sparkSession, fit, range(starts)), key=lambda run: run.summary.trainingCost)
+        centres = sorted(centre.tolist() for centre in best.clusterCenters())
     table = summary_table(persons.sparkSession, enumerate(centres), "cluster_id bigint, centre array<double>")
     parquet_sink(table, f"{model}/centres")
 

@@ -23,6 +23,10 @@ from buyerlens.tables import MESSAGE, REVIEWS
 HASHED_TERMS = 1 << 17
 TOPIC_VOCABULARY = 1 << 15
 
+# Themes are learned in this many steps. A step needs no more comments than this, unless one pass over all takes more.
+TOPIC_STEPS = 30
+COMMENTS_PER_STEP = 10_000
+
 _TOPIC_SCHEMA = (
     "review_id string, order_id string, is_negative boolean, "
     "topic_id bigint, topic_terms string, topic_share double, topic_mix array<double>"
@@ -92,10 +96,11 @@ def review_topics(reviews: DataFrame, output: str, topics: int = 8, min_reviews:
         return summary_table(spark, [], _TOPIC_SCHEMA).unionByName(comments.drop("terms"), allowMissingColumns=True)
 
     counted = checkpoint(counter.transform(comments).drop("terms"))
+    share_per_step = min(0.25, max(COMMENTS_PER_STEP / counted.count(), 1 / TOPIC_STEPS))
     model = LDA(
         k=topics,
-        maxIter=30,
-        subsamplingRate=0.25,
+        maxIter=TOPIC_STEPS,
+        subsamplingRate=share_per_step,
         learningOffset=1.0,
         docConcentration=[0.1],
         optimizeDocConcentration=False,
