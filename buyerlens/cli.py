@@ -21,6 +21,7 @@ from buyerlens.sources.parquet import parquet_sink
 from buyerlens.sources.warehouse import GOLD, Warehouse
 from buyerlens.streaming.catalog import FEED_SCHEMAS, STREAMS
 from buyerlens.streaming.feeds import read_feed
+from buyerlens.tables import TABLE_KEYS
 
 SUCCESS, BAD_DATA, FAILED_TESTS = 0, 1, 3
 
@@ -31,6 +32,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.suffix)
 
 
+def _layout(args: argparse.Namespace) -> bronze.Layout:
+    return bronze.Layout(args.pattern, args.single_line)
+
+
 def _show(df: DataFrame) -> int:
     df.show(40, truncate=60)
     return SUCCESS
@@ -43,12 +48,12 @@ def _show_tests(report: DataFrame) -> int:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Clean the CSV exports into one Bronze folder per table."""
-    return _show(bronze.ingest(spark, args.source, args.bronze, pattern=args.pattern))
+    return _show(bronze.ingest(spark, args.source, args.bronze, layout=_layout(args)))
 
 
 def load_silver(spark: SparkSession, args: argparse.Namespace) -> int:
     """Clean the CSV exports into Bronze, replace Silver and audit its keys."""
-    return _show(silver.load_silver(_warehouse(spark, args), args.source, args.pattern))
+    return _show(silver.load_silver(_warehouse(spark, args), args.source, _layout(args)))
 
 
 def build_gold(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -58,7 +63,7 @@ def build_gold(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run load-silver and, if that passes, build-gold."""
-    return _show_tests(gold.refresh(_warehouse(spark, args), args.source, args.pattern))
+    return _show_tests(gold.refresh(_warehouse(spark, args), args.source, _layout(args)))
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -111,7 +116,15 @@ def _stores_output(name: str) -> bool:
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("source", help="folder of the CSV exports")
-    source.add_argument("--pattern", default=bronze.FILE_PATTERN, help="a table's file, folder or glob (%(default)s)")
+    source.add_argument("--pattern", default=bronze.Layout.pattern, help="a table's file, folder or glob (%(default)s)")
+    source.add_argument(
+        "--single-line",
+        action="append",
+        default=[],
+        choices=TABLE_KEYS,
+        metavar="TABLE",
+        help="a table in which no field spans lines, so that many tasks can read one file; may be repeated",
+    )
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="folder that holds bronze, silver and gold")
     warehouse.add_argument("--suffix", default="", help="added to the silver and gold namespaces")

@@ -1,7 +1,8 @@
 """The cleaning job: from raw exports to one typed, deduplicated Parquet folder per table."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,21 +18,33 @@ from buyerlens.sources.parquet import parquet_sink
 from buyerlens.sources.summaries import settled
 from buyerlens.tables import TABLES, TableSpec
 
-# Where a table lies in the source folder: a file, a folder of files or a glob.
-FILE_PATTERN = "{table}.csv"
-
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How the exports lie in the source folder.
+
+    ``pattern`` names a table's file, folder of files or glob. ``single_line`` lists the tables in which
+    no field spans lines; their files can be split among tasks, while any other file is read by one.
+    """
+
+    pattern: str = "{table}.csv"
+    single_line: Collection[str] = ()
+
+
+DEFAULT_LAYOUT = Layout()
+
+
 def ingest(
-    spark: SparkSession, source: str, bronze: str, specs: Sequence[TableSpec] = TABLES, pattern: str = FILE_PATTERN
+    spark: SparkSession, source: str, bronze: str, specs: Sequence[TableSpec] = TABLES, layout: Layout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Clean the CSV exports in ``source`` into ``bronze/<table>`` and return the ``ingest_summary``."""
-    paths = {spec.name: f"{source}/{pattern.replace('{table}', spec.name)}" for spec in specs}
+    paths = {spec.name: f"{source}/{layout.pattern.replace('{table}', spec.name)}" for spec in specs}
     check_source_files(configure(spark), list(paths.values()))
 
-    def run(scan: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        tables = in_parallel(spark, lambda path: scan(spark, path), paths.values())
+    def run(scan: Callable[..., DataFrame]) -> DataFrame:
+        tables = in_parallel(spark, lambda name: scan(spark, paths[name], name not in layout.single_line), paths)
         return write_bronze(spark, dict(zip(paths, tables)), bronze, specs)
 
     # The files of an export nearly always share one header, and assuming so saves a pass over all of them.

@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from buyerlens.errors import DataError
-from buyerlens.plans.bronze import FILE_PATTERN, ingest
+from buyerlens.plans.bronze import DEFAULT_LAYOUT, Layout, ingest
 from buyerlens.quality.keys import key_gate
 from buyerlens.session import in_parallel
 from buyerlens.sources.files import Files
@@ -37,9 +37,9 @@ def retry_once(step: Callable[[], Result]) -> Result:
         return step()
 
 
-def load_silver(warehouse: Warehouse, source: str, pattern: str = FILE_PATTERN) -> DataFrame:
+def load_silver(warehouse: Warehouse, source: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Clean the CSV exports into Bronze, replace Silver with copies of Bronze, and return the key audit."""
-    retry_once(lambda: ingest(warehouse.spark, source, warehouse.path(BRONZE), pattern=pattern))
+    retry_once(lambda: ingest(warehouse.spark, source, warehouse.path(BRONZE), layout=layout))
     return replace_silver(warehouse, warehouse.promote)
 
 

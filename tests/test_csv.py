@@ -12,11 +12,12 @@ import pytest
 from buyerlens.errors import SourceFileError
 from buyerlens.plans import queries as plans
 from buyerlens.quality import queries as quality
-from buyerlens.sources.csv_files import csv_scan, csv_sink
+from buyerlens.sources.csv_files import csv_scan, csv_sink, uniform_csv_scan
 from buyerlens.sources.csv_text import read_records
 from buyerlens.streaming import queries as streaming
 from buyerlens.tables import ORDERS, REVIEWS, TABLES, TableSpec
-from tests.support import assert_same_rows, data_folder, sql_rows, table
+from tests.shops import csv_text
+from tests.support import assert_same_rows, data_folder, settings, sql_rows, table
 
 SPECS = {spec.name: spec for spec in TABLES}
 
@@ -145,6 +146,16 @@ def test_files_of_one_folder_may_differ_in_their_columns(spark, tmp_path):
     assert_same_rows(csv_scan(spark, str(tmp_path)).select("a", "b", "c"), expected)
 
 
+@pytest.mark.parametrize("scan", [csv_scan, uniform_csv_scan])
+def test_a_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path, scan):
+    records = [(str(number), f'a, "quoted" {number}') for number in range(2000)]
+    (tmp_path / "x.csv").write_text(csv_text(["a", "b"], records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        scanned = scan(spark, str(tmp_path / "x.csv"), multi_line=False)
+        assert scanned.rdd.getNumPartitions() > 4
+        assert_same_rows(scanned, records)
+
+
 @pytest.mark.parametrize("content", [None, "", "\n\n", "a,A\n1,2\n"])
 def test_a_missing_or_empty_file_or_an_ambiguous_header_is_refused(spark, tmp_path, content):
     if content is not None:

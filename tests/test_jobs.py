@@ -11,7 +11,7 @@ from buyerlens.errors import IncompleteInputError, KeyCheckError, SourceFileErro
 from buyerlens.exports import Exports
 from buyerlens.features.store import GENERATED_AT
 from buyerlens.plans import gold, incremental, queries, silver, upsert
-from buyerlens.plans.bronze import ingest
+from buyerlens.plans.bronze import Layout, ingest
 from buyerlens.plans.publish import publish_if_valid
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
@@ -32,7 +32,7 @@ def test_the_command_line_refreshes_and_serves_a_warehouse(spark, source, small_
     assert cli.main(["refresh", shops.write_csv_exports(tmp_path / "earlier", earlier), root]) == cli.FAILED_TESTS
     assert spark.table("gold.customer_360").count() == 7
 
-    assert cli.main(["load-silver", source, root]) == cli.SUCCESS
+    assert cli.main(["load-silver", source, root, "--single-line", "orders"]) == cli.SUCCESS
     # A later process without a metastore finds the folders, but no tables.
     for name in TABLE_KEYS:
         spark.sql(f"DROP TABLE silver.{name}")
@@ -86,7 +86,7 @@ def test_the_files_of_one_export_may_have_different_headers(spark, source, tmp_p
     added = [{"customer_id": f"new{number}", PERSON: "Z"} for number in range(records)]
     text = shops.csv_text(columns, [[record.get(name) for name in columns] for record in added])
     Path(source, "customers_more.csv").write_text(text)
-    ingest(spark, source, str(tmp_path / "bronze"), [CUSTOMERS], pattern="{table}*.csv")
+    ingest(spark, source, str(tmp_path / "bronze"), [CUSTOMERS], Layout("{table}*.csv"))
     stored = spark.read.parquet(str(tmp_path / "bronze" / "customers")).select("customer_id", PERSON)
     expected = [record[:2] for record in shops.small_shop()["customers"]] + [tuple(record.values()) for record in added]
     assert_same_rows(stored, expected)
@@ -104,7 +104,7 @@ def test_a_bad_export_leaves_all_of_bronze_as_it_was(spark, source, tmp_path):
     bronze = tmp_path / "bronze"
     for file in Path(source).glob("*.csv"):
         (tmp_path / f"shop_{file.stem}_v2.csv").write_bytes(file.read_bytes())
-    assert ("orders", 12, 12, 0) in rows(ingest(spark, str(tmp_path), str(bronze), pattern="shop_{table}_*.csv"))
+    assert ("orders", 12, 12, 0) in rows(ingest(spark, str(tmp_path), str(bronze), layout=Layout("shop_{table}_*.csv")))
     written = sorted(bronze.rglob("*"))
 
     with pytest.raises(KeyCheckError, match="order_reviews has 0 rows"):
