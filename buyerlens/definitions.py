@@ -2,7 +2,8 @@
 
 Each package keeps them in its ``sql`` folder, one file per result, in DuckDB's dialect. They say
 the same as the Spark code in the most direct way, without any regard for scale, and the tests
-compare the two. A statement may read another one by its file name, like a table.
+compare the two. A statement may read another one by its file name, like a table. Amounts
+become decimals by way of text, because DuckDB's direct cast invents digits for large ones.
 """
 
 import re

@@ -7,8 +7,8 @@ SELECT customer_unique_id,
            AS freight_to_price_ratio
 FROM (
     SELECT customer_unique_id, count(*) AS units, count(DISTINCT order_id) AS baskets,
-           sum((price::DECIMAL(28, 6) * 1000000)::HUGEINT) AS price,
-           sum((freight_value::DECIMAL(28, 6) * 1000000)::HUGEINT) AS freight
+           sum((price::TEXT::DECIMAL(28, 6) * 1000000)::HUGEINT) AS price,
+           sum((freight_value::TEXT::DECIMAL(28, 6) * 1000000)::HUGEINT) AS freight
     FROM stg_orders JOIN ingest_order_items USING (order_id)
     GROUP BY customer_unique_id
 )

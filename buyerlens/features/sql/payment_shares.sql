@@ -2,7 +2,7 @@ WITH paid AS (
     SELECT customer_unique_id, kind, sum(micros) AS whole,
            sum(micros * (payment_type IS NOT DISTINCT FROM kind)::INT) AS part
     FROM (
-        SELECT *, (payment_value::DECIMAL(28, 6) * 1000000)::HUGEINT AS micros,
+        SELECT *, (payment_value::TEXT::DECIMAL(28, 6) * 1000000)::HUGEINT AS micros,
                unnest(['credit_card', 'boleto', 'voucher', 'debit_card']) AS kind
         FROM attach_payments
     )

@@ -1,7 +1,8 @@
 WITH entries AS (
-    SELECT order_id, 'bill' AS kind, unnest([price, freight_value])::DECIMAL(28, 6) AS amount FROM ingest_order_items
+    SELECT order_id, 'bill' AS kind, unnest([price, freight_value])::TEXT::DECIMAL(28, 6) AS amount
+    FROM ingest_order_items
     UNION ALL
-    SELECT order_id, 'payment', payment_value::DECIMAL(28, 6) FROM ingest_order_payments
+    SELECT order_id, 'payment', payment_value::TEXT::DECIMAL(28, 6) FROM ingest_order_payments
 ), balances AS (
     SELECT order_id,
            coalesce(sum(amount) FILTER (kind = 'bill'), 0) AS owed,

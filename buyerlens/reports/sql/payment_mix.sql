@@ -1,7 +1,7 @@
 WITH totals AS (
     SELECT date_trunc('month', order_purchase_timestamp)::DATE AS order_month, payment_type,
            count(*) AS payment_count, count(DISTINCT order_id) AS order_count,
-           coalesce(sum(payment_value::DECIMAL(28, 6)), 0) AS paid, avg(payment_installments) AS avg_installments
+           coalesce(sum(payment_value::TEXT::DECIMAL(28, 6)), 0) AS paid, avg(payment_installments) AS avg_installments
     FROM attach_payments
     WHERE order_purchase_timestamp IS NOT NULL
     GROUP BY ALL

@@ -1,6 +1,6 @@
 WITH ranked AS (
-    SELECT customer_unique_id, monetary, monetary::DECIMAL(28, 2) AS spend, row_number()
-           OVER biggest_first AS spend_rank,
+    SELECT customer_unique_id, monetary, monetary::TEXT::DECIMAL(28, 2) AS spend,
+           row_number() OVER biggest_first AS spend_rank,
            sum(spend) OVER biggest_first AS so_far, sum(spend) OVER () AS revenue
     FROM rfm_measures
     WHERE customer_unique_id IS NOT NULL AND monetary > 0

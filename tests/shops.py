@@ -88,6 +88,32 @@ def small_shop() -> Shop:
     return shop
 
 
+def extreme_shop() -> Shop:
+    """The small shop with the largest and smallest numbers and times, control characters and a very long comment."""
+    shop = small_shop()
+    shop["customers"] += [("x\x00", "X\x00", "0", "c\x00\r", 'z"z'), ("y", "Y", "\ufeff", "#", "\\")]
+    shop["orders"] += [
+        ("x1", "x\x00", "delivered", "2018-03-01", None, "1582-10-10", "9999-12-01 23:59:59.999999", "0001-01-01"),
+        ("x2", "y", "delivered", "2015-03-01", "0001-01-01", None, "2015-03-02", "9999-12-31"),
+        ("x3", "y", "shipped", None),
+    ]
+    shop["order_items"] += [
+        ("x1", "2147483647", "p", "s", "9999-12-31", "999999999999999", "0.000001"),
+        ("x1", "-2147483648", "q", "s", None, "1234567890123.45", "9999999999999.99"),
+        ("x2", "0", "q", "t", None, "0.000001", "999999999.999999"),
+    ]
+    shop["order_payments"] += [
+        ("x1", "1", "voucher", "2147483647", "9999999999999.99"),
+        ("x1", "2", "boleto", "2147483647", "-9999999999999.98"),
+        ("x2", "1", "boleto", "-2147483648", "999999999999999"),
+    ]
+    shop["order_reviews"] += [
+        ("r", "x1", "1", None, "\x00", "0001-01-08", "9999-12-01"),
+        ("r", "x2", "5", None, "a" * 300_000, "9999-12-31", "0001-01-08"),
+    ]
+    return shop
+
+
 def awkward_shop(seed: int = 7, order_count: int = 420) -> Shop:
     """A shop full of ties, nulls, conflicting repeats and unreadable text, where hot keys hold a third of the rows."""
     dice = random.Random(seed)
