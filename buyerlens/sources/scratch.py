@@ -32,7 +32,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, now, for the several steps that read it next."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns new identities, without which Spark can fail to join a checkpoint to its source.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def scratch_table(df: DataFrame) -> DataFrame:

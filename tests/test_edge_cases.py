@@ -1,11 +1,11 @@
-"""Exports without any row, and exports with the most extreme values that their types allow."""
+"""Exports without any row, the most extreme values that their types allow, and unusual session settings."""
 
 import pytest
 
 from buyerlens.catalog import all_queries
 from buyerlens.errors import KeyCheckError
 from tests import shops
-from tests.support import assert_matches_definition, connect, rows
+from tests.support import assert_matches_definition, connect, rows, settings
 
 QUERIES = all_queries()
 
@@ -45,3 +45,15 @@ def test_extreme_values_pass_through_csv_into_bronze(spark, extreme_shop, tmp_pa
     for name, *_ in rows(QUERIES["ingest_bronze"](spark, extreme_shop, str(tmp_path))):
         stored = spark.read.parquet(str(tmp_path / "bronze" / name))
         assert_matches_definition(stored, connect(extreme_shop), f"ingest_{name}")
+
+
+@pytest.mark.parametrize("name", ["feature_statistics", "point_in_time_features"])
+def test_results_do_not_depend_on_the_session_settings(spark, awkward_shop, name):
+    unusual = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.ansi.enabled": False,
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.sql.shuffle.partitions": 3,
+    }
+    with settings(spark, unusual):
+        assert assert_matches_definition(QUERIES[name](spark, awkward_shop), connect(awkward_shop), name) > 0
