@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.catalog import all_queries
 from buyerlens.errors import DataError
 from buyerlens.plans import bronze, gold, incremental, silver
-from buyerlens.plans.publish import publish_features
+from buyerlens.plans.publish import is_violating, publish_features
 from buyerlens.reports import dashboard
 from buyerlens.session import build_session
 from buyerlens.sources.csv_files import csv_scan
@@ -81,7 +81,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the feature table if no row of it is violating, and keep the last good version otherwise."""
     warehouse = _warehouse(spark, args)
     features = incremental.live_tables(warehouse)[0].read() if args.live else warehouse.read(GOLD, "customer_360")
-    decision = publish_features(warehouse, features)
+    decision = publish_features(warehouse, features.where(~is_violating()) if args.sound_rows else features)
     log.info("%d rows, %d of them violating; published: %s", *decision)
     return SUCCESS if decision.published else FAILED_TESTS
 
@@ -106,7 +106,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> int:
 def query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a query on a folder of raw exports in Parquet, or on a warehouse."""
     result = all_queries()[args.name](spark, args.folder, **({"output": args.output} if args.output else {}))
-    return _show(parquet_sink(result, args.save) if args.save else result)
+    return _show(parquet_sink(result, f"{args.save}/{args.name}") if args.save else result)
 
 
 def _stores_output(name: str) -> bool:
@@ -143,9 +143,12 @@ def _parser() -> argparse.ArgumentParser:
     command(refresh, source, warehouse)
     command(check, warehouse)
     command(update, warehouse).add_argument("updates", help="CSV file, folder or glob of order versions")
-    command(publish, warehouse).add_argument("--live", action="store_true", help="include the updates since Gold")
     command(kpis, warehouse).add_argument("--states", type=int, default=5, help="how many leading states to show")
 
+    publishing = command(publish, warehouse)
+    publishing.add_argument("--live", action="store_true", help="include the updates since Gold was built")
+    publishing.add_argument("--sound-rows", action="store_true", help="offer the table without its violating rows")
+
     streaming = command(stream, warehouse)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("feeds", help="folder with one subfolder per feed")
@@ -154,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     querying = command(query)
     querying.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     querying.add_argument("folder")
-    querying.add_argument("--save", help="Parquet folder to replace with the result")
+    querying.add_argument("--save", help="store the result as Parquet in SAVE/<name>")
     querying.add_argument("--output", help="folder for the tables or model that the query stores on its way")
     commands.add_parser("list", help="List the queries.")
     return parser

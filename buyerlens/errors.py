@@ -2,7 +2,7 @@
 
 
 class DataError(Exception):
-    """The data is at fault, so running the step again cannot help."""
+    """The data, or where it lies, is at fault, so running the step again cannot help."""
 
 
 class SourceFileError(DataError):
@@ -15,3 +15,7 @@ class KeyCheckError(DataError):
 
 class IncompleteInputError(DataError):
     """The job that writes this input has not finished."""
+
+
+class NamespaceTakenError(DataError):
+    """A warehouse's namespace already holds the tables of another one."""

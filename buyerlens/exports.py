@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerlens.errors import SourceFileError
 from buyerlens.features import rfm, staging, store
 from buyerlens.operators.cleaning import clean_table, type_table
 from buyerlens.session import configure, in_parallel
@@ -34,22 +35,26 @@ class Exports:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
-        self._has_silver = Files(spark).exists(f"{folder}/{SILVER_STATUS}")
+        self._files = Files(spark)
+        self._has_silver = self._files.exists(f"{folder}/{SILVER_STATUS}")
 
-    def _path(self, spec: TableSpec) -> str:
-        return f"{self.folder}/raw_{spec.name}.parquet"
+    def _path(self, table: str) -> str:
+        path = f"{self.folder}/{table}.parquet"
+        if not self._files.exists(path):
+            raise SourceFileError(f"{path} is missing")
+        return path
 
     def delivered(self, spec: TableSpec) -> DataFrame:
         """An export with whatever columns it came with."""
-        return self.spark.read.parquet(self._path(spec))
+        return self.spark.read.parquet(self._path(f"raw_{spec.name}"))
 
     def raw(self, spec: TableSpec) -> DataFrame:
         """The columns of an export that its spec declares."""
-        return self.spark.read.schema(spec.raw_schema).parquet(self._path(spec))
+        return self.spark.read.schema(spec.raw_schema).parquet(self._path(f"raw_{spec.name}"))
 
     def landing_files(self) -> DataFrame:
         """Delivered CSV files, one per row."""
-        return self.spark.read.schema(LANDING_SCHEMA).parquet(f"{self.folder}/landing_files.parquet")
+        return self.spark.read.schema(LANDING_SCHEMA).parquet(self._path("landing_files"))
 
     def as_csv(self) -> str:
         """Write the five exports, unchanged, as the CSV source folder of the ingest jobs, and return that folder."""

@@ -100,9 +100,8 @@ def rfm_monthly_snapshots(
     spark: SparkSession, folder: str, output: str | None = None, only: Sequence[date] | None = None
 ) -> DataFrame:
     """The history table of RFM scores, after writing every month end to it, or ``only`` the given ones."""
-    return snapshots.write_snapshots(
-        Exports(spark, folder).valued_purchases(), output or scratch_folder(spark, "history"), only
-    )
+    path = f"{output or scratch_folder(spark, 'snapshots')}/rfm_history"
+    return snapshots.write_snapshots(Exports(spark, folder).valued_purchases(), path, only)
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.exports import Exports
 from buyerlens.features import store
+from buyerlens.operators.cleaning import clean_table
 from buyerlens.plans import bronze, gold, incremental, silver, upsert
 from buyerlens.session import in_parallel
 from buyerlens.sources.csv_text import read_records, zero_byte_files
@@ -71,8 +72,8 @@ def load_silver(spark: SparkSession, folder: str, output: str | None = None) ->
 def build_gold(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fill Silver with the clean exports, run the Gold flow, and report each Gold table's size and tests."""
     exports, warehouse = Exports(spark, folder), Warehouse.at(spark, output)
-    specs = {spec.name: spec for spec in TABLES}
-    silver.replace_silver(warehouse, lambda name: warehouse.replace(SILVER, name, exports.clean(specs[name])))
+    clean = {spec.name: clean_table(exports.raw(spec), spec) for spec in TABLES}
+    silver.replace_silver(warehouse, lambda name: warehouse.replace(SILVER, name, clean[name]))
     return gold.inventory(warehouse, gold.build_gold(warehouse), [GOLD]).drop("layer")
 
 

@@ -1,4 +1,4 @@
-"""The reports on a folder of raw exports. Those that store something write to ``output``, or to scratch."""
+"""The reports on a folder of raw exports. Those that store something do so under ``output``, or in scratch."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +47,7 @@ def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
 def winback_audience(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The hundred most valuable at-risk customers of each state, exported as CSV."""
     features = Exports(spark, folder).features(PERSON, *ADDRESS, "monetary", "recency_days", "rfm_segment")
-    return csv_sink(dashboard.winback_audience(features), output or scratch_folder(spark, "audience"))
+    return csv_sink(dashboard.winback_audience(features), f"{output or scratch_folder(spark, 'winback')}/audience")
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,8 @@ def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Estimated distinct buyers by state and month, and their totals, from stored sketches."""
     sketches = retention.buyer_sketches(Exports(spark, folder).purchases())
-    return retention.approx_distinct_customers(parquet_sink(sketches, output or scratch_folder(spark, "sketches")))
+    stored = parquet_sink(sketches, f"{output or scratch_folder(spark, 'buyers')}/buyer_sketches")
+    return retention.approx_distinct_customers(stored)
 
 
 def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._settings), location
 
+    def absolute(self, path: str) -> str:
+        """The path with its file system, such as ``file:/home/me/data`` for ``data``."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)

@@ -1,10 +1,10 @@
 """Named tables in Spark's catalog, and the three layers of the warehouse."""
 
-from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerlens.errors import IncompleteInputError
+from buyerlens.errors import IncompleteInputError, NamespaceTakenError
 from buyerlens.functions.columns import quoted
 from buyerlens.session import configure
 from buyerlens.sources.files import Files
@@ -48,22 +48,24 @@ def load_table(spark: SparkSession, source: str, table: str, path: str) -> DataF
     return materialize(parquet_scan(spark, source), table, path)
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Bronze folders and the ``silver`` and ``gold`` namespaces, all stored under ``root``.
 
     ``suffix`` is added to both namespaces, so that several warehouses can share one catalog.
     """
 
-    spark: SparkSession
-    root: str
-    suffix: str = ""
-
-    def __post_init__(self) -> None:
-        configure(self.spark)
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ""):
+        files = Files(spark)
+        self.spark = configure(spark)
+        # The catalog would take a relative path to lie within its own folder.
+        self.root = files.absolute(root)
+        self.suffix = suffix
         for layer in (SILVER, GOLD):
-            namespace = quoted(layer + self.suffix)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :path", {"path": self.path(layer)})
+            namespace = quoted(layer + suffix)
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :path", {"path": self.path(layer)})
+            location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+            if files.absolute(location) != self.path(layer):
+                raise NamespaceTakenError(f"{namespace} belongs to {location}; give {root} a suffix of its own")
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":

@@ -1,5 +1,6 @@
 """The batch jobs: what they store, when they refuse to, and how they recover. All faults are made up."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ import pytest
 
 from buyerlens import cli
 from buyerlens.definitions import definition
-from buyerlens.errors import IncompleteInputError, KeyCheckError, SourceFileError
+from buyerlens.errors import IncompleteInputError, KeyCheckError, NamespaceTakenError, SourceFileError
 from buyerlens.exports import Exports
 from buyerlens.features.store import GENERATED_AT
 from buyerlens.plans import gold, incremental, queries, silver, upsert
@@ -46,8 +47,10 @@ def test_the_command_line_refreshes_and_serves_a_warehouse(spark, source, small_
 
     assert cli.main(["kpis", root]) == cli.SUCCESS
     assert "810.0" in capsys.readouterr().out
-    assert cli.main(["query", "kpi_summary", root, "--save", str(tmp_path / "kpis")]) == cli.SUCCESS
-    assert rows(spark.read.parquet(str(tmp_path / "kpis"))) == [(7, 810, 3.39)]
+    assert cli.main(["query", "kpi_summary", root, "--save", str(tmp_path)]) == cli.SUCCESS
+    assert rows(spark.read.parquet(str(tmp_path / "kpi_summary"))) == [(7, 810, 3.39)]
+    assert Path(source, "orders.csv").exists()
+    assert cli.main(["query", "key_audit", root]) == cli.BAD_DATA
 
 
 def test_the_command_line_updates_and_publishes_the_features(spark, source, tmp_path):
@@ -75,6 +78,8 @@ def test_the_command_line_updates_and_publishes_the_features(spark, source, tmp_
     assert frequencies("live") == {person.replace("C", "Z"): orders for person, orders in built.items()}
     assert run("publish", str(root), "--live") == cli.FAILED_TESTS
     assert frequencies("published") == built
+    assert run("publish", str(root), "--live", "--sound-rows") == cli.SUCCESS
+    assert frequencies("published").keys() == built.keys() - {"C"}
 
     assert run("build-gold", str(root)) == run("publish", str(root), "--live") == cli.SUCCESS
     assert frequencies("live") == built
@@ -92,6 +97,16 @@ def test_the_files_of_one_export_may_have_different_headers(spark, source, tmp_p
     assert_same_rows(stored, expected)
 
 
+@pytest.mark.parametrize("single_line", [[], [CUSTOMERS.name]])
+def test_a_byte_order_mark_and_windows_line_ends_leave_no_trace(spark, small_shop, tmp_path, caplog, single_line):
+    text = shops.csv_text(CUSTOMERS.columns, shops.small_shop()["customers"], lineterminator="\r\n")
+    (tmp_path / "customers.csv").write_bytes(text.encode("utf-8-sig"))
+    ingest(spark, str(tmp_path), str(tmp_path / "bronze"), [CUSTOMERS], Layout(single_line=single_line))
+    stored = spark.read.parquet(str(tmp_path / "bronze" / "customers"))
+    assert_matches_definition(stored, connect(small_shop), "ingest_customers")
+    assert "header" not in caplog.text
+
+
 def test_all_missing_and_empty_files_are_named_before_anything_is_written(spark, source, tmp_path, caplog):
     Path(source, "orders.csv").unlink()
     Path(source, "order_items.csv").write_text("")
@@ -159,6 +174,19 @@ def test_a_failed_audit_is_not_retried_and_blocks_gold(spark):
         gold.build_gold(warehouse)
 
 
+def test_a_warehouse_may_have_a_relative_path_with_spaces(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "my shop"), suffix="_relative")
+    warehouse.replace(GOLD, "figures", table(spark, "n int", [(1,)]))
+    assert pq.read_table(tmp_path / "my shop" / "gold" / "figures").num_rows == 1
+    assert rows(Warehouse(spark, f"{tmp_path}/my shop/", suffix="_relative").read(GOLD, "figures")) == [(1,)]
+
+
+def test_two_warehouses_cannot_share_a_namespace(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "first"), suffix="_shared")
+    with pytest.raises(NamespaceTakenError, match="first"):
+        Warehouse(spark, str(tmp_path / "second"), suffix="_shared")
+
+
 def test_a_half_written_bronze_folder_is_not_loaded(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), suffix="_half")
     table(spark, "order_id string", [("o",)]).write.parquet(warehouse.path(BRONZE, "orders"))
