@@ -15,7 +15,7 @@ from buyerlens.features import rfm
 from buyerlens.functions.money import TOTAL_TYPE, amounts_as_doubles, exact, rounded, total
 from buyerlens.operators.cleaning import exclude_values, usable_rows
 from buyerlens.operators.dedup import dedup_by_key, displacing_rows
-from buyerlens.operators.joins import lookup_join, null_safe_join, union_all
+from buyerlens.operators.joins import lookup_join, union_all
 from buyerlens.streaming.job import StreamJob, added_totals
 from buyerlens.tables import EXCLUDED_STATUSES, ORDERS, PAYMENTS, PERSON, PURCHASED_AT, STATE
 
@@ -111,15 +111,32 @@ class RfmMeasures(LedgerJob):
         )
 
     def book(self, orders: DataFrame, batch_id: int) -> None:
-        sums = [F.sum("sign").alias("frequency"), F.sum(F.col("sign") * F.col("order_value")).alias("exact_spend")]
-        deltas = self.staged(orders.groupBy(PERSON).agg(*sums), "deltas")
-        # A first or last purchase cannot be subtracted, so those two are read from the persons' ledger entries.
-        spans = (
-            self.valid(self.ledger.lookup(deltas.select(PERSON)))
+        now, was = (F.when(F.col("sign") == sign, F.col(PURCHASED_AT)) for sign in (1, -1))
+        still_covered = ((F.min(now) <= F.min(was)) & (F.max(now) >= F.max(was))).eqNullSafe(True)
+        deltas = orders.groupBy(PERSON).agg(
+            F.sum("sign").alias("frequency"),
+            F.sum(F.col("sign") * F.col("order_value")).alias("exact_spend"),
+            F.min(now).alias("first_order_ts"),
+            F.max(now).alias("last_order_ts"),
+            ((F.count(was) > 0) & ~still_covered).alias("shrank"),
+        )
+        deltas = self.staged(deltas, "deltas")
+        stored = self.persons.lookup(deltas.select(PERSON), before_batch=batch_id)
+
+        # A first or last purchase cannot be subtracted. Only for the few persons who may have lost one
+        # are all their orders read again.
+        remaining = self.valid(self.ledger.lookup(deltas.where("shrank").select(PERSON))).select(PERSON, PURCHASED_AT)
+        shrank = F.bool_or("shrank")
+        measures = (
+            union_all([deltas, stored, remaining])
             .groupBy(PERSON)
-            .agg(F.min(PURCHASED_AT).alias("first_order_ts"), F.max(PURCHASED_AT).alias("last_order_ts"))
+            .agg(
+                F.sum("frequency").alias("frequency"),
+                F.sum("exact_spend").alias("exact_spend"),
+                F.when(shrank, F.min(PURCHASED_AT)).otherwise(F.min("first_order_ts")).alias("first_order_ts"),
+                F.when(shrank, F.max(PURCHASED_AT)).otherwise(F.max("last_order_ts")).alias("last_order_ts"),
+            )
         )
-        measures = null_safe_join(added_totals(self.persons, deltas, batch_id), spans, [PERSON], "left")
         scored = rfm.frequency_score(measures.withColumn("monetary", rounded(F.col("exact_spend"), 2)))
         self.persons.upsert(scored, delete_where=F.col("frequency") == 0, batch=batch_id)
 

@@ -71,6 +71,8 @@ def test_a_late_survivor_moves_an_order_to_another_person(spark, tmp_path):
     assert harness.deliver(orders=orders, order_payments=payments) == [("B", 2, 0.01, at(1), at(9), 2)]
     moved = harness.deliver(crash=True, orders=[("o2", "a", "shipped", str(at(9)))])
     assert moved == [("A", 1, 0.0, at(9), at(9), 1), ("B", 1, 0.0, at(1), at(1), 1)]
+    later = harness.deliver(orders=[("o3", "a", "shipped", str(at(5))), ("o1", "b", "canceled", str(at(1)))])
+    assert later == [("A", 2, 0.0, at(5), at(9), 2)]
 
 
 def test_a_late_review_survivor_takes_back_the_stored_one(spark, tmp_path):
