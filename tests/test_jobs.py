@@ -190,7 +190,7 @@ def test_two_warehouses_cannot_share_a_namespace(spark, tmp_path):
 def test_a_half_written_bronze_folder_is_not_loaded(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), suffix="_half")
     table(spark, "order_id string", [("o",)]).write.parquet(warehouse.path(BRONZE, "orders"))
-    Path(warehouse.path(BRONZE, "orders", "_SUCCESS")).unlink()
+    (tmp_path / BRONZE / "orders" / "_SUCCESS").unlink()
     with pytest.raises(IncompleteInputError):
         warehouse.promote("orders")
 
