@@ -23,6 +23,7 @@ PRIOR_PURCHASES = 20
 # The taste that holds every product. It scores nothing and fills lists up with bestsellers.
 _CATALOGUE = ""
 
+# Places are listed this many at a time, so that the biggest buyer needs no huge array.
 _PLACES_PER_STEP = 4096
 
 
@@ -44,10 +45,12 @@ def learn_tastes(history: DataFrame, passes: int = 4) -> DataFrame:
         labelled = links.join(products, "product_id")
 
         owned = labelled.groupBy(PERSON, "breadth", "taste", "size").agg(F.count("*").alias("owned"))
+        # A single product is no evidence of a taste; among such ties the larger taste wins, which lets tastes merge.
         lead = F.expr("if(owned > 1, owned - 2 * breadth * size, 1)")
         ranking = F.struct(lead, "size", F.xxhash64("taste"), "taste", "owned")
         backed = owned.groupBy(PERSON).agg(F.max(ranking).alias("backs"))
 
+        # A buyer's vote is the share of their other products in the taste that they back.
         # Decimals add up the same in any order, so ties between tastes fall the same way in every run.
         vote = F.expr("cast((backs.owned - int(backs.taste = taste)) / (breadth - 1) AS decimal(8, 6))")
         votes = lookup_join(labelled, backed, PERSON).groupBy("product_id", "buyers", "backs.taste", "backs.size")

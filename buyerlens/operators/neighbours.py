@@ -65,6 +65,7 @@ def _plan_cells(candidates: DataFrame, axes: list[str], count: int, cell_size: i
         widest_first = np.argsort(-points.var(axis=0)) if len(points) > per_cell else []
         for axis in widest_first:
             values, below = np.unique(np.sort(points[:, axis]), return_index=True)
+            # A cut must fall between two different values, as near to the middle as ties allow.
             middle = np.abs(below - len(points) / 2).argmin()
             if count <= below[middle] <= len(points) - count:
                 cut = (values[middle - 1] + values[middle]) / 2
@@ -76,31 +77,35 @@ def _plan_cells(candidates: DataFrame, axes: list[str], count: int, cell_size: i
     return split(sample)
 
 
+def _cells_in_reach(cells: Cells, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Cell numbers, each with the positions of the points that lie in that cell or nearer to it than their radius."""
+    reach = radii**2
+    # Each entry holds a region, the points still in reach of it, and their squared distance from it along each axis.
+    pending = [(cells, np.arange(len(points)), np.zeros_like(points))]
+    while pending:
+        region, members, gaps = pending.pop()
+        if isinstance(region, int):
+            yield region, members
+            continue
+        axis, cut, *halves = region
+        offsets = points[members, axis] - cut
+        for half, inside in zip(halves, (offsets < 0, offsets >= 0)):
+            widened = gaps.copy()
+            widened[~inside, axis] = offsets[~inside] ** 2
+            distance = widened.sum(axis=1)
+            enters = (distance < reach[members]) | (inside & (distance == 0))
+            if enters.any():
+                pending.append((half, members[enters], widened[enters]))
+
+
 def _route(rows: DataFrame, cells: Broadcast, axes: list[str]) -> DataFrame:
     """Repeat each row for its own ``cell`` and for every cell that is nearer than its ``radius``."""
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            points, reach = frame[axes].to_numpy(), frame["radius"].to_numpy() ** 2
-            pending, positions, numbers = [(cells.value, np.arange(len(frame)), np.zeros_like(points))], [], []
-            while pending:
-                node, members, gaps = pending.pop()
-                if isinstance(node, int):
-                    positions.append(members)
-                    numbers.append(np.full(len(members), node))
-                    continue
-                axis, cut, *children = node
-                offsets = points[members, axis] - cut
-                for child, inside in zip(children, (offsets < 0, offsets >= 0)):
-                    widened = gaps.copy()
-                    widened[~inside, axis] = offsets[~inside] ** 2
-                    enters = np.where(
-                        widened.any(axis=1), widened.sum(axis=1) < reach[members], inside | (reach[members] > 0)
-                    )
-                    if enters.any():
-                        pending.append((child, members[enters], widened[enters]))
-            if positions:
-                yield frame.iloc[np.concatenate(positions)].assign(cell=np.concatenate(numbers))
+            if visits := list(_cells_in_reach(cells.value, frame[axes].to_numpy(), frame["radius"].to_numpy())):
+                numbers, positions = zip(*visits)
+                yield frame.iloc[np.concatenate(positions)].assign(cell=np.repeat(numbers, list(map(len, positions))))
 
     return rows.mapInPandas(route, rows.withColumn("cell", F.lit(0)).schema)
 
@@ -112,6 +117,7 @@ def _search(queries: DataFrame, candidates: DataFrame, axes: list[str], count: i
         points, targets = asking[axes].to_numpy(), offered[axes].to_numpy()
         wanted, norms = min(count, len(targets)), (targets**2).sum(axis=1)
         blocks = np.array_split(points, len(points) * len(targets) // DISTANCES_PER_BLOCK + 1)
+        # The squared distance, less the query's own norm, which is the same for all of its candidates.
         best = np.concatenate(
             [(norms - 2 * block @ targets.T).argpartition(wanted - 1)[:, :wanted].copy() for block in blocks]
         )

@@ -23,6 +23,7 @@ def periods(versions: DataFrame, key: str, order: Sequence[str], tracked: Sequen
         previous=max_before(F.struct(*order, "held")),
         remaining=sum_after(F.lit(1)),
     )
+    # A period starts where the values change, and its length is the drop in remaining versions until the next start.
     changes = compared.where(~F.col("previous.held").eqNullSafe(F.col("held")))
     numbered = run_over_slices(
         checkpoint(changes.select(key, *order, "held", "remaining", SLICE)),
