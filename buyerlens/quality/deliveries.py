@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.columns import first_match
 from buyerlens.operators.cleaning import is_usable, type_table
-from buyerlens.sources.csv_text import read_records, split_fields, split_files
+from buyerlens.sources.csv_text import explode_records, read_records, split_fields
 from buyerlens.tables import TABLES, TableSpec
 
 
@@ -22,18 +22,23 @@ def _files_of(files: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 def csv_layout_report(files: DataFrame, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
     """Per file: ragged records, and columns that were lost, added or reordered. A lenient read hides all of these."""
     header, expected = F.col("header"), F.col("expected")
-    measured = split_files(_files_of(files, specs)).withColumns(
-        {
-            "expected": _by_source_table(specs, lambda spec: F.lit(list(spec.columns))),
-            "surplus": F.transform("records", lambda record: F.size(split_fields(record)) - F.size(header)),
-        }
+    measured = (
+        explode_records(_files_of(files, specs), ["file_id", "source_table", "header"])
+        .withColumn("surplus", F.array_size(split_fields(F.col("record"))) - F.size(header))
+        .groupBy("file_id", "source_table", "header")
+        .agg(
+            F.count("surplus").alias("record_count"),
+            F.count_if(F.col("surplus") < 0).alias("short_records"),
+            F.count_if(F.col("surplus") > 0).alias("long_records"),
+        )
+        .withColumn("expected", _by_source_table(specs, lambda spec: F.lit(list(spec.columns))))
     )
     return measured.select(
         "file_id",
         "source_table",
-        F.size("surplus").cast("long").alias("record_count"),
-        F.size(F.filter("surplus", lambda fields: fields < 0)).cast("long").alias("short_records"),
-        F.size(F.filter("surplus", lambda fields: fields > 0)).cast("long").alias("long_records"),
+        "record_count",
+        "short_records",
+        "long_records",
         F.array_except(expected, header).alias("missing_columns"),
         F.filter(header, lambda name: ~F.array_contains(expected, name)).alias("extra_columns"),
         (F.array_intersect(header, expected) != F.array_intersect(expected, header)).alias("reordered"),

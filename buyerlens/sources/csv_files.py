@@ -50,7 +50,8 @@ def uniform_csv_scan(spark: SparkSession, path: str, multi_line: bool = True) ->
     first = split_files(_opening_lines(spark, path)).select("header").first()
     if first is None:
         raise SourceFileError(f"no header in {path}")
-    return spark.read.csv(path, _text_schema(first.header, path), multiLine=multi_line, enforceSchema=False, **DIALECT)
+    strict = spark.read.options(enforceSchema=False, ignoreCorruptFiles=False)
+    return strict.csv(path, _text_schema(first.header, path), multiLine=multi_line, **DIALECT)
 
 
 def is_header_mismatch(error: Exception) -> bool:

@@ -9,10 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.functions.columns import ColumnOrName
+
 LANDING_SCHEMA = "file_id bigint, drop_id bigint, source_table string, landed_at timestamp_ntz, csv_text string"
 
+# The records of a file with more bytes than this are dealt out to many tasks.
+LARGE_FILE_BYTES = 1 << 20
+
 # A quote opens a quoted stretch only at the start of a field; anywhere else it is an ordinary character.
-_FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
+# Java runs an atomic group over long stretches more than twice as fast as the equivalent possessive repeat.
+_FIELD = r'(?:"(?>[^"]*)")*+(?>[^,\r\n]*)'
 _RECORD = rf"(?:\A\ufeff)?+(?!\A\ufeff)(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
 _TERMINATED_FIELD = rf"({_FIELD}),"
 
@@ -47,6 +53,22 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
+def explode_records(files: DataFrame, keep: Sequence[ColumnOrName]) -> DataFrame:
+    """One row per data ``record``, or one with null for a file without any.
+
+    ``keep`` names columns of the file, or expressions on its ``header``. Only finding the records of a
+    large file is left to a single task; all further work on them is spread out.
+    """
+
+    def records(some_files: DataFrame) -> DataFrame:
+        per_file = split_files(some_files).select(*keep, "records")
+        return per_file.select("*", F.posexplode_outer("records").alias("_place", "record")).drop("records")
+
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    spread = records(files.where(is_large)).repartition(F.hash("_place", "record"))
+    return records(files.where(~is_large)).unionByName(spread).drop("_place")
+
+
 def read_records(files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """One row per data record: the file's ``keep`` columns, then ``columns`` as text, bound by the file's own header.
 
@@ -54,12 +76,9 @@ def read_records(files: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     """
     positions = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
     records = (
-        split_files(files)
-        .select(*keep, "records", positions.alias("_positions"))
-        # The outer form keeps Spark from splitting every file a second time to test for emptiness.
-        .select(*keep, "_positions", F.explode_outer("records").alias("_record"))
-        .where(F.col("_record").isNotNull())
-        .select(*keep, "_positions", split_fields(F.col("_record")).alias("_fields"))
+        explode_records(files, [*keep, positions.alias("_positions")])
+        .where(F.isnotnull("record"))
+        .withColumn("_fields", split_fields(F.col("record")))
     )
     values = [
         F.nullif(unquote(F.get("_fields", F.get("_positions", index))), F.lit("")).alias(name)

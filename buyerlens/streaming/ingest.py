@@ -32,7 +32,7 @@ class FileIngest(StreamJob):
         return files.where(F.col("source_table") == self.spec.name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = read_records(batch, list(self.spec.columns)).withColumn("_original", F.struct("*"))
+        records = self.staged(read_records(batch, list(self.spec.columns))).withColumn("_original", F.struct("*"))
         typed, keyed = type_table(records, self.spec), has_key(self.spec.key)
         self.append(f"bronze/{self.spec.name}", typed.where(keyed).select(self.schema.names), batch_id)
         self.append("rejected", typed.where(~keyed).select("_original.*"), batch_id)

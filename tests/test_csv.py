@@ -8,16 +8,17 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from buyerlens.errors import SourceFileError
 from buyerlens.plans import queries as plans
 from buyerlens.quality import queries as quality
-from buyerlens.sources.csv_files import csv_scan, csv_sink, uniform_csv_scan
-from buyerlens.sources.csv_text import read_records
+from buyerlens.sources.csv_files import csv_scan, csv_sink, is_header_mismatch, uniform_csv_scan
+from buyerlens.sources.csv_text import LARGE_FILE_BYTES, read_records
 from buyerlens.streaming import queries as streaming
 from buyerlens.tables import ORDERS, REVIEWS, TABLES, TableSpec
 from tests.shops import csv_text
-from tests.support import assert_same_rows, data_folder, settings, sql_rows, table
+from tests.support import assert_same_rows, data_folder, rows, settings, sql_rows, table
 
 SPECS = {spec.name: spec for spec in TABLES}
 
@@ -110,6 +111,23 @@ def test_very_long_fields_and_stray_quotes(spark):
     )
 
 
+def test_the_records_of_a_large_file_are_spread_over_all_tasks(spark, spread_out):
+    text = "b,a\n" + '"the same\nrecord",1\n' * 60_000
+    assert len(text) > LARGE_FILE_BYTES
+    files = table(spark, "file_id int, csv_text string", [(0, text), (1, "a\n2"), (2, "a" + "\n" * LARGE_FILE_BYTES)])
+    records = read_records(files, ["a", "b"]).withColumn("task", F.spark_partition_id())
+    found = records.groupBy("file_id", "a", "b").agg(F.count("*"), F.count_distinct("task"))
+    assert rows(found) == [(0, "1", "the same\nrecord", 60_000, 5), (1, "2", None, 1, 1)]
+
+
+def test_another_header_fails_a_uniform_scan_even_if_the_session_skips_corrupt_files(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "y.csv").write_text("b,a\n3,4\n")
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": True}), pytest.raises(Exception) as failure:
+        rows(uniform_csv_scan(spark, str(tmp_path)))
+    assert is_header_mismatch(failure.value)
+
+
 def test_written_text_reads_back_unchanged(spark, tmp_path):
     texts = [
         " padded ",
