@@ -72,59 +72,67 @@ class Check(ABC):
 
 
 class Unique(Check):
+    """No value occurs twice. Each repeated value is one failure, and null passes."""
+
     name = "unique"
 
-    def violations(self, tables):
+    def violations(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         return check_unique(tables[self.table], self.column)
 
-    def evidence(self):
+    def evidence(self) -> list[Evidence]:
         return [Evidence(self.table, F.isnotnull(self.column), self.column)]
 
-    def failures(self, rows, parents):
+    def failures(self, rows: Column, parents: Column) -> Column:
         return F.when(rows > 1, 1)
 
 
 class NotNull(Check):
+    """Every row has a value."""
+
     name = "not_null"
 
-    def violations(self, tables):
+    def violations(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         return check_not_null(tables[self.table], self.column)
 
-    def evidence(self):
+    def evidence(self) -> list[Evidence]:
         return [Evidence(self.table, F.isnull(self.column))]
 
 
 @dataclass(frozen=True)
 class AcceptedValues(Check):
+    """Only ``values`` occur. Each other value is one failure, and null passes."""
+
     values: tuple
     name = "accepted_values"
 
-    def violations(self, tables):
+    def violations(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         return check_accepted_values(tables[self.table], self.column, self.values)
 
-    def evidence(self):
+    def evidence(self) -> list[Evidence]:
         return [Evidence(self.table, ~F.col(self.column).isin(*self.values), self.column)]
 
-    def failures(self, rows, parents):
+    def failures(self, rows: Column, parents: Column) -> Column:
         return F.lit(1)
 
 
 @dataclass(frozen=True)
 class Relationship(Check):
+    """Every value is a ``field`` of the ``parent`` table. Each orphan row is one failure, and null passes."""
+
     parent: str
     field: str
     name = "relationships"
 
-    def violations(self, tables):
+    def violations(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         return check_relationship(tables[self.table], self.column, tables[self.parent], self.field)
 
-    def evidence(self):
+    def evidence(self) -> list[Evidence]:
         return [
             Evidence(self.table, F.isnotnull(self.column), self.column),
             Evidence(self.parent, F.isnotnull(self.field), self.field, is_parent=True),
         ]
 
-    def failures(self, rows, parents):
+    def failures(self, rows: Column, parents: Column) -> Column:
         return F.when(parents == 0, rows)
 
 
@@ -135,10 +143,10 @@ class Rule(Check):
     name: str
     violation: str
 
-    def violations(self, tables):
+    def violations(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         return check_rule(tables[self.table], self.violation)
 
-    def evidence(self):
+    def evidence(self) -> list[Evidence]:
         return [Evidence(self.table, F.expr(self.violation))]
 
 

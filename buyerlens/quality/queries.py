@@ -82,13 +82,13 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The failures of all 25 declared data tests on the clean tables and the feature tables."""
     exports = Exports(spark, folder)
     clean = exports.feature_inputs()
-    # No test reads most of the features, so they are left out of the tables and never computed.
+    # No test reads the review texts or most of the features, so they are left out and never computed.
     tested = {check.column for check in GOLD_CHECKS} | {*rfm.MEASURES, *store.PRESENCE_FLAGS}
     persons = store.own_features(clean)
     persons = rfm.score_persons(persons.select([name for name in persons.columns if name in tested]))
-    features = {**store.feature_marts(persons), "customer_360": store.select_features(persons, persons.columns)}
-    clean[REVIEWS.name] = exports.clean(REVIEWS, "review_score")
-    return checks.quality_report(clean | features, ALL_CHECKS)
+    gold = store.feature_marts(persons) | {"customer_360": store.select_features(persons, persons.columns)}
+    silver = clean | {REVIEWS.name: exports.clean(REVIEWS, "review_score")}
+    return checks.quality_report(silver | gold, ALL_CHECKS)
 
 
 def key_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,8 +22,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    # Hash a join side whose measured partitions are all this small, instead of sorting long text ids.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # The JVM never compiles a larger method, and the wide feature rows can lead to one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Merge the small partitions of cached tables too, so that Bronze doesn't get many tiny files.
