@@ -20,6 +20,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """``wanted``, with as many underscores after it as set it apart from the ``taken`` names in any case."""
+    taken = {name.lower() for name in taken}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each expression under its name, ready for ``select`` or ``agg``."""
     return [value.alias(name) for name, value in columns.items()]

@@ -65,10 +65,13 @@ class Files:
 
     def write_note(self, path: str, text: str) -> None:
         """Store a short text, such as the status of a load."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, location = self._locate(path)
         stream = system.create(location, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

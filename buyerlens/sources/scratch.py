@@ -1,24 +1,21 @@
 """Working data, kept in the cluster's shared checkpoint folder so that it outlives any executor."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.sources.files import Files
-from buyerlens.sources.parquet import parquet_sink
+from buyerlens.sources.parquet import parquet_sink, parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """This application's folder under ``spark.checkpoint.dir`` or, where that is unset, under the SQL warehouse."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="buyerlens-"))
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
     return context.getCheckpointDir()
 
 
@@ -39,3 +36,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def scratch_table(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that readers skip columns and Spark plans joins by the true size."""
     return parquet_sink(df, f"{scratch_folder(df.sparkSession, 'table')}/rows")
+
+
+def bucketed_table(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """A scratch table that later steps join and group by ``key`` without shuffling it again."""
+    spark, name = df.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = parquet_writer(df.repartition(buckets, key)).bucketBy(buckets, key)
+    writer.saveAsTable(name, path=f"{scratch_folder(spark, 'buckets')}/rows")
+    table = spark.table(name)
+    # The DataFrame keeps the layout, and an external table leaves its files in place.
+    spark.sql(f"DROP TABLE {name}")
+    return table

@@ -1,8 +1,8 @@
 import pytest
 
-from buyerlens.session import build_session
+from buyerlens.session import build_session, settings
 from tests import shops
-from tests.support import SPREAD_OUT, settings
+from tests.support import SPREAD_OUT
 
 
 @pytest.fixture(scope="session")

@@ -9,8 +9,9 @@ from buyerlens.exports import Exports
 from buyerlens.functions.parsing import read_amount, read_integer, read_text, read_time
 from buyerlens.operators.cleaning import RAW_ROWS, clean_table, tally_table
 from buyerlens.operators.dedup import dedup_by_key, displacing_rows
+from buyerlens.session import settings
 from buyerlens.tables import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, REVIEWS
-from tests.support import assert_same_rows, rows, settings, table
+from tests.support import assert_same_rows, rows, table
 
 READINGS = {
     read_text: {" a ": "a", "   ": None, "": None, "\ta": "\ta", " a\n ": "a\n", "\xa0": "\xa0"},

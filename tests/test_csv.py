@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from buyerlens.errors import SourceFileError
 from buyerlens.plans import queries as plans
 from buyerlens.quality import queries as quality
+from buyerlens.session import settings
 from buyerlens.sources.csv_files import csv_scan, csv_sink, is_header_mismatch, uniform_csv_scan
 from buyerlens.sources.csv_text import LARGE_FILE_BYTES, read_records
 from buyerlens.streaming import queries as streaming
 from buyerlens.tables import ORDERS, REVIEWS, TABLES, TableSpec
 from tests.shops import csv_text
-from tests.support import assert_same_rows, data_folder, rows, settings, sql_rows, table
+from tests.support import assert_same_rows, data_folder, rows, sql_rows, table
 
 SPECS = {spec.name: spec for spec in TABLES}
 

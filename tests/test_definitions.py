@@ -6,7 +6,8 @@ import pytest
 
 from buyerlens.catalog import all_queries
 from buyerlens.definitions import definition_names
-from tests.support import DEFINED_BY, SPREAD_OUT, assert_matches_definition, connect, data_folder, settings
+from buyerlens.session import settings
+from tests.support import DEFINED_BY, SPREAD_OUT, assert_matches_definition, connect, data_folder
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if DEFINED_BY.get(name, name) in definition_names()]

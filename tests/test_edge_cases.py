@@ -4,8 +4,9 @@ import pytest
 
 from buyerlens.catalog import all_queries
 from buyerlens.errors import KeyCheckError
+from buyerlens.session import settings
 from tests import shops
-from tests.support import assert_matches_definition, connect, rows, settings
+from tests.support import assert_matches_definition, connect, rows
 
 QUERIES = all_queries()
 

@@ -14,8 +14,8 @@ from buyerlens.operators.running import sum_before, with_running
 from buyerlens.quality.keys import key_audit
 from buyerlens.reports import dashboard
 from buyerlens.reports import queries as reports
+from buyerlens.session import settings
 from buyerlens.tables import ITEMS, PERSON, TABLE_KEYS
-from tests.support import settings
 
 
 def final_plan(df: DataFrame) -> str:
