@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.features.staging import days_late, delivery_days, is_delivery, resolve_customer
 from buyerlens.functions.dates import calendar_days
-from buyerlens.functions.money import amounts_as_doubles, total
+from buyerlens.functions.money import Amount, amount_columns, total
 from buyerlens.operators.joins import lookup_join, overall
 from buyerlens.sources.scratch import checkpoint
 from buyerlens.tables import EXCLUDED_STATUSES, PERSON, PURCHASED_AT
@@ -16,7 +16,7 @@ from buyerlens.tables import EXCLUDED_STATUSES, PERSON, PURCHASED_AT
 def daily_purchases(purchases: DataFrame) -> DataFrame:
     """Orders and exact spend per person and ``day``. However much a person buys, the calendar bounds their rows."""
     days = purchases.groupBy(PERSON, F.to_date(PURCHASED_AT).alias("day"))
-    return days.agg(F.count("*").alias("orders"), F.sum("order_value").alias("spend"))
+    return days.agg(F.count("*").alias("orders"), *Amount.at("order_value").sum().named("spend"))
 
 
 def customer_window_features(purchases: DataFrame, windows: Sequence[int] = (30, 90, 365)) -> DataFrame:
@@ -26,17 +26,16 @@ def customer_window_features(purchases: DataFrame, windows: Sequence[int] = (30,
     dated = days.withColumns({"age": calendar_days("day", overall(days, F.max("day"))), "gap": since_previous})
 
     # A day's first order follows the previous day with orders; its other orders follow after a gap of 0.
-    first_order = F.struct("gap", F.lit(1).alias("orders"), "spend")
-    other_orders = F.struct(F.lit(0).alias("gap"), (F.col("orders") - 1).alias("orders"), F.lit(0).alias("spend"))
-    gaps = dated.select(PERSON, "age", F.inline(F.array(first_order, other_orders))).where("orders > 0")
+    first_order = F.struct("gap", F.lit(1).alias("orders"))
+    other_orders = F.struct(F.lit(0).alias("gap"), (F.col("orders") - 1).alias("orders"))
+    parts = F.posexplode(F.array(first_order, other_orders)).alias("place", "part")
+    gaps = dated.select(PERSON, "age", *amount_columns("spend"), parts).select("*", "part.*").where("orders > 0")
 
-    recent = [
-        total(F.when(F.col("age") < length, F.col(measure))).alias(f"{measure}_{length}d")
-        for measure in ("orders", "spend")
-        for length in windows
-    ]
+    within, is_first = {f"{length}d": F.col("age") < length for length in windows}, F.col("place") == 0
+    orders = [total(F.when(recent, F.col("orders"))).alias(f"orders_{span}") for span, recent in within.items()]
+    spend = [Amount.at("spend").total(within[span] & is_first).double().alias(f"spend_{span}") for span in within]
     rhythm = [F.percentile("gap", 0.5, F.col("orders")).alias("median_gap_days"), F.max("gap").alias("max_gap_days")]
-    return amounts_as_doubles(gaps.groupBy(PERSON).agg(*recent, *rhythm))
+    return gaps.groupBy(PERSON).agg(*orders, *spend, *rhythm)
 
 
 def customer_delivery_features(orders: DataFrame, customers: DataFrame) -> DataFrame:

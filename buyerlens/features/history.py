@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import calendar_days
-from buyerlens.functions.money import ratio
+from buyerlens.functions.money import Amount, amount_columns, ratio
 from buyerlens.operators.joins import union_all
 from buyerlens.operators.periods import periods
 from buyerlens.operators.running import max_before, sum_before, with_running
@@ -33,7 +33,8 @@ def point_in_time_features(purchases: DataFrame, reviews: DataFrame) -> DataFram
     lookups share one timeline per person, and each lookup reads the running totals at its place. At
     the same instant lookups come first, so they see no fact of that instant.
     """
-    orders = checkpoint(purchases.select("order_id", PERSON, F.col(PURCHASED_AT).alias("time"), "order_value"))
+    value = amount_columns("order_value")
+    orders = checkpoint(purchases.select("order_id", PERSON, F.col(PURCHASED_AT).alias("time"), *value))
     lookups = orders.select(PERSON, "time", F.lit(False).alias("is_fact"), "order_id")
     order_facts = orders.withColumns({"is_fact": F.lit(True), "orders": F.lit(1), "ordered_at": F.col("time")})
     review_facts = reviews.where(F.isnotnull(ANSWERED_AT)).join(orders, "order_id").select(
@@ -51,7 +52,7 @@ def point_in_time_features(purchases: DataFrame, reviews: DataFrame) -> DataFram
         [PERSON],
         ["time", "is_fact", "order_id", "review_id"],
         prior_orders=sum_before("orders"),
-        prior_spend=sum_before("order_value"),
+        **dict(zip(amount_columns("prior_spend"), map(sum_before, value))),
         previous_order=max_before("ordered_at"),
         prior_reviews=sum_before("reviews"),
         prior_scores=sum_before("review_score"),
@@ -61,7 +62,7 @@ def point_in_time_features(purchases: DataFrame, reviews: DataFrame) -> DataFram
         PERSON,
         F.col("time").alias(PURCHASED_AT),
         "prior_orders",
-        F.col("prior_spend").cast("double"),
+        Amount.at("prior_spend").double().alias("prior_spend"),
         calendar_days("previous_order", "time").alias("days_since_previous"),
         "prior_reviews",
         ratio("prior_scores", "prior_reviews").alias("prior_avg_review_score"),

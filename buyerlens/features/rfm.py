@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from buyerlens.features.staging import stg_orders
 from buyerlens.functions.columns import all_of, first_match, named
 from buyerlens.functions.dates import calendar_days
-from buyerlens.functions.money import exact, rounded, total
+from buyerlens.functions.money import Amount, amount_columns
 from buyerlens.operators.joins import attach_figures
 from buyerlens.operators.ranking import with_approximate_ntiles, with_ntiles
 from buyerlens.sources.scratch import checkpoint
@@ -27,7 +27,7 @@ SEGMENT_RULES = {
 DEFAULT_SEGMENT = "lapsed"
 SEGMENTS = (*SEGMENT_RULES, DEFAULT_SEGMENT)
 
-VALUE_COLUMNS = ("payment_count", "order_value")
+VALUE_COLUMNS = ("payment_count", *amount_columns("order_value"))
 MEASURES = ("frequency", "monetary", "first_order_ts", "last_order_ts")
 SCORES = ("r_score", "f_score", "m_score", "rfm_segment")
 RFM_COLUMNS = (PERSON, *MEASURES, "recency_days", *SCORES)
@@ -35,14 +35,14 @@ RFM_COLUMNS = (PERSON, *MEASURES, "recency_days", *SCORES)
 
 def order_value(payments: DataFrame) -> DataFrame:
     """Per order with payments: ``payment_count`` and ``order_value``, the exact sum paid."""
-    paid = F.sum(exact("payment_value"))
-    return payments.groupBy("order_id").agg(F.count("*").alias("payment_count"), paid.alias("order_value"))
+    paid = Amount.of("payment_value").sum()
+    return payments.groupBy("order_id").agg(F.count("*").alias("payment_count"), *paid.named("order_value"))
 
 
 def attach_order_value(stg: DataFrame, values: DataFrame) -> DataFrame:
     """Add the columns of ``order_value`` to every order. An unpaid order stays, with zeros."""
     valued = stg.join(values, "order_id", "left")
-    return valued.withColumns({name: F.coalesce(name, F.lit(0)) for name in VALUE_COLUMNS})
+    return valued.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("payment_count", "order_value")})
 
 
 def valued_orders(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def measure_aggregates() -> dict[str, Column]:
     """The RFM measures as aggregates over a person's orders, one row each."""
     return {
         "frequency": F.count("*"),
-        "monetary": rounded(total("order_value"), 2),
+        "monetary": Amount.at("order_value").total().double(2),
         "first_order_ts": F.min(PURCHASED_AT),
         "last_order_ts": F.max(PURCHASED_AT),
     }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.features import rfm
-from buyerlens.functions.money import rounded
+from buyerlens.functions.money import Amount
 from buyerlens.operators.joins import attach_figures
 from buyerlens.sources.parquet import replace_partitions
 from buyerlens.sources.scratch import checkpoint
@@ -25,7 +25,9 @@ def monthly_measures(purchases: DataFrame, only: Sequence[date] | None = None) -
     rows are accumulated, and each stands for all snapshots until the person's next month with an order.
     """
     monthly = purchases.groupBy(PERSON, F.last_day(PURCHASED_AT).alias("month")).agg(
-        F.count("*").alias("orders"), F.sum("order_value").alias("spend"), F.max(PURCHASED_AT).alias("last_order_ts")
+        F.count("*").alias("orders"),
+        *Amount.at("order_value").sum().named("spend"),
+        F.max(PURCHASED_AT).alias("last_order_ts"),
     )
     timeline = Window.partitionBy(PERSON).orderBy("month")
     states = checkpoint(
@@ -34,7 +36,7 @@ def monthly_measures(purchases: DataFrame, only: Sequence[date] | None = None) -
             "month",
             F.lead("month").over(timeline).alias("next_month"),
             F.sum("orders").over(timeline).alias("frequency"),
-            rounded(F.sum("spend").over(timeline), 2).alias("monetary"),
+            Amount.at("spend").running(timeline).double(2).alias("monetary"),
             # Only the day counts, and finding it here spares doing so in every snapshot.
             F.to_date("last_order_ts").alias("last_order_ts"),
         )

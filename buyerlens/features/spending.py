@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.columns import named
-from buyerlens.functions.money import exact, rounded, rounded_mean, rounded_ratio, total
+from buyerlens.functions.money import Amount, rounded_mean
 from buyerlens.tables import PAYMENT_TYPES, PERSON
 
 BASKET_FEATURES = ("avg_basket_size", "avg_item_price", "total_freight", "freight_to_price_ratio")
@@ -21,24 +21,25 @@ def order_basket(items: DataFrame) -> DataFrame:
     """Per order with items: their number and the exact sums of price and freight."""
     return items.groupBy("order_id").agg(
         F.count("*").alias("items_in_order"),
-        F.sum(exact("price")).alias("items_value"),
-        F.sum(exact("freight_value")).alias("freight_value"),
+        *Amount.of("price").sum().named("items_value"),
+        *Amount.of("freight_value").sum().named("freight_value"),
     )
 
 
 def payment_totals(payments: DataFrame, types: Sequence[str] = PAYMENT_TYPES) -> DataFrame:
     """Per order with payments: their number, installment totals, and the exact value overall and per type."""
-    by_type = {f"paid_by_{kind}": F.sum(F.when(F.col("payment_type") == kind, F.col("paid"))) for kind in types}
+    paid = Amount.at("paid")
+    by_type = [part for kind in types for part in paid.total(F.col("payment_type") == kind).named(f"paid_by_{kind}")]
     return (
-        payments.withColumn("paid", exact("payment_value"))
+        payments.withColumns(Amount.of("payment_value").columns("paid"))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("payment_count"),
-            F.sum("paid").alias("order_value"),
+            *paid.sum().named("order_value"),
             F.count("payment_installments").alias("installment_plans"),
             F.sum("payment_installments").alias("installment_sum"),
             F.max("payment_installments").alias("longest_plan"),
-            *named(by_type),
+            *by_type,
         )
     )
 
@@ -55,12 +56,12 @@ def attach_payments(stg: DataFrame, payments: DataFrame) -> DataFrame:
 
 def basket_aggregates() -> dict[str, Column]:
     """The basket features as aggregates over rows of ``order_basket``. An item without a price still counts."""
-    items, value, freight = F.sum("items_in_order"), F.sum("items_value"), F.sum("freight_value")
+    items, value, freight = F.sum("items_in_order"), Amount.at("items_value").sum(), Amount.at("freight_value").sum()
     return {
         "avg_basket_size": rounded_mean(items, F.count("items_in_order"), 2),
-        "avg_item_price": rounded_ratio(value, items, 2),
-        "total_freight": rounded(freight, 2),
-        "freight_to_price_ratio": rounded_ratio(freight, value, 4),
+        "avg_item_price": value.per(items, 2),
+        "total_freight": freight.double(2),
+        "freight_to_price_ratio": freight.per(value, 4),
     }
 
 
@@ -77,8 +78,8 @@ def share_aggregates(types: Sequence[str] = PAYMENT_TYPES) -> dict[str, Column]:
 
     Types that aren't listed count in the whole, so the shares needn't add up to 1.
     """
-    paid = F.sum("order_value")
-    return {f"{kind}_share": rounded_ratio(total(f"paid_by_{kind}"), paid, 4) for kind in types}
+    paid = Amount.at("order_value").sum()
+    return {f"{kind}_share": Amount.at(f"paid_by_{kind}").sum().per(paid, 4) for kind in types}
 
 
 def basket_features(order_baskets: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from buyerlens.features import reviews, rfm, spending
 from buyerlens.features.staging import stg_orders
 from buyerlens.functions.columns import named
-from buyerlens.functions.money import amounts_as_doubles, ratio
+from buyerlens.functions.money import Amount, amount_columns, amounts_as_doubles, ratio
 from buyerlens.sources.scratch import checkpoint
 from buyerlens.tables import ADDRESS, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PERSON, PURCHASED_AT, REVIEWS, STATE
 
@@ -60,10 +60,10 @@ def order_facts(tables: Tables) -> DataFrame:
         STATE,
         PURCHASED_AT,
         F.coalesce("items_in_order", zero).alias("item_count"),
-        "items_value",
-        "freight_value",
+        *amount_columns("items_value"),
+        *amount_columns("freight_value"),
         F.coalesce("payment_count", zero).alias("payment_count"),
-        F.coalesce("order_value", zero).alias("order_value"),
+        *Amount.at("order_value").or_zero().named("order_value"),
         F.coalesce("review_count", zero).alias("review_count"),
         ratio("score_sum", "review_count").alias("avg_review_score"),
     )

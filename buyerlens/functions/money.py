@@ -1,25 +1,114 @@
 """Exact arithmetic on amounts.
 
 A sum of doubles depends on the order of its terms, so its last cent would change with the
-partitioning. Amounts are therefore added as decimals and become doubles only in the result.
+partitioning. Amounts are therefore added as decimals and become doubles only in the result. What is
+too large for a decimal is added up beside it as a double, so that every finite amount counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from buyerlens.functions.columns import ColumnOrName, column
+from buyerlens.functions.columns import ColumnOrName, column, named
 
 AMOUNT_TYPE = "decimal(28,6)"
 TOTAL_TYPE = "decimal(38,6)"
 
+# Amounts from this size on don't fit the decimal type.
+_TOO_LARGE = 1e22
+
 # A quotient of doubles is off from the exact one by less than this share of its size.
 _DOUBLE_ERROR = 1e-15
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """The amount as the decimal that was written: six places, and null from 10^22 upwards."""
-    return column(amount).try_cast(AMOUNT_TYPE)
+@dataclass(frozen=True)
+class Amount:
+    """Money as an ``exact`` decimal plus the ``excess`` that didn't fit, which is null for ordinary amounts.
+
+    In a table, the two parts are the columns ``<name>`` and ``<name>_excess``.
+    """
+
+    exact: Column
+    excess: Column
+
+    @classmethod
+    def of(cls, value: ColumnOrName) -> Amount:
+        """A double, taken as the decimal that was written, to six places."""
+        too_large = F.abs(column(value)) >= _TOO_LARGE
+        return cls(exact(F.when(too_large, 0.0).otherwise(column(value))), F.when(too_large, column(value)))
+
+    @classmethod
+    def at(cls, name: str) -> Amount:
+        """The amount that a table holds under this name."""
+        return cls(*map(F.col, amount_columns(name)))
+
+    def map(self, function: Callable[[Column], Column]) -> Amount:
+        """Apply a sum, a filter or anything else that is linear to both parts."""
+        return Amount(function(self.exact), function(self.excess))
+
+    def sum(self) -> Amount:
+        """Aggregate: the sum, null if there are no amounts."""
+        return self.map(F.sum)
+
+    def total(self, where: Column | None = None) -> Amount:
+        """Aggregate: the sum, of all rows or of those ``where`` a condition holds; 0 if there are no amounts."""
+        return (self if where is None else self.map(lambda part: F.when(where, part))).sum().or_zero()
+
+    def running(self, window: WindowSpec) -> Amount:
+        """The sum over a window."""
+        return self.map(lambda part: F.sum(part).over(window))
+
+    def or_zero(self) -> Amount:
+        return Amount(F.coalesce(self.exact, F.lit(0)), self.excess)
+
+    def __add__(self, other: Amount) -> Amount:
+        return Amount(self.exact + other.exact, F.coalesce(self.excess + other.excess, self.excess, other.excess))
+
+    def __mul__(self, factor: Column | int) -> Amount:
+        return self.map(lambda part: part * factor)
+
+    def __sub__(self, other: Amount) -> Amount:
+        return self + other.map(F.negative)
+
+    def columns(self, name: str) -> dict[str, Column]:
+        """Both parts by their column names, ready for ``withColumns``."""
+        return dict(zip(amount_columns(name), (self.exact, self.excess)))
+
+    def named(self, name: str) -> list[Column]:
+        """Both parts under their column names, ready for ``select`` or ``agg``."""
+        return named(self.columns(name))
+
+    def double(self, places: int | None = None) -> Column:
+        """The whole amount for a result, rounded to so many ``places`` with halves away from zero."""
+        fitting = self.exact.cast("double") if places is None else rounded(self.exact, places)
+        return fitting + F.coalesce(self.excess, F.lit(0.0))
+
+    def per(self, divisor: Amount | Column, places: int) -> Column:
+        """Like ``rounded_ratio``, by another amount or a count. It is exact unless there is an excess."""
+        divisor = divisor if isinstance(divisor, Amount) else Amount(divisor, F.lit(None).cast("double"))
+        rough = F.round(ratio(self.double(), divisor.double()), places)
+        has_excess = (self.excess != 0) | (divisor.excess != 0)
+        return F.when(has_excess, rough).otherwise(rounded_ratio(self.exact, divisor.exact, places))
+
+
+def amount_columns(name: str) -> tuple[str, str]:
+    """The names of the two columns that hold an ``Amount``."""
+    return name, f"{name}_excess"
+
+
+def amount_fields(name: str) -> str:
+    """The same two columns, as part of a schema."""
+    return f"{name} {TOTAL_TYPE}, {amount_columns(name)[1]} double"
+
+
+def exact(number: ColumnOrName) -> Column:
+    """A number below 10^22 as the decimal that was written, to six places. Money, of any size, is an ``Amount``."""
+    return column(number).cast(AMOUNT_TYPE)
 
 
 def total(amount: ColumnOrName) -> Column:
@@ -63,6 +152,7 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
 
 
 def amounts_as_doubles(df: DataFrame) -> DataFrame:
-    """Turn every decimal column into a double, for a published result."""
-    decimals = [field.name for field in df.schema if isinstance(field.dataType, DecimalType)]
-    return df.withColumns({name: column(name).cast("double") for name in decimals})
+    """Turn the two columns of every ``Amount`` into one double, for a published result."""
+    names = [field.name for field in df.schema if isinstance(field.dataType, DecimalType)]
+    doubles = df.withColumns({name: Amount.at(name).double() for name in names})
+    return doubles.drop(*(amount_columns(name)[1] for name in names))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from buyerlens.features.reviews import review_totals
 from buyerlens.features.spending import payment_totals
 from buyerlens.functions.dates import calendar_days
-from buyerlens.functions.money import amounts_as_doubles, ratio, total
+from buyerlens.functions.money import Amount, amount_columns, amounts_as_doubles, ratio, total
 from buyerlens.models.evaluation import area_under_roc, cutoff_date, report_quality
 from buyerlens.operators.joins import attach_figures, overall
 from buyerlens.sources.parquet import parquet_sink
@@ -37,12 +37,12 @@ def buyer_history(orders: DataFrame, as_of: date, horizon: int, sums: Sequence[s
 
     ``sums`` names further order columns to add up over the history.
     """
-    age = F.col("age")
+    age, spend = F.col("age"), Amount.at("spend")
     days = (
         orders.groupBy(PERSON, calendar_days(PURCHASED_AT, F.lit(as_of)).alias("age"))
         .agg(
             F.count("*").alias("orders"),
-            total("order_value").alias("spend"),
+            *Amount.at("order_value").total().named("spend"),
             *[F.sum(name).alias(name) for name in sums],
         )
         .where(age >= -horizon)
@@ -56,9 +56,11 @@ def buyer_history(orders: DataFrame, as_of: date, horizon: int, sums: Sequence[s
         F.min(past(age)).alias("recency"),
         F.max(past(age)).alias("tenure"),
         F.sum(past(F.col("orders") * F.exp(-age / MOMENTUM_DAYS))).alias("momentum"),
-        *[total(past(F.col(name))).alias(name) for name in ("orders", "spend", *sums)],
-        total(F.when(age.between(0, horizon - 1), F.col("spend"))).alias("recent_spend"),
-        *[total(F.when(age < 0, F.col(name))).alias(f"later_{name}") for name in ("orders", "spend")],
+        *[total(past(F.col(name))).alias(name) for name in ("orders", *sums)],
+        *spend.total(age >= 0).named("spend"),
+        *spend.total(age.between(0, horizon - 1)).named("recent_spend"),
+        total(F.when(age < 0, F.col("orders"))).alias("later_orders"),
+        *spend.total(age < 0).named("later_spend"),
     )
     return amounts_as_doubles(persons.where("active_days > 0"))
 
@@ -146,7 +148,7 @@ def customer_value_model(purchases: DataFrame, output: str, horizon: int = HORIZ
     Orders come from a Poisson regression. Counts are far less noisy than amounts, so the value of an
     order is simply the person's own mean, pulled towards the overall one.
     """
-    orders = checkpoint(purchases.select(PERSON, PURCHASED_AT, "order_value"))
+    orders = checkpoint(purchases.select(PERSON, PURCHASED_AT, *amount_columns("order_value")))
     cutoff = cutoff_date(orders, horizon)
     known = checkpoint(buyer_history(orders, cutoff, horizon))
     training = buyer_history(orders, cutoff - timedelta(horizon), horizon)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import calendar_days
-from buyerlens.functions.money import ratio
+from buyerlens.functions.money import Amount, ratio
 from buyerlens.models.evaluation import cutoff_date, report_quality
 from buyerlens.operators.joins import attach_figures
 from buyerlens.sources.parquet import parquet_sink
@@ -28,7 +28,7 @@ _WEEK = 7
 def daily_sales(purchases: DataFrame) -> DataFrame:
     """Orders and revenue per state and purchase date."""
     days = purchases.groupBy(STATE, F.to_date(PURCHASED_AT).alias(PURCHASED_AT))
-    return days.agg(F.count("*").alias("orders"), F.sum("order_value").cast("double").alias("revenue"))
+    return days.agg(F.count("*").alias("orders"), Amount.at("order_value").sum().double().alias("revenue"))
 
 
 def forecast_revenue(sales: DataFrame, cutoff: date, days: int) -> DataFrame:

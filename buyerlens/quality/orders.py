@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.columns import first_match
 from buyerlens.functions.dates import elapsed_seconds
-from buyerlens.functions.money import amounts_as_doubles, exact, total
+from buyerlens.functions.money import Amount
 from buyerlens.tables import APPROVED_AT, DELIVERED_AT, PURCHASED_AT, SHIPPED_AT
 
 # The steps of an order's life, in sequence, with the column that holds each one's time.
@@ -19,17 +19,18 @@ def payment_reconciliation(
 ) -> DataFrame:
     """The valid orders whose payments cannot be shown to match price plus freight within ``tolerance``."""
     bills = items.groupBy("order_id").agg(
-        (total(exact("price")) + total(exact("freight_value"))).alias("billed"),
+        *(Amount.of("price").total() + Amount.of("freight_value").total()).named("billed"),
         F.bool_or(F.isnull("price") | F.isnull("freight_value")).alias("bill_has_gaps"),
     )
     receipts = payments.groupBy("order_id").agg(
-        F.sum(exact("payment_value")).alias("paid"), F.bool_or(F.isnull("payment_value")).alias("receipt_has_gaps")
+        *Amount.of("payment_value").sum().named("paid"),
+        F.bool_or(F.isnull("payment_value")).alias("receipt_has_gaps"),
     )
+    billed, paid = Amount.at("billed").or_zero(), Amount.at("paid").or_zero()
     orders = (
         stg.join(bills, "order_id", "left")
         .join(receipts, "order_id", "left")
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("billed", "paid")})
-        .withColumn("difference", F.col("paid") - F.col("billed"))
+        .withColumns({"billed": billed.double(), "paid": paid.double(), "difference": (paid - billed).double()})
     )
     issue = first_match(
         {
@@ -41,7 +42,7 @@ def payment_reconciliation(
         }
     )
     issues = orders.select("order_id", issue.alias("issue"), "billed", "paid", "difference")
-    return amounts_as_doubles(issues.where(F.isnotnull("issue")))
+    return issues.where(F.isnotnull("issue"))
 
 
 def order_timeline_check(orders: DataFrame) -> DataFrame:

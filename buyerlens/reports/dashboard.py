@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.functions.money import amounts_as_doubles, exact, ratio, rounded, rounded_ratio
+from buyerlens.functions.money import Amount, amounts_as_doubles, exact, ratio, rounded_ratio
 from buyerlens.operators.cleaning import drop_null_keys
 from buyerlens.operators.joins import overall
 from buyerlens.operators.ranking import top_per_group
@@ -15,13 +15,14 @@ def kpi_summary(features: DataFrame) -> DataFrame:
     """One row: customers, revenue, and the mean review score with every person counting once."""
     return features.agg(
         F.count("*").alias("total_customers"),
-        rounded(F.sum(exact("monetary")), 2).alias("total_revenue"),
+        Amount.of("monetary").sum().double(2).alias("total_revenue"),
         rounded_ratio(F.sum(exact("avg_review_score")), F.count("avg_review_score"), 2).alias("avg_review_score"),
     )
 
 
 def _state_totals(features: DataFrame) -> DataFrame:
-    return features.groupBy(STATE).agg(F.count("*").alias("customer_count"), F.sum(exact("monetary")).alias("revenue"))
+    revenue = Amount.of("monetary").sum()
+    return features.groupBy(STATE).agg(F.count("*").alias("customer_count"), *revenue.named("revenue"))
 
 
 def revenue_by_state(features: DataFrame) -> DataFrame:
@@ -34,14 +35,14 @@ def top_states(features: DataFrame, count: int = 1) -> DataFrame:
     states = checkpoint(_state_totals(features))
     order = [F.desc("revenue"), F.asc(STATE)]
     return (
-        drop_null_keys(states, [STATE])
+        amounts_as_doubles(drop_null_keys(states, [STATE]))
         .orderBy(order)
         .limit(count)
         .select(
             F.row_number().over(Window.orderBy(order)).cast("long").alias("state_rank"),
             STATE,
             F.col("revenue").cast("double"),
-            ratio("revenue", overall(states, F.sum("revenue"))).alias("revenue_share"),
+            ratio("revenue", overall(states, Amount.at("revenue").sum().double())).alias("revenue_share"),
         )
     )
 
@@ -51,12 +52,13 @@ def dashboard_cube(features: DataFrame) -> DataFrame:
     figures = [
         F.count("*").alias("customer_count"),
         F.sum("frequency").alias("order_count"),
-        F.sum("spend").cast("double").alias("revenue"),
+        Amount.at("spend").sum().double().alias("revenue"),
         F.avg((F.col("frequency") >= 2).cast("int")).alias("repeat_ratio"),
         F.avg("avg_review_score").alias("avg_review_score"),
     ]
     totalled = [(F.grouping(STATE) == 1).alias("all_states"), (F.grouping("rfm_segment") == 1).alias("all_segments")]
-    cube = features.withColumn("spend", exact("monetary")).cube(STATE, "rfm_segment").agg(*totalled, *figures)
+    priced = features.withColumns(Amount.of("monetary").columns("spend"))
+    cube = priced.cube(STATE, "rfm_segment").agg(*totalled, *figures)
     return cube.selectExpr("all_states", "all_segments", "* EXCEPT (all_states, all_segments)")
 
 

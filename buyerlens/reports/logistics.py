@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from buyerlens.features.reviews import attach_reviews, review_totals
 from buyerlens.features.staging import days_late, delivery_days, is_delivery
 from buyerlens.functions.dates import month_of
-from buyerlens.functions.money import exact, ratio, total
+from buyerlens.functions.money import Amount, ratio
 from buyerlens.operators.joins import lookup_join, null_safe_join
 from buyerlens.operators.levels import daily_levels
 from buyerlens.operators.quantiles import exact_quantiles
@@ -79,7 +79,7 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) ->
     )
     sales = sold.groupBy("seller_id", "order_id", PERSON).agg(
         F.count("*").alias("items"),
-        F.sum(exact("price")).alias("revenue"),
+        *Amount.of("price").sum().named("revenue"),
         F.count_if("shipped_late").alias("late_items"),
         F.count("shipped_late").alias("timed_items"),
     )
@@ -90,7 +90,7 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) ->
             F.sum("items").alias("item_count"),
             F.count("*").alias("order_count"),
             F.count_distinct(PERSON).alias("customer_count"),
-            total("revenue").cast("double").alias("item_revenue"),
+            Amount.at("revenue").total().double().alias("item_revenue"),
             ratio(F.sum("late_items"), F.sum("timed_items")).alias("late_shipment_ratio"),
             ratio(F.sum("score_sum"), F.sum("review_count")).alias("avg_review_score"),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import calendar_days, month_of
-from buyerlens.functions.money import ratio, total
+from buyerlens.functions.money import Amount, ratio, total
 from buyerlens.operators.joins import overall
 from buyerlens.operators.levels import daily_levels
 from buyerlens.reports.revenue import person_months
@@ -26,7 +26,7 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
     activity = checkpoint(
         person_months(purchases)
         .groupBy("cohort_month", "order_month")
-        .agg(F.count("*").alias("active"), F.sum("spend").alias("spend"))
+        .agg(F.count("*").alias("active"), *Amount.at("spend").sum().named("spend"))
     )
     cohort = Window.partitionBy("cohort_month").orderBy("order_month")
     end = F.add_months(overall(activity, F.max("order_month")), 1)
@@ -36,7 +36,7 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
         "cohort_month",
         "active",
         F.first("active").over(cohort).alias("cohort_size"),
-        F.sum("spend").over(cohort).alias("revenue"),
+        Amount.at("spend").running(cohort).double().alias("revenue"),
         F.months_between("order_month", "cohort_month").cast("long").alias("first"),
         F.months_between(next_activity, "cohort_month").cast("long").alias("next"),
     )

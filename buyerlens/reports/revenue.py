@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.columns import first_match
 from buyerlens.functions.dates import month_of
-from buyerlens.functions.money import amounts_as_doubles, exact, ratio, total
+from buyerlens.functions.money import Amount, amount_columns, amounts_as_doubles, ratio
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.running import sum_after, sum_before, with_running
 from buyerlens.tables import PERSON, PURCHASED_AT, STATE
@@ -19,7 +19,7 @@ ABC_LIMITS = {"A": 80, "B": 95}
 def person_months(purchases: DataFrame) -> DataFrame:
     """Orders and spend per person and ``order_month``, with the ``cohort_month`` of the person's first purchase."""
     monthly = purchases.groupBy(PERSON, month_of(PURCHASED_AT).alias("order_month")).agg(
-        F.count("*").alias("orders"), F.sum("order_value").alias("spend")
+        F.count("*").alias("orders"), *Amount.at("order_value").sum().named("spend")
     )
     return monthly.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy(PERSON)))
 
@@ -34,16 +34,17 @@ def monthly_revenue(purchases: DataFrame) -> DataFrame:
             F.sum("orders").alias("order_count"),
             F.count("*").alias("customer_count"),
             F.count_if(is_new).alias("new_customers"),
-            F.sum("spend").alias("revenue"),
-            total(F.when(is_new, F.col("spend"))).alias("new_customer_revenue"),
+            *Amount.at("spend").sum().named("revenue"),
+            *Amount.at("spend").total(is_new).named("new_customer_revenue"),
         )
     )
     # This window sees one row per month.
     calendar = Window.orderBy("order_month")
     follows_directly = F.lag("order_month").over(calendar) == F.add_months("order_month", -1)
+    revenue = Amount.at("revenue")
     trend = {
-        "cumulative_revenue": F.sum("revenue").over(calendar),
-        "revenue_growth": F.when(follows_directly, ratio("revenue", F.lag("revenue").over(calendar)) - 1),
+        "cumulative_revenue": revenue.running(calendar).double(),
+        "revenue_growth": F.when(follows_directly, ratio(revenue.double(), F.lag(revenue.double()).over(calendar)) - 1),
     }
     return amounts_as_doubles(months.withColumns(trend))
 
@@ -52,21 +53,22 @@ def revenue_concentration(measures: DataFrame) -> DataFrame:
     """Every paying person's rank by spend, the revenue share of all ranks up to theirs, and their ABC class."""
     payers = measures.where(F.isnotnull(PERSON) & (F.col("monetary") > 0))
     ranked = with_running(
-        payers.select(PERSON, "monetary", exact("monetary").alias("spend"), (-F.col("monetary")).alias("descending")),
+        payers.select(PERSON, "monetary", *Amount.of("monetary").named("spend"), F.expr("-monetary AS descending")),
         [],
         ["descending", PERSON],
         persons_above=sum_before(F.lit(1)),
-        spend_above=sum_before("spend"),
-        spend_below=sum_after("spend"),
+        **dict(zip(amount_columns("above"), map(sum_before, amount_columns("spend")))),
+        **dict(zip(amount_columns("below"), map(sum_after, amount_columns("spend")))),
     )
-    so_far = F.col("spend_above") + F.col("spend")
-    revenue = so_far + F.col("spend_below")
-    classes = {label: F.col("spend_above") * 100 < revenue * percent for label, percent in ABC_LIMITS.items()}
+    above = Amount.at("above")
+    so_far = above + Amount.at("spend")
+    revenue = so_far + Amount.at("below")
+    classes = {label: (above * 100 - revenue * percent).double() < 0 for label, percent in ABC_LIMITS.items()}
     return ranked.select(
         PERSON,
         "monetary",
         (F.col("persons_above") + 1).alias("spend_rank"),
-        ratio(so_far, revenue).alias("cumulative_share"),
+        ratio(so_far.double(), revenue.double()).alias("cumulative_share"),
         first_match(classes, otherwise="C").alias("abc_class"),
     )
 
@@ -75,19 +77,20 @@ def payment_mix(stg: DataFrame, payments: DataFrame) -> DataFrame:
     """Per purchase month and payment type: payments, orders, value, share of the month's value and installments."""
     per_order = payments.groupBy("order_id", "payment_type").agg(
         F.count("*").alias("payments"),
-        F.sum(exact("payment_value")).alias("paid"),
+        *Amount.of("payment_value").sum().named("paid"),
         F.sum("payment_installments").alias("installments"),
         F.count("payment_installments").alias("plans"),
     )
     months = stg.where(F.isnotnull(PURCHASED_AT)).select("order_id", month_of(PURCHASED_AT).alias("order_month"))
+    paid = Amount.at("paid").total()
     mix = (
         lookup_join(per_order, months, "order_id")
         .groupBy("order_month", "payment_type")
         .agg(
             F.sum("payments").alias("payment_count"),
             F.count("*").alias("order_count"),
-            total("paid").alias("paid_value"),
-            ratio(total("paid"), F.sum(total("paid")).over(Window.partitionBy("order_month"))).alias("value_share"),
+            *paid.named("paid_value"),
+            ratio(paid.double(), paid.running(Window.partitionBy("order_month")).double()).alias("value_share"),
             ratio(F.sum("installments"), F.sum("plans")).alias("avg_installments"),
         )
     )
@@ -99,7 +102,7 @@ def approx_order_value_quantiles(valued_orders: DataFrame, percents: Sequence[in
     shares = [percent / 100 for percent in percents]
     states = valued_orders.groupBy(STATE).agg(
         F.count("*").alias("order_count"),
-        F.percentile_approx(F.col("order_value").cast("double"), shares, accuracy=10_000).alias("order_value"),
+        F.percentile_approx(Amount.at("order_value").double(), shares, accuracy=10_000).alias("order_value"),
     )
     points = F.arrays_zip(F.lit(list(percents)).cast("array<bigint>").alias("percent_point"), "order_value")
     quantiles = states.select(STATE, "order_count", F.inline(points))

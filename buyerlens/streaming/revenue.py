@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.features import rfm
-from buyerlens.functions.money import TOTAL_TYPE, amounts_as_doubles, exact, rounded, total
+from buyerlens.functions.money import Amount, amount_columns, amount_fields, amounts_as_doubles
 from buyerlens.operators.cleaning import exclude_values, usable_rows
 from buyerlens.operators.dedup import dedup_by_key, displacing_rows
 from buyerlens.operators.joins import lookup_join, union_all
@@ -64,9 +64,8 @@ class LedgerJob(StreamJob):
     def _valid_orders(self, *entries: DataFrame) -> DataFrame:
         # Only the order's own entry has these columns, so their maximum is its value.
         own = [F.max(name).alias(name) for name in ("has_customer", "order_status", PURCHASED_AT, PERSON, STATE)]
-        paid = [
-            F.count("payment_sequential").alias("payment_count"), total(exact("payment_value")).alias("order_value")
-        ]
+        value = Amount.of("payment_value").total()
+        paid = [F.count("payment_sequential").alias("payment_count"), *value.named("order_value")]
         return self.valid(union_all(entries).groupBy("order_id", "sign").agg(*own, *paid))
 
 
@@ -78,7 +77,7 @@ class DailyRevenue(LedgerJob):
         self.days = self.table(
             "daily_revenue",
             ["order_date", STATE],
-            f"order_date date, {STATE} string, order_count bigint, unpaid_orders bigint, revenue {TOTAL_TYPE}",
+            f"order_date date, {STATE} string, order_count bigint, unpaid_orders bigint, {amount_fields('revenue')}",
         )
 
     def book(self, orders: DataFrame, batch_id: int) -> None:
@@ -88,7 +87,7 @@ class DailyRevenue(LedgerJob):
             .agg(
                 F.sum("sign").alias("order_count"),
                 F.sum(F.when(F.col("payment_count") == 0, F.col("sign"))).alias("unpaid_orders"),
-                F.sum(F.col("sign") * F.col("order_value")).alias("revenue"),
+                *(Amount.at("order_value") * F.col("sign")).sum().named("revenue"),
             )
         )
         totals = added_totals(self.days, self.staged(deltas, "deltas"), batch_id)
@@ -107,7 +106,7 @@ class RfmMeasures(LedgerJob):
             "rfm_measures",
             [PERSON],
             f"{PERSON} string, frequency bigint, monetary double, first_order_ts timestamp, last_order_ts timestamp, "
-            f"f_score bigint, exact_spend {TOTAL_TYPE}",
+            f"f_score bigint, {amount_fields('exact_spend')}",
         )
 
     def book(self, orders: DataFrame, batch_id: int) -> None:
@@ -115,7 +114,7 @@ class RfmMeasures(LedgerJob):
         still_covered = ((F.min(now) <= F.min(was)) & (F.max(now) >= F.max(was))).eqNullSafe(True)
         deltas = orders.groupBy(PERSON).agg(
             F.sum("sign").alias("frequency"),
-            F.sum(F.col("sign") * F.col("order_value")).alias("exact_spend"),
+            *(Amount.at("order_value") * F.col("sign")).sum().named("exact_spend"),
             F.min(now).alias("first_order_ts"),
             F.max(now).alias("last_order_ts"),
             ((F.count(was) > 0) & ~still_covered).alias("shrank"),
@@ -132,13 +131,13 @@ class RfmMeasures(LedgerJob):
             .groupBy(PERSON)
             .agg(
                 F.sum("frequency").alias("frequency"),
-                F.sum("exact_spend").alias("exact_spend"),
+                *Amount.at("exact_spend").sum().named("exact_spend"),
                 F.when(shrank, F.min(PURCHASED_AT)).otherwise(F.min("first_order_ts")).alias("first_order_ts"),
                 F.when(shrank, F.max(PURCHASED_AT)).otherwise(F.max("last_order_ts")).alias("last_order_ts"),
             )
         )
-        scored = rfm.frequency_score(measures.withColumn("monetary", rounded(F.col("exact_spend"), 2)))
+        scored = rfm.frequency_score(measures.withColumn("monetary", Amount.at("exact_spend").double(2)))
         self.persons.upsert(scored, delete_where=F.col("frequency") == 0, batch=batch_id)
 
     def result(self) -> DataFrame:
-        return self.persons.read().drop("exact_spend")
+        return self.persons.read().drop(*amount_columns("exact_spend"))

@@ -4,11 +4,14 @@ import math
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from buyerlens.functions.money import exact, rounded, rounded_mean, rounded_ratio
+from buyerlens.catalog import all_queries
+from buyerlens.functions.money import Amount, exact, rounded, rounded_mean, rounded_ratio
+from tests import shops
 from tests.support import rows, table
 
 amounts = st.one_of(
@@ -67,7 +70,34 @@ def test_small_amounts_survive_beside_large_ones(spark):
     assert rows(df.agg(rounded(F.sum(exact("amount")), 2))) == [(1.01,)]
 
 
-def test_absurd_amounts_and_quotients_do_not_fail_the_job(spark):
-    df = table(spark, "n double, d double", [(1e21, 1e-6), (1e300, 1.0)]).repartition(2)
-    quotients = dict(rows(df.select("n", rounded_ratio(exact("n"), exact("d"), 4))))
-    assert math.isclose(quotients[1e21], 1e27) and quotients[1e300] is None
+def test_absurd_amounts_still_count(spark):
+    df = table(spark, "n double, d double", [(1e21, 1e-6), (1e300, 2.0), (math.nextafter(1e22, 0), 1.0)]).repartition(2)
+    for n, d, quotient in rows(df.select("n", "d", Amount.of("n").per(Amount.of("d"), 4))):
+        assert math.isclose(quotient, n / d)
+    df = table(spark, "amount double", [(1e30,), (0.01,), (-1e30,), (None,)]).repartition(3)
+    assert rows(df.agg(Amount.of("amount").sum().double())) == [(0.01,)]
+
+
+@pytest.fixture(scope="module")
+def refunding_shop(tmp_path_factory) -> str:
+    shop = shops.small_shop()
+    shop["order_payments"].append(("o5", "2", "voucher", "1", "-1e22"))
+    shop["order_items"].append(("o4", "2", "p", "s", None, "-1e22", "0"))
+    return shops.write_exports(tmp_path_factory.mktemp("refunding"), shop)
+
+
+@pytest.mark.parametrize(
+    ("name", "amount"),
+    [
+        ("order_value", "order_value"),
+        ("order_basket", "items_value"),
+        ("check_rule", "monetary"),
+        ("payment_reconciliation", "paid"),
+        ("kpi_summary", "total_revenue"),
+        ("monthly_revenue", "cumulative_revenue"),
+        ("stream_daily_revenue", "revenue"),
+        ("stream_rfm_measures", "monetary"),
+    ],
+)
+def test_a_refund_too_large_for_a_decimal_shows_in_every_total(spark, refunding_shop, name, amount):
+    assert all_queries()[name](spark, refunding_shop).agg(F.min(amount)).first()[0] == -1e22
