@@ -16,11 +16,6 @@ from buyerlens.tables import PERSON
 
 AXES = ("recency", "log_frequency", "log_spend")
 
-# Training sees a grid of this many standard deviations, whose cells stop multiplying long before persons do.
-CELL_WIDTH = 0.05
-# With fewer cells than this the grid would be too coarse, and training sees the points themselves.
-MIN_CELLS = 1000
-
 
 def _coordinates(persons: DataFrame) -> DataFrame:
     known = drop_null_keys(persons, [PERSON, "recency_days"])
@@ -32,14 +27,9 @@ def _distance(centre: Column) -> Column:
 
 
 def _weighted_points(points: DataFrame) -> DataFrame:
-    """The mean ``features`` and the ``count`` of the points in each cell. No two of the means coincide."""
-
-    def pooled(cell: list[Column]) -> DataFrame:
-        mean = array_to_vector(F.array(*map(F.avg, AXES)))
-        return checkpoint(points.groupBy(cell).agg(mean.alias("features"), F.count("*").alias("count")))
-
-    cells = pooled([F.floor(F.col(axis) / CELL_WIDTH).alias(f"{axis}_cell") for axis in AXES])
-    return cells if cells.count() >= MIN_CELLS else pooled(list(map(F.col, AXES)))
+    """Each distinct point as ``features``, with the ``count`` of persons at it."""
+    distinct = points.groupBy(*AXES).count()
+    return checkpoint(distinct.select(array_to_vector(F.array(*AXES)).alias("features"), "count"))
 
 
 def fit_clusters(persons: DataFrame, model: str, clusters: int = 5, starts: int = 4) -> None:

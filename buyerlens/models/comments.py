@@ -2,9 +2,10 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +20,12 @@ from buyerlens.sources.scratch import checkpoint
 from buyerlens.sources.summaries import summary_table
 from buyerlens.tables import MESSAGE, REVIEWS
 
-# These bound the size of the models, however much text there is.
+# Terms are hashed into this many slots, which bounds the size of the models and leaves no term out.
 HASHED_TERMS = 1 << 17
-TOPIC_VOCABULARY = 1 << 15
+TOPIC_SLOTS = 1 << 16
 
-# Themes are learned in this many steps. A step needs no more comments than this, unless one pass over all takes more.
-TOPIC_STEPS = 30
-COMMENTS_PER_STEP = 10_000
+# Themes are learned in this many passes over the comments.
+TOPIC_PASSES = 20
 
 _TOPIC_SCHEMA = (
     "review_id string, order_id string, is_negative boolean, "
@@ -88,28 +88,29 @@ def review_topics(reviews: DataFrame, output: str, topics: int = 8, min_reviews:
     stop_words = StopWordsRemover.loadDefaultStopWords("portuguese")
     remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True)
     comments = checkpoint(remover.transform(_comments(reviews)).drop("words", "review_creation_date"))
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", minDF=min_reviews, vocabSize=TOPIC_VOCABULARY, binary=True
-    )
-    counter = counter.fit(comments)
-    if not (vocabulary := counter.vocabulary):
+    hashing = HashingTF(inputCol="terms", outputCol="slots", numFeatures=TOPIC_SLOTS, binary=True)
+    reviews_per_slot = [] if comments.isEmpty() else IDF(inputCol="slots").fit(hashing.transform(comments)).docFreq
+    if max(reviews_per_slot, default=0) < min_reviews:
         return summary_table(spark, [], _TOPIC_SCHEMA).unionByName(comments.drop("terms"), allowMissingColumns=True)
 
-    counted = checkpoint(counter.transform(comments).drop("terms"))
-    share_per_step = min(0.25, max(COMMENTS_PER_STEP / counted.count(), 1 / TOPIC_STEPS))
+    is_common = Vectors.dense([count >= min_reviews for count in reviews_per_slot])
+    common = ElementwiseProduct(inputCol="slots", outputCol="features", scalingVec=is_common)
+    counted = checkpoint(common.transform(hashing.transform(comments)).drop("terms", "slots"))
     model = LDA(
         k=topics,
-        maxIter=TOPIC_STEPS,
-        subsamplingRate=share_per_step,
-        learningOffset=1.0,
-        docConcentration=[0.1],
+        maxIter=TOPIC_PASSES,
+        subsamplingRate=1.0,
+        # Each pass replaces the estimate of the one before. Most slots may be empty, so the prior gives them little.
+        learningOffset=0.001,
+        learningDecay=0.01,
+        topicConcentration=0.001,
+        docConcentration=[0.4],
         optimizeDocConcentration=False,
         seed=1,
     ).fit(counted)
-    PipelineModel([remover, counter, model]).write().overwrite().save(f"{output}/model")
+    PipelineModel([remover, hashing, common, model]).write().overwrite().save(f"{output}/model")
 
-    leading = model.describeTopics(maxTermsPerTopic=8).orderBy("topic").collect()
-    labels = F.lit([" ".join(vocabulary[index] for index in topic.termIndices) for topic in leading])
+    labels = F.lit(_topic_labels(model, hashing, comments))
     mix = vector_to_array(F.col("topicDistribution"))
     mixes = checkpoint(model.transform(counted).select(*REVIEWS.key, "is_negative", mix.alias("mix")))
     mixes = mixes.withColumn("mix", F.when(F.array_max("mix") > 0, F.col("mix")))
@@ -128,3 +129,13 @@ def review_topics(reviews: DataFrame, output: str, topics: int = 8, min_reviews:
         F.array_max("mix").alias("topic_share"),
         F.col("mix").alias("topic_mix"),
     )
+
+
+def _topic_labels(model: LDAModel, hashing: HashingTF, comments: DataFrame) -> list[str]:
+    """The leading slots of each theme, each named by the most used of its words."""
+    leading = [topic.termIndices for topic in model.describeTopics(maxTermsPerTopic=8).orderBy("topic").collect()]
+    terms = comments.select(F.explode("terms").alias("term")).groupBy("term").count()
+    slot = F.unwrap_udt("slots")["indices"][0]
+    slotted = hashing.transform(terms.withColumn("terms", F.array("term"))).where(slot.isin(sum(leading, [])))
+    names = dict(slotted.groupBy(slot).agg(F.max_by("term", F.struct("count", "term"))).collect())
+    return [" ".join(names[slot] for slot in slots if slot in names) for slots in leading]

@@ -2,7 +2,7 @@
 
 import shutil
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, product
 from pathlib import Path
 
 import numpy as np
@@ -220,6 +220,27 @@ def test_topics_separate_comments_with_different_vocabularies(spark, tmp_path):
     assert set(worst.topic_terms.split()[:6]) == set(themes[0]) and worst.negative_share > 0.9
 
 
+def test_a_rare_complaint_has_a_theme_however_large_the_vocabulary(spark, tmp_path):
+    # Made-up comments that use 40,000 words six times each, and five that use one other.
+    vocabulary = ["x" + "".join(letters) for letters in islice(product("bcdfghjklmnpqrs", repeat=4), 40_000)]
+    texts = [" ".join(vocabulary[start::400]) for start in range(400)] * 6 + ["quebrado"] * 5
+    schema = f"review_id string, order_id string, review_score int, {MESSAGE} string, review_creation_date timestamp"
+    reviews = table(spark, schema, [(f"r{n}", "o", 1, text, None) for n, text in enumerate(texts)])
+    assert comments.review_topics(reviews, str(tmp_path), topics=2).where("topic_id IS NULL").isEmpty()
+
+
+def test_the_theme_with_the_most_complaints_in_the_sample_is_delivery(spark, folder, tmp_path):
+    frame = queries.review_topics(spark, folder, str(tmp_path)).toPandas()
+    worst = pd.read_parquet(tmp_path / "topics").nlargest(1, "negative_share").iloc[0]
+    assert frame.topic_id.notna().mean() > 0.9 and {"entrega", "atrasou"} <= set(worst.topic_terms.split())
+
+
+def test_the_largest_accounts_of_the_sample_are_flagged(spark, folder, db):
+    largest = f"SELECT {PERSON} FROM customer_rfm WHERE {PERSON} IS NOT NULL ORDER BY frequency DESC LIMIT 3"
+    flagged = queries.customer_anomalies(spark, folder).where("flagged").select(PERSON)
+    assert set(sql_rows(db, largest)) <= set(rows(flagged))
+
+
 def standardised(records: list[tuple]) -> pd.DataFrame:
     frame = pd.DataFrame(records).set_index(0).astype(float)
     return ((frame - frame.mean()) / frame.std(ddof=0)).fillna(0)
@@ -244,6 +265,11 @@ def test_clusters(spark, folder, db, tmp_path):
     assert clusters.assign_clusters(newcomer, str(tmp_path)).first().cluster_id in range(5)
 
 
+def test_clusters_are_fitted_to_the_points_themselves_at_any_size(spark):
+    points = spark.range(9000).selectExpr("id div 3 * 0.02 AS recency", "0d AS log_frequency", "0d AS log_spend")
+    assert rows(clusters._weighted_points(points).groupBy("count").count()) == [(3, 3000)]
+
+
 def test_five_distinct_points_make_five_clusters(spark, tmp_path):
     persons = [(f"u{n}", recency, 1, 10.0) for n, recency in enumerate([0] * 500 + [1, 2, 3, 700])]
     persons = table(spark, f"{PERSON} string, recency_days long, frequency long, monetary double", persons)
