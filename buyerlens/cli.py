@@ -53,7 +53,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def load_silver(spark: SparkSession, args: argparse.Namespace) -> int:
     """Clean the CSV exports into Bronze, replace Silver and audit its keys."""
-    return _show(silver.load_silver(_warehouse(spark, args), args.source, _layout(args)))
+    return _show(silver.load_silver(_warehouse(spark, args), args.source, _layout(args), args.retry_pause))
 
 
 def build_gold(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -63,7 +63,7 @@ def build_gold(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run load-silver and, if that passes, build-gold."""
-    return _show_tests(gold.refresh(_warehouse(spark, args), args.source, _layout(args)))
+    return _show_tests(gold.refresh(_warehouse(spark, args), args.source, _layout(args), args.retry_pause))
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -128,6 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="folder that holds bronze, silver and gold")
     warehouse.add_argument("--suffix", default="", help="added to the silver and gold namespaces")
+    retry = argparse.ArgumentParser(add_help=False)
+    retry.add_argument("--retry-pause", type=float, default=silver.RETRY_PAUSE, help="in seconds (%(default)s)")
 
     parser = argparse.ArgumentParser(prog="buyerlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -138,9 +140,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(ingest, source).add_argument("bronze", help="folder for the clean tables")
-    command(load_silver, source, warehouse)
+    command(load_silver, source, warehouse, retry)
     command(build_gold, warehouse)
-    command(refresh, source, warehouse)
+    command(refresh, source, warehouse, retry)
     command(check, warehouse)
     command(update, warehouse).add_argument("updates", help="CSV file, folder or glob of order versions")
     command(kpis, warehouse).add_argument("--states", type=int, default=5, help="how many leading states to show")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from buyerlens.functions.columns import all_of, column, quoted
+from buyerlens.functions.columns import all_of, column, quoted, unused_name
 from buyerlens.functions.parsing import read_amount, read_integer, read_text, read_time
 from buyerlens.operators.dedup import dedup_by_key
 from buyerlens.tables import Kind, TableSpec
@@ -105,11 +105,11 @@ def clean_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def tally_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows of ``clean_table``, each with the number of raw rows it stands for in ``RAW_ROWS``.
+    """The rows of ``clean_table``, each with the number of raw rows it stands for in a last column.
 
     One further row, with a null key, stands for all unusable rows. So a single pass over the
     export gives both the clean table and exact counts, also when tasks are run twice.
     """
     usable = is_usable(spec)
     pooled = type_table(raw, spec).withColumns({name: F.when(usable, column(name)) for name in spec.key})
-    return dedup_by_key(pooled, spec.key, spec.attributes, count_as=RAW_ROWS)
+    return dedup_by_key(pooled, spec.key, spec.attributes, count_as=unused_name(RAW_ROWS, raw.columns))

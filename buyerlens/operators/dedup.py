@@ -5,13 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.columns import ColumnOrName, column, quoted
+from buyerlens.functions.columns import ColumnOrName, column, quoted, unused_name
 from buyerlens.sources.scratch import scratch_table
 
 
 def nulls_last(values: Sequence[ColumnOrName]) -> Column:
-    """A struct of the values that sorts by each of them in turn, ascending with nulls last."""
-    return F.struct(*[part for value in map(column, values) for part in (F.isnull(value), value)])
+    """A struct that sorts by each of the values in turn, ascending with nulls last. They are its fields v0, v1, ..."""
+    return F.struct(
+        *[
+            field
+            for place, value in enumerate(map(column, values))
+            for field in (F.isnull(value).alias(f"n{place}"), value.alias(f"v{place}"))
+        ]
+    )
 
 
 def dedup_by_key(
@@ -26,9 +32,11 @@ def dedup_by_key(
     others = [name for name in df.columns if name not in key]
     ranked = {value for value in order_by if isinstance(value, str)}
     order = [*order_by, *(name for name in others if name not in ranked)]
-    groups = df.groupBy(*map(quoted, key)).agg(F.min(nulls_last(order)).alias("_first"), F.count("*").alias("_rows"))
-    fields = [quoted(name) if name in key else f"_first.{quoted(name)}" for name in df.columns]
-    return groups.selectExpr(*fields, *([f"_rows AS {quoted(count_as)}"] if count_as else []))
+    first, rows = (unused_name(name, key) for name in ("_first", "_rows"))
+    groups = df.groupBy(*map(quoted, key)).agg(F.min(nulls_last(order)).alias(first), F.count("*").alias(rows))
+    places = {value: place for place, value in enumerate(order) if isinstance(value, str)}
+    fields = [quoted(name) if name in key else f"{first}.v{places[name]} AS {quoted(name)}" for name in df.columns]
+    return groups.selectExpr(*fields, *([f"{rows} AS {quoted(count_as)}"] if count_as else []))
 
 
 def possible_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The cleaning job: from raw exports to one typed, deduplicated Parquet folder per table."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from buyerlens.errors import SourceFileError
 from buyerlens.functions.money import total
-from buyerlens.operators.cleaning import RAW_ROWS, drop_null_keys, has_key, tally_table
+from buyerlens.operators.cleaning import drop_null_keys, has_key, tally_table
 from buyerlens.operators.joins import union_all
 from buyerlens.quality.keys import dropped_rows, key_gate
 from buyerlens.session import configure, in_parallel
-from buyerlens.sources.csv_files import check_source_files, csv_scan, is_header_mismatch, uniform_csv_scan
+from buyerlens.sources.csv_files import check_source_files, csv_scan
 from buyerlens.sources.parquet import parquet_sink
+from buyerlens.sources.scratch import checkpoint
 from buyerlens.sources.summaries import settled
 from buyerlens.tables import TABLES, TableSpec
 
@@ -42,19 +43,8 @@ def ingest(
     """Clean the CSV exports in ``source`` into ``bronze/<table>`` and return the ``ingest_summary``."""
     paths = {spec.name: f"{source}/{layout.pattern.replace('{table}', spec.name)}" for spec in specs}
     check_source_files(configure(spark), list(paths.values()))
-
-    def run(scan: Callable[..., DataFrame]) -> DataFrame:
-        tables = in_parallel(spark, lambda name: scan(spark, paths[name], name not in layout.single_line), paths)
-        return write_bronze(spark, dict(zip(paths, tables)), bronze, specs)
-
-    # The files of an export nearly always share one header, and assuming so saves a pass over all of them.
-    try:
-        return run(uniform_csv_scan)
-    except Exception as error:
-        if not (isinstance(error, SourceFileError) or is_header_mismatch(error)):
-            raise
-    log.warning("The first header of an export doesn't do for all of its files; reading each file by its own")
-    return run(csv_scan)
+    tables = in_parallel(spark, lambda name: csv_scan(spark, paths[name], name not in layout.single_line), paths)
+    return write_bronze(spark, dict(zip(paths, tables)), bronze, specs)
 
 
 def write_bronze(
@@ -62,24 +52,22 @@ def write_bronze(
 ) -> DataFrame:
     """Clean raw tables, replace their Bronze folders and return the ``ingest_summary``.
 
-    All tables pass the gate before any is written, so a bad export leaves Bronze as it was.
+    Each export is read once, into the shared checkpoint folder. All tables pass the gate there before any
+    is promoted, so a bad export leaves Bronze as it was.
     """
     require_columns(raw, specs)
-    tallies = {}
 
-    def count(spec: TableSpec) -> DataFrame:
-        tallies[spec.name] = tally_table(raw[spec.name], spec).persist()
-        return settled(ingest_summary(tallies, [spec]))
+    def stage(spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+        tally = checkpoint(tally_table(raw[spec.name], spec))
+        summary = settled(ingest_summary({spec.name: tally}, [spec]))
+        log.info("%s: %d raw rows, %d clean, %d dropped", *summary.first())
+        return drop_null_keys(tally, spec.key).drop(tally.columns[-1]), summary
 
-    try:
-        summary = union_all(in_parallel(spark, count, specs))
-        clean = {spec.name: drop_null_keys(tallies[spec.name], spec.key).drop(RAW_ROWS) for spec in specs}
-        key_gate(clean, {spec.name: spec.key for spec in specs})
-        in_parallel(spark, lambda name: parquet_sink(clean[name], f"{bronze}/{name}"), clean)
-    finally:
-        for tally in tallies.values():
-            tally.unpersist()
-    return summary
+    staged, summaries = zip(*in_parallel(spark, stage, specs))
+    clean = {spec.name: rows for spec, rows in zip(specs, staged)}
+    key_gate(clean, {spec.name: spec.key for spec in specs})
+    in_parallel(spark, lambda name: parquet_sink(clean[name], f"{bronze}/{name}"), clean)
+    return union_all(summaries)
 
 
 def require_columns(raw: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> None:
@@ -94,7 +82,7 @@ def ingest_summary(tallies: Mapping[str, DataFrame], specs: Sequence[TableSpec]
     counts = union_all(
         tallies[spec.name].agg(
             F.lit(spec.name).alias("table_name"),
-            total(RAW_ROWS).alias("raw_rows"),
+            total(tallies[spec.name].columns[-1]).alias("raw_rows"),
             F.count_if(has_key(spec.key)).alias("clean_rows"),
         )
         for spec in specs

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from buyerlens.features import rfm, store
 from buyerlens.operators.joins import union_all
 from buyerlens.plans.bronze import DEFAULT_LAYOUT, Layout
-from buyerlens.plans.silver import load_silver, read_silver
+from buyerlens.plans.silver import RETRY_PAUSE, load_silver, read_silver
 from buyerlens.quality.checks import quality_report
 from buyerlens.quality.declared import ALL_CHECKS
 from buyerlens.session import in_parallel
@@ -42,12 +42,14 @@ def check_tables(warehouse: Warehouse) -> DataFrame:
     return settled(quality_report(tables, ALL_CHECKS))
 
 
-def refresh(warehouse: Warehouse, source: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def refresh(
+    warehouse: Warehouse, source: str, layout: Layout = DEFAULT_LAYOUT, pause: float = RETRY_PAUSE
+) -> DataFrame:
     """Rebuild all three layers from the CSV exports and return the report of the data tests.
 
     Every step replaces its whole output, so a run that stopped anywhere is repaired by starting it again.
     """
-    load_silver(warehouse, source, layout)
+    load_silver(warehouse, source, layout, pause)
     return build_gold(warehouse)
 
 

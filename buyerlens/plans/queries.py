@@ -12,7 +12,7 @@ from buyerlens.plans import bronze, gold, incremental, silver, upsert
 from buyerlens.session import in_parallel
 from buyerlens.sources.csv_text import read_records, zero_byte_files
 from buyerlens.sources.keyed_table import KeyedTable
-from buyerlens.sources.parquet import parquet_scan
+from buyerlens.sources.parquet import parquet_scan, parquet_sink
 from buyerlens.sources.scratch import scratch_folder, scratch_table
 from buyerlens.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from buyerlens.tables import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, PERSON, REVIEWS, TABLES, TableSpec
@@ -84,12 +84,12 @@ def full_refresh(spark: SparkSession, folder: str, output: str | None = None) ->
     return gold.inventory(warehouse, report).select("layer", "table_name", "row_count", "failed_tests")
 
 
-def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the delivered review files as text, bound by each file's own header."""
+def csv_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The records of the delivered review files as text, bound by each file's own header. Empty files are listed."""
     files = Exports(spark, folder).landing_files().where(F.col("source_table") == REVIEWS.name)
-    count, first, last = zero_byte_files(files).agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
-    if count:
-        log.warning("Review files with zero bytes: %d, with ids from %d to %d", count, first, last)
+    report = f"{output or scratch_folder(spark, 'scan')}/zero_byte_files"
+    if count := parquet_sink(zero_byte_files(files), report).count():
+        log.warning("%d review files have zero bytes; see %s", count, report)
     return read_records(files, list(REVIEWS.columns))
 
 

@@ -1,6 +1,7 @@
 """The ingest flow: from CSV exports through Bronze to audited Silver tables."""
 
 import logging
+import time
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -25,30 +26,36 @@ from buyerlens.tables import TABLE_KEYS
 Result = TypeVar("Result")
 log = logging.getLogger(__name__)
 
+# In seconds: long enough for a short outage of the storage to pass.
+RETRY_PAUSE = 120.0
 
-def retry_once(step: Callable[[], Result]) -> Result:
-    """Run a step that replaces its output, and run it again if it fails for any reason but bad data."""
+
+def retry_once(step: Callable[[], Result], pause: float = RETRY_PAUSE) -> Result:
+    """Run a step that replaces its output. If it fails for any reason but bad data, ``pause`` and run it again."""
     try:
         return step()
     except DataError:
         raise
     except Exception:
-        log.warning("A step failed and is tried once more", exc_info=True)
+        log.warning("A step failed and is tried once more in %g seconds", pause, exc_info=True)
+        time.sleep(pause)
         return step()
 
 
-def load_silver(warehouse: Warehouse, source: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def load_silver(
+    warehouse: Warehouse, source: str, layout: Layout = DEFAULT_LAYOUT, pause: float = RETRY_PAUSE
+) -> DataFrame:
     """Clean the CSV exports into Bronze, replace Silver with copies of Bronze, and return the key audit."""
-    retry_once(lambda: ingest(warehouse.spark, source, warehouse.path(BRONZE), layout=layout))
-    return replace_silver(warehouse, warehouse.promote)
+    retry_once(lambda: ingest(warehouse.spark, source, warehouse.path(BRONZE), layout=layout), pause)
+    return replace_silver(warehouse, warehouse.promote, pause)
 
 
-def replace_silver(warehouse: Warehouse, store: Callable[[str], DataFrame]) -> DataFrame:
+def replace_silver(warehouse: Warehouse, store: Callable[[str], DataFrame], pause: float = RETRY_PAUSE) -> DataFrame:
     """Have ``store`` replace each Silver table by name, audit what it stored, and release Silver if that passes."""
     files, status = Files(warehouse.spark), warehouse.path(SILVER_STATUS)
     files.write_note(status, LOADING)
-    stored = in_parallel(warehouse.spark, lambda name: retry_once(lambda: store(name)), TABLE_KEYS)
-    audit = retry_once(lambda: key_gate(dict(zip(TABLE_KEYS, stored)), TABLE_KEYS))
+    stored = in_parallel(warehouse.spark, lambda name: retry_once(lambda: store(name), pause), TABLE_KEYS)
+    audit = retry_once(lambda: key_gate(dict(zip(TABLE_KEYS, stored)), TABLE_KEYS), pause)
     files.write_note(status, AUDITED)
     return audit
 

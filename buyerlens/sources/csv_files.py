@@ -1,8 +1,8 @@
 """Headed CSV files whose quoted fields may hold commas, line breaks and doubled quotes."""
 
 import re
-from collections import defaultdict
 from collections.abc import Sequence
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,50 +19,48 @@ _VERBATIM = {"quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailing
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
+# With these settings every file is read by a task of its own, or its first terabyte is.
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 1 << 40,
+    "spark.sql.files.openCostInBytes": 1 << 40,
+    "spark.sql.files.minPartitionNum": 1,
+}
+
 
 def csv_scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a file, folder or glob as text columns, binding each file's columns by its own header.
 
-    Spark would apply one file's header to all of them and silently swap reordered columns, so a first
-    pass groups the files by header. A file with line breaks inside fields is read by one task;
+    Spark would apply one file's header to all of them and silently swap reordered columns, so the first
+    line of every file is read beforehand. A file with line breaks inside fields is read by one task;
     deliver large exports as many files, or turn ``multi_line`` off where no field spans lines.
     """
     check_source_files(spark, [path])
-    numbered = _opening_lines(spark, path).withColumn("line", F.monotonically_increasing_id())
-    first_lines = numbered.groupBy("file_path").agg(F.min_by("csv_text", "line").alias("csv_text"))
-    # One row per file, like the listing that Spark keeps for any scan.
-    layouts = defaultdict(list)
-    for file in split_files(first_lines).select("file_path", "header").toLocalIterator():
-        layouts[tuple(file.header)].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file.file_path)))
+    headers = _headers(spark, path)
+    layouts = sorted(headers.agg(F.collect_set("header")).first()[0])
     if not layouts:
         raise SourceFileError(f"no header in {path}")
-    return union_all(
-        spark.read.csv(files if len(layouts) > 1 else path, _text_schema(header, path), multiLine=multi_line, **DIALECT)
-        for header, files in sorted(layouts.items())
-    )
-
-
-def uniform_csv_scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """``csv_scan`` without its first pass, for files that all have the same header.
-
-    A file with another header fails the job that reads it, with an error that ``is_header_mismatch`` recognises.
-    """
-    first = split_files(_opening_lines(spark, path)).select("header").first()
-    if first is None:
-        raise SourceFileError(f"no header in {path}")
-    strict = spark.read.options(enforceSchema=False, ignoreCorruptFiles=False)
-    return strict.csv(path, _text_schema(first.header, path), multiLine=multi_line, **DIALECT)
 
+    def files_with(header: list[str]) -> str | list[str]:
+        if len(layouts) == 1:
+            return path
+        own = headers.where(F.col("header") == F.lit(header)).select("file_path")
+        return [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file)) for (file,) in own.toLocalIterator()]
 
-def is_header_mismatch(error: Exception) -> bool:
-    # Spark gives these failures no error class of their own.
-    return "CSV header" in str(error)
+    return union_all(
+        spark.read.csv(files_with(header), _text_schema(header, path), multiLine=multi_line, **DIALECT)
+        for header in layouts
+    )
 
 
-def _opening_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines, other than blank ones, of the first block of every file, in reading order."""
-    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-    return lines.where(F.btrim("value", F.lit(" \ufeff")) != "").selectExpr("value AS csv_text", "_metadata.file_path")
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` and ``header`` of every file that has a line other than blank ones."""
+    session = spark.newSession()
+    for name, value in _ONE_TASK_PER_FILE.items():
+        session.conf.set(name, value)
+    lines = session.read.text(path).where(F.btrim("value", F.lit(" \ufeff")) != "")
+    lines = lines.where("_metadata.file_block_start = 0").selectExpr("value AS csv_text", "_metadata.file_path")
+    # No DataFrame operator lets a task stop reading after its first row.
+    return split_files(session.createDataFrame(lines.rdd.mapPartitions(lambda rows: islice(rows, 1)), lines.schema))
 
 
 def _text_schema(header: Sequence[str], path: str) -> StructType:
@@ -82,11 +80,15 @@ def csv_sink(df: DataFrame, path: str) -> DataFrame:
 
 
 def check_source_files(spark: SparkSession, paths: list[str]) -> None:
-    """Fail if any of the paths is missing or holds no bytes, naming all of them."""
-    files = Files(spark)
-    sizes = {path: files.size(path) for path in paths}
-    faults = [
-        f"{path} {'is missing' if size is None else 'has zero bytes'}" for path, size in sizes.items() if not size
-    ]
+    """Fail if any of the paths has no file, or any file under them no bytes, naming all of them."""
+    files, faults = Files(spark), []
+    for path in paths:
+        is_missing = True
+        for file, size in files.data_files(path):
+            is_missing = False
+            if not size:
+                faults.append(f"{file} has zero bytes")
+        if is_missing:
+            faults.append(f"{path} is missing")
     if faults:
         raise SourceFileError("; ".join(faults))

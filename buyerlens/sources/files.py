@@ -1,5 +1,7 @@
 """File metadata on any file system that Spark can reach. No table data passes through here."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 # Spark writes this file into a folder after all of its data files are in place.
@@ -38,13 +40,28 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
-    def size(self, pattern: str) -> int | None:
-        """Bytes in the files and folders that match a path or glob; None if nothing matches."""
+    def data_files(self, pattern: str) -> Iterator[tuple[str, int]]:
+        """The path and bytes of each file in or under what a path or glob matches, without Spark's hidden ones."""
         system, location = self._locate(pattern)
-        matches = system.globStatus(location)
-        if not matches:
-            return None
-        return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+        listings = [system.globStatus(location) or []]
+        while listings:
+            for entry in listings.pop():
+                path = entry.getPath()
+                if path.getName().startswith(("_", ".")):
+                    continue
+                if entry.isDirectory():
+                    listings.append(system.listStatus(path))
+                else:
+                    yield path.toString(), entry.getLen()
+
+    def size(self, folder: str) -> int:
+        system, location = self._locate(folder)
+        return system.getContentSummary(location).getLength()
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Delete a folder that the caller itself created in this run."""
+        system, location = self._locate(folder)
+        system.delete(location, True)
 
     def make_folder(self, folder: str) -> None:
         system, location = self._locate(folder)

@@ -14,7 +14,7 @@ from buyerlens.errors import SourceFileError
 from buyerlens.plans import queries as plans
 from buyerlens.quality import queries as quality
 from buyerlens.session import settings
-from buyerlens.sources.csv_files import csv_scan, csv_sink, is_header_mismatch, uniform_csv_scan
+from buyerlens.sources.csv_files import csv_scan, csv_sink
 from buyerlens.sources.csv_text import LARGE_FILE_BYTES, read_records
 from buyerlens.streaming import queries as streaming
 from buyerlens.tables import ORDERS, REVIEWS, TABLES, TableSpec
@@ -57,6 +57,12 @@ def test_landing_files_are_read_by_their_own_headers(spark, folder):
     assert_same_rows(plans.csv_scan(spark, folder), expected)
 
 
+def test_zero_byte_files_are_listed(spark, folder, tmp_path):
+    plans.csv_scan(spark, folder, str(tmp_path))
+    expected = [(file["file_id"],) for file in landed(folder, REVIEWS) if not file["csv_text"]]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "zero_byte_files")).select("file_id"), expected)
+
+
 def test_layout_report(spark, folder):
     def layout(file: dict) -> tuple:
         header, expected = file["header"], list(SPECS[file["source_table"]].columns)
@@ -121,12 +127,11 @@ def test_the_records_of_a_large_file_are_spread_over_all_tasks(spark, spread_out
     assert rows(found) == [(0, "1", "the same\nrecord", 60_000, 5), (1, "2", None, 1, 1)]
 
 
-def test_another_header_fails_a_uniform_scan_even_if_the_session_skips_corrupt_files(spark, tmp_path):
+def test_another_header_is_heeded_even_if_the_session_skips_corrupt_files(spark, tmp_path):
     (tmp_path / "x.csv").write_text("a,b\n1,2\n")
     (tmp_path / "y.csv").write_text("b,a\n3,4\n")
-    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": True}), pytest.raises(Exception) as failure:
-        rows(uniform_csv_scan(spark, str(tmp_path)))
-    assert is_header_mismatch(failure.value)
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": True}):
+        assert rows(csv_scan(spark, str(tmp_path))) == [("1", "2"), ("4", "3")]
 
 
 def test_written_text_reads_back_unchanged(spark, tmp_path):
@@ -165,12 +170,11 @@ def test_files_of_one_folder_may_differ_in_their_columns(spark, tmp_path):
     assert_same_rows(csv_scan(spark, str(tmp_path)).select("a", "b", "c"), expected)
 
 
-@pytest.mark.parametrize("scan", [csv_scan, uniform_csv_scan])
-def test_a_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path, scan):
+def test_a_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path):
     records = [(str(number), f'a, "quoted" {number}') for number in range(2000)]
     (tmp_path / "x.csv").write_text(csv_text(["a", "b"], records))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        scanned = scan(spark, str(tmp_path / "x.csv"), multi_line=False)
+        scanned = csv_scan(spark, str(tmp_path / "x.csv"), multi_line=False)
         assert scanned.rdd.getNumPartitions() > 4
         assert_same_rows(scanned, records)
 

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from buyerlens.features.store import GENERATED_AT
 from buyerlens.plans import gold, incremental, queries, silver, upsert
 from buyerlens.plans.bronze import Layout, ingest
 from buyerlens.plans.publish import publish_if_valid
+from buyerlens.sources.files import Files
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from buyerlens.tables import CUSTOMERS, ORDER_UPDATES, PERSON, TABLE_KEYS
@@ -115,6 +117,28 @@ def test_all_missing_and_empty_files_are_named_before_anything_is_written(spark,
     assert not (tmp_path / "bronze").exists()
 
 
+@pytest.mark.parametrize("job", [silver.load_silver, gold.refresh])
+def test_one_empty_part_of_an_export_stops_the_load(spark, source, job):
+    Path(source, "orders_2.csv").touch()
+    Path(source, "customers_more.csv").mkdir()
+    for name in ("part-1.csv", "_SUCCESS", ".hidden"):
+        Path(source, "customers_more.csv", name).touch()
+    warehouse = Warehouse.at(spark)
+    with pytest.raises(SourceFileError, match="part-1.csv has zero bytes.*orders_2.csv has zero bytes") as failure:
+        job(warehouse, source, Layout("{table}*.csv"))
+    assert str(failure.value).count("zero bytes") == 2 and not Files(spark).exists(warehouse.path(BRONZE))
+
+
+def test_any_extra_column_passes_through_and_counts_are_logged(spark, tmp_path, caplog):
+    extras = ["col1", "_first", "_rows", "_raw_rows", "v0"]
+    records = [("c", "P", "1", "x", "sp", *extras)] * 2
+    (tmp_path / "customers.csv").write_text(shops.csv_text([*CUSTOMERS.columns, *extras], records))
+    with caplog.at_level("INFO", "buyerlens"):
+        ingest(spark, str(tmp_path), str(tmp_path / "bronze"), [CUSTOMERS])
+    assert rows(spark.read.parquet(str(tmp_path / "bronze" / "customers")).select(extras)) == [tuple(extras)]
+    assert caplog.text.count("customers: 2 raw rows, 1 clean, 1 dropped") == 1
+
+
 def test_a_bad_export_leaves_all_of_bronze_as_it_was(spark, source, tmp_path):
     bronze = tmp_path / "bronze"
     for file in Path(source).glob("*.csv"):
@@ -144,9 +168,11 @@ def test_a_refresh_that_stopped_in_the_silver_load_is_repaired_by_starting_again
         return promote(self, name)
 
     monkeypatch.setattr(Warehouse, "promote", flaky)
+    pauses = []
+    monkeypatch.setattr(silver, "time", SimpleNamespace(sleep=pauses.append))
     with pytest.raises(OSError):
-        gold.refresh(warehouse, source)
-    assert failures_left == [1]
+        gold.refresh(warehouse, source, pause=7)
+    assert failures_left == [1] and pauses == [7]
     with pytest.raises(IncompleteInputError):
         gold.build_gold(warehouse)
 
