@@ -61,8 +61,8 @@ def rfm_monthly_snapshots(purchases: DataFrame, only: Sequence[date] | None = No
 
 
 def write_snapshots(purchases: DataFrame, path: str, only: Sequence[date] | None = None) -> DataFrame:
-    """Store snapshots in the history table at ``path`` and return the whole table. Other months stay as they are."""
-    return replace_partitions(rfm_monthly_snapshots(purchases, only), path, "snapshot_date")
+    """Replace the history table at ``path``, or ``only`` some month ends of it, and return the whole table."""
+    return replace_partitions(rfm_monthly_snapshots(purchases, only), path, "snapshot_date", only)
 
 
 def segment_migration(snapshots: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Statistics, correlations and drift of the numeric features."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from buyerlens.features.store import NUMERIC_FEATURES
 from buyerlens.functions.money import total
 from buyerlens.operators.quantiles import exact_quantiles, ranked_histogram, value_at
-from buyerlens.sources.scratch import checkpoint
+from buyerlens.sources.scratch import checkpoint, scratch_table
+from buyerlens.sources.summaries import summary_table
 
 ALL_SEGMENTS = "all"
 DRIFT_FEATURES = ("recency_days", "frequency", "monetary")
@@ -24,7 +26,7 @@ def _stacked(df: DataFrame, keep: str, names: Sequence[str]) -> DataFrame:
 def feature_statistics(features: DataFrame, names: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Counts, mean, spread, extremes and exact median of each feature, per segment and for ``all``."""
     group = ["rfm_segment", "feature_name"]
-    persons = checkpoint(features.select("rfm_segment", *names))
+    persons = scratch_table(features.select("rfm_segment", *names))
     twice = persons.withColumn("rfm_segment", F.explode(F.array("rfm_segment", F.lit(ALL_SEGMENTS))))
     values = _stacked(twice, "rfm_segment", names)
     # Merging partial moments can leave a trace of variance in values that are all equal.
@@ -38,6 +40,9 @@ def feature_statistics(features: DataFrame, names: Sequence[str] = NUMERIC_FEATU
         F.max("value").alias("max_value"),
     )
     medians = exact_quantiles(values, group, "value", {"median_value": 0.5})
+    always = [(ALL_SEGMENTS, name) for name in names]
+    labels = summary_table(features.sparkSession, always, "rfm_segment string, feature_name string")
+    moments = labels.join(moments, group, "full").fillna(0, ["value_count", "null_count"])
     return moments.join(medians, group, "left").selectExpr("* EXCEPT (max_value)", "max_value")
 
 
@@ -48,12 +53,11 @@ def feature_correlations(features: DataFrame, names: Sequence[str] = NUMERIC_FEA
     sends one row per column pair.
     """
     names = sorted(names)
-    labels, last = F.lit(names), len(names) - 1
     a, b = F.col("a"), F.col("b")
     both_known = a.isNotNull() & b.isNotNull()
     pairs = (
         features.select(F.array(*names).cast("array<double>").alias("values"))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(last - 1))))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(len(names) - 2))))
         .select("first", F.get("values", F.col("first")).alias("a"), F.posexplode("values").alias("second", "b"))
         .where("first < second")
         .withColumns({"a": F.when(both_known, a), "b": F.when(both_known, b)})
@@ -63,12 +67,10 @@ def feature_correlations(features: DataFrame, names: Sequence[str] = NUMERIC_FEA
     correlations = pairs.groupBy("first", "second").agg(
         F.count(a).alias("pair_count"), F.when(both_vary, pearson).alias("correlation")
     )
-    return correlations.select(
-        labels[F.col("first")].alias("feature_a"),
-        labels[F.col("second")].alias("feature_b"),
-        "pair_count",
-        "correlation",
-    )
+    every_pair = [(*first, *second) for first, second in combinations(enumerate(names), 2)]
+    schema = "first int, feature_a string, second int, feature_b string"
+    labelled = summary_table(features.sparkSession, every_pair, schema).join(correlations, ["first", "second"], "left")
+    return labelled.drop("first", "second").fillna(0, "pair_count")
 
 
 def feature_drift(snapshots: DataFrame, names: Sequence[str] = DRIFT_FEATURES, bins: int = 10) -> DataFrame:

@@ -1,5 +1,7 @@
 """Parquet folders."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from buyerlens.errors import IncompleteInputError
@@ -20,10 +22,16 @@ def parquet_sink(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition: str) -> DataFrame:
-    """Replace only those partitions of a folder that occur in ``df``, and return the whole folder."""
-    writer = parquet_writer(df.hint("rebalance", partition)).partitionBy(partition)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+def replace_partitions(df: DataFrame, path: str, partition: str, only: Collection | None = None) -> DataFrame:
+    """Replace a partitioned folder with ``df``, or ``only`` its partitions of some values, and return all of it.
+
+    A partition that is to be replaced ends up empty if ``df`` has no row for it.
+    """
+    files = Files(df.sparkSession)
+    for folder in filter(files.exists, [f"{path}/{partition}={value}" for value in only or ()]):
+        parquet_sink(df.drop(partition).limit(0), folder)
+    writer = parquet_writer(df.hint("rebalance", partition)).partitionBy(partition).mode("overwrite")
+    writer.option("partitionOverwriteMode", "static" if only is None else "dynamic").save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
 
 

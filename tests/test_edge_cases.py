@@ -31,6 +31,11 @@ def test_every_column_of_an_empty_export_is_still_profiled(spark, empty_shop):
     assert [row[2:] for row in profile] == [(0, 0, 0, 0, 0, None)] * 32
 
 
+@pytest.mark.parametrize(("name", "count"), [("feature_statistics", 18), ("feature_correlations", 153)])
+def test_every_feature_is_still_reported_without_any_order(spark, empty_shop, name, count):
+    assert [row[2] for row in rows(QUERIES[name](spark, empty_shop))] == [0] * count
+
+
 def test_an_empty_export_is_not_stored(spark, empty_shop, tmp_path):
     with pytest.raises(KeyCheckError):
         QUERIES["ingest_orders"](spark, empty_shop, str(tmp_path))

@@ -86,3 +86,13 @@ def test_rerunning_one_month_replaces_only_that_snapshot(spark, small_shop, tmp_
     assert len(after) == len(before)
     assert [row for row in after if row[0] != march] == [row for row in before if row[0] != march]
     assert [row[4] for row in after if row[:2] == (march, "A")] == [1150]
+
+
+@pytest.mark.parametrize("only", [None, [date(2018, 4, 30)]])
+def test_a_rerun_removes_a_month_that_lost_its_last_purchase(spark, small_shop, tmp_path, only):
+    history, april = str(tmp_path / "history"), date(2018, 4, 30)
+    months = {row[0] for row in rows(queries.rfm_monthly_snapshots(spark, small_shop, history))}
+    corrected = shops.small_shop()
+    corrected["orders"] = [order for order in corrected["orders"] if order[0] != "o8"]
+    after = queries.rfm_monthly_snapshots(spark, shops.write_exports(tmp_path / "new", corrected), history, only)
+    assert april in months and {row[0] for row in rows(after)} == months - {april}
