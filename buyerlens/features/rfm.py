@@ -11,7 +11,7 @@ from buyerlens.functions.dates import calendar_days
 from buyerlens.functions.money import Amount, amount_columns
 from buyerlens.operators.joins import attach_figures
 from buyerlens.operators.ranking import with_approximate_ntiles, with_ntiles
-from buyerlens.sources.scratch import checkpoint
+from buyerlens.sources.scratch import checkpoint, scratch_table
 from buyerlens.tables import PERSON, PURCHASED_AT
 
 SCORE_BUCKETS = 4
@@ -129,7 +129,8 @@ def rfm_segment(
 
 def score_persons(measures: DataFrame) -> DataFrame:
     """Add recency, the three scores and the segment to a table that has the RFM measures of all persons."""
-    measures = checkpoint(measures)
+    # The passes that find the quartiles need three columns of what may be a wide table.
+    measures = scratch_table(measures)
     scored = attach_reference_time(quantile_scores(measures), reference_time(measures, "last_order_ts"))
     return rfm_segment(frequency_score(recency_days(scored))).drop("ref_ts")
 

@@ -103,7 +103,26 @@ def merge_feature_sets(basket: DataFrame, payment: DataFrame) -> DataFrame:
 
 
 def customer_basket_payment_features(stg: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """The basket and payment features of each person with an item or a payment in a valid order."""
-    paid_orders = attach_payments(stg, payment_totals(payments))
-    payment = paid_orders.groupBy(PERSON).agg(*named(installment_aggregates() | share_aggregates()))
-    return merge_feature_sets(basket_features(attach_baskets(stg, order_basket(items))), payment)
+    """The basket and payment features of each person with an item or a payment in a valid order.
+
+    As with ``merge_feature_sets``, orders without a person give one row for their baskets and one for their payments.
+    """
+    baskets, paid = order_basket(items), payment_totals(payments)
+    totals = stg.select("order_id", PERSON).join(baskets.join(paid, "order_id", "full"), "order_id")
+    flags = {"has_items": F.count("items_in_order") > 0, "has_payments": F.count("payment_count") > 0}
+    features = basket_aggregates() | installment_aggregates() | share_aggregates()
+    return spending_rows(totals.groupBy(PERSON).agg(*named(flags | features)))
+
+
+def spending_rows(persons: DataFrame) -> DataFrame:
+    """What ``merge_feature_sets`` gives, without a join, from persons flagged ``has_items`` and ``has_payments``."""
+    items, payments, neither = F.col("has_items"), F.col("has_payments"), F.lit(False)
+
+    def sides(basket: Column, payment: Column) -> Column:
+        return F.struct(basket.alias("_basket"), payment.alias("_payment"))
+
+    apart, together = F.array(sides(items, neither), sides(neither, payments)), F.array(sides(items, payments))
+    rows = persons.select("*", F.inline(F.when(F.isnull(PERSON), apart).otherwise(together)))
+    side_of = dict.fromkeys(BASKET_FEATURES, "_basket") | dict.fromkeys(PAYMENT_FEATURES, "_payment")
+    shown = [f"if({side}, {name}, NULL) AS {name}" for name, side in side_of.items() if name in persons.columns]
+    return rows.where("_basket OR _payment").selectExpr(PERSON, *shown)

@@ -11,7 +11,7 @@ from buyerlens.features import reviews, rfm, spending
 from buyerlens.features.staging import stg_orders
 from buyerlens.functions.columns import named
 from buyerlens.functions.money import Amount, amount_columns, amounts_as_doubles, ratio
-from buyerlens.sources.scratch import checkpoint
+from buyerlens.sources.scratch import scratch_table
 from buyerlens.tables import ADDRESS, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PERSON, PURCHASED_AT, REVIEWS, STATE
 
 Tables = Mapping[str, DataFrame]
@@ -95,7 +95,7 @@ def finish_features(persons: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS
     if set(columns) & set(rfm.SCORES):
         persons = rfm.score_persons(persons)
     elif "recency_days" in columns:
-        persons = rfm.with_recency(checkpoint(persons))
+        persons = rfm.with_recency(scratch_table(persons))
     return select_features(persons, columns)
 
 
@@ -128,16 +128,11 @@ def feature_marts(scored_persons: DataFrame) -> dict[str, DataFrame]:
 
     Features that the caller has dropped are missing from the marts too.
     """
-
-    def topic(flag: str, features: Sequence[str]) -> DataFrame:
-        return scored_persons.where(flag).select(PERSON, *[name for name in features if name in scored_persons.columns])
-
+    reviewed = [name for name in reviews.REVIEW_FEATURES if name in scored_persons.columns]
     return {
         "customer_rfm": scored_persons.select(*rfm.RFM_COLUMNS),
-        "customer_review_features": topic("has_reviews", reviews.REVIEW_FEATURES),
-        "customer_basket_payment_features": spending.merge_feature_sets(
-            topic("has_items", spending.BASKET_FEATURES), topic("has_payments", spending.PAYMENT_FEATURES)
-        ),
+        "customer_review_features": scored_persons.where("has_reviews").select(PERSON, *reviewed),
+        "customer_basket_payment_features": spending.spending_rows(scored_persons),
     }
 
 

@@ -11,7 +11,19 @@ from buyerlens.operators.joins import union_all
 from buyerlens.quality import checks, deliveries, keys, orders, profiles
 from buyerlens.quality.declared import ALL_CHECKS, GOLD_CHECKS, NON_NEGATIVE, SILVER_CHECKS
 from buyerlens.session import in_parallel
-from buyerlens.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PERSON, REVIEWS, TABLE_KEYS, TABLES, TableSpec
+from buyerlens.sources.scratch import checkpoint
+from buyerlens.tables import (
+    CUSTOMERS,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PERSON,
+    PURCHASED_AT,
+    REVIEWS,
+    TABLE_KEYS,
+    TABLES,
+    TableSpec,
+)
 
 _SPECS = {spec.name: spec for spec in TABLES}
 
@@ -81,14 +93,18 @@ def check_rule(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The failures of all 25 declared data tests on the clean tables and the feature tables."""
     exports = Exports(spark, folder)
-    clean = exports.feature_inputs()
-    # No test reads the review texts or most of the features, so they are left out and never computed.
+    # No test reads item details, review texts or most of the features, so they are never read or computed.
+    needed = {ORDERS.name: [PURCHASED_AT], ITEMS.name: ["order_id"], REVIEWS.name: ["review_score"]}
+
+    def stored(spec: TableSpec) -> DataFrame:
+        return checkpoint(exports.clean(spec, *needed.get(spec.name, []))).to(spec.schema)
+
+    clean = dict(zip(TABLE_KEYS, in_parallel(spark, stored, TABLES)))
     tested = {check.column for check in GOLD_CHECKS} | {*rfm.MEASURES, *store.PRESENCE_FLAGS}
     persons = store.own_features(clean)
     persons = rfm.score_persons(persons.select([name for name in persons.columns if name in tested]))
     gold = store.feature_marts(persons) | {"customer_360": store.select_features(persons, persons.columns)}
-    silver = clean | {REVIEWS.name: exports.clean(REVIEWS, "review_score")}
-    return checks.quality_report(silver | gold, ALL_CHECKS)
+    return checks.quality_report(clean | gold, ALL_CHECKS)
 
 
 def key_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.exports import Exports
-from buyerlens.features import rfm, store
+from buyerlens.features import rfm, spending, store
+from buyerlens.operators import ranking
 from buyerlens.operators.dedup import dedup_by_key
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.running import sum_before, with_running
+from buyerlens.quality import queries as quality
 from buyerlens.quality.keys import key_audit
 from buyerlens.reports import dashboard
 from buyerlens.reports import queries as reports
 from buyerlens.session import settings
-from buyerlens.tables import ITEMS, PERSON, TABLE_KEYS
+from buyerlens.sources.summaries import settled
+from buyerlens.tables import ITEMS, PAYMENTS, PERSON, TABLE_KEYS
 
 
 def final_plan(df: DataFrame) -> str:
@@ -56,6 +59,23 @@ def test_scoring_moves_no_person_row_to_a_single_task(exports):
     assert all("partial_" in below for below in re.findall(r"Exchange SinglePartition.*\n(.*)", plan))
 
 
+def test_the_scoring_passes_read_at_most_three_columns(exports, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ranking, "settled", lambda df: plans.append(final_plan(df)) or settled(df))
+    rfm.score_persons(store.own_features(exports.feature_inputs()))
+    assert [columns.count(":") for columns in re.findall(r"ReadSchema: struct<(.*)>", "\n".join(plans))] == [2, 3]
+
+
+def test_the_data_tests_do_not_clean_the_exports_a_second_time(spark, exports):
+    assert "raw_" not in final_plan(quality.quality_report(spark, exports.folder))
+
+
+def test_basket_and_payment_features_share_one_shuffle_by_person(exports):
+    inputs = exports.valid_orders(), exports.clean(ITEMS), exports.clean(PAYMENTS)
+    plan = final_plan(spending.customer_basket_payment_features(*inputs))
+    assert plan.count(f"Exchange hashpartitioning({PERSON}") == 1
+
+
 def test_a_report_reads_only_the_tables_and_columns_it_needs(spark, exports):
     plan = final_plan(reports.revenue_by_state(spark, exports.folder))
     assert plan.count("FileScan") == 3 and "order_approved_at" not in plan
