@@ -1,32 +1,45 @@
 """Baskets, and the links between products that share one.
 
-Listing the pairs of a basket takes the square of its size, and one bulk order can hold a large part
-of the catalogue. The largest baskets are therefore never paired up. Each becomes one bit in a
-``bulk`` mask that its products carry, and ``bit_count(mask_a & mask_b)`` is exactly the number of
-those baskets that two products share.
+Listing the pairs of a basket takes the square of its size, and a bulk order can hold a large part of
+the catalogue. A set of products that t baskets share is still found if each product ignores its t - 1
+largest baskets, because none of them ignores the smallest of those t. So large baskets are set aside
+while candidates are sought, and only probed for the candidates afterwards.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.money import total
 from buyerlens.operators.joins import lookup_join
-from buyerlens.sources.scratch import checkpoint
+from buyerlens.operators.ranking import top_per_group
+from buyerlens.sources.scratch import scratch_table
 
-# At most this many baskets become bits, so there are at most 2^12 different masks.
-BULK_BASKETS = 12
+# Up to this size, listing a basket's pairs is cheaper than setting it aside.
+SMALL_BASKET = 64
 
 # A product is paired with about this many others of its basket in one task.
 BLOCK_SIZE = 256
 
 
 class Baskets(NamedTuple):
-    """``products``: product_id, baskets, bulk. ``members``: order_id, product_id, bulk, for the other baskets."""
+    """Rows of order_id and product_id: the ``members`` to pair up, those set ``aside``, and all of ``large`` baskets."""
 
-    products: DataFrame
     members: DataFrame
+    aside: DataFrame
+    large: DataFrame
+
+    def frequent(self, occurrences: DataFrame, min_baskets: int) -> DataFrame:
+        """The sets of ``products`` that reach ``min_baskets``, with ``basket_count``, from their rows among members."""
+        counts = occurrences.groupBy("products").agg(F.count("*").alias("basket_count"))
+        if not self.aside.isEmpty():
+            counts, product = scratch_table(counts), F.explode("products").alias("product_id")
+            skipped = counts.select("products", product).join(self.aside, "product_id").drop("product_id").distinct()
+            found = skipped.select("*", product).join(self.large, ["order_id", "product_id"])
+            whole = found.groupBy("products", "order_id").count().where(F.col("count") == F.size("products"))
+            counts = counts.union(whole.select("products", F.lit(1))).groupBy("products")
+            counts = counts.agg(F.sum("basket_count").alias("basket_count"))
+        return scratch_table(counts.where(F.col("basket_count") >= min_baskets))
 
 
 def basket_contents(stg: DataFrame, items: DataFrame) -> DataFrame:
@@ -35,46 +48,34 @@ def basket_contents(stg: DataFrame, items: DataFrame) -> DataFrame:
     return lookup_join(contents, stg.select("order_id"), "order_id", "left_semi")
 
 
-def set_bulk_aside(contents: DataFrame, min_baskets: int = 1, bulk_baskets: int = BULK_BASKETS) -> Baskets:
-    """Turn the largest baskets into bits, and drop the products found in fewer than ``min_baskets`` baskets."""
-    largest = contents.groupBy("order_id").count().orderBy(F.desc("count"), "order_id").limit(bulk_baskets)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.row_number().over(Window.orderBy("order_id")) - 1)
-    marked = contents.join(F.broadcast(checkpoint(largest.select("order_id", bit.alias("bit")))), "order_id", "left")
-    products = checkpoint(
-        marked.groupBy("product_id")
-        .agg(F.count("*").alias("baskets"), total("bit").alias("bulk"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    members = marked.where(F.isnull("bit")).join(products, "product_id").select("order_id", "product_id", "bulk")
-    return Baskets(products, checkpoint(members))
+def frequent_products(contents: DataFrame, min_baskets: int) -> DataFrame:
+    """The products found in at least so many ``baskets``."""
+    counts = contents.groupBy("product_id").agg(F.count("*").alias("baskets"))
+    return scratch_table(counts.where(F.col("baskets") >= min_baskets))
 
 
-def shared_bulk() -> Column:
-    """The number of bulk baskets that hold both the product with ``bulk_a`` and the one with ``bulk_b``."""
-    return F.bit_count(F.col("bulk_a").bitwiseAND(F.col("bulk_b")))
+def set_largest_aside(contents: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET) -> Baskets:
+    """Take from each product its largest baskets, one fewer than ``min_baskets``, unless they are small."""
+    member = ["order_id", "product_id"]
+    sizes = contents.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > small_basket)
+    large = scratch_table(lookup_join(contents, sizes, "order_id"))
+    largest = top_per_group(large, ["product_id"], [F.desc("size"), F.asc("order_id")], min_baskets - 1, "rank")
+    aside = scratch_table(largest.select(member))
+    return Baskets(scratch_table(contents.join(aside, member, "left_anti")), aside, large.select(member))
 
 
 def joint_purchases(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """One row per ordinary basket and two products in it, ``product_a`` sorting first, with their masks.
+    """One row per basket and two products in it, ``product_a`` sorting first.
 
-    A basket that is still large is cut into blocks, so that its pairs are made by many tasks.
+    A large basket is cut into blocks, so that its pairs are made by many tasks.
     """
     blocks = members.groupBy("order_id").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
     sized = lookup_join(members, blocks, "order_id", "left").fillna(1, "blocks")
 
     def side(suffix: str, block: Column) -> DataFrame:
-        names = {"product_id": f"product_{suffix}", "bulk": f"bulk_{suffix}"}
-        return sized.select("order_id", block.alias("block"), *names).withColumnsRenamed(names)
+        return sized.select("order_id", block.alias("block"), F.col("product_id").alias(f"product_{suffix}"))
 
     in_one_block = side("a", F.pmod(F.xxhash64("product_id"), "blocks"))
     in_every_block = side("b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = in_one_block.join(in_every_block.hint("merge"), ["order_id", "block"])
     return pairs.where(F.col("product_a") < F.col("product_b")).drop("block")
-
-
-def overlapping_masks(products: DataFrame) -> DataFrame:
-    """Each ``bulk_a`` and ``bulk_b`` that share a basket, with ``products_b``, the products with the second mask."""
-    masks = products.where("bulk <> 0").groupBy("bulk").agg(F.count("*").alias("products"))
-    bits = masks.withColumn("bit", F.explode(F.expr("filter(sequence(0, 62), place -> getbit(bulk, place) = 1)")))
-    first, second = (bits.toDF(f"bulk_{suffix}", f"products_{suffix}", "bit") for suffix in "ab")
-    return first.join(second, "bit").select("bulk_a", "bulk_b", "products_b").distinct()

@@ -7,26 +7,20 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.money import ratio
 from buyerlens.operators.joins import overall, union_all
-from buyerlens.products.baskets import BULK_BASKETS, joint_purchases, overlapping_masks, set_bulk_aside, shared_bulk
+from buyerlens.products.baskets import SMALL_BASKET, Baskets, frequent_products, joint_purchases, set_largest_aside
 from buyerlens.sources.scratch import checkpoint, scratch_table
 
 
-def products_bought_together(contents: DataFrame, min_baskets: int = 3, bulk_baskets: int = BULK_BASKETS) -> DataFrame:
+def products_bought_together(contents: DataFrame, min_baskets: int = 3, small_basket: int = SMALL_BASKET) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with confidence both ways and lift."""
     contents = checkpoint(contents)
-    products, members = set_bulk_aside(contents, min_baskets, bulk_baskets)
-    first, second = (products.toDF(f"product_{suffix}", f"baskets_{suffix}", f"bulk_{suffix}") for suffix in "ab")
+    products = frequent_products(contents, min_baskets)
+    baskets = set_largest_aside(contents.join(products, "product_id", "left_semi"), min_baskets, small_basket)
+    pairs = baskets.frequent(_pairs(baskets), min_baskets)
+    pairs = pairs.selectExpr("products[0] AS product_a", "products[1] AS product_b", "basket_count")
 
-    pair = ["product_a", "product_b", "bulk_a", "bulk_b"]
-    # Bulk baskets alone can make a pair frequent. Those pairs are listed from their masks, and each is a result.
-    frequent_masks = overlapping_masks(products).where(shared_bulk() >= min_baskets)
-    by_bulk = frequent_masks.join(first, "bulk_a").join(second, "bulk_b")
-    sightings = union_all(
-        [joint_purchases(members).select(*pair, "order_id"), by_bulk.where("product_a < product_b").select(pair)]
-    )
-    counts = sightings.groupBy(pair).agg((F.count("order_id") + shared_bulk()).alias("basket_count"))
-
-    frequent = counts.where(F.col("basket_count") >= min_baskets).join(first, "product_a").join(second, "product_b")
+    first, second = (products.toDF(f"product_{suffix}", f"baskets_{suffix}") for suffix in "ab")
+    frequent = pairs.join(first, "product_a").join(second, "product_b")
     confidence = ratio("basket_count", "baskets_a")
     return frequent.select(
         "product_a",
@@ -38,40 +32,39 @@ def products_bought_together(contents: DataFrame, min_baskets: int = 3, bulk_bas
     )
 
 
-def frequent_product_sets(contents: DataFrame, one_in: int = 5000, min_baskets: int = 5) -> DataFrame:
+def frequent_product_sets(
+    contents: DataFrame, one_in: int = 5000, min_baskets: int = 5, small_basket: int = SMALL_BASKET
+) -> DataFrame:
     """All sets of two or more products found in one of ``one_in`` baskets, and in ``min_baskets`` at least.
 
     Sets grow by one product per level. Only the occurrences of frequent sets are extended, and only
     along frequent pairs of the same basket, so the work follows the size of the result.
     """
     contents = checkpoint(contents)
-    baskets = contents.select("order_id").distinct().count()
-    threshold = max(min_baskets, math.ceil(baskets / one_in))
-    # With fewer bulk baskets than the threshold, every frequent set also occurs in an ordinary basket.
-    members = set_bulk_aside(contents, threshold, min(BULK_BASKETS, threshold - 1)).members
+    all_baskets = contents.select("order_id").distinct().count()
+    threshold = max(min_baskets, math.ceil(all_baskets / one_in))
+    products = frequent_products(contents, threshold)
+    baskets = set_largest_aside(contents.join(products, "product_id", "left_semi"), threshold, small_basket)
 
-    pairs = joint_purchases(members).selectExpr(
-        "order_id", "array(product_a, product_b) AS products", "bulk_a & bulk_b AS bulk"
-    )
-    sets, occurrences = _keep_frequent(pairs, threshold)
-    steps = occurrences.selectExpr("order_id", "products[0] AS last", "products[1] AS next", "bulk AS step_bulk")
+    def keep_frequent(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        frequent = baskets.frequent(candidates, threshold)
+        return frequent, scratch_table(candidates.join(frequent, "products", "left_semi"))
+
+    sets, occurrences = keep_frequent(_pairs(baskets))
+    steps = occurrences.selectExpr("order_id", "products[0] AS last", "products[1] AS next")
     levels = [sets]
     while not sets.isEmpty():
         extended = occurrences.withColumn("last", F.element_at("products", -1)).join(steps, ["order_id", "last"])
-        longer = extended.selectExpr("order_id", "array_append(products, next) AS products", "bulk & step_bulk AS bulk")
-        sets, occurrences = _keep_frequent(longer, threshold)
+        sets, occurrences = keep_frequent(extended.selectExpr("order_id", "array_append(products, next) AS products"))
         levels.append(sets)
 
     return union_all(levels).select(
         "products",
         F.size("products").cast("long").alias("set_size"),
         "basket_count",
-        ratio("basket_count", F.lit(baskets)).alias("support"),
+        ratio("basket_count", F.lit(all_baskets)).alias("support"),
     )
 
 
-def _keep_frequent(occurrences: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
-    """The sets that reach the threshold, and their occurrences."""
-    counts = occurrences.groupBy("products", "bulk").agg((F.count("*") + F.bit_count("bulk")).alias("basket_count"))
-    sets = scratch_table(counts.where(F.col("basket_count") >= threshold).drop("bulk"))
-    return sets, scratch_table(occurrences.join(sets, "products", "left_semi"))
+def _pairs(baskets: Baskets) -> DataFrame:
+    return joint_purchases(baskets.members).selectExpr("order_id", "array(product_a, product_b) AS products")

@@ -4,26 +4,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.operators.joins import lookup_join, union_all
-from buyerlens.products.baskets import BULK_BASKETS, joint_purchases, overlapping_masks, set_bulk_aside, shared_bulk
-from buyerlens.sources.scratch import scratch_table
+from buyerlens.products.baskets import joint_purchases
+from buyerlens.sources.scratch import bucketed_table, scratch_table
 
+# The baskets of one tier differ in size by less than this factor.
+TIER_RATIO = 64
 
-def partner_counts(contents: DataFrame, bulk_baskets: int = BULK_BASKETS) -> DataFrame:
-    """Per product that shares a basket: the number of distinct products it shares one with."""
-    products, members = set_bulk_aside(contents, bulk_baskets=bulk_baskets)
-    reach = (
-        overlapping_masks(products)
-        .groupBy(F.col("bulk_a").alias("bulk"))
-        .agg((F.sum("products_b") - 1).alias("partners"))
-    )
-    in_bulk = lookup_join(products, reach, "bulk").select("product_id", "partners")
+# The rows of a bestseller are spread over several buckets, about this many to each.
+ROWS_PER_COPY = 100_000
 
-    links = joint_purchases(members).where(shared_bulk() == 0).select("product_a", "product_b").distinct()
-    elsewhere = links.select(
-        F.explode(F.array("product_a", "product_b")).alias("product_id"), F.lit(1).alias("partners")
-    )
-    counts = union_all([in_bulk, elsewhere]).groupBy("product_id").agg(F.sum("partners").alias("partner_count"))
-    return counts.where("partner_count > 0")
+
+def partner_counts(contents: DataFrame, tier_ratio: int = TIER_RATIO) -> DataFrame:
+    """Per product that shares a basket: the number of distinct products it shares one with.
+
+    Baskets are taken in tiers of size, the largest first. Products that lie in the same baskets so far form a group,
+    known by a 128-bit hash of these, and only groups are paired up. A bulk order has few groups, however many products.
+    Each tier adds the groups that one of its baskets links and no earlier tier did.
+    """
+    sizes = contents.groupBy("order_id").count().where("count > 1")
+    tiered = sizes.select("order_id", F.floor(F.log(float(tier_ratio), "count")).alias("tier"))
+    members = scratch_table(lookup_join(contents, tiered, "order_id"))
+    tiers = sorted(members.agg(F.collect_set("tier")).first()[0], reverse=True) or [0]
+    hashes = [
+        F.bit_xor(F.when(F.col("tier") == tier, F.xxhash64(F.lit(half), "order_id")).otherwise(0))
+        for tier in tiers
+        for half in (0, 1)
+    ]
+    products = scratch_table(members.groupBy("product_id").agg(F.array(*hashes).alias("hashes")))
+
+    links: list[DataFrame] = []
+    reached = []
+    for tier in tiers:
+        grouped = products.select("product_id", F.slice("hashes", 1, 2 * len(links) + 2).alias("group"))
+        links.append(scratch_table(_new_links(members.where(F.col("tier") == tier).join(grouped, "product_id"), links)))
+        group_sizes = grouped.groupBy(F.col("group").alias("other")).count()
+        reach = lookup_join(links[-1], group_sizes, "other").groupBy("group").agg(F.sum("count").alias("products"))
+        reached.append(lookup_join(grouped, reach, "group").select("product_id", "products"))
+    # Each product has reached itself once.
+    return union_all(reached).groupBy("product_id").agg((F.sum("products") - 1).alias("partner_count"))
+
+
+def _new_links(members: DataFrame, earlier: list[DataFrame]) -> DataFrame:
+    """Each ``group`` and ``other`` group, itself included, that share one of these baskets and no earlier one."""
+    groups = scratch_table(members.select("order_id", F.col("group").alias("product_id")).distinct())
+    both_ways = "stack(2, product_a, product_b, product_b, product_a) AS (group, other)"
+    pairs = joint_purchases(groups).drop("order_id").distinct().selectExpr(both_ways)
+    links = pairs.union(groups.select("product_id").distinct().select("product_id", "product_id"))
+    for depth, known in enumerate(earlier, 1):
+        coarse = {f"coarse_{name}": F.slice(name, 1, 2 * depth) for name in ("group", "other")}
+        links = links.withColumns(coarse).join(known.toDF(*coarse), list(coarse), "left_anti").select("group", "other")
+    return links
 
 
 def page_rank(contents: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -38,13 +68,14 @@ def page_rank(contents: DataFrame, iterations: int = 20, damping: float = 0.85)
 
     scores = products.withColumn("score", F.lit(even_share))
     for _ in range(iterations):
-        offers = members.join(scores.selectExpr("product", "score / weight AS offer"), "product")
+        copies = scores.selectExpr("product", "explode(sequence(0, last_copy)) AS copy", "score / weight AS offer")
+        offers = members.join(copies, ["product", "copy"])
         pots = offers.groupBy("basket").agg(F.sum("offer").alias("pot"))
-        received = F.sum(F.col("pot") - F.col("offer"))
+        score = (1 - damping) * even_share + damping * F.sum(F.col("pot") - F.col("offer"))
         scores = scratch_table(
             lookup_join(offers, pots, "basket")
             .groupBy("product")
-            .agg(F.sum("others").alias("weight"), ((1 - damping) * even_share + damping * received).alias("score"))
+            .agg(F.sum("others").alias("weight"), F.max("copy").alias("last_copy"), score.alias("score"))
         )
     return products.join(scores, "product").select("product_id", "score")
 
@@ -54,14 +85,18 @@ def _numbered(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns the members (``basket``, ``product`` and the count of ``others`` in that basket) and the
     products (``product_id``, ``product`` and total link ``weight``), without baskets of one product.
+    The members are stored in buckets by product and ``copy``, so that scores can join them in place.
     """
     number = F.monotonically_increasing_id()
     baskets = contents.groupBy("order_id").agg((F.count("*") - 1).alias("others")).where("others > 0")
     linked = contents.join(scratch_table(baskets.withColumn("basket", number)), "order_id")
     linked = scratch_table(linked.drop("order_id"))
-    products = linked.groupBy("product_id").agg(F.sum("others").alias("weight"))
+    last_copy = F.floor(F.count("*") / ROWS_PER_COPY).alias("last_copy")
+    products = linked.groupBy("product_id").agg(F.sum("others").alias("weight"), last_copy)
     products = scratch_table(products.withColumn("product", number))
-    return scratch_table(linked.join(products, "product_id").select("basket", "product", "others")), products
+    copy = F.pmod(F.xxhash64("basket"), F.col("last_copy") + 1).alias("copy")
+    members = linked.join(products, "product_id").select("basket", "product", "others", copy)
+    return bucketed_table(members, ["product", "copy"], linked.rdd.getNumPartitions() or 1), products
 
 
 def product_rank(contents: DataFrame) -> DataFrame:

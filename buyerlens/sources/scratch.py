@@ -38,11 +38,12 @@ def scratch_table(df: DataFrame) -> DataFrame:
     return parquet_sink(df, f"{scratch_folder(df.sparkSession, 'table')}/rows")
 
 
-def bucketed_table(df: DataFrame, key: str, buckets: int) -> DataFrame:
+def bucketed_table(df: DataFrame, key: str | list[str], buckets: int) -> DataFrame:
     """A scratch table that later steps join and group by ``key`` without shuffling it again."""
     spark, name = df.sparkSession, f"scratch_{uuid.uuid4().hex}"
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = parquet_writer(df.repartition(buckets, key)).bucketBy(buckets, key)
+    key = [key] if isinstance(key, str) else key
+    writer = parquet_writer(df.repartition(buckets, *key)).bucketBy(buckets, key)
     writer.saveAsTable(name, path=f"{scratch_folder(spark, 'buckets')}/rows")
     table = spark.table(name)
     # The DataFrame keeps the layout, and an external table leaves its files in place.

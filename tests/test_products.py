@@ -1,4 +1,4 @@
-"""Basket analysis against listing every subset, whichever baskets are treated as bulk."""
+"""Basket analysis against listing every subset, whichever baskets are set aside."""
 
 import random
 from collections import Counter
@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from buyerlens.products.baskets import joint_purchases, set_bulk_aside
+from buyerlens.products import centrality
+from buyerlens.products.baskets import joint_purchases, set_largest_aside
 from buyerlens.products.bundles import frequent_product_sets, products_bought_together
 from buyerlens.products.centrality import page_rank, partner_counts
 from tests.support import assert_same_rows, rows, table
@@ -25,26 +26,25 @@ def contents(spark):
     return table(spark, "order_id string, product_id string", records)
 
 
-@pytest.mark.parametrize("bulk_baskets", [0, 3, 60])
-def test_pairs_and_partners_are_the_same_for_any_number_of_bulk_baskets(contents, bulk_baskets):
-    pairs = products_bought_together(contents, 6, bulk_baskets).select("product_a", "product_b", "basket_count")
+@pytest.mark.parametrize("size", [2, 4, 64])
+def test_pairs_and_partners_are_the_same_whichever_baskets_count_as_large(contents, size):
+    pairs = products_bought_together(contents, 6, size - 1).select("product_a", "product_b", "basket_count")
     assert_same_rows(pairs, [(*pair, count) for pair, count in PAIRS.items() if count >= 6])
-    assert_same_rows(
-        partner_counts(contents, bulk_baskets), Counter(product for pair in PAIRS for product in pair).items()
-    )
+    assert_same_rows(partner_counts(contents, size), Counter(product for pair in PAIRS for product in pair).items())
 
 
 def test_blocks_list_each_joint_purchase_once(contents):
-    pairs = joint_purchases(set_bulk_aside(contents, bulk_baskets=0).members, block_size=2)
+    pairs = joint_purchases(contents, block_size=2)
     assert_same_rows(pairs.groupBy("product_a", "product_b").count(), [(*pair, count) for pair, count in PAIRS.items()])
 
 
-def test_frequent_sets_of_every_size(contents):
+@pytest.mark.parametrize("small_basket", [3, 64])
+def test_frequent_sets_of_every_size(contents, small_basket):
     expected = [
         (list(subset), len(subset), count, count / len(BASKETS)) for subset, count in SUBSETS.items() if count >= 5
     ]
     assert max(size for _, size, *_ in expected) >= 4
-    assert_same_rows(frequent_product_sets(contents), expected)
+    assert_same_rows(frequent_product_sets(contents, small_basket=small_basket), expected)
 
 
 def test_a_basket_with_the_whole_catalogue_is_never_paired_up(spark, contents):
@@ -53,3 +53,16 @@ def test_a_basket_with_the_whole_catalogue_is_never_paired_up(spark, contents):
     contents = contents.union(bulk)
     assert partner_counts(contents).where(F.col("partner_count") == size - 1).count() == size
     assert rows(page_rank(contents, iterations=2).agg(F.round(F.sum("score"), 9))) == [(1.0,)]
+
+
+def test_many_bulk_orders_are_not_paired_up_either(spark):
+    bulk = spark.range(100 * 2000).selectExpr("string(id div 2000) AS order_id", "string(id) AS product_id")
+    assert set_largest_aside(bulk, min_baskets=3).members.isEmpty()
+    assert products_bought_together(bulk).isEmpty() and frequent_product_sets(bulk).isEmpty()
+    assert rows(partner_counts(bulk).groupBy("partner_count").count()) == [(1999, 200_000)]
+
+
+def test_spreading_a_bestseller_over_buckets_changes_no_score(contents, monkeypatch):
+    expected = rows(page_rank(contents, iterations=2))
+    monkeypatch.setattr(centrality, "ROWS_PER_COPY", 3)
+    assert_same_rows(page_rank(contents, iterations=2), expected)
