@@ -1,113 +1,115 @@
 """Exact nearest neighbours in a few dimensions, without comparing every query with every candidate.
 
-Space is cut into cells of about equally many candidates, and Spark shuffles both sides by cell. A
-query is first answered from its own cell. That gives a radius, and only the other cells within that
-radius are searched as well.
+Space is cut into cells of a bounded number of candidates, level by level at quantiles, and Spark
+shuffles both sides by cell. A query is first answered from its own cell. That gives a radius, and
+only the other cells within that radius are searched as well. The cuts are tables, one per level,
+that rows descend by joins.
 """
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.ranking import top_per_group
-from buyerlens.sources.scratch import checkpoint
+from buyerlens.sources.scratch import checkpoint, scratch_table
 
-# The cuts come from a sample of at most this size. It affects how even the cells are, never the result.
-SAMPLE_LIMIT = 1_000_000
-SAMPLE_PER_CELL = 32
+# A cell that is too full is cut into up to this many parts. A part's name is that of its cell and one more digit.
+PARTS = 4
 
 # At most about this many queries of a cell go to one task, which holds this many distances at a time.
 QUERIES_PER_TASK = 50_000
 DISTANCES_PER_BLOCK = 1 << 20
 
-# Tasks get this module's helpers with their code, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A cell number, or a cut: (axis, value, the cells below the value, the cells from the value on).
-Cells = int | tuple
-
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, axes: Sequence[str], count: int, cell_size: int = 1024
+    queries: DataFrame, candidates: DataFrame, axes: Sequence[str], count: int, cell_size: int = 2048
 ) -> DataFrame:
     """For each query, its ``count`` nearest candidates: ``id``, ``neighbour``, Euclidean ``distance`` and ``rank``.
 
     Both tables have a unique text ``id`` and the non-null ``axes``.
     """
     axes = list(axes)
-    # Of candidates at one and the same point, no query can use more than it asks for.
-    candidates = checkpoint(top_per_group(candidates, axes, [F.asc("id")], count, "rank").select("id", *axes))
-    cells = queries.sparkSession.sparkContext.broadcast(_plan_cells(candidates, axes, count, cell_size))
-    placed = checkpoint(_route(candidates.withColumn("radius", F.lit(0.0)), cells, axes))
-
-    at_home = checkpoint(_route(queries.withColumn("radius", F.lit(0.0)), cells, axes))
+    placed, levels = place_in_cells(candidates, axes, count, cell_size)
+    unbounded = queries.select("id", *axes, F.lit(0.0).alias("radius"), F.lit(float("inf")).alias("bound"))
+    at_home = checkpoint(_descend(unbounded, levels, axes))
     near = checkpoint(_search(at_home, placed, axes, count))
-    radii = near.groupBy("id").agg(F.max("distance").alias("radius"))
-    reaching = at_home.drop("radius").withColumnRenamed("cell", "home").join(radii, "id")
-    visiting = _route(reaching, cells, axes).where("cell <> home")
+
+    radii = near.groupBy("id").agg(F.when(F.count("*") == count, F.max("distance")).alias("farthest"))
+    reaching = at_home.join(radii, "id", "left").withColumn("radius", F.coalesce("farthest", "bound"))
+    visiting = _descend(reaching.withColumnRenamed("cell", "home"), levels, axes).where("cell <> home")
     found = near.unionByName(_search(checkpoint(visiting), placed, axes, count))
     return top_per_group(found, ["id"], [F.asc("distance"), F.asc("neighbour")], count, "rank")
 
 
-def _plan_cells(candidates: DataFrame, axes: list[str], count: int, cell_size: int) -> Cells:
-    """Halve a sample again and again along its widest axis. Every cell keeps at least ``count`` candidates."""
-    per_cell = max(SAMPLE_PER_CELL, 2 * count)
-    fraction = min(1.0, per_cell / cell_size, SAMPLE_LIMIT / max(candidates.count(), 1))
-    sample = candidates.select(axes).sample(fraction, seed=1).toArrow().to_pandas().to_numpy()
-    numbers = iter(range(len(sample) + 1))
-
-    def split(points: np.ndarray) -> Cells:
-        widest_first = np.argsort(-points.var(axis=0)) if len(points) > per_cell else []
-        for axis in widest_first:
-            values, below = np.unique(np.sort(points[:, axis]), return_index=True)
-            # A cut must fall between two different values, as near to the middle as ties allow.
-            middle = np.abs(below - len(points) / 2).argmin()
-            if count <= below[middle] <= len(points) - count:
-                cut = (values[middle - 1] + values[middle]) / 2
-                if values[middle - 1] < cut:
-                    lower = points[:, axis] < cut
-                    return int(axis), float(cut), split(points[lower]), split(points[~lower])
-        return next(numbers)
-
-    return split(sample)
-
-
-def _cells_in_reach(cells: Cells, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Cell numbers, each with the positions of the points that lie in that cell or nearer to it than their radius."""
-    reach = radii**2
-    # Each entry holds a region, the points still in reach of it, and their squared distance from it along each axis.
-    pending = [(cells, np.arange(len(points)), np.zeros_like(points))]
-    while pending:
-        region, members, gaps = pending.pop()
-        if isinstance(region, int):
-            yield region, members
-            continue
-        axis, cut, *halves = region
-        offsets = points[members, axis] - cut
-        for half, inside in zip(halves, (offsets < 0, offsets >= 0)):
-            widened = gaps.copy()
-            widened[~inside, axis] = offsets[~inside] ** 2
-            distance = widened.sum(axis=1)
-            enters = (distance < reach[members]) | (inside & (distance == 0))
-            if enters.any():
-                pending.append((half, members[enters], widened[enters]))
-
-
-def _route(rows: DataFrame, cells: Broadcast, axes: list[str]) -> DataFrame:
-    """Repeat each row for its own ``cell`` and for every cell that is nearer than its ``radius``."""
-
-    def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if visits := list(_cells_in_reach(cells.value, frame[axes].to_numpy(), frame["radius"].to_numpy())):
-                numbers, positions = zip(*visits)
-                yield frame.iloc[np.concatenate(positions)].assign(cell=np.repeat(numbers, list(map(len, positions))))
-
-    return rows.mapInPandas(route, rows.withColumn("cell", F.lit(0)).schema)
+def place_in_cells(
+    candidates: DataFrame, axes: list[str], count: int, cell_size: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The candidates with their ``cell``, of which none holds more than ``cell_size``, and the cuts of each level."""
+    # Of candidates at one and the same point, no query can use more than it asks for.
+    distinct = top_per_group(candidates, axes, [F.asc("id")], count, "rank")
+    placed, levels = checkpoint(distinct.select("id", *axes, F.lit("").alias("cell"))), []
+    while not (cuts := scratch_table(_cuts(placed, axes, max(cell_size, count)))).isEmpty():
+        levels.append(cuts)
+        part = F.array_size(F.filter("cuts", lambda cut: cut < F.get(F.array(*axes), F.col("axis"))))
+        cell = F.concat_ws("", "cell", part).alias("cell")
+        placed = checkpoint(placed.join(cuts, "cell", "left").select("id", *axes, cell))
+    return placed, levels
+
+
+def _cuts(placed: DataFrame, axes: list[str], cell_size: int) -> DataFrame:
+    """Per cell that is too full: its widest ``axis``, the ``cuts`` along that, and the corners of its candidates."""
+    shares = [part / PARTS for part in range(1, PARTS)]
+    spreads = [
+        F.struct(
+            (F.min(axis) < F.max(axis)).alias("varies"),
+            F.var_pop(axis).alias("variance"),
+            F.lit(number).alias("axis"),
+            F.percentile_approx(axis, shares, 100).alias("quantiles"),
+        )
+        for number, axis in enumerate(axes)
+    ]
+    corners = [F.array(*map(extreme, axes)).alias(name) for name, extreme in (("low", F.min), ("high", F.max))]
+    cells = placed.groupBy("cell").agg(F.count("*").alias("size"), F.array_max(F.array(*spreads)).alias("by"), *corners)
+    low, high = (F.col(corner)[F.col("by.axis")] for corner in ("low", "high"))
+    # A value on a cut goes to the lower part. Where ties put every quantile at the top, the middle still divides.
+    quantiles = F.array_remove(F.array_distinct("by.quantiles"), high)
+    middle = F.coalesce(F.nullif((low + high) / 2, high), low)
+    cuts = F.when(F.size(quantiles) > 0, quantiles).otherwise(F.array(middle))
+    return cells.where(F.col("size") > cell_size).select("cell", "by.axis", cuts.alias("cuts"), "low", "high")
+
+
+def _descend(rows: DataFrame, levels: list[DataFrame], axes: list[str]) -> DataFrame:
+    """Repeat each row for its own ``cell`` and for every cell that is nearer than its ``radius``.
+
+    A cell that was cut has enough candidates for any query, so its farthest corner lowers the row's ``bound``.
+    """
+
+    def length(offsets: list[Column]) -> Column:
+        return F.sqrt(sum(offset * offset for offset in offsets))
+
+    numbered = list(enumerate(map(F.col, axes)))
+    corner = length([F.greatest(x - F.col("low")[number], F.col("high")[number] - x) for number, x in numbered])
+    value, part = F.get(F.array(*axes), F.col("axis")), F.col("part")
+    below, above = F.get("cuts", part - 1), F.get("cuts", part)
+    gaps = {f"gap_{number}": F.col("axis") == number for number, _ in numbered}
+    step = {
+        **{gap: F.greatest(gap, F.when(cut, F.greatest(below - value, value - above))) for gap, cut in gaps.items()},
+        "inside": F.col("inside") & ~((value <= below) | (value > above)).eqNullSafe(True),
+        "cell": F.concat_ws("", "cell", part),
+        "bound": F.least("bound", corner * 1.001),
+    }
+    in_reach = F.col("inside") | (length(list(map(F.col, gaps))) < F.col("radius"))
+
+    rows = rows.withColumns({"cell": F.lit(""), "inside": F.lit(True)} | dict.fromkeys(gaps, F.lit(0.0)))
+    for cuts in levels:
+        parts = F.explode_outer(F.sequence(F.lit(0), F.array_size("cuts")))
+        split = rows.join(cuts, "cell", "left").withColumn("part", parts)
+        rows = split.withColumns(step).where(in_reach).select(rows.columns)
+    return rows.drop("inside", *gaps)
 
 
 def _search(queries: DataFrame, candidates: DataFrame, axes: list[str], count: int) -> DataFrame:
@@ -129,12 +131,11 @@ def _search(queries: DataFrame, candidates: DataFrame, axes: list[str], count: i
             }
         )
 
-    # One row per cell, and the sample limit bounds the cells.
-    shards = F.broadcast(queries.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("shards")))
+    shards = queries.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("shards"))
     in_one = F.pmod(F.xxhash64("id"), "shards")
     in_all = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     asking, offered = (
-        rows.join(shards, "cell").select("cell", shard.alias("shard"), "id", *axes).groupBy("cell", "shard")
+        lookup_join(rows, shards, "cell").select("cell", shard.alias("shard"), "id", *axes).groupBy("cell", "shard")
         for rows, shard in ((queries, in_one), (candidates, in_all))
     )
     return asking.cogroup(offered).applyInPandas(nearest, "id string, neighbour string, distance double")

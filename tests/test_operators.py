@@ -160,3 +160,5 @@ def test_nearest_neighbours_equal_brute_force(spark, monkeypatch, candidate_coun
     assert_same_rows([(query, rank, distance) for query, _, distance, rank in found], best)
     assert all(distance == pytest.approx(distances[int(query), int(other)]) for query, other, distance, _ in found)
     assert len({(query, other) for query, other, *_ in found}) == len(found)
+    placed, _ = neighbours.place_in_cells(candidates, list("wxyz"), count=5, cell_size=40)
+    assert placed.groupBy("cell").count().where("count > 40").isEmpty()
