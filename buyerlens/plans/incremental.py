@@ -45,7 +45,7 @@ def apply_order_updates(
 
     ``tables`` holds the clean customers, items, payments and reviews. Only persons who gain, lose or
     change an order are aggregated again. Everyone is scored again, since recency and quartiles are
-    relative, and only rows that come out different are written.
+    relative. The rows that come out different are written as changes, unless they are most of the table.
 
     The features are written first. If the job stops between the two writes, its next run finds the
     same updates still pending and ends in the same state.
@@ -59,10 +59,14 @@ def apply_order_updates(
     relative = F.struct(*store.RELATIVE_FEATURES)
     others = null_safe_join(features.read(), affected, [PERSON], "left_anti")
     scored = rfm.score_persons(union_all([rebuilt, others.select(*rebuilt.columns, relative.alias("stored"))]))
-    written = store.stamp_features(scored.where(~relative.eqNullSafe(F.col("stored"))))
-    gone = null_safe_join(affected, rebuilt.select(PERSON), [PERSON], "left_anti")
-
-    features.upsert(union_all([written, gone]), delete_where=F.isnull(store.GENERATED_AT))
+    differs = ~relative.eqNullSafe(F.col("stored"))
+
+    if scored.agg(2 * F.count_if(differs) >= F.count("*")).first()[0]:
+        features.replace(store.stamp_features(scored))
+    else:
+        gone = null_safe_join(affected, rebuilt.select(PERSON), [PERSON], "left_anti")
+        written = union_all([store.stamp_features(scored.where(differs)), gone])
+        features.upsert(written, delete_where=F.isnull(store.GENERATED_AT))
     orders.upsert(changed)
 
 

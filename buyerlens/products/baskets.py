@@ -23,7 +23,7 @@ BLOCK_SIZE = 256
 
 
 class Baskets(NamedTuple):
-    """Rows of order_id and product_id: the ``members`` to pair up, those set ``aside``, and all of ``large`` baskets."""
+    """Rows of order_id and product_id: the ``members`` to pair up, those set ``aside``, and the ``large`` baskets."""
 
     members: DataFrame
     aside: DataFrame

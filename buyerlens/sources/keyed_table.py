@@ -1,40 +1,63 @@
 """Upserts on plain Parquet, at a cost that follows the change rather than the table."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from buyerlens.errors import IncompleteInputError
 from buyerlens.operators.joins import null_safe_join
 from buyerlens.sources.files import Files
 from buyerlens.sources.parquet import parquet_writer
 from buyerlens.sources.summaries import summary_table
 
-_FOLDER = re.compile(r"(\d+)-(snapshot|changes)(?:-batch-(\d+))?")
+# What a write holds: the whole table, changed rows, all rows of some buckets, or all changes of some buckets so far.
+_SNAPSHOT, _CHANGES, _BASE, _DIGEST = "snapshot", "changes", "base", "digest"
+_FOLDER = re.compile(r"(\d+)-([a-z]+)-of-(\d+)(?:-batch-(\d+))?")
+_BUCKET = "_bucket"
 _CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
 
 
 class _Version(NamedTuple):
     number: int
     path: str
-    is_snapshot: bool
+    kind: str
+    buckets: int
     batch: int | None
 
 
+class _Part(NamedTuple):
+    """The folder of one bucket in one version."""
+
+    bucket: int
+    path: str
+    is_change: bool
+
+
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot folder and the folders of changes since.
+    """A table with one row per key, kept as base rows and the changes since, in buckets by the key's first column.
 
     Every write goes to a new folder, which counts only once Spark has marked it finished. Readers
-    therefore see a write whole or not at all, and a failed job leaves the table as it was. Nothing
-    is ever removed; ``superseded`` lists what a retention job may drop. One writer at a time.
-    Null is a key value like any other.
+    therefore see a write whole or not at all, and a failed job leaves the table as it was. One writer
+    at a time. Null is a key value like any other.
+
+    A new table gets so many ``buckets``, by default one per core of the cluster. A bucket with more than
+    ``compact_after`` folders is compacted. Folders that this object wrote are removed when their
+    successors are replaced in turn; ``superseded`` lists what earlier runs left for a retention job.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], schema: str | StructType, compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str | StructType,
+        compact_after: int = 32,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -42,104 +65,164 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.compact_after = compact_after
         self._files = Files(spark)
+        self._own: set[_Version] = set()
+        self._listings: dict[_Version, list[_Part]] = {}
+        versions = self._versions()
+        self.buckets = versions[-1].buckets if versions else buckets or spark.sparkContext.defaultParallelism
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
-        return bool(self._live_versions())
+        return any(self._files.is_finished(version.path) for version in self._versions())
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows or, for a stream batch that may be a replay, the rows as that batch first found them."""
-        return self._merged(self._live_versions(before_batch), lambda rows: rows)
+        return self._merged(self._live_parts(self._version_of(before_batch)))
 
     def lookup(self, wanted: DataFrame, before_batch: int | None = None) -> DataFrame:
         """The rows that agree with some row of ``wanted`` in all of its columns.
 
-        Rows are picked before their versions are merged, so a small lookup never shuffles the table.
+        If the key's first column is among these, only its buckets are read. Rows are picked before their
+        versions are merged, so a small lookup never shuffles the table.
         """
 
         def matching(rows: DataFrame) -> DataFrame:
             return null_safe_join(rows, wanted.distinct(), wanted.columns, "left_semi")
 
-        live = self._live_versions(before_batch)
+        parts = self._live_parts(self._version_of(before_batch))
+        if parts and self.key[0] in wanted.columns:
+            parts = _in_buckets(parts, set(wanted.agg(F.collect_set(self._bucket())).first()[0]))
         if set(wanted.columns) <= set(self.key):
-            return self._latest(matching(self._read_versions(live)), live)
-        return self._merged(live, matching)
+            return self._present(self._newest(matching(self._scan(parts)), parts))
+        return self._merged(parts, matching)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        parquet_writer(rows.select(self._declared_columns())).save(f"{self.path}/{self._next_number():010d}-snapshot")
+        self._write(rows.select(self._declared_columns()), self._next_version(_SNAPSHOT))
+        self._retire(range(self.buckets))
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None, batch: int | None = None) -> DataFrame:
         """Insert or update ``rows``, one per key, but delete the keys of those that meet ``delete_where``.
 
         A stream ``batch`` is applied only once. Returns the inserted and updated rows as stored.
         """
-        if applied := self._version_of(batch):
-            return self._written([applied])
-        number = self._next_number()
-        path = f"{self.path}/{number:010d}-changes" + ("" if batch is None else f"-batch-{batch}")
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        marks = [F.lit(number).cast("long").alias("_version"), deleted.alias("_deleted")]
-        parquet_writer(rows.select(*self._declared_columns(), *marks)).save(path)
-        if len(self._live_versions()) > self.compact_after:
-            self.replace(self.read())
-        return self._written([_Version(number, path, is_snapshot=False, batch=batch)])
+        if not (version := self._version_of(batch)):
+            version = self._next_version(_CHANGES, batch)
+            deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+            marks = [F.lit(version.number).cast("long").alias("_version"), deleted.alias("_deleted")]
+            self._write(rows.select(*self._declared_columns(), *marks), version)
+            self._compact()
+        return self._present(self._scan(self._parts(version)))
 
     def superseded(self) -> list[str]:
         """Folders that neither the current rows nor a replay of the latest write need."""
-        snapshots = [v.number for v in self._versions() if v.is_snapshot and self._files.is_finished(v.path)]
-        return [v.path for v in self._versions() if len(snapshots) > 1 and v.number < snapshots[-2]]
+        finished = [version for version in self._versions() if self._files.is_finished(version.path)]
+        latest = next((version for version in reversed(finished) if version.kind in (_SNAPSHOT, _CHANGES)), None)
+        needed = {*self._live_parts(), *self._live_parts(latest), *(self._parts(latest) if latest else ())}
+        return [part.path for version in finished for part in self._parts(version) if part not in needed]
 
     def _declared_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
-    def _read_versions(self, versions: Sequence[_Version]) -> DataFrame:
-        """All rows of the versions. Those of a snapshot have null in the ``_CHANGE_FIELDS``."""
+    def _bucket(self) -> Column:
+        leading = self.schema[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(leading.name).cast(leading.dataType)), F.lit(self.buckets))
+
+    def _write(self, rows: DataFrame, version: _Version) -> None:
+        placed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        parquet_writer(placed.sortWithinPartitions(_BUCKET, *self.key)).partitionBy(_BUCKET).save(version.path)
+        self._own.add(version)
+
+    def _compact(self) -> None:
+        """Merge the changes of crowded buckets. Their base is rewritten only once the changes reach half its size."""
+        live = self._live_parts()
+        folders, weights = Counter(part.bucket for part in live), Counter()
+        for part in _in_buckets(live, {bucket for bucket in folders if folders[bucket] > self.compact_after}):
+            weights[part.bucket] += self._files.size(part.path) * (2 if part.is_change else -1)
+        if weights:
+            self._retire(weights)
+        if heavy := {bucket for bucket, weight in weights.items() if weight >= 0}:
+            self._write(self._merged(_in_buckets(live, heavy)), base := self._next_version(_BASE))
+            # A bucket whose rows were all deleted needs a folder too, to stand in for its earlier ones.
+            for bucket in heavy:
+                self._files.make_folder(f"{base.path}/{_BUCKET}={bucket}")
+        if changes := [part for part in _in_buckets(live, weights.keys() - heavy) if part.is_change]:
+            self._write(self._newest(self._scan(changes), changes), self._next_version(_DIGEST))
+
+    def _retire(self, buckets: Collection[int]) -> None:
+        """Remove the superseded folders of these buckets that this object wrote itself."""
+        superseded = set(self.superseded())
+        for version in list(self._own):
+            spent = [part for part in _in_buckets(self._parts(version), buckets) if part.path in superseded]
+            for part in spent:
+                self._files.remove_own_folder(part.path)
+                self._parts(version).remove(part)
+            if spent and not self._parts(version) and version.kind != _SNAPSHOT:
+                self._files.remove_own_folder(version.path)
+                self._own.remove(version)
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        """All rows of the parts. Base rows have null in the ``_CHANGE_FIELDS``."""
         schema = StructType([*self.schema, *_CHANGE_FIELDS])
-        if not versions:
+        if not parts:
             return summary_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+        return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
 
-    def _latest(self, rows: DataFrame, versions: Sequence[_Version]) -> DataFrame:
-        """Per key, the newest of the rows from these versions, unless it is a deletion."""
-        if len(versions) > 1:
-            newest = F.max_by(F.struct("*"), F.coalesce("_version", F.lit(0)))
-            rows = rows.groupBy(self.key).agg(newest.alias("row")).select("row.*")
-        return rows.where("_deleted IS NOT TRUE").select(self.schema.names)
+    def _newest(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        """Per key, the newest of the rows from these parts."""
+        if len({part.bucket for part in parts}) == len(parts):
+            return rows
+        newest = F.max_by(F.struct("*"), F.coalesce("_version", F.lit(0)))
+        return rows.groupBy(self.key).agg(newest.alias("row")).select("row.*")
 
-    def _written(self, versions: Sequence[_Version]) -> DataFrame:
-        return self._latest(self._read_versions(versions), versions)
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where("_deleted IS NOT TRUE").select(self.schema.names)
 
-    def _merged(self, live: Sequence[_Version], pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The picked rows of the snapshot that no change touches, and those of the changes."""
-        rows = pick(self._written([version for version in live if version.is_snapshot]))
-        changes = [version for version in live if not version.is_snapshot]
-        if not changes:
+    def _merged(self, parts: Sequence[_Part], pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The picked base rows that no change touches, and those of the changes."""
+        rows = pick(self._present(self._scan([part for part in parts if not part.is_change])))
+        if not (changes := [part for part in parts if part.is_change]):
             return rows
-        untouched = null_safe_join(rows, self._read_versions(changes).select(self.key), self.key, "left_anti")
-        return untouched.unionByName(pick(self._written(changes)))
+        untouched = null_safe_join(rows, self._scan(changes).select(self.key), self.key, "left_anti")
+        return untouched.unionByName(pick(self._present(self._newest(self._scan(changes), changes))))
 
     def _versions(self) -> list[_Version]:
-        matches = filter(None, map(_FOLDER.fullmatch, self._files.names(self.path)))
-        return [
-            _Version(int(m[1]), f"{self.path}/{m[0]}", m[2] == "snapshot", int(m[3]) if m[3] else None) for m in matches
-        ]
+        matches = [_FOLDER.fullmatch(name) for name in self._files.names(self.path) if name[0].isdigit()]
+        if not all(matches):
+            raise IncompleteInputError(f"{self.path} holds folders of another layout; build the table anew")
+        return [_Version(int(m[1]), f"{self.path}/{m[0]}", m[2], int(m[3]), m[4] and int(m[4])) for m in matches]
 
-    def _next_number(self) -> int:
-        return max((version.number for version in self._versions()), default=0) + 1
+    def _next_version(self, kind: str, batch: int | None = None) -> _Version:
+        number = max((version.number for version in self._versions()), default=0) + 1
+        name = f"{number:010d}-{kind}-of-{self.buckets}" + ("" if batch is None else f"-batch-{batch}")
+        return _Version(number, f"{self.path}/{name}", kind, self.buckets, batch)
 
     def _version_of(self, batch: int | None) -> _Version | None:
         if batch is None:
             return None
         return next((v for v in self._versions() if v.batch == batch and self._files.is_finished(v.path)), None)
 
-    def _live_versions(self, before_batch: int | None = None) -> list[_Version]:
-        """The finished versions from the newest back to the latest snapshot."""
-        replayed = self._version_of(before_batch)
-        live = []
+    def _parts(self, version: _Version) -> list[_Part]:
+        """The parts of a finished version. They never change, so they are listed once."""
+        if version not in self._listings:
+            names = [name for name in self._files.names(version.path) if name.startswith(_BUCKET)]
+            is_change = version.kind in (_CHANGES, _DIGEST)
+            self._listings[version] = [_Part(int(n.split("=")[1]), f"{version.path}/{n}", is_change) for n in names]
+        return self._listings[version]
+
+    def _live_parts(self, before: _Version | None = None) -> list[_Part]:
+        """Per bucket, the finished parts from the newest back to its base."""
+        live, complete, digested = [], set(), set()
         for version in reversed(self._versions()):
-            if (replayed is None or version.number < replayed.number) and self._files.is_finished(version.path):
-                live.append(version)
-                if version.is_snapshot:
-                    break
+            if before and version.number >= before.number or not self._files.is_finished(version.path):
+                continue
+            parts = self._parts(version)
+            live += [p for p in parts if p.bucket not in complete and not (p.is_change and p.bucket in digested)]
+            if version.kind != _CHANGES:
+                (digested if version.kind == _DIGEST else complete).update(part.bucket for part in parts)
+            if version.kind == _SNAPSHOT or len(complete) == self.buckets:
+                break
         return live
+
+
+def _in_buckets(parts: Sequence[_Part], buckets: Collection[int]) -> list[_Part]:
+    return [part for part in parts if part.bucket in buckets]

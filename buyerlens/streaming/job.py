@@ -18,6 +18,7 @@ from buyerlens.session import configure
 from buyerlens.sources.files import Files
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.parquet import parquet_sink
+from buyerlens.sources.scratch import scratch_folder
 
 
 class StreamJob(ABC):
@@ -48,6 +49,12 @@ class StreamJob(ABC):
     def table(self, name: str, key: Sequence[str], schema: str | StructType) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/{name}", key, schema)
 
+    def fixed(self, rows: DataFrame, key: str) -> KeyedTable:
+        """A table that stays as it is while the job runs, stored so that a batch reads only its keys' buckets."""
+        table = KeyedTable(self.spark, scratch_folder(self.spark, "fixed"), [key], rows.schema)
+        table.replace(rows)
+        return table
+
     def staged(self, df: DataFrame, name: str = "batch") -> DataFrame:
         """Compute rows once for several uses within a batch. The next batch reuses the folder."""
         path = f"{self.output}/_staging/{name}"

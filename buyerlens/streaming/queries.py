@@ -7,13 +7,13 @@ and start it on ``read_feed``.
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.exports import Exports
-from buyerlens.sources.scratch import scratch_folder, scratch_table
+from buyerlens.sources.scratch import scratch_folder
 from buyerlens.streaming.feeds import replay
 from buyerlens.streaming.ingest import FeedMonitor, FileIngest, KeyedIngest, OrdersUpsert
 from buyerlens.streaming.revenue import DailyRevenue, RfmMeasures
 from buyerlens.streaming.reviews import LowScoreAlerts, ReviewFeatures, ReviewReminders
 from buyerlens.streaming.sessions import PurchaseSessions
-from buyerlens.tables import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, PERSON, REVIEWS, STATE
+from buyerlens.tables import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, REVIEWS
 
 
 def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,36 +41,34 @@ def stream_feed_monitor(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily orders and revenue per state, from separate order and payment streams."""
     exports = Exports(spark, folder)
-    job = DailyRevenue(spark, scratch_folder(spark, "revenue"), scratch_table(exports.clean(CUSTOMERS)))
+    job = DailyRevenue(spark, scratch_folder(spark, "revenue"), exports.clean(CUSTOMERS))
     return replay(job, exports.raw(ORDERS), exports.raw(PAYMENTS))
 
 
 def stream_rfm_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's order count, spend and first and last purchase, kept fresh as orders and payments arrive."""
     exports = Exports(spark, folder)
-    job = RfmMeasures(spark, scratch_folder(spark, "measures"), scratch_table(exports.clean(CUSTOMERS)))
+    job = RfmMeasures(spark, scratch_folder(spark, "measures"), exports.clean(CUSTOMERS))
     return replay(job, exports.raw(ORDERS), exports.raw(PAYMENTS))
 
 
 def stream_review_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's review features, kept fresh as reviews arrive."""
     exports = Exports(spark, folder)
-    owners = scratch_table(exports.valid_orders().select("order_id", PERSON))
-    return replay(ReviewFeatures(spark, scratch_folder(spark, "reviews"), owners), exports.raw(REVIEWS))
+    return replay(ReviewFeatures(spark, scratch_folder(spark, "reviews"), exports.valid_orders()), exports.raw(REVIEWS))
 
 
 def stream_purchase_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's orders grouped into shopping sessions."""
     exports = Exports(spark, folder)
-    job = PurchaseSessions(spark, scratch_folder(spark, "sessions"), scratch_table(exports.clean(CUSTOMERS)))
+    job = PurchaseSessions(spark, scratch_folder(spark, "sessions"), exports.clean(CUSTOMERS))
     return replay(job, exports.raw(ORDERS))
 
 
 def stream_low_score_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The sliding weeks in which a state's share of bad reviews is high."""
     exports = Exports(spark, folder)
-    states = scratch_table(exports.valid_orders().select("order_id", STATE))
-    return replay(LowScoreAlerts(spark, scratch_folder(spark, "alerts"), states), exports.raw(REVIEWS))
+    return replay(LowScoreAlerts(spark, scratch_folder(spark, "alerts"), exports.valid_orders()), exports.raw(REVIEWS))
 
 
 def stream_unreviewed_orders(spark: SparkSession, folder: str) -> DataFrame:

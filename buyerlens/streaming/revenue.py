@@ -27,7 +27,8 @@ class LedgerJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, customers: DataFrame):
         super().__init__(spark, output)
-        self.customers = customers.select("customer_id", PERSON, STATE, F.lit(True).alias("has_customer"))
+        records = customers.select("customer_id", PERSON, STATE, F.lit(True).alias("has_customer"))
+        self.customers = self.fixed(records, "customer_id")
         self.ledger = self.table(
             "ledger",
             PAYMENTS.key,
@@ -44,7 +45,7 @@ class LedgerJob(StreamJob):
         batch = self.staged(batch)
         # Payments have no customer id, and a join would send all of them to the partition of null.
         placed, others = batch.where("customer_id IS NOT NULL"), batch.where("customer_id IS NULL")
-        records = self.customers.join(placed.select("customer_id").distinct(), "customer_id", "left_semi")
+        records = self.customers.lookup(placed.select("customer_id"))
         entries = union_all([lookup_join(placed, records, "customer_id", "left"), others])
 
         before = self.staged(self.ledger.lookup(batch.select("order_id"), before_batch=batch_id), "before")
@@ -57,16 +58,13 @@ class LedgerJob(StreamJob):
     def book(self, orders: DataFrame, batch_id: int) -> None:
         """Update the job's table from the touched valid orders, as they were (``sign`` -1) and as they are (1)."""
 
-    @staticmethod
-    def valid(entries: DataFrame) -> DataFrame:
-        return exclude_values(entries.where("has_customer"), "order_status", EXCLUDED_STATUSES)
-
     def _valid_orders(self, *entries: DataFrame) -> DataFrame:
         # Only the order's own entry has these columns, so their maximum is its value.
         own = [F.max(name).alias(name) for name in ("has_customer", "order_status", PURCHASED_AT, PERSON, STATE)]
         value = Amount.of("payment_value").total()
         paid = [F.count("payment_sequential").alias("payment_count"), *value.named("order_value")]
-        return self.valid(union_all(entries).groupBy("order_id", "sign").agg(*own, *paid))
+        orders = union_all(entries).groupBy("order_id", "sign").agg(*own, *paid)
+        return exclude_values(orders.where("has_customer"), "order_status", EXCLUDED_STATUSES)
 
 
 class DailyRevenue(LedgerJob):
@@ -108,8 +106,15 @@ class RfmMeasures(LedgerJob):
             f"{PERSON} string, frequency bigint, monetary double, first_order_ts timestamp, last_order_ts timestamp, "
             f"f_score bigint, {amount_fields('exact_spend')}",
         )
+        self.times = self.table(
+            "order_times", [PERSON, "order_id"], f"{PERSON} string, order_id string, {PURCHASED_AT} timestamp"
+        )
 
     def book(self, orders: DataFrame, batch_id: int) -> None:
+        orders = self.staged(orders, "orders")
+        latest = dedup_by_key(orders, self.times.key, [-F.col("sign")])
+        self.times.upsert(latest, delete_where=F.col("sign") < 0, batch=batch_id)
+
         now, was = (F.when(F.col("sign") == sign, F.col(PURCHASED_AT)) for sign in (1, -1))
         still_covered = ((F.min(now) <= F.min(was)) & (F.max(now) >= F.max(was))).eqNullSafe(True)
         deltas = orders.groupBy(PERSON).agg(
@@ -124,7 +129,7 @@ class RfmMeasures(LedgerJob):
 
         # A first or last purchase cannot be subtracted. Only for the few persons who may have lost one
         # are all their orders read again.
-        remaining = self.valid(self.ledger.lookup(deltas.where("shrank").select(PERSON))).select(PERSON, PURCHASED_AT)
+        remaining = self.times.lookup(deltas.where("shrank").select(PERSON)).select(PERSON, PURCHASED_AT)
         shrank = F.bool_or("shrank")
         measures = (
             union_all([deltas, stored, remaining])

@@ -22,7 +22,7 @@ class ReviewFeatures(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, stg: DataFrame):
         super().__init__(spark, output)
-        self.owners = stg.select("order_id", PERSON)
+        self.owners = self.fixed(stg.select("order_id", PERSON), "order_id")
         self.reviews = self.table("reviews", REVIEWS.key, _REVIEW_HEAD.schema)
         columns = dict.fromkeys(REVIEW_FEATURES, "double") | dict.fromkeys(REVIEW_TOTALS, "bigint")
         schema = ", ".join([f"{PERSON} string", *map(" ".join, columns.items())])
@@ -32,7 +32,7 @@ class ReviewFeatures(StreamJob):
         return usable_rows(raw_reviews.select(*_REVIEW_HEAD.columns), _REVIEW_HEAD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key = self.reviews.key
+        batch, key = self.staged(batch), self.reviews.key
         stored = self.staged(self.reviews.lookup(batch.select(key), before_batch=batch_id), "before")
         written = self.reviews.upsert(displacing_rows(stored, batch, key), batch=batch_id)
         displaced = review_totals(stored.join(written, key, "left_semi"))
@@ -40,7 +40,8 @@ class ReviewFeatures(StreamJob):
         per_order = review_totals(written).unionByName(taken_back)
 
         sums = {name: F.sum(name) for name in REVIEW_TOTALS}
-        deltas = self.staged(per_order.join(self.owners, "order_id").groupBy(PERSON).agg(*named(sums)), "deltas")
+        owners = self.owners.lookup(written.select("order_id"))
+        deltas = self.staged(per_order.join(owners, "order_id").groupBy(PERSON).agg(*named(sums)), "deltas")
         features = added_totals(self.features, deltas, batch_id).groupBy(PERSON).agg(*named(sums | review_aggregates()))
         self.features.upsert(features, batch=batch_id)
 
@@ -64,7 +65,7 @@ class LowScoreAlerts(StreamJob):
         min_low_share: float = 0.25,
     ):
         super().__init__(spark, output)
-        self.states = drop_null_keys(stg, [STATE]).select("order_id", STATE)
+        self.states = self.fixed(drop_null_keys(stg, [STATE]).select("order_id", STATE), "order_id")
         self.window_days = window_days
         self.is_alert = (F.col("review_count") >= min_reviews) & (F.col("low_score_ratio") >= min_low_share)
         counts = f"{STATE} string, window_start date, review_count bigint, low_count bigint"
@@ -76,8 +77,9 @@ class LowScoreAlerts(StreamJob):
         return first_arrivals(drop_null_keys(usable_rows(raw_reviews, REVIEWS), [ANSWERED_AT]).select(event), event)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self.staged(batch)
         daily = (
-            lookup_join(self.staged(batch), self.states, "order_id")
+            lookup_join(batch, self.states.lookup(batch.select("order_id")), "order_id")
             .groupBy(STATE, F.to_date(ANSWERED_AT).alias("day"))
             .agg(F.count("*").alias("review_count"), F.count_if(is_low_score()).alias("low_count"))
         )

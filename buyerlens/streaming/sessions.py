@@ -9,7 +9,7 @@ from buyerlens.features.staging import purchases, stg_orders
 from buyerlens.operators.cleaning import usable_rows
 from buyerlens.operators.joins import union_all
 from buyerlens.streaming.job import StreamJob
-from buyerlens.tables import ORDERS, PERSON, PURCHASED_AT
+from buyerlens.tables import CUSTOMERS, ORDERS, PERSON, PURCHASED_AT
 
 _ORDER_HEAD = ORDERS.narrowed(PURCHASED_AT)
 
@@ -19,12 +19,12 @@ class PurchaseSessions(StreamJob):
 
     Spark's session windows need a watermark and bring all events of a person to one task. Here new
     events are first reduced to cells as long as the gap, within which no pause can end a session. So
-    even the busiest account has only as many cells and sessions as the calendar has room for.
+    even the busiest account has only as many cells and sessions as fit into the days that a batch touches.
     """
 
     def __init__(self, spark: SparkSession, output: str, customers: DataFrame, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, output)
-        self.customers = customers
+        self.customers = self.fixed(customers.select(*CUSTOMERS.columns), "customer_id")
         self.gap = gap
         self.events = self.table(
             "events", ["order_id", PERSON, PURCHASED_AT], f"order_id string, {PERSON} string, {PURCHASED_AT} timestamp"
@@ -39,7 +39,9 @@ class PurchaseSessions(StreamJob):
         return usable_rows(raw_orders.select(*_ORDER_HEAD.columns), _ORDER_HEAD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = self.staged(purchases(stg_orders(batch, self.customers)).select(self.events.key).distinct())
+        batch = self.staged(batch)
+        records = self.customers.lookup(batch.select("customer_id"))
+        events = self.staged(purchases(stg_orders(batch, records)).select(self.events.key).distinct(), "events")
         unseen = events.join(self.events.lookup(events, batch_id), self.events.key, "left_anti")
         fresh = self.events.upsert(unseen, batch=batch_id)
 
@@ -49,9 +51,16 @@ class PurchaseSessions(StreamJob):
             F.max(PURCHASED_AT).alias("session_end"),
             F.count("*").alias("order_count"),
         )
-        merged = self._merge(union_all([cells, self.sessions.lookup(fresh.select(PERSON), batch_id)]))
+        merged = self._merge(union_all([cells, self._sessions_near(fresh, batch_id)]))
         self.sessions.upsert(merged, delete_where=~F.col("opens"), batch=batch_id)
 
+    def _sessions_near(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The stored sessions that come within the gap of a day on which their person has one of the events."""
+        days = F.sequence(F.to_date(F.col("session_start") - self.gap), F.to_date(F.col("session_end") + self.gap))
+        stored = self.sessions.lookup(events.select(PERSON), batch_id).withColumn("day", F.explode(days))
+        busy = events.select(PERSON, F.to_date(PURCHASED_AT).alias("day")).distinct()
+        return stored.join(busy, [PERSON, "day"], "left_semi").drop("day").distinct()
+
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """The sessions that gained events, and the stored ones that they swallowed, which no longer ``opens`` one."""
         starts = pieces.groupBy(PERSON, "session_start").agg(

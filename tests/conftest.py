@@ -1,5 +1,8 @@
+from types import SimpleNamespace
+
 import pytest
 
+from buyerlens.plans import silver
 from buyerlens.session import build_session, settings
 from tests import shops
 from tests.support import SPREAD_OUT
@@ -20,6 +23,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def pauses(monkeypatch) -> list[float]:
+    """The pauses that retries ask for. No test waits for them."""
+    asked: list[float] = []
+    monkeypatch.setattr(silver, "time", SimpleNamespace(sleep=asked.append))
+    return asked
+
+
 @pytest.fixture
 def spread_out(spark):
     """Make small tables behave like large ones: many partitions, and no automatic broadcast."""

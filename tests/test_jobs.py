@@ -2,7 +2,6 @@
 
 import os
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -156,7 +155,7 @@ def test_a_bad_export_leaves_all_of_bronze_as_it_was(spark, source, tmp_path):
     assert sorted(bronze.rglob("*")) == written
 
 
-def test_a_refresh_that_stopped_in_the_silver_load_is_repaired_by_starting_again(spark, awkward_shop, monkeypatch):
+def test_a_refresh_that_stopped_in_the_silver_load_is_repaired_by_a_restart(spark, awkward_shop, monkeypatch, pauses):
     warehouse, source = Warehouse.at(spark), Exports(spark, awkward_shop).as_csv()
     promote, failures_left = Warehouse.promote, [3]
 
@@ -168,8 +167,6 @@ def test_a_refresh_that_stopped_in_the_silver_load_is_repaired_by_starting_again
         return promote(self, name)
 
     monkeypatch.setattr(Warehouse, "promote", flaky)
-    pauses = []
-    monkeypatch.setattr(silver, "time", SimpleNamespace(sleep=pauses.append))
     with pytest.raises(OSError):
         gold.refresh(warehouse, source, pause=7)
     assert failures_left == [1] and pauses == [7]
@@ -261,6 +258,15 @@ def test_incremental_features_equal_a_full_rebuild(spark, awkward_shop, tmp_path
     assert_matches_definition(orders.read(), connect(folder), "orders_upsert")
 
 
+def test_updates_that_move_the_latest_date_do_not_stack_copies_of_the_table(spark, small_shop, tmp_path):
+    schema = queries.customer_360_incremental(spark, small_shop, str(tmp_path)).schema
+    features = KeyedTable(spark, str(tmp_path / "customer_360"), [PERSON], schema)
+    orders, inputs = upsert.orders_table(spark, str(tmp_path / "orders")), Exports(spark, small_shop).feature_inputs()
+    update = table(spark, ORDER_UPDATES.raw_schema, [("o1", "c1", "shipped", "2018-09-01", *[None] * 4, "2018-09-02")])
+    incremental.apply_order_updates(features, orders, inputs, update, str(tmp_path / "rejected"))
+    assert spark.read.parquet(*features.read().inputFiles()).count() == features.read().count() == 7
+
+
 def test_readers_keep_the_last_good_version(spark, tmp_path):
     schema = f"{PERSON} string, customer_state string, monetary double, recency_days int"
     published = KeyedTable(spark, str(tmp_path / "published"), [PERSON], schema)

@@ -11,7 +11,7 @@ SCHEMA = "k string, v int"
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path / "table"), ["k"], SCHEMA, compact_after=3)
+    keyed = KeyedTable(spark, str(tmp_path / "table"), ["k"], SCHEMA, compact_after=3, buckets=1)
     assert not keyed.exists() and rows(keyed.read()) == []
     keyed.replace(table(spark, SCHEMA, [("a", 1), ("b", 1), (None, 1)]))
     return keyed
@@ -39,8 +39,8 @@ def test_a_lookup_never_finds_a_replaced_or_deleted_row(stored):
 
 def test_a_replayed_batch_sees_the_old_rows_and_writes_nothing_even_after_compaction(stored):
     for batch in range(6):
-        change(stored, {"a": batch + 10}, batch)
-    assert len(stored.read().inputFiles()) <= len(list(max(Path(stored.path).iterdir()).glob("*.parquet")))
+        change(KeyedTable(stored.spark, stored.path, ["k"], SCHEMA, compact_after=3), {"a": batch + 10}, batch)
+    assert len(stored.read().inputFiles()) <= len(list(max(Path(stored.path).iterdir()).rglob("*.parquet")))
     change(stored, {"a": 99}, batch=5)
     assert dict(rows(stored.read(before_batch=5)))["a"] == 14
     assert dict(rows(stored.read()))["a"] == 15
@@ -56,3 +56,28 @@ def test_a_half_written_version_is_invisible_and_can_be_redone(stored):
     assert dict(rows(stored.read()))["a"] == 1
     change(stored, {"a": 3}, batch=0)
     assert dict(rows(stored.read()))["a"] == 3
+
+
+def test_a_lookup_reads_and_a_compaction_rewrites_only_the_bucket_of_its_key(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["k"], SCHEMA, compact_after=3, buckets=4)
+    keyed.replace(spark.range(20_000).selectExpr("md5(string(id)) AS k", "1 AS v"))
+    snapshot = set(keyed.read().inputFiles())
+    victim = keyed.read().first().k
+    for value in (2, 3, -1):
+        change(keyed, {victim: value})
+
+    reopened = KeyedTable(spark, str(tmp_path), ["k"], SCHEMA)
+    found = reopened.lookup(table(spark, "k string", [(victim,)]))
+    assert rows(found) == [] and reopened.read().count() == 19_999
+    # Small changes are merged among themselves, and the large base stays.
+    assert snapshot < set(reopened.read().inputFiles()) and len(reopened.read().inputFiles()) == len(snapshot) + 1
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+
+
+def test_a_writer_retires_its_own_old_folders_and_no_others(stored):
+    inherited = set(Path(stored.path).rglob("*"))
+    later = KeyedTable(stored.spark, stored.path, ["k"], SCHEMA, compact_after=2)
+    for batch in range(8):
+        change(later, {"a": batch, "b": -1, None: -1} if batch != 3 else {"a": -1}, batch)
+        assert rows(later.read()) == ([("a", batch)] if batch != 3 else [])
+    assert len(list(Path(stored.path).iterdir())) <= 6 and all(map(Path.exists, inherited))

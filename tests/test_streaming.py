@@ -1,5 +1,6 @@
 """Streams under late corrections and under failures in the middle of a batch. The failures are made up."""
 
+from collections import defaultdict
 from datetime import date, datetime
 
 import pytest
@@ -7,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from buyerlens import cli
 from buyerlens.exports import Exports
+from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.streaming import queries
 from buyerlens.streaming.catalog import FEED_SCHEMAS, STREAMS
 from buyerlens.streaming.feeds import read_feed
 from buyerlens.streaming.ingest import KeyedIngest
-from buyerlens.tables import CUSTOMERS, ITEMS, ORDERS
+from buyerlens.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 from tests.support import assert_same_rows, connect, rows, sql_rows, table
 
 
@@ -75,6 +77,23 @@ def test_a_late_survivor_moves_an_order_to_another_person(spark, tmp_path):
     assert later == [("A", 2, 0.0, at(5), at(9), 2)]
 
 
+def test_a_batch_of_one_order_reads_one_bucket_of_each_table(spark, awkward_shop, tmp_path, monkeypatch):
+    exports = Exports(spark, awkward_shop)
+    job = STREAMS["rfm_measures"].job(spark, str(tmp_path), exports.clean(CUSTOMERS))
+    entries = job.prepare(exports.raw(ORDERS), exports.raw(PAYMENTS))
+    job.apply(entries, 0)
+    scan, buckets = KeyedTable._scan, defaultdict(set)
+
+    def recording(keyed, parts):
+        buckets[keyed].update(part.bucket for part in parts)
+        return scan(keyed, parts)
+
+    monkeypatch.setattr(KeyedTable, "_scan", recording)
+    order = exports.purchases().first().order_id
+    job.apply(entries.where(entries.order_id == order).where("customer_id IS NOT NULL").limit(1), 1)
+    assert [len(buckets[keyed]) for keyed in (job.customers, job.ledger, job.persons, job.times)] == [1, 1, 1, 1]
+
+
 def test_a_late_review_survivor_takes_back_the_stored_one(spark, tmp_path):
     harness = Harness(spark, tmp_path, "review_features")
     assert harness.deliver(order_reviews=[("r", "o1", "5", None, "bom")]) == [("A", 1, 5.0, 0.0, 1.0, 3.0)]
