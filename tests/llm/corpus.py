@@ -51,7 +51,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (None, prose(7, 60)),
         (None, prose(9, 70)),
         (None, None),
-        (-(2**63), "É é x \U0001f600 \x00 \x1c 漢字 \u0085 " * 12),
+        (-(2**63), "É é\xa0x \U0001f600 \x00 \x1c 漢字\u2003\u0085 " * 12),
         (2**63 - 2, prose(6, 80).upper()),
         (8, prose(10, 40_000, vocabulary=60) + " " + prose(8, 60)),
         (9, "x" * 70_000),

@@ -6,7 +6,7 @@ from buyerlens.llm import queries
 from buyerlens.llm.host_quality import MEASURES, host_of, judge_by_host, measure_documents
 from buyerlens.llm.statements import QUALITY_VERDICTS
 from tests.llm.corpus import documents, odd_rows, prose, statement_rows, words_of
-from tests.support import assert_same_rows, data_folder, rows, table
+from tests.support import assert_same_rows, data_folder, table
 
 SOURCED = "doc_id long, text string, source string"
 TRICKY = ["a a a a", "a b c", "a b c d a b c", "x\n \n \nx\nx\r\nX #*$%&|<>+", "a b c A b c"]

@@ -59,7 +59,7 @@ def test_odd_rows(spark):
         (3, None, "plain \U0001f600", "plain \U0001f600"),
         (4, "u", "<div><b>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
         (5, "u", BODY * 500, " ".join([ARTICLE] * 500)),
-        (6, "u", f"&#{'9' * 5000};&#{'0' * 5000}65;<a b=\"" + "<a " * 50_000, "�A"),
+        (6, "u", f"&#{'9' * 5000};&#{'0' * 5000}65;<a b=\"" + "<a " * 50_000, "\ufffdA"),
     ]
     found = extract_main_text(documents(spark, [case[:3] for case in cases], PAGES))
     assert_same_rows(found, [(i, url, text, len(text)) for i, url, _, text in cases])

@@ -44,7 +44,8 @@ def test_lengths_are_the_binary_digits_below_the_longest():
     assert list(zip(owners, lengths)) == [(0, 1024), (0, 256), (0, 16), (0, 4), (1, 1), *[(2, 1024)] * 3]
 
 
-PARTS = [" ", "  ", "\n", "\t", "a", "word", "'s", "'", "7", ".", "é", " ", " ", "\x1c", "<", "<|endoftext|>"]
+PARTS = [" ", "  ", "\n", "\t", "a", "word", "'s", "'", "7", ".", "é", "\xa0", "\u2003", "\x1c", "<"]
+PARTS += ["<|endoftext|>"]
 
 
 @settings(max_examples=300, deadline=None)
