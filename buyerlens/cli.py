@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.catalog import all_queries
 from buyerlens.errors import DataError
-from buyerlens.plans import bronze, gold, incremental, silver
+from buyerlens.plans import bronze, deliveries, gold, incremental, silver
 from buyerlens.plans.publish import is_violating, publish_features
+from buyerlens.plans.purge import RETENTION_DAYS, purge_expired
 from buyerlens.reports import dashboard
 from buyerlens.session import build_session
 from buyerlens.sources.csv_files import csv_scan
@@ -77,6 +78,16 @@ def update(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(dashboard.kpi_summary(incremental.update_warehouse(warehouse, csv_scan(spark, args.updates))))
 
 
+def load_deliveries(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the new CSV drops of the second sales channel into Silver."""
+    return _show(deliveries.load_deliveries(_warehouse(spark, args), spark.read.parquet(args.files), args.retry_pause))
+
+
+def purge(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Erase the persons who have long stopped buying from Bronze, Silver and Gold."""
+    return _show_tests(purge_expired(_warehouse(spark, args), args.days))
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the feature table if no row of it is violating, and keep the last good version otherwise."""
     warehouse = _warehouse(spark, args)
@@ -145,6 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     command(refresh, source, warehouse, retry)
     command(check, warehouse)
     command(update, warehouse).add_argument("updates", help="CSV file, folder or glob of order versions")
+    command(load_deliveries, warehouse, retry).add_argument("files", help="Parquet table of the landed files")
+    command(purge, warehouse).add_argument("--days", type=int, default=RETENTION_DAYS, help="how long to keep a person")
     command(kpis, warehouse).add_argument("--states", type=int, default=5, help="how many leading states to show")
 
     publishing = command(publish, warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from buyerlens.exports import Exports
 from buyerlens.features import store
 from buyerlens.operators.cleaning import clean_table
-from buyerlens.plans import bronze, gold, incremental, silver, upsert
+from buyerlens.plans import bronze, change_feed, deliveries, gold, incremental, purge, silver, upsert
 from buyerlens.session import in_parallel
 from buyerlens.sources.csv_text import read_records, zero_byte_files
 from buyerlens.sources.keyed_table import KeyedTable
@@ -69,11 +69,22 @@ def load_silver(spark: SparkSession, folder: str, output: str | None = None) ->
     return silver.load_silver(Warehouse.at(spark, output), Exports(spark, folder).as_csv())
 
 
-def build_gold(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Fill Silver with the clean exports, run the Gold flow, and report each Gold table's size and tests."""
+def _with_silver(spark: SparkSession, folder: str, output: str | None) -> Warehouse:
     exports, warehouse = Exports(spark, folder), Warehouse.at(spark, output)
-    clean = {spec.name: clean_table(exports.raw(spec), spec) for spec in TABLES}
+    clean = {spec.name: clean_table(exports.delivered(spec), spec) for spec in TABLES}
     silver.replace_silver(warehouse, lambda name: warehouse.replace(SILVER, name, clean[name]))
+    return warehouse
+
+
+def load_deliveries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Fill Silver with the clean exports, merge the second channel's drops in, and return the run log."""
+    files = Exports(spark, folder).landing_files()
+    return deliveries.load_deliveries(_with_silver(spark, folder, output), files).drop("verdict")
+
+
+def build_gold(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Fill Silver with the clean exports, run the Gold flow, and report each Gold table's size and tests."""
+    warehouse = _with_silver(spark, folder, output)
     return gold.inventory(warehouse, gold.build_gold(warehouse), [GOLD]).drop("layer")
 
 
@@ -84,6 +95,16 @@ def full_refresh(spark: SparkSession, folder: str, output: str | None = None) ->
     return gold.inventory(warehouse, report).select("layer", "table_name", "row_count", "failed_tests")
 
 
+def retention_purge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build all layers, erase the persons who haven't bought for over a year, and count what each table lost."""
+    warehouse, table = Warehouse.at(spark, output), ["layer", "table_name"]
+    before = gold.inventory(warehouse, gold.refresh(warehouse, Exports(spark, folder).as_csv()))
+    after = gold.inventory(warehouse, purge.purge_expired(warehouse))
+    counts = before.selectExpr(*table, "row_count AS rows_before")
+    counts = counts.join(after.selectExpr(*table, "row_count AS rows_after"), table)
+    return counts.withColumn("erased_rows", F.col("rows_before") - F.col("rows_after"))
+
+
 def csv_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The records of the delivered review files as text, bound by each file's own header. Empty files are listed."""
     files = Exports(spark, folder).landing_files().where(F.col("source_table") == REVIEWS.name)
@@ -104,7 +125,19 @@ def orders_upsert(spark: SparkSession, folder: str, output: str | None = None) -
 
 def customer_360_incremental(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the feature table, apply the order updates to it, and return the stored table."""
-    exports, root = Exports(spark, folder), output or scratch_folder(spark, "incremental")
+    return _feature_versions(spark, folder, output or scratch_folder(spark, "incremental"))[1]
+
+
+def feature_change_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store what the order updates change in the feature table, and list the persons concerned."""
+    root = output or scratch_folder(spark, "changes")
+    changes = change_feed.feature_changes(*_feature_versions(spark, folder, root))
+    return parquet_sink(changes, f"{root}/feature_changes").drop("new_row")
+
+
+def _feature_versions(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """The stored feature table before and after the order updates."""
+    exports = Exports(spark, folder)
     clean = exports.feature_inputs() | {ORDERS.name: exports.clean(ORDERS)}
     tables = dict(zip(clean, in_parallel(spark, scratch_table, clean.values())))
     orders = upsert.orders_table(spark, f"{root}/orders")
@@ -113,5 +146,6 @@ def customer_360_incremental(spark: SparkSession, folder: str, output: str | Non
     initial = store.customer_360(tables)
     features = KeyedTable(spark, f"{root}/customer_360", [PERSON], initial.schema)
     features.replace(initial)
+    before = features.read()
     incremental.apply_order_updates(features, orders, tables, exports.delivered(ORDER_UPDATES), f"{root}/rejected")
-    return features.read()
+    return before, features.read()

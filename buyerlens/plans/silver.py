@@ -2,6 +2,7 @@
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -17,6 +18,7 @@ from buyerlens.sources.warehouse import (
     BRONZE,
     LOADING,
     SILVER,
+    SILVER_LOAD,
     SILVER_STATUS,
     Warehouse,
     require_audited_silver,
@@ -54,6 +56,7 @@ def replace_silver(warehouse: Warehouse, store: Callable[[str], DataFrame], paus
     """Have ``store`` replace each Silver table by name, audit what it stored, and release Silver if that passes."""
     files, status = Files(warehouse.spark), warehouse.path(SILVER_STATUS)
     files.write_note(status, LOADING)
+    files.write_note(warehouse.path(SILVER_LOAD), uuid.uuid4().hex)
     stored = in_parallel(warehouse.spark, lambda name: retry_once(lambda: store(name), pause), TABLE_KEYS)
     audit = retry_once(lambda: key_gate(dict(zip(TABLE_KEYS, stored)), TABLE_KEYS), pause)
     files.write_note(status, AUDITED)

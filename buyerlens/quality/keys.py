@@ -71,6 +71,11 @@ def dedup_conflicts(raw: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def drop_reason(spec: TableSpec) -> Column:
+    """Why cleaning drops a typed row, if it does."""
+    return first_match({"invalid_score": ~in_ranges(spec), "null_key": ~has_key(spec.key)}, otherwise="duplicate")
+
+
 def dropped_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Every raw row that cleaning drops: ``reason``, the cleaned key as text, and the untouched ``original`` row."""
     rows = type_table(raw.withColumn("_original", F.struct("*")), spec)
@@ -79,5 +84,4 @@ def dropped_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     repeats = checkpoint(repeats.withColumn("_row_id", F.monotonically_increasing_id()))
     survivors = dedup_by_key(repeats.drop("_original"), spec.key, spec.attributes).select("_row_id")
     dropped = union_all([rows.where(~is_usable(spec)), repeats.join(survivors, "_row_id", "left_anti")])
-    reason = first_match({"invalid_score": ~in_ranges(spec), "null_key": ~has_key(spec.key)}, otherwise="duplicate")
-    return dropped.select(reason.alias("reason"), *key_as_text(spec), F.col("_original").alias("original"))
+    return dropped.select(drop_reason(spec).alias("reason"), *key_as_text(spec), F.col("_original").alias("original"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from buyerlens.exports import Exports
 from buyerlens.features import rfm, store
 from buyerlens.operators.joins import union_all
-from buyerlens.quality import checks, deliveries, keys, orders, profiles
+from buyerlens.quality import checks, deliveries, keys, lineage, orders, profiles
 from buyerlens.quality.declared import ALL_CHECKS, GOLD_CHECKS, NON_NEGATIVE, SILVER_CHECKS
 from buyerlens.session import in_parallel
 from buyerlens.sources.scratch import checkpoint
@@ -151,3 +151,9 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def order_timeline_check(spark: SparkSession, folder: str) -> DataFrame:
     """The orders whose lifecycle times run backwards."""
     return orders.order_timeline_check(Exports(spark, folder).clean(ORDERS, *orders.LIFECYCLE.values()))
+
+
+def source_to_gold_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many exported rows and how much money reach the feature table, and where the rest is lost."""
+    exports = Exports(spark, folder)
+    return lineage.account_for_rows({spec.name: exports.raw(spec) for spec in TABLES})

@@ -16,10 +16,16 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 # Beside the layers: copies that take updates between refreshes, and the last feature table that passed its gate.
 LIVE, PUBLISHED = "live", "published"
 
+# New versions that are about to replace stored tables, and the run logs of jobs.
+STAGING, LOGS = "staging", "logs"
+
 # Five tables cannot be replaced in one step, so a note beside them says whether they belong together.
 SILVER_STATUS = f"{SILVER}/_STATUS"
 LOADING, AUDITED = "loading", "audited"
 
+# Another note names the last full load, which wiped out whatever had been merged into Silver before.
+SILVER_LOAD = f"{SILVER}/_LOAD"
+
 
 def require_audited_silver(spark: SparkSession, root: str) -> None:
     """Fail unless the last Silver load under ``root`` ran to its end and passed its audit."""
