@@ -48,7 +48,8 @@ def find_contamination(
 
     A null or empty document is clean, and so is every one against an empty benchmark. Items of under ``MIN_ITEM``
     tokens prove nothing and are ignored; an item with a null id is matched but not listed. Null and repeated document
-    ids pass through, each row judged by its own text. Other columns are ignored.
+    ids pass through, each row judged by its own text. Other columns are ignored. Texts of any length are read whole,
+    and an empty table gives no rows.
     """
     leaks = _leaks(docs, benchmark, min_passage, address_bits)
     judged = docs.select(doc_id(), row_key()).join(leaks, ROW_KEY, "left")

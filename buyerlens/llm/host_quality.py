@@ -46,7 +46,8 @@ def judge_by_host(docs: DataFrame, host: ColumnOrName = "source", max_rate: floa
     (``host_rejected``), and ``kept``, which holds if neither the document nor its host fails.
 
     A null text has no words and is too short. Documents with a null host don't form a site: they have no rate and are
-    judged on their own. Repeated rows count each time. Ids pass through, and other columns are ignored.
+    judged on their own. Repeated rows count each time. Ids pass through, and other columns are ignored. A value right
+    at a limit passes. Texts of any length are read whole, and an empty table gives no rows.
     """
     checked = stored(measure_documents(docs, host)).withColumns(rules())
     verdicts = host_rates(checked).select(HOST, F.col(f"{ANY_RULE}_rate").alias("host_rate"))

@@ -83,7 +83,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Per input row: ``doc_id``, ``lang_pred`` and, as ``score``, the share of its n-grams which that language has.
 
     Only the text decides. A text that is null or has no letter gets ``und`` and 0, as does every text if no language
-    was learned. Null and repeated ids pass through; other columns are ignored.
+    was learned. Null and repeated ids pass through; other columns are ignored. A tie goes to the language with more
+    training text. Texts of any length are read whole, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     verdict = text_function(lambda texts: shared.value.identify(texts), "lang_pred string, score double")

@@ -43,7 +43,8 @@ def score_texts(
     - ``score``: its log10 probability under the model of this ``order``, which backs off to the former.
 
     A null or empty text is just the end token. Repeated rows are each counted and scored. Ids only pass through, and
-    other columns are ignored. Without any training text both scores are 0.
+    other columns are ignored. Without any training text both scores are 0. Texts of any length are read whole, and an
+    empty table gives no rows.
     """
     if order < 1 or not 0 < discount < 1:
         raise ValueError("order must be at least 1, and discount between 0 and 1")

@@ -44,7 +44,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by a space in page order.
     Null or empty HTML, or a page with nothing but furniture, gives an empty text. Broken markup is read as far as it
-    goes, and paths that tie are all kept. Ids and URLs pass through, null or repeated; other columns are ignored.
+    goes, and paths that tie are all kept. Ids and URLs pass through, null or repeated; other columns are ignored. Pages
+    of any length are read whole, and an empty table gives no rows.
     """
 
     def extract(documents: pa.Array) -> pa.Array:

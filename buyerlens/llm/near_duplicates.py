@@ -33,7 +33,8 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and is a group of its own. Rows are linked by their text alone, so repeated
     rows get the same answer and rows that only share an id don't. A null id names a group only if it has no other.
-    Other columns are ignored.
+    Other columns are ignored. A pair right at the threshold is linked. Texts of any length are read whole, and an empty
+    table gives no rows.
     """
     if min(tile_signatures, tile_bytes) < 2:
         raise ValueError("a tile must have room for two members")

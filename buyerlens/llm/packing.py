@@ -38,7 +38,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_length: int = 1024,
 
     Sequence ids order each bucket pseudo-randomly and don't depend on how the input is partitioned. A null or empty
     text gives one piece with just ``end_id``. Rows with a null or repeated id are packed like any other, each on its
-    own. Other columns are ignored.
+    own. Other columns are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")

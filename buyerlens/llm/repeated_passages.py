@@ -56,7 +56,8 @@ def remove_repeated_passages(
 
     Strings are judged on the input and never reach across documents. A null text is empty. Rows of the same id take
     nothing from each other, and a null id comes after all others. Other columns are ignored. ``block_bytes`` and
-    ``common_anchor``, the count from which an anchor is spread over many shards, don't change the result.
+    ``common_anchor``, the count from which an anchor is spread over many shards, don't change the result. Texts of any
+    length are read whole, and an empty table gives no rows.
     """
     if min_bytes < SHORTEST_PASSAGE:
         raise ValueError(f"min_bytes must be at least {SHORTEST_PASSAGE}")

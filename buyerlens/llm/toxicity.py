@@ -60,7 +60,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per input row: ``doc_id``, its ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and what the grammar found.
 
     That is ``n_clauses`` abusive clauses, whose weights sum to ``evidence``. Only the text decides. A null or empty
-    text has no clause and gets the lowest score. Null and repeated ids pass through; other columns are ignored.
+    text has no clause and gets the lowest score. Null and repeated ids pass through; other columns are ignored. Texts
+    of any length are read whole, and an empty table gives no rows.
     """
     matched = docs.select(doc_id(), model.matches().alias("matches"))
     score = model.score(F.col("matches"))
@@ -68,7 +69,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score below 0.5."""
+    """The rows of ``docs``, with all their columns, that ``score_toxicity`` would put below 0.5."""
     return docs.where(model.score(model.matches()) < 0.5)
 
 
