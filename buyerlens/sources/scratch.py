@@ -14,8 +14,11 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir`` or, where that is unset, under the SQL warehouse."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if folder is None:
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch-{uuid.uuid4().hex}"
+            Files(spark).make_temporary_folder(folder)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
