@@ -5,16 +5,19 @@ Each stage takes a session, the documents that the stage before it kept, and the
 Null ids and null or empty texts are no reason to drop a row, and an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.llm.decontamination import drop_contaminated
 from buyerlens.llm.near_duplicates import drop_near_duplicates
-from buyerlens.llm.packing import pack_documents
+from buyerlens.llm.packing import pack_documents, write_buckets
 from buyerlens.llm.queries import read_table, tokenizer_file, toxicity_model
 from buyerlens.llm.secret_scan import redact_secrets
 from buyerlens.llm.storage import stored
 from buyerlens.llm.toxicity import drop_toxic
+from buyerlens.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the sequences, which gets one subfolder per length")
+    args = parser.parse_args()
+    write_buckets(run(build_session(), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
