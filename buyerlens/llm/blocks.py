@@ -130,15 +130,14 @@ def _answers(messages: pa.Table) -> pa.Table:
     messages = messages.sort_by(BLOCK)
     parts = [_unpack(packed) for packed in messages["packed"].to_pylist()]
     offsets = offsets_of(np.array([part.shape[1] for part in parts]))
-    keys = pa.array(np.concatenate([np.cumsum(part[0]) for part in parts])).dictionary_encode()
-    slots = keys.indices.to_numpy()
+    keys, slots = np.unique(np.concatenate([np.cumsum(part[0]) for part in parts]), return_inverse=True)
     amounts = np.hstack([part[1:] for part in parts])
 
     numbers = np.zeros((len(amounts) + 1, len(slots)), np.int64)
     for kind, amount in enumerate(amounts):
         numbers[kind] = np.bincount(slots, amount)[slots]
     holders = np.flatnonzero(amounts[0])
-    last_holder = np.full(len(keys.dictionary), -1)
+    last_holder = np.full(len(keys), -1)
     np.maximum.at(last_holder, slots[holders], holders)
     numbers[-1, last_holder[last_holder >= 0]] = 1
     return pa.table(
@@ -158,7 +157,7 @@ def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     planes = numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)
     height = bytes([len(numbers)])
     spans = zip(offsets, offsets[1:])
-    return pa.array([height + compressor.compress(planes[..., a:b].tobytes()) for a, b in spans], pa.binary())
+    return pa.array([height + compressor.compress(planes[..., a:b].copy()) for a, b in spans], pa.binary())
 
 
 def _unpack(packed: bytes) -> np.ndarray:
