@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.llm.bloom import SlicedBloom, build_filter
-from buyerlens.llm.documents import DOC_ID, ROW_KEY, TEXT, doc_id, map_texts, row_key, whole_text, without
+from buyerlens.llm.documents import DOC_ID, ROW_KEY, ROW_KEY_TYPE, TEXT, doc_id, map_texts, row_key, whole_text, without
 from buyerlens.llm.storage import stored
 from buyerlens.llm.templates import canonicalise, slots_are_consistent
 
@@ -79,8 +79,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_passage: int, address_bits
         return _document_windows(batch, widths, known.value)
 
     rows = docs.select(row_key(), whole_text())
-    schema = f"{ROW_KEY} {rows.schema[ROW_KEY].dataType.simpleString()}, {_WINDOWS}"
-    matches = map_texts(rows, candidates, schema).join(index, "key").groupBy(ROW_KEY)
+    matches = map_texts(rows, candidates, f"{ROW_KEY} {ROW_KEY_TYPE}, {_WINDOWS}").join(index, "key").groupBy(ROW_KEY)
     matches = matches.agg(F.collect_set(F.struct("place", "fillings", "item")).alias("matches"))
 
     def judge(lists: pa.Array) -> pa.Array:

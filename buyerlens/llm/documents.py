@@ -19,6 +19,7 @@ from buyerlens.shipping import ship_library
 DOC_ID = "doc_id"
 TEXT = "text"
 ROW_KEY = "row_key"
+ROW_KEY_TYPE = f"struct<{DOC_ID}: long, text_hash: long>"
 
 # Array code needs some dozens of bytes per byte of text, so it gets this much text at a time.
 BATCH_BYTES = 2 << 20
@@ -34,7 +35,8 @@ def whole_text(text: ColumnOrName = TEXT) -> Column:
 
 def row_key() -> Column:
     """Equal for rows of the same id and text, null ids included."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias(ROW_KEY)
+    # With the very type of a stored key, a join casts neither side and the next step can reuse its partitioning.
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast(ROW_KEY_TYPE).alias(ROW_KEY)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
