@@ -25,12 +25,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # The JVM never compiles a larger method, and the wide feature rows can lead to one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Merge the small partitions of cached tables too, so that Bronze doesn't get many tiny files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Rows take much work per byte here, so even a small table is worth spreading over idle cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
-    # Cached tables are mostly random ids, which don't compress.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Streams remember every key, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
