@@ -2,10 +2,14 @@
 
 Counting n-grams with a row per occurrence would shuffle many times the size of the corpus. Instead, the documents are
 dealt into blocks once and stay there. Each block sums up its own keys and sends them, sorted and packed, to the shards
-that own their ranges; the shards add up and answer in the same order, so that no key travels back. However common a
-key is, its shard gets it once per block.
+that own their ranges; the shards add up and answer in the same order, so that no key travels back.
+
+With millions of shards, a message would hold a single key, and a common key would reach its shard from every block. So
+nobody writes to more than ``fan_out`` receivers. Beyond that, the keys pass through relays, each of which adds up one
+range for one group of senders and asks on, as a block would. Two hops serve over 100 TB.
 """
 
+import itertools
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -27,6 +31,8 @@ SHARD = "shard"
 
 # A task needs about 60 times this much memory. Larger blocks send fewer and fuller messages.
 BLOCK_BYTES = 4 << 20
+# A block of that size still has a hundred keys or so for each of this many receivers.
+FAN_OUT = 4096
 
 # What a document weighs beside its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 32
@@ -53,6 +59,8 @@ class Blocks:
 
     rows: DataFrame
     count: int
+    partitions: int
+    fan_out: int
 
     def apply(self, function: Callable[[Block, pa.Table], pa.Table], notes: DataFrame, schema: str) -> DataFrame:
         """The rows that ``function`` makes of each block and the ``notes`` addressed to it. Only the notes move."""
@@ -71,20 +79,26 @@ class Blocks:
         amounts. Over all answers, ``amount`` sums to the total of the first amounts and ``credited`` to the number of
         keys that have any.
         """
-        shards = math.ceil(self.count / 2)
+        hop = _Hop.first(math.ceil(self.count / 2), self.fan_out)
 
         def ask(block: Block, own_notes: pa.Table) -> pa.Table:
-            return _messages(block[BLOCK].as_py(), shards, *count(block, own_notes))
+            return hop.messages(block[BLOCK].as_py(), *count(block, own_notes))
 
         if notes is None:
             notes = summary_table(self.rows.sparkSession, [], _ANSWERS)
-        return stored(self.apply(ask, notes, _MESSAGES).groupBy(SHARD).applyInArrow(_answers, _ANSWERS))
+        return _answered(self.apply(ask, notes, _MESSAGES), hop, self.partitions)
 
 
 def deal_blocks(
-    rows: DataFrame, prepare: Callable[[pa.Table], dict[str, pa.Array | bytes]], schema: str, block_bytes: int
+    rows: DataFrame,
+    prepare: Callable[[pa.Table], dict[str, pa.Array | bytes]],
+    schema: str,
+    block_bytes: int,
+    fan_out: int = FAN_OUT,
 ) -> Blocks:
     """Deal documents into blocks of about ``block_bytes`` of text, and store what ``prepare`` makes of each."""
+    if block_bytes < 1 or fan_out < 2:
+        raise ValueError("block_bytes must be positive, and fan_out at least 2")
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     size = rows.agg(F.sum(F.octet_length(TEXT).cast("long") + _ROW_BYTES)).first()[0] or 0
@@ -101,7 +115,7 @@ def deal_blocks(
     ship_library(spark)
     dealt = rows.withColumn(BLOCK, F.pmod(F.xxhash64(DOC_ID, TEXT), F.lit(count))).repartition(partitions, BLOCK)
     prepared = dealt.groupBy(BLOCK).applyInArrow(one_row, f"{BLOCK} long, {schema}")
-    return Blocks(stored_by(prepared, BLOCK, partitions), count)
+    return Blocks(stored_by(prepared, BLOCK, partitions), count, partitions, fan_out)
 
 
 def read_totals(answers: pa.Table, kinds: int) -> Totals:
@@ -116,39 +130,84 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def _messages(block: int, shards: int, keys: np.ndarray, *amounts: np.ndarray) -> pa.Table:
-    destinations = shard_of(keys, shards)
-    starts = np.flatnonzero(run_heads(destinations))
-    gaps = np.diff(keys, prepend=np.uint64(0))
-    gaps[starts] = keys[starts]
-    packed = _pack(np.vstack([gaps.view(np.int64), *amounts]), np.append(starts, len(keys)))
-    return pa.table({BLOCK: np.full(len(starts), block), SHARD: destinations[starts], "packed": packed})
-
-
-def _answers(messages: pa.Table) -> pa.Table:
-    # The order decides which block is credited with a key, and a repeated task must decide alike.
-    messages = messages.sort_by(BLOCK)
-    parts = [_unpack(packed) for packed in messages["packed"].to_pylist()]
-    offsets = offsets_of(np.array([part.shape[1] for part in parts]))
-    keys, slots = np.unique(np.concatenate([np.cumsum(part[0]) for part in parts]), return_inverse=True)
-    amounts = np.hstack([part[1:] for part in parts])
-
-    numbers = np.zeros((len(amounts) + 1, len(slots)), np.int64)
-    for kind, amount in enumerate(amounts):
-        numbers[kind] = np.bincount(slots, amount)[slots]
-    holders = np.flatnonzero(amounts[0])
-    last_holder = np.full(len(keys), -1)
-    np.maximum.at(last_holder, slots[holders], holders)
-    numbers[-1, last_holder[last_holder >= 0]] = 1
-    return pa.table(
-        {
-            BLOCK: messages[BLOCK],
-            SHARD: messages[SHARD],
-            "packed": _pack(numbers, offsets),
-            "amount": segment_sums(amounts[0], offsets),
-            "credited": segment_sums(numbers[-1], offsets),
-        }
-    )
+@dataclass(frozen=True)
+class _Hop:
+    """One receiver per group of senders and range of keys. The next hop has ``ways`` times the ranges."""
+
+    ways: int
+    groups: int
+    ranges: int
+
+    @classmethod
+    def first(cls, shards: int, fan_out: int) -> "_Hop":
+        hops = next(hops for hops in itertools.count(1) if fan_out**hops >= shards)
+        ways = next(ways for ways in itertools.count(1) if ways**hops >= shards)
+        return cls(ways, ways ** (hops - 1), ways)
+
+    def following(self) -> "_Hop":
+        return _Hop(self.ways, self.groups // self.ways, self.ranges * self.ways)
+
+    def messages(self, sender: int, keys: np.ndarray, *amounts: np.ndarray) -> pa.Table:
+        # A receiver's number ends in its group, so the same remainder finds the next group of a block and of a relay.
+        receivers = shard_of(keys, self.ranges) * self.groups + sender % self.groups
+        starts = np.flatnonzero(run_heads(receivers))
+        gaps = np.diff(keys, prepend=np.uint64(0))
+        gaps[starts] = keys[starts]
+        packed = _pack(np.vstack([gaps.view(np.int64), *amounts]), np.append(starts, len(keys)))
+        return pa.table({BLOCK: np.full(len(starts), sender), SHARD: receivers[starts], "packed": packed})
+
+
+class _Inbox:
+    """The messages to one shard or relay, with their distinct ``keys`` and the ``sums`` of their amounts."""
+
+    def __init__(self, messages: pa.Table):
+        # The order decides which sender is credited with a key, and a repeated task must decide alike.
+        self._messages = messages.sort_by(BLOCK)
+        parts = [_unpack(packed) for packed in self._messages["packed"].to_pylist()]
+        self._offsets = offsets_of(np.array([part.shape[1] for part in parts]))
+        asked = np.concatenate([np.cumsum(part[0]) for part in parts]).view(np.uint64)
+        self.keys, self._slots = np.unique(asked, return_inverse=True)
+        self._amounts = np.hstack([part[1:] for part in parts])
+        self.sums = np.array([np.bincount(self._slots, amount) for amount in self._amounts], np.int64)
+
+    def answers(self, totals: Totals) -> pa.Table:
+        """Each sender's part of the totals of ``keys``. The credit for a key goes on to its last holder."""
+        holders = np.flatnonzero(self._amounts[0])
+        last_holder = np.full(len(self.keys), -1)
+        np.maximum.at(last_holder, self._slots[holders], holders)
+        credited = np.zeros(len(self._slots), np.int64)
+        credited[last_holder[totals.credited]] = 1
+        return pa.table(
+            {
+                BLOCK: self._messages[BLOCK],
+                SHARD: self._messages[SHARD],
+                "packed": _pack(np.vstack([totals.sums.take(self._slots, axis=1), credited]), self._offsets),
+                "amount": segment_sums(self._amounts[0], self._offsets),
+                "credited": segment_sums(credited, self._offsets),
+            }
+        )
+
+
+def _answered(messages: DataFrame, hop: _Hop, partitions: int) -> DataFrame:
+    """The stored answers to the messages of one hop, fetched over the hops that follow it."""
+
+    def answer(received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        return inbox.answers(Totals(inbox.sums, inbox.sums[0] > 0))
+
+    def ask_on(received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        return hop.following().messages(received[SHARD][0].as_py(), inbox.keys, *inbox.sums)
+
+    def hand_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        return inbox.answers(read_totals(replies, kinds=len(inbox.sums)))
+
+    if hop.groups == 1:
+        return stored(messages.groupBy(SHARD).applyInArrow(answer, _ANSWERS))
+    relays = stored_by(messages, SHARD, partitions).groupBy(SHARD)
+    replies = _answered(relays.applyInArrow(ask_on, _MESSAGES), hop.following(), partitions)
+    return stored(relays.cogroup(replies.groupBy(BLOCK)).applyInArrow(hand_back, _ANSWERS))
 
 
 def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:

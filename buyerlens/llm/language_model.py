@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.llm.arrays import offsets_of, ranges, segment_sums, window_hashes
 from buyerlens.llm.backoff_automaton import BackoffAutomaton, Grams
-from buyerlens.llm.blocks import BLOCK_BYTES, Block, Totals, deal_blocks, read_totals
+from buyerlens.llm.blocks import BLOCK_BYTES, FAN_OUT, Block, Totals, deal_blocks, read_totals
 from buyerlens.llm.documents import DOC_ID, TEXT, doc_id, whole_text
 from buyerlens.llm.words import hash_strings, split_words
 from buyerlens.operators.joins import union_all
@@ -31,7 +31,12 @@ _SCORES = (
 
 
 def score_texts(
-    docs: DataFrame, training: Column, order: int = 3, discount: float = 0.75, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    training: Column,
+    order: int = 3,
+    discount: float = 0.75,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from the documents for which ``training`` is true, and score all.
 
@@ -44,12 +49,12 @@ def score_texts(
 
     A null or empty text is just the end token. Repeated rows are each counted and scored. Ids only pass through, and
     other columns are ignored. Without any training text both scores are 0. Texts of any length are read whole, and an
-    empty table gives no rows.
+    empty table gives no rows. ``block_bytes`` and ``fan_out`` (see ``blocks``) don't change the result.
     """
     if order < 1 or not 0 < discount < 1:
         raise ValueError("order must be at least 1, and discount between 0 and 1")
     rows = docs.select(doc_id(), whole_text(), training.eqNullSafe(True).alias("trained"))
-    blocks = deal_blocks(rows, _tokenize, _BLOCK, block_bytes)
+    blocks = deal_blocks(rows, _tokenize, _BLOCK, block_bytes, fan_out)
     answers: list[DataFrame] = []
     for length in range(order, 0, -1):
         tally = blocks.tally(partial(_count, length), answers[-1] if answers else None)

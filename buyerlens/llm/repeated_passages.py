@@ -5,7 +5,8 @@ substrings of half that length, so equal windows have equal anchors and neighbou
 
 1. Anchors are counted over the corpus. A window whose anchor occurs once has no twin, and stays where it is.
 2. The other windows go to the shard of their anchor, neighbours together as one *fragment*, and each fragment once per
-   block. Windows of a very common anchor go one by one, to shards chosen by their whole content.
+   block. Where blocks are many, the copies of a common fragment are merged on the way. Windows of a very common anchor
+   go one by one, to shards chosen by their whole content.
 3. Each shard sorts the suffixes of its fragments. Equal windows end up side by side, and all but those of the smallest
    id are reported back.
 4. The blocks cut the reported windows out.
@@ -27,9 +28,10 @@ from buyerlens.llm import arrays
 from buyerlens.llm.arrays import offsets_of, ranges, run_heads, scrambled
 from buyerlens.llm.blocks import BLOCK, BLOCK_BYTES, SHARD, Block, deal_blocks, read_totals, shard_of
 from buyerlens.llm.documents import DOC_ID, TEXT, doc_id
+from buyerlens.llm.storage import stored
 from buyerlens.llm.suffix_array import new_prefixes, sort_suffixes
 from buyerlens.llm.words import hash_strings
-from buyerlens.operators.joins import union_all
+from buyerlens.operators.joins import lookup_join, union_all
 
 SHORTEST_PASSAGE = 16
 
@@ -37,11 +39,13 @@ SHORTEST_PASSAGE = 16
 _WINDOWS_PER_FRAGMENT = 64
 # Fragments overlap, so a corpus in which everything repeats sends several times its size.
 _SHARDS_PER_BLOCK = 4
+# No anchor brings more fragments than this, beyond ``common_anchor``, to one shard.
+_MOST_PER_ANCHOR = 1 << 16
 _NO_ID = np.iinfo(np.int64).max
 _BYTE_HASHES = scrambled(scrambled(np.arange(1, 257, dtype=np.uint64)))
 
 _BLOCK = f"{DOC_ID} array<long>, n_bytes array<long>, data binary"
-_FRAGMENTS = f"{SHARD} long, {BLOCK} long, fragment long, owner long, data binary"
+_FRAGMENTS = f"{SHARD} long, {BLOCK} long, fragment long, owner long, data binary, common boolean"
 _VERDICTS = f"{BLOCK} long, fragment long, repeats long"
 _RESULT = f"{DOC_ID} long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -56,8 +60,8 @@ def remove_repeated_passages(
 
     Strings are judged on the input and never reach across documents. A null text is empty. Rows of the same id take
     nothing from each other, and a null id comes after all others. Other columns are ignored. ``block_bytes`` and
-    ``common_anchor``, the count from which an anchor is spread over many shards, don't change the result. Texts of any
-    length are read whole, and an empty table gives no rows.
+    ``common_anchor``, the count above which an anchor's fragments are merged or spread out, don't change the result.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     if min_bytes < SHORTEST_PASSAGE:
         raise ValueError(f"min_bytes must be at least {SHORTEST_PASSAGE}")
@@ -65,12 +69,31 @@ def remove_repeated_passages(
     blocks = deal_blocks(docs.select(doc_id(), text), _concatenate, _BLOCK, block_bytes)
     shards = blocks.count * _SHARDS_PER_BLOCK
     # A window is sent once per block in any case, so spreading pays only well above that count.
-    candidates = partial(_Candidates, min_bytes, common_anchor + shards)
+    candidates = partial(_Candidates, min_bytes, common_anchor, common_anchor + min(shards, _MOST_PER_ANCHOR))
 
     anchors = blocks.tally(lambda block, _: np.unique(_Texts(block).runs(min_bytes).anchor, return_counts=True))
     fragments = blocks.apply(lambda block, notes: candidates(block, notes).fragments(shards), anchors, _FRAGMENTS)
-    verdicts = fragments.groupBy(SHARD).applyInArrow(lambda shard: _judge(shard, min_bytes), _VERDICTS)
-    return blocks.apply(lambda block, notes: candidates(block, notes).cut(), union_all([anchors, verdicts]), _RESULT)
+    if blocks.count > common_anchor:
+        fragments = stored(fragments)
+        rare, common = fragments.where("not common"), fragments.where("common")
+        verdicts = [_verdicts(rare, min_bytes), _merged_verdicts(common, min_bytes)]
+    else:
+        verdicts = [_verdicts(fragments, min_bytes)]
+    return blocks.apply(lambda block, notes: candidates(block, notes).cut(), union_all([anchors, *verdicts]), _RESULT)
+
+
+def _verdicts(fragments: DataFrame, width: int) -> DataFrame:
+    return fragments.drop("common").groupBy(SHARD).applyInArrow(lambda shard: _judge(shard, width), _VERDICTS)
+
+
+def _merged_verdicts(fragments: DataFrame, width: int) -> DataFrame:
+    """Like ``_verdicts``, but of equal fragments only one with the smallest owner reaches the shard."""
+    first = F.min(F.struct("owner", BLOCK, "fragment", SHARD)).alias("first")
+    merged = stored(fragments.groupBy("data").agg(first).select("data", "first.*"))
+    judged = merged.join(_verdicts(merged, width), [BLOCK, "fragment"], "left")
+    copies = lookup_join(fragments, judged.select("data", F.col("owner").alias("first_owner"), "repeats"), "data")
+    repeats = F.when(F.col("owner") > F.col("first_owner"), -1).otherwise(F.col("repeats")).alias("repeats")
+    return copies.select(BLOCK, "fragment", repeats).dropna()
 
 
 def _concatenate(documents: pa.Table) -> dict[str, pa.Array | bytes]:
@@ -170,21 +193,21 @@ class _Distinct:
 class _Candidates:
     """The windows of a block that may have a twin. They are derived twice: to ask the shards, and to cut."""
 
-    def __init__(self, width: int, common: int, block: Block, notes: pa.Table):
+    def __init__(self, width: int, common: int, spread: int, block: Block, notes: pa.Table):
         self._width, self._block, self._notes, self._texts = width, block[BLOCK].as_py(), notes, _Texts(block)
         runs = self._texts.runs(width)
         anchors, numbers = np.unique(runs.anchor, return_inverse=True)
         (counts,) = read_totals(notes.filter(pc.is_valid(notes["packed"])), kinds=1).sums
-        self._common = anchors[counts > common]
+        self._common, self._spread = anchors[counts > common], anchors[counts > spread]
         self._runs = runs.take(counts[numbers] > 1)
         self._merged = _Distinct(self._texts, self._runs, width)
-        most = np.where(np.isin(self._merged.runs.anchor, self._common), 1, _WINDOWS_PER_FRAGMENT)
+        most = np.where(np.isin(self._merged.runs.anchor, self._spread), 1, _WINDOWS_PER_FRAGMENT)
         self._parts, self._source = self._merged.runs.divided(most)
         self._fragments = _Distinct(self._texts, self._parts, width)
 
     def fragments(self, shards: int) -> pa.Table:
         runs, data = self._fragments.runs, self._fragments.strings.cast(pa.binary())
-        routes, spread = runs.anchor.copy(), np.isin(runs.anchor, self._common)
+        routes, spread = runs.anchor.copy(), np.isin(runs.anchor, self._spread)
         routes[spread] = hash_strings(data.filter(spread))
         return pa.table(
             {
@@ -193,6 +216,7 @@ class _Candidates:
                 "fragment": np.arange(len(data)),
                 "owner": runs.owner,
                 "data": data,
+                "common": np.isin(runs.anchor, self._common),
             }
         )
 

@@ -54,6 +54,14 @@ def test_the_automaton_equals_the_formula_on_odd_rows_in_many_blocks(spark, orde
     assert_same_rows(found, expected)
 
 
+def test_relays_leave_the_scores_unchanged(spark):
+    records = odd_rows() + [(20 + i, prose(i, 3 * i, vocabulary=12)) for i in range(60)]
+    model = PlainModel([text for i, text in records if i is not None and i % 2 == 0], 2)
+    expected = [(i, i is not None and i % 2 == 0, *model.scores(text)) for i, text in records]
+    found = score_texts(documents(spark, records), F.col("doc_id") % 2 == 0, 2, block_bytes=15_000, fan_out=4)
+    assert_same_rows(found, expected)
+
+
 def test_without_training_texts_all_scores_are_zero(spark):
     assert rows(score_texts(documents(spark, [(1, "a b")]), F.lit(False))) == [(1, False, 3, 0, 0, 0.0, 0.0)]
     assert rows(score_texts(documents(spark, []), F.lit(True))) == []
