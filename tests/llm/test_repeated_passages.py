@@ -46,7 +46,7 @@ def test_suffixes_are_sorted_when_pointers_change_between_batches():
     assert_sorted("".join(random.Random(0).choices([prose(i, 4, 5) for i in range(6)], k=12_000)).encode(), 50)
 
 
-@pytest.mark.parametrize(("width", "common_anchor"), [(50, 4096), (50, 0), (17, 0)])
+@pytest.mark.parametrize(("width", "common_anchor"), [(50, 4096), (50, 3), (50, 0), (17, 0)])
 def test_odd_rows_and_shared_passages_equal_brute_force(spark, width, common_anchor):
     passage = "".join(random.Random(1).choices("abcdefgh", k=400))
     records = odd_rows() + [(10, "x" * 300), (11, "xy" * 200), (12, "yx" * 90)]
