@@ -3,7 +3,10 @@
 A group is dealt into *tiles* of bounded weight, and its most central member, the *pivot*, is put into all of them. One
 task connects the members of a tile. Those that reach the pivot are connected across tiles and need no comparison with
 each other, which settles a large group of near copies in linear time. Only the remaining *strays* then meet every tile
-of their group, so no link is lost. That second pass costs the number of strays times the size of the group.
+of their group, so no link is lost.
+
+That second pass costs the number of strays times the size of the group. Where strays are many, as among pages filled
+into one template, the group is first screened in linear time for the members that can have a link at all.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,40 +24,61 @@ from buyerlens.operators.joins import lookup_join
 _TILE = ("group", "tile", "stray_tile")
 _PLACED = "group long, tile long, tiles long, node long, weight long, root long, stray boolean"
 
+# Screening a group costs about as much as letting this many tiles of strays travel through it.
+_SCREENING_COST = 4
+
+# Of some nodes, gives those that may have a link, and whether each ``leads``. Every link has an end that does.
+Screen = Callable[[DataFrame], DataFrame]
+
 
 def link_groups(
-    members: DataFrame, contents: DataFrame, compare: Callable[[pa.Array], Comparison], tile_weight: int
+    members: DataFrame, contents: DataFrame, compare: Callable[[pa.Array], Comparison], screen: Screen, tile_weight: int
 ) -> DataFrame:
-    """Edges (``node``, ``root``) with the same components as all similar pairs within the groups would have.
+    """Edges (``node``, ``root``) that connect every similar pair within the groups which ``screen`` would allow.
 
     ``members`` has ``group``, ``node``, ``centrality`` and ``weight``. ``contents`` has each ``node`` once, with the
     ``content`` that ``compare`` works on.
     """
-
-    def tiles_for(weight: Column) -> Column:
-        return F.ceil(F.sum(F.least(weight, F.lit(tile_weight // 2))) / tile_weight)
-
+    tiles = F.ceil(F.sum(F.least("weight", F.lit(tile_weight // 2))) / tile_weight)
     pivot = F.max_by("node", F.struct("centrality", "node")).alias("pivot")
-    groups = members.groupBy("group").agg(tiles_for(F.col("weight")).alias("tiles"), pivot)
+    groups = members.groupBy("group").agg(tiles.alias("tiles"), pivot)
     dealt = lookup_join(members, groups, "group").withColumn("settled", F.col("node") == F.col("pivot"))
     dealt = dealt.withColumn("tile", _own_or_all("tiles", F.col("settled"))).withColumn("stray_tile", F.lit(0))
     placed = stored(_connect_tiles(dealt, contents, compare))
 
     divided = placed.where(F.col("tiles") > 1)
-    strays = divided.where("stray")
     edges = placed.select("node", "root")
-    if not strays.isEmpty():
-        open_groups = strays.groupBy("group").agg(tiles_for(F.col("weight")).alias("stray_tiles"))
+    if not divided.where("stray").isEmpty():
+        divided = _with_travellers(divided, screen, tiles)
+        open_groups = divided.where("travels").groupBy("group").agg(tiles.alias("stray_tiles"))
         rest = lookup_join(divided, open_groups, "group").withColumn("settled", ~F.col("stray"))
-        # Every member hosts all tiles of strays in its own tile, and every stray also visits all tiles.
-        roles = F.when(F.col("stray"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+        # Every member hosts all tiles of travellers in its own tile, and every traveller also visits all tiles.
+        roles = F.when(F.col("travels"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
         rest = rest.withColumn("visits", F.explode(roles)).withColumn("tile", _own_or_all("tiles", F.col("visits")))
         rest = rest.withColumn("stray_tile", _own_or_all("stray_tiles", ~F.col("visits")))
-        rest = rest.where(F.col("visits") | F.col("settled") | (F.col("stray_tile") != _own("stray_tiles")))
+        rest = rest.where(F.col("visits") | ~F.col("travels") | (F.col("stray_tile") != _own("stray_tiles")))
         edges = edges.union(_connect_tiles(rest, contents, compare).select("node", "root"))
     return edges.where(F.col("node") != F.col("root"))
 
 
+def _with_travellers(members: DataFrame, screen: Screen, tiles: Column) -> DataFrame:
+    """The members that need the second pass, and whether each ``travels`` to all tiles of its group.
+
+    A link that is still missing has a stray end and a leading end, so it is enough that the rarer kind travels.
+    """
+    members = members.withColumn("travels", F.col("stray"))
+    costs = members.where("stray").groupBy("group").agg((tiles > _SCREENING_COST).alias("costly"))
+    if costs.where("costly").isEmpty():
+        return members
+    members = stored(lookup_join(members, costs, "group"))
+    costly = members.where("costly")
+    hopeful = stored(costly.join(screen(costly.select("node").distinct()), "node"))
+    kinds = hopeful.groupBy("group").agg((F.count_if("leads") < F.count_if("stray")).alias("few_lead"))
+    travels = F.when(F.col("few_lead"), F.col("leads")).otherwise(F.col("stray"))
+    screened = lookup_join(hopeful, kinds, "group").withColumn("travels", travels)
+    return stored(members.where("not costly").unionByName(screened.select(members.columns)))
+
+
 def _own(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(count))
 

@@ -85,6 +85,13 @@ class MinHash:
             low_bytes=arrays.binary_array(signatures.astype(np.uint8), offsets_of(widths)),
         )
 
+    def count_holders(self, texts: pa.Array, names: pa.Array) -> pa.Table:
+        """Each ``shingle`` of the texts with the number of its ``holders``, and the name of one of them as ``node``."""
+        sets = self.shingle_sets(texts)
+        shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        owners = arrays.owners(np.fromiter(map(len, sets), np.int64))
+        return pa.table({"shingle": shingles.view(np.int64), "holders": holders, "node": names.take(owners[first])})
+
     def compare_signatures(self, low_bytes: pa.Array) -> Comparison:
         signatures, least = arrays.bytes_of(low_bytes)[0].reshape(-1, self.size), self.least_agreement
         return lambda one, others: (signatures[others] == signatures[one]).sum(axis=1) >= least

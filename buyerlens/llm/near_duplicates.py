@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.columns import column, unused_name
-from buyerlens.llm.documents import DOC_ID, ROW_KEY, row_key, text_function, whole_text
-from buyerlens.llm.group_links import link_groups
+from buyerlens.llm.documents import DOC_ID, ROW_KEY, TEXT, map_texts, row_key, text_function, whole_text
+from buyerlens.llm.group_links import Screen, link_groups
 from buyerlens.llm.minhash import SKETCH, MinHash
 from buyerlens.llm.star_components import star_components
 from buyerlens.llm.storage import stored
@@ -42,15 +42,20 @@ def near_duplicate_groups(
     # The numbers are unique within the stored table, which is all that later steps need of them.
     numbered = docs.select(row_key(), sketch).select(ROW_KEY, "sketch.*", F.monotonically_increasing_id().alias("node"))
     sketches = stored(numbered).withColumn(DOC_ID, F.col(ROW_KEY)[DOC_ID])
-    example = F.min_by(F.struct("node", ROW_KEY, "signature", "low_bytes"), "node").alias("example")
+    example = F.min_by(F.struct("node", ROW_KEY, "n_shingles", "signature", "low_bytes"), "node").alias("example")
     sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min(DOC_ID).alias("first_id"), example)
     sets = stored(sets.select("digest", "first_id", "example.*"))
 
-    relatives = _families(sets, minhash, tile_signatures).join(sets.select("node", ROW_KEY), "node")
-    texts = docs.select(row_key(), whole_text().alias("content"))
-    relatives = stored(relatives.join(texts, ROW_KEY).dropDuplicates([ROW_KEY]).drop(ROW_KEY))
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        keyed = nodes.join(sets.select("node", ROW_KEY), "node")
+        return keyed.join(docs.select(row_key(), whole_text()), ROW_KEY).dropDuplicates([ROW_KEY]).drop(ROW_KEY)
+
+    def screen(nodes: DataFrame) -> DataFrame:
+        return _linkable(texts_of(nodes), nodes.join(sets.select("node", "n_shingles"), "node"), minhash)
+
+    relatives = stored(texts_of(_families(sets, minhash, screen, tile_signatures)).withColumnRenamed(TEXT, "content"))
     members = relatives.select("group", "node", "centrality", F.octet_length("content").alias("weight"))
-    confirmed = link_groups(members, relatives.select("node", "content"), minhash.compare_texts, tile_bytes)
+    confirmed = link_groups(members, relatives.select("node", "content"), minhash.compare_texts, screen, tile_bytes)
     roots = star_components(confirmed)
 
     rooted = sets.join(roots, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
@@ -74,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return ranked.where(F.col(rank) == 1).drop(key, rank)
 
 
-def _families(sets: DataFrame, minhash: MinHash, tile_signatures: int) -> DataFrame:
+def _families(sets: DataFrame, minhash: MinHash, screen: Screen, tile_signatures: int) -> DataFrame:
     """The nodes that have a verified candidate, each with its family as ``group``."""
     bands = [
         F.xxhash64(F.lit(band), F.slice("signature", band * minhash.band_size + 1, minhash.band_size))
@@ -93,7 +98,7 @@ def _families(sets: DataFrame, minhash: MinHash, tile_signatures: int) -> DataFr
         hopeful = members.where(F.col("size") <= tile_signatures).unionByName(crowd.join(plausible, "node"))
     signatures = sets.select("node", F.col("low_bytes").alias("content"))
     weighted = hopeful.withColumn("weight", F.lit(1))
-    verified = link_groups(weighted, signatures, minhash.compare_signatures, tile_signatures)
+    verified = link_groups(weighted, signatures, minhash.compare_signatures, screen, tile_signatures)
 
     stars = star_components(verified)
     families = stars.select(F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("group"))
@@ -113,3 +118,20 @@ def _plausible(crowd: DataFrame, minhash: MinHash) -> DataFrame:
     unshared = holders.where(F.col("holders") == 1).select("node", "holders")
     counts = unshared.union(crowd.select("node", F.lit(0))).groupBy("node").agg(F.sum("holders").alias("unshared"))
     return counts.where(minhash.size - F.col("unshared") >= minhash.least_agreement).select("node")
+
+
+def _linkable(texts: DataFrame, sizes: DataFrame, minhash: MinHash) -> DataFrame:
+    """The nodes that share enough shingles with the others, all taken together, to be linked to one of them.
+
+    At a similarity of t, the intersection is at least t of either set and 2t / (1 + t) of the smaller. A node ``leads``
+    if it could be the smaller one. Both bounds are exact, so no link is lost.
+    """
+    counts = map_texts(
+        texts, lambda batch: minhash.count_holders(batch[TEXT], batch["node"]), "shingle long, holders long, node long"
+    )
+    holders = counts.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+    unshared = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("unshared"))
+    size, percent = F.col("n_shingles"), minhash.percent
+    shared = size - F.coalesce("unshared", F.lit(0))
+    linkable = sizes.join(unshared, "node", "left").where(100 * shared >= percent * size)
+    return linkable.select("node", ((100 + percent) * shared >= 2 * percent * size).alias("leads"))

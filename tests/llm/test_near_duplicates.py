@@ -4,7 +4,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from buyerlens.llm import queries
+from buyerlens.llm import group_links, queries
 from buyerlens.llm.minhash import MinHash
 from buyerlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from buyerlens.llm.star_components import star_components
@@ -73,6 +73,28 @@ def test_no_link_is_lost_when_groups_exceed_their_tiles(spark):
     assert_same_rows(found.drop("row_key"), brute_force(records))
 
 
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    template = prose(5, 104)
+    texts = [f"{template} {' '.join(f'own{page}x{i}' for i in range(20))}" for page in range(400)]
+    texts += [f"{text} more" for text in texts[:3]]
+    # 105 of 140 shingles: right at the threshold, with a page that could only be the larger end of a link.
+    texts += [" ".join([*texts[3].split()[:109], *(f"other{i}" for i in range(20))])]
+    records, compared = list(enumerate(texts)), []
+    connect = group_links._connect_tiles
+
+    def counting(members, contents, compare):
+        if compare.__name__ == "compare_texts":
+            compared.append(members.count())
+        return connect(members, contents, compare)
+
+    monkeypatch.setattr(group_links, "_connect_tiles", counting)
+    found = near_duplicate_groups(documents(spark, records), tile_bytes=20_000)
+    expected = list(brute_force(records))
+    assert [component for *_, component, kept in expected if not kept] == [0, 1, 2, 3]
+    assert_same_rows(found.drop("row_key"), expected)
+    assert sum(compared) < 3 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 100)
     staying = [(1, text), (1, prose(2, 9)), (4, None), (5, ""), (None, prose(3, 9))]
