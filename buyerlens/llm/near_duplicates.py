@@ -36,6 +36,29 @@ def near_duplicate_groups(
     Other columns are ignored. A pair right at the threshold is linked. Texts of any length are read whole, and an empty
     table gives no rows.
     """
+    component = F.col("head")[DOC_ID]
+    kept = component.eqNullSafe(F.col(DOC_ID))
+    headed = _with_heads(docs, minhash, tile_signatures, tile_bytes)
+    return headed.select(DOC_ID, "n_shingles", component.alias("component_id"), kept.alias("kept"), ROW_KEY)
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """One row of ``docs``, with all its columns, per group of near copies: that of the smallest id.
+
+    Where several rows have that id, or all have none, a hash of the text decides and then the other columns do. Null
+    and blank texts are copies of nothing and stay, once per id.
+    """
+    key, rank = (unused_name(name, docs.columns) for name in (ROW_KEY, "rank"))
+    headed = _with_heads(docs, minhash, TILE_SIGNATURES, TILE_BYTES)
+    kept = headed.where(F.col(ROW_KEY) == F.col("head")).select(F.col(ROW_KEY).alias(key))
+    survivors = docs.withColumn(key, row_key()).join(kept, key, "left_semi")
+    others = [column(name).cast("string") for name in docs.columns]
+    ranked = survivors.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
+    return ranked.where(F.col(rank) == 1).drop(key, rank)
+
+
+def _with_heads(docs: DataFrame, minhash: MinHash, tile_signatures: int, tile_bytes: int) -> DataFrame:
+    """Each row with the ``head`` of its group: the smallest row key, where null ids come last."""
     if min(tile_signatures, tile_bytes) < 2:
         raise ValueError("a tile must have room for two members")
     sketch = text_function(minhash.sketch, SKETCH).alias("sketch")
@@ -43,8 +66,9 @@ def near_duplicate_groups(
     numbered = docs.select(row_key(), sketch).select(ROW_KEY, "sketch.*", F.monotonically_increasing_id().alias("node"))
     sketches = stored(numbered).withColumn(DOC_ID, F.col(ROW_KEY)[DOC_ID])
     example = F.min_by(F.struct("node", ROW_KEY, "n_shingles", "signature", "low_bytes"), "node").alias("example")
-    sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min(DOC_ID).alias("first_id"), example)
-    sets = stored(sets.select("digest", "first_id", "example.*"))
+    first = F.min(F.struct(F.col(DOC_ID).isNull().alias("no_id"), ROW_KEY)).alias("first")
+    sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(first, example)
+    sets = stored(sets.select("digest", "first", "example.*"))
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         keyed = nodes.join(sets.select("node", ROW_KEY), "node")
@@ -58,25 +82,10 @@ def near_duplicate_groups(
     confirmed = link_groups(members, relatives.select("node", "content"), minhash.compare_texts, screen, tile_bytes)
     roots = star_components(confirmed)
 
-    rooted = sets.join(roots, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("smallest"))
-    named = sketches.join(lookup_join(rooted, names, "root").select("digest", "smallest"), "digest", "left")
-    component = F.coalesce("smallest", DOC_ID)
-    kept = component.eqNullSafe(F.col(DOC_ID))
-    return named.select(DOC_ID, "n_shingles", component.alias("component_id"), kept.alias("kept"), ROW_KEY)
-
-
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """One row of ``docs``, with all its columns, per group of near copies: that of the smallest id.
-
-    Of rows with the same id and text, one stays. Near copies that differ in text but share the smallest id all stay.
-    """
-    key, rank = (unused_name(name, docs.columns) for name in (ROW_KEY, "rank"))
-    kept = near_duplicate_groups(docs, minhash).where("kept").select(F.col(ROW_KEY).alias(key))
-    survivors = docs.withColumn(key, row_key()).join(kept, key, "left_semi")
-    others = [column(name).cast("string") for name in docs.columns]
-    ranked = survivors.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
-    return ranked.where(F.col(rank) == 1).drop(key, rank)
+    rooted = sets.join(roots, "node", "left").select("digest", "first", F.coalesce("root", "node").alias("root"))
+    heads = rooted.groupBy("root").agg(F.min("first")[ROW_KEY].alias("head"))
+    named = sketches.join(lookup_join(rooted, heads, "root").select("digest", "head"), "digest", "left")
+    return named.select(DOC_ID, "n_shingles", ROW_KEY, F.coalesce("head", ROW_KEY).alias("head"))
 
 
 def _families(sets: DataFrame, minhash: MinHash, screen: Screen, tile_signatures: int) -> DataFrame:

@@ -102,6 +102,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(drop_near_duplicates(docs), documents(spark, staying))
 
 
+def test_one_row_stays_where_near_copies_share_their_id_or_have_none(spark):
+    records = [(doc_id, edited(prose(i, 200), seed, 1)) for i, doc_id in enumerate([1, None]) for seed in range(4)]
+    staying = rows(drop_near_duplicates(documents(spark, records)).select("doc_id", "text"))
+    assert set(staying) < set(records) and sorted(str(doc_id) for doc_id, _ in staying) == ["1", "None"]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
 
