@@ -28,6 +28,10 @@ _FURNITURE_WORDS = _tags(
 # A class that has one of these words describes the layout around it, as in "has-sidebar".
 _LAYOUT_WORDS = _tags("category has no tag with without")
 
+# These elements are never a wrapper around the article, and neither is one that is marked as the site's head.
+_NEVER_WRAPPERS = _FURNITURE - {"form"}
+_SITE_HEAD_WORDS = _tags("banner header masthead")
+
 _BLOCKS = PROSE | REGIONS
 _NEVER_OPEN = _tags("area base body br col embed head hr html img input link meta param source track wbr")
 _RAW_END = {
@@ -58,7 +62,9 @@ class TagPath:
 
     parent: "TagPath | None"
     tag: str
-    furniture: bool = False
+    # What marks the last element as furniture.
+    signs: frozenset[str] = frozenset()
+    hidden: bool = False
     in_article: bool = False
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
@@ -96,9 +102,33 @@ class Page:
                 self._start(tag, attributes)
         self._add_text(html[position:])
         self._end_block()
+        furniture = self._furniture()
+        self.blocks = [block for block in self.blocks if block.path not in furniture]
+
+    def _furniture(self) -> set[TagPath]:
+        """The marked paths and those below them.
+
+        Some sites wrap the whole page in a form or in a class such as "sidebar-left". A main element is therefore
+        taken at its word, and so is a wrapper that holds the headline and most of the running text.
+        """
+        chars, headlines = Counter(), Counter()
+        for block in self.blocks:
+            chars[block.path] += len(block.text) - block.link_chars
+            headlines[block.path] += block.path.tag == "h1"
+        for path in reversed(self.paths[1:]):
+            chars[path.parent] += chars[path]
+            headlines[path.parent] += 0 if path.signs & _SITE_HEAD_WORDS else headlines[path]
+
+        root, furniture = self.paths[0], set()
+        for path in self.paths:
+            may_wrap = path.tag not in _NEVER_WRAPPERS and not path.signs & _SITE_HEAD_WORDS
+            wraps = may_wrap and headlines[path] == headlines[root] > 0 and 2 * chars[path] > chars[root]
+            if path.tag != "main" and (path.parent in furniture or path.signs and not wraps):
+                furniture.add(path)
+        return furniture
 
     def _add_text(self, text: str) -> None:
-        if not self._open[-1][0].furniture:
+        if not self._open[-1][0].hidden:
             # Python refuses to read a number of thousands of digits, and eight are already beyond any character.
             text = unescape(_LONG_NUMBER.sub(r"&#0\1", text)) if "&" in text else text
             self._pieces.append(text)
@@ -155,6 +185,6 @@ def _extend(parent: TagPath, tag: str, words: frozenset[str], hidden: bool) -> T
     if parent.in_article:
         # An article's own header holds its headline.
         signs -= {"header"}
-    # Some sites wrap the whole page in a form or a misleading class. Their main element still is what it says.
-    furniture = hidden or tag != "main" and (parent.furniture or bool(signs))
-    return TagPath(parent, tag, furniture, parent.in_article or tag == "article")
+    # Furniture within a line has no block of its own to be judged by, so it is left out at once.
+    hidden = hidden or tag != "main" and (parent.hidden or bool(signs) and tag not in _BLOCKS)
+    return TagPath(parent, tag, signs, hidden, parent.in_article or tag == "article")

@@ -27,6 +27,10 @@ MENU = "<ul>" + "<li><a href='/x?a>b'>Section</a>" * 8 + "</ul>"
         f"<header><h1>Site</h1></header><main><h1>Title</h1>{BODY}<div id=readerComments>{BODY * 3}</div></main>",
         f"<div class=y>{BODY * 2}</div><article><header><h1>Title</h1></header>{BODY}<footer>Tags</footer></article>",
         f"<form><div class='has-sidebar'><main><h1>Title</h1>{BODY}</main><aside>{BODY}</aside></div></form>",
+        f"<form><header><h1>Site</h1>{MENU}</header><div><h1>Title</h1>{BODY}</div><form><p>Join us.</p></form></form>",
+        f"<div class=sidebar-left><div class=sidebar><p>Hi, all.</p></div><div><h1>Title</h1>{BODY}</div></div>",
+        f"<article class='post comments-open'><h1>Title</h1>{BODY}<div class=comments>{BODY * 3}</div></article>",
+        f"<div><h1>Title</h1>{BODY}</div><div class=comments><h1>Replies</h1>{BODY * 3}</div>",
         f"<title>Tab</title><H1>Title</H1>{BODY}<script>a='</p><p>'</script><p hidden>x<div style='display: none'>y",
     ],
 )
