@@ -41,14 +41,19 @@ def latest_profile(stg: DataFrame) -> DataFrame:
 
 
 def order_totals(tables: Tables) -> DataFrame:
-    """One row per valid order with its basket, payment and review totals, null where it has none."""
+    """One row per valid order with its basket, payment and review totals, null where it has none.
+
+    The totals join before the customers do, so that no order has to be shuffled back to its id.
+    """
     parts = (
         spending.order_basket(tables[ITEMS.name]),
         spending.payment_totals(tables[PAYMENTS.name]),
         reviews.review_totals(tables[REVIEWS.name]),
     )
-    stg = stg_orders(tables[ORDERS.name], tables[CUSTOMERS.name])
-    return reduce(lambda orders, part: orders.join(part, "order_id", "left"), parts, stg)
+    orders = tables[ORDERS.name].select("order_id", "customer_id", "order_status", PURCHASED_AT)
+    totalled = reduce(lambda joined, part: joined.join(part, "order_id", "left"), parts, orders)
+    customers = tables[CUSTOMERS.name].select("customer_id", PERSON, *ADDRESS)
+    return stg_orders(totalled, customers, extra=totalled.drop(*orders.columns).columns)
 
 
 def order_facts(tables: Tables) -> DataFrame:

@@ -53,6 +53,11 @@ def test_the_feature_table_scans_each_export_once_and_stays_in_the_jvm(exports):
     assert not re.search("Python|Cartesian|NestedLoop|Window|SinglePartition", plan)
 
 
+def test_order_totals_are_not_shuffled_again_after_meeting_their_customers(exports):
+    plan = final_plan(store.order_totals(exports.feature_inputs()))
+    assert re.search(r"Exchange hashpartitioning\((\w+)", plan)[1] == "customer_id"
+
+
 def test_scoring_moves_no_person_row_to_a_single_task(exports):
     plan = final_plan(rfm.score_persons(rfm.rfm_measures(exports.valued_orders())))
     assert not re.search("ntile|Cartesian|NestedLoop", plan)
