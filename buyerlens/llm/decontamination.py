@@ -1,21 +1,24 @@
 """Finds benchmark items in a corpus, also where their numbers, names and units were changed.
 
-Items and documents are turned into templates, whose windows are joined by hash. Windows that meet one item at the same
-shift form an alignment, which counts if its slots are filled consistently. A Bloom filter of fixed size keeps the
-windows that cannot match out of the join, so next to nothing of a clean corpus is shuffled.
+Items and documents are read verbatim and as templates, and the windows of both readings are joined by hash. Template
+windows that meet one item at the same shift form an alignment, which counts if its slots are filled consistently. A
+Bloom filter of fixed size keeps the windows that cannot match out of the join, so next to nothing of a clean corpus is
+shuffled.
 """
 
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.llm import arrays
 from buyerlens.llm.bloom import SlicedBloom, build_filter
 from buyerlens.llm.documents import DOC_ID, ROW_KEY, ROW_KEY_TYPE, TEXT, doc_id, map_texts, row_key, whole_text, without
 from buyerlens.llm.storage import stored
-from buyerlens.llm.templates import canonicalise, slots_are_consistent
+from buyerlens.llm.templates import readings, slots_are_consistent
 
 ITEM_ID = "item_id"
 
@@ -24,7 +27,7 @@ WINDOW = 8
 MIN_PASSAGE = 13
 MIN_ITEM = 5
 
-_WINDOWS = "key long, place long, fillings array<long>"
+_WINDOWS = "key long, verbatim boolean, place long, start long, end long, fillings array<long>"
 _VERDICT = "contaminated boolean, leaked_tokens long, reparameterised boolean, item_ids array<long>"
 _VERDICT_TYPE = pa.struct(
     {
@@ -41,10 +44,11 @@ def find_contamination(
 ) -> DataFrame:
     """Hold every document against all items (``item_id``, ``text``) of a benchmark.
 
-    A leak is a run of ``min_passage`` matching tokens, or a whole item if that is shorter. Per input row: ``doc_id``,
-    whether it is ``contaminated``, its ``leaked_tokens``, whether a leak has other slot values than its item
+    A leak is a run of ``min_passage`` matching tokens or slots, or a whole item if that is shorter. Per input row:
+    ``doc_id``, whether it is ``contaminated``, its ``leaked_tokens``, whether some of them match only as a template
     (``reparameterised``), and the ``item_ids``. A window that several items share is credited to the shortest of them,
-    then the smallest id. The filter of 2^``address_bits`` bytes affects only speed.
+    then the smallest id; if they disagree on which of its slots repeat a value, any filling passes. The filter of
+    2^``address_bits`` bytes affects only speed.
 
     A null or empty document is clean, and so is every one against an empty benchmark. Items of under ``MIN_ITEM``
     tokens prove nothing and are ignored; an item with a null id is matched but not listed. Null and repeated document
@@ -69,9 +73,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_passage: int, address_bits
     if min_passage < WINDOW:
         raise ValueError(f"min_passage must be at least {WINDOW}")
     items = benchmark.select(F.col(ITEM_ID).cast("long").alias(ITEM_ID), whole_text())
-    windows = map_texts(items, _item_windows, f"{ITEM_ID} long, tokens long, {_WINDOWS}")
+    windows = map_texts(items, _item_windows, f"{ITEM_ID} long, tokens long, echoes long, {_WINDOWS}")
     # One row per key, so that a phrase shared by many items and many documents doesn't multiply in the join.
-    index = stored(windows.groupBy("key").agg(F.min(F.struct("tokens", ITEM_ID, "place", "fillings")).alias("item")))
+    item = F.min(F.struct("tokens", ITEM_ID, "place", "fillings")).alias("item")
+    index = stored(windows.groupBy("key").agg(item, (F.min("echoes") == F.max("echoes")).alias("binding")))
     widths = {WINDOW, *index.agg(F.collect_set(F.size("item.fillings"))).first()[0]}
     known = docs.sparkSession.sparkContext.broadcast(build_filter(index.withColumn("slice", F.lit(0)), 1, address_bits))
 
@@ -80,7 +85,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_passage: int, address_bits
 
     rows = docs.select(row_key(), whole_text())
     matches = map_texts(rows, candidates, f"{ROW_KEY} {ROW_KEY_TYPE}, {_WINDOWS}").join(index, "key").groupBy(ROW_KEY)
-    matches = matches.agg(F.collect_set(F.struct("place", "fillings", "item")).alias("matches"))
+    match = F.struct("verbatim", "place", "start", "end", "fillings", "item", "binding")
+    matches = matches.agg(F.collect_set(match).alias("matches"))
 
     def judge(lists: pa.Array) -> pa.Array:
         return pa.array([_verdict(min_passage, windows.as_py()) for windows in lists], _VERDICT_TYPE)
@@ -90,56 +96,74 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_passage: int, address_bits
 
 
 def _item_windows(batch: pa.RecordBatch) -> pa.Table:
-    templates, tables = canonicalise(batch[TEXT]), []
-    sizes = np.diff(templates.offsets)
-    for width in range(MIN_ITEM, WINDOW + 1):
-        rows, windows = templates.describe(*templates.windows(width), width)
-        table = pa.table({ITEM_ID: batch[ITEM_ID].take(rows), "tokens": sizes[rows], **windows})
-        tables.append(table.filter(np.minimum(sizes[rows], WINDOW) == width))
+    tables = []
+    for reading in readings(batch[TEXT]):
+        sizes, echoes = np.diff(reading.offsets), reading.echoes()
+        for width in range(MIN_ITEM, WINDOW + 1):
+            starts, hashes = reading.windows(width)
+            rows, windows = reading.describe(starts, hashes, width)
+            pattern = arrays.window_hashes(echoes, width)[starts].view(np.int64)
+            table = pa.table({ITEM_ID: batch[ITEM_ID].take(rows), "tokens": sizes[rows], "echoes": pattern, **windows})
+            tables.append(table.filter(np.minimum(sizes[rows], WINDOW) == width))
     return pa.concat_tables(tables)
 
 
 def _document_windows(batch: pa.RecordBatch, widths: set[int], known: SlicedBloom) -> pa.Table:
-    templates, tables = canonicalise(batch[TEXT]), []
-    for width in widths:
-        starts, hashes = templates.windows(width)
+    tables = []
+    for reading, width in product(readings(batch[TEXT]), widths):
+        starts, hashes = reading.windows(width)
         possible = np.flatnonzero(known.masks(hashes))
-        rows, windows = templates.describe(starts[possible], hashes[possible], width)
+        rows, windows = reading.describe(starts[possible], hashes[possible], width)
         tables.append(pa.table({ROW_KEY: batch[ROW_KEY].take(rows), **windows}))
     return pa.concat_tables(tables)
 
 
 def _verdict(min_passage: int, matches: list[dict]) -> tuple[bool, int, bool, list[int]]:
     """Judge one document by its matched windows."""
+    copies = _in_long_passages([match for match in matches if match["verbatim"]], min_passage)
+    variants = _in_long_passages(_consistent([match for match in matches if not match["verbatim"]]), min_passage)
+    copied = _tokens(copies)
+    changed = [match for match in variants if not _tokens([match]) <= copied]
+    leaks = copies + changed
+    return bool(leaks), len(_tokens(leaks)), bool(changed), sorted({match["item"][ITEM_ID] for match in leaks} - {None})
+
+
+def _consistent(matches: list[dict]) -> list[dict]:
+    """The windows of the alignments whose slots are filled consistently."""
     alignments = defaultdict(list)
     for match in matches:
         alignments[match["item"][ITEM_ID], match["place"] - match["item"]["place"]].append(match)
-    consistent = [match for group in alignments.values() if slots_are_consistent(_slots(group)) for match in group]
+    return [match for group in alignments.values() if slots_are_consistent(_slots(group)) for match in group]
+
 
+def _in_long_passages(matches: list[dict], min_passage: int) -> list[dict]:
+    """The windows that, with those they touch, cover enough of one reading to be a leak."""
     passages: list[tuple[range, list[dict]]] = []
-    for match in sorted(consistent, key=lambda match: match["place"]):
-        tokens, members = range(match["place"], match["place"] + len(match["fillings"])), []
-        if passages and tokens.start <= passages[-1][0].stop:
+    for match in sorted(matches, key=lambda match: match["place"]):
+        places, members = range(match["place"], match["place"] + len(match["fillings"])), []
+        if passages and places.start <= passages[-1][0].stop:
             earlier, members = passages.pop()
-            tokens = range(earlier.start, max(earlier.stop, tokens.stop))
+            places = range(earlier.start, max(earlier.stop, places.stop))
         members.append(match)
-        passages.append((tokens, members))
+        passages.append((places, members))
 
-    leaked_tokens, leaks = 0, []
-    for tokens, members in passages:
-        if len(tokens) >= min(min_passage, *(match["item"]["tokens"] for match in members)):
-            leaked_tokens += len(tokens)
+    leaks = []
+    for places, members in passages:
+        if len(places) >= min(min_passage, *(match["item"]["tokens"] for match in members)):
             leaks += members
-    changed = any(original != found for original, found in _slots(leaks))
-    return bool(leaks), leaked_tokens, changed, sorted({match["item"][ITEM_ID] for match in leaks} - {None})
+    return leaks
+
+
+def _tokens(matches: list[dict]) -> set[int]:
+    return {token for match in matches for token in range(match["start"], match["end"])}
 
 
 def _slots(matches: list[dict]) -> list[tuple[int, int]]:
-    """The item's and the document's filling of each slot that the windows cover, in reading order."""
+    """The item's and the document's filling of each slot that the binding windows cover, in reading order."""
     slots = {
         place: pair
         for match in matches
         for place, pair in enumerate(zip(match["item"]["fillings"], match["fillings"]), match["place"])
-        if all(pair)
+        if match["binding"] and all(pair)
     }
     return [slots[place] for place in sorted(slots)]

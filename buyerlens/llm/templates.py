@@ -10,13 +10,13 @@ import pyarrow.compute as pc
 from buyerlens.llm import arrays
 from buyerlens.llm.words import hash_strings, split_tokens
 
-# The kinds of token. A filling is the hash of a slot's word with the kind in its two lowest bits.
+# The kinds of token. A filling is the hash of a slot's words with the kind in its two lowest bits.
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
 # English number words, and units of money, length, weight, volume and time.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
-    dozen half twice""".split()
+    dozen half twice first third fourth fifth sixth seventh eighth ninth tenth""".split()
 UNITS = """% $ € £ ¥ ° percent cent cents dollar dollars euro euros pound pounds yen
     mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres inch inches foot feet yard yards
     mile miles mph mg g kg gram grams kilogram kilograms ton tons oz ounce ounces lb lbs
@@ -28,64 +28,115 @@ OPENERS = """a after all an and are as at before but by calculate can compute de
     they this to we what when where which while who why with you""".split()
 # Pronouns change along with the names, so they all read alike.
 PRONOUNS = "he she they him her them his hers their himself herself".split()
+# Titles, whose full stop doesn't end a name.
+TITLES = "dr mr mrs ms prof".split()
 
 # A window with fewer fixed words than this would match any list of numbers or names.
 MIN_LITERALS = 3
 # The share of slots that may contradict the others: a number can recur by chance, and then change in one place only.
 MAX_CONFLICTS = 0.2
 
-_TOKEN = r"\pN+(?:[.,]\pN+)*|[\pL\pM]+|[%$€£¥°]"
+_MARKS = ".,;:!?()"
+_NUMERAL = r"\pN+(?:[.,:]\pN+)*"
+_TOKEN = rf"{_NUMERAL}(?i:(?:st|nd|rd|th)\b)?|[\pL\pM]+|[%$€£¥°{_MARKS}]"
+# A price with its sign in front, or a character of a script that has no spaces.
+_RESPELLED = rf"([$€£¥])({_NUMERAL})|([\p{{Han}}\p{{Hiragana}}\p{{Katakana}}]\pM*)"
 
 
 @dataclass(frozen=True)
-class Templates:
-    """The tokens of a batch of texts, end to end. Case, punctuation and spacing play no part."""
+class Reading:
+    """A batch of texts as hashed symbols, end to end: either their tokens, or their templates."""
 
+    verbatim: bool
     offsets: np.ndarray
-    # The hash of each token as written, and with placeholders.
-    verbatim: np.ndarray
-    canonical: np.ndarray
+    symbols: np.ndarray
     # 0 for a literal.
     fillings: np.ndarray
+    # The token at which each symbol starts, and where the last one ends.
+    bounds: np.ndarray
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The start and hash of every window, once verbatim and, where it has slots, once as a template.
-
-        Names are told by their capitals, so only the verbatim windows can match a copy whose case was changed.
-        """
+        """The start and hash of every window that has enough literals."""
         starts = arrays.ranges(self.offsets[:-1], np.maximum(np.diff(self.offsets) - width + 1, 0))
-        before = arrays.offsets_of(self.fillings == 0)
-        literals = before[starts + width] - before[starts]
-        slotted = starts[(literals >= MIN_LITERALS) & (literals < width)]
-        verbatim, canonical = (arrays.window_hashes(tokens, width) for tokens in (self.verbatim, self.canonical))
-        return np.concatenate([starts, slotted]), np.concatenate([verbatim[starts], canonical[slotted]])
+        if not self.verbatim:
+            before = arrays.offsets_of(self.fillings == 0)
+            starts = starts[before[starts + width] - before[starts] >= MIN_LITERALS]
+        return starts, arrays.window_hashes(self.symbols, width)[starts]
 
     def describe(self, starts: np.ndarray, hashes: np.ndarray, width: int) -> tuple[np.ndarray, dict]:
-        """The text that each of some windows lies in, and their ``key``, ``place`` there and ``fillings``."""
+        """The text that each of some windows lies in, and their columns.
+
+        A window's ``place`` counts the symbols before it in its text; ``start`` and ``end`` count tokens.
+        """
         texts = np.searchsorted(self.offsets, starts, "right") - 1
-        widths = np.full(len(starts), width)
-        fillings = arrays.list_array(self.fillings[arrays.ranges(starts, widths)], widths)
-        return texts, {"key": hashes.view(np.int64), "place": starts - self.offsets[texts], "fillings": fillings}
+        widths, origins = np.full(len(starts), width), self.offsets[texts]
+        return texts, {
+            "key": hashes.view(np.int64),
+            "verbatim": np.full(len(starts), self.verbatim),
+            "place": starts - origins,
+            "start": self.bounds[starts] - self.bounds[origins],
+            "end": self.bounds[starts + width] - self.bounds[origins],
+            "fillings": arrays.list_array(self.fillings[arrays.ranges(starts, widths)], widths),
+        }
+
+    def echoes(self) -> np.ndarray:
+        """How far back each slot's text last had the same filling, or 0 (Baker, STOC 1993)."""
+        texts, slots = arrays.owners(np.diff(self.offsets)), np.flatnonzero(self.fillings)
+        slots = slots[np.argsort(self.fillings[slots], kind="stable")]
+        is_first = arrays.run_heads(self.fillings[slots]) | arrays.run_heads(texts[slots])
+        echoes = np.zeros(len(self.symbols), np.uint64)
+        echoes[slots] = np.where(is_first, 0, np.diff(slots, prepend=0))
+        return echoes
+
+
+def readings(texts: pa.Array) -> tuple[Reading, Reading]:
+    """The texts verbatim, where case, punctuation and spacing play no part, and as templates.
+
+    Names are told by their capitals, so only the former can match a copy whose case was changed. In the latter, a slot
+    takes a whole value, such as "Dr. Mary Ann O'Brien" or "twenty-five".
+    """
+    tokens = split_tokens(texts, _TOKEN, _respelled)
+    folded = pc.replace_substring(pc.utf8_lower(tokens.vocabulary), "ß", "ss")
+    word_kinds, word_hashes = _kinds(tokens.vocabulary, folded), hash_strings(folded)
+    placeholders = hash_strings(pa.array(["<pronoun>", "<number>", "<name>", "<unit>"]))
+    # Literals are inverted, so that a template's windows never meet verbatim ones.
+    canonical = np.where((word_kinds != LITERAL) | _among(folded, PRONOUNS), placeholders[word_kinds], ~word_hashes)
+    values, units = word_hashes.copy(), np.flatnonzero(word_kinds == UNIT)
+    values[units] = hash_strings(pc.utf8_rtrim(folded.take(units), "s"))
 
+    places = np.flatnonzero(~_among(folded, list(_MARKS))[tokens.codes])
+    codes, offsets = tokens.codes[places], np.searchsorted(places, tokens.offsets)
+    verbatim = Reading(True, offsets, word_hashes[codes], np.zeros(len(codes), np.int64), np.arange(len(codes) + 1))
 
-def canonicalise(texts: pa.Array) -> Templates:
-    tokens = split_tokens(texts, _TOKEN)
-    folded = pc.replace_substring(pc.utf8_lower(tokens.vocabulary), "ß", "ss")
+    kinds = word_kinds[codes]
+    after_mark = (np.diff(places, prepend=0) > 1) & ~np.roll(_among(folded, TITLES)[codes], 1)
+    opens = np.append((kinds == LITERAL) | arrays.run_heads(kinds) | after_mark, True)
+    opens[offsets] = True
+    bounds = np.flatnonzero(opens)
+    heads = bounds[:-1]
+    fillings = np.add.reduceat(values[codes], heads) << np.uint64(2) | kinds[heads]
+    fillings[kinds[heads] == LITERAL] = 0
+    symbols = canonical[codes[heads]]
+    return verbatim, Reading(False, np.searchsorted(bounds, offsets), symbols, fillings.view(np.int64), bounds)
 
-    def flags(values: pa.BooleanArray) -> np.ndarray:
-        return values.to_numpy(zero_copy_only=False)
 
-    def among(words: list[str]) -> np.ndarray:
-        return flags(pc.is_in(folded, pa.array(words)))
+def _respelled(words: pa.Array) -> pa.Array:
+    """One Unicode form without invisible characters, "$5" as "5 $", and Chinese and Japanese by the character."""
+    plain = pc.replace_substring_regex(pc.utf8_normalize(words, "NFKD"), r"\p{Cf}", "")
+    return pc.replace_substring_regex(plain, _RESPELLED, r" \2 \1\3 ")
 
-    is_number = flags(pc.match_substring_regex(folded, r"^\pN")) | among(NUMBER_WORDS)
-    is_name = flags(pc.utf8_is_title(tokens.vocabulary)) & ~among(OPENERS)
-    kinds = np.select([is_number, among(UNITS), is_name], [NUMBER, UNIT, NAME], LITERAL).astype(np.uint64)
-    verbatim = hash_strings(folded)
-    placeholders = hash_strings(pa.array(["<pronoun>", "<number>", "<name>", "<unit>"]))
-    canonical = np.where((kinds != LITERAL) | among(PRONOUNS), placeholders[kinds], verbatim)
-    fillings = np.where(kinds != LITERAL, verbatim << np.uint64(2) | kinds, np.uint64(0)).view(np.int64)
-    return Templates(tokens.offsets, verbatim[tokens.codes], canonical[tokens.codes], fillings[tokens.codes])
+
+def _kinds(words: pa.Array, folded: pa.Array) -> np.ndarray:
+    def matching(pattern: str) -> np.ndarray:
+        return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+
+    is_number = matching(r"^\pN") | _among(folded, NUMBER_WORDS)
+    is_name = matching(r"^\p{Lu}(?:\pM*$|.*\p{Ll})") & ~_among(folded, OPENERS)
+    return np.select([is_number, _among(folded, UNITS), is_name], [NUMBER, UNIT, NAME], LITERAL).astype(np.uint8)
+
+
+def _among(words: pa.Array, listed: list[str]) -> np.ndarray:
+    return pc.is_in(words, pa.array(listed)).to_numpy(zero_copy_only=False)
 
 
 def slots_are_consistent(slots: Iterable[tuple[int, int]]) -> bool:

@@ -1,5 +1,6 @@
 """The words of a batch of texts, held so that work on a word is done once however often it occurs."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,10 +41,10 @@ def split_words(texts: pa.Array) -> Words:
     return words.only(pc.not_equal(words.vocabulary, ""))
 
 
-def split_tokens(texts: pa.Array, pattern: str) -> Words:
-    """The matches of an RE2 pattern that never matches white space."""
+def split_tokens(texts: pa.Array, pattern: str, respell: Callable[[pa.Array], pa.Array] = lambda words: words) -> Words:
+    """The matches of an RE2 pattern that never matches white space, in the words as ``respell`` writes them."""
     words = split_words(texts)
-    parts = split_words(pc.replace_substring_regex(words.vocabulary, pattern, r" \0 "))
+    parts = split_words(pc.replace_substring_regex(respell(words.vocabulary), pattern, r" \0 "))
     parts = parts.only(pc.match_substring_regex(parts.vocabulary, f"^(?:{pattern})"))
     counts = parts.counts[words.codes]
     codes = parts.codes[ranges(parts.offsets[words.codes], counts)]

@@ -1,6 +1,7 @@
 """The benchmark questions in this file are made up for the tests."""
 
 import re
+import unicodedata
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests.support import assert_same_rows, data_folder, rows
 
 QUESTION = "{0} walks {2} {4} to meet {1}. {5} then runs {3} {4} with {1}. How many {4} does {0} cover in total?"
 ITEM = QUESTION.format("Maria", "Tom", 3, "1,200.5", "miles", "She")
+APPLES = "{0} bought {1} apples at the market and gave {2} of them to {3}. How many apples does {0} have left?"
 SHORT_ITEM = "which river flows through the old town"
 ITEMS = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, "one"), (4, None), (5, ""), (None, prose(77, 20))]
 
@@ -43,6 +45,42 @@ def test_copies_and_consistent_substitutions_are_caught_however_full_the_filter(
     assert_same_rows(found, [(i, *case[1:]) for i, case in enumerate(cases)])
 
 
+def test_a_slot_takes_a_value_of_any_length_and_spelling(spark):
+    tickets = "A ticket costs {} for adults and {} for children, so what does a family of {} pay in total?"
+    series = "What is the {} term of the series whose {} term is 4 and whose step is 6?"
+    items = [APPLES.format("Maria", 12, 5, "Tom"), tickets.format("$5", "$3", 4), series.format("3rd", "1st")]
+    cases = [
+        (APPLES.format("Mary Ann", "twenty-five", "three", "Jean-Luc"), 0),
+        (APPLES.format("Mr. Smith", "two hundred", "1/2", "O'Brien"), 0),
+        ("Question: " + APPLES.format("McDonald", 7, 2, "DeShawn"), 0),
+        (tickets.format("7 euros", "1 euro", 6), 1),
+        (series.format("seventh", "2nd"), 2),
+    ]
+    docs = documents(spark, [(i, amid(text)) for i, (text, _) in enumerate(cases)])
+    found = find_contamination(docs, benchmark(spark, list(enumerate(items)))).drop("leaked_tokens")
+    assert_same_rows(found, [(i, True, True, [item]) for i, (_, item) in enumerate(cases)])
+
+
+def test_a_long_value_does_not_make_a_short_match_a_leak(spark):
+    opening = "Anna Maria Luisa De La Cruz bought one hundred twenty five apples at the market and left"
+    items = benchmark(spark, [(1, APPLES.format("Maria", 12, 5, "Tom"))])
+    assert rows(find_contamination(documents(spark, [(1, opening)]), items)) == [(1, False, 0, False, [])]
+
+
+def test_an_item_is_not_hidden_by_another_of_its_template_whose_values_coincide(spark):
+    items = [(1, APPLES.format("Maria", 5, 5, "Maria")), (2, APPLES.format("Maria", 12, 5, "Tom"))]
+    docs = documents(spark, [(1, APPLES.format("Ken", 7, 2, "Al")), items[1]])
+    found = find_contamination(docs, benchmark(spark, items)).drop("item_ids")
+    assert rows(found) == [(1, True, 21, True), (2, True, 21, False)]
+
+
+def test_copies_are_caught_in_another_unicode_form_and_in_scripts_without_spaces(spark):
+    french, chinese = "Quelle est la durée précise de l'été à Genève cette année", "中国最长的河流是哪一条它流经哪些省份"
+    copies = [unicodedata.normalize("NFD", french), french.replace("ré", "r\xadé"), f"请回答{chinese}呢", chinese[:9]]
+    found = find_contamination(documents(spark, list(enumerate(copies))), benchmark(spark, [(1, french), (2, chinese)]))
+    assert rows(found.select("doc_id", "item_ids")) == [(0, [1]), (1, [1]), (2, [2]), (3, [])]
+
+
 def test_each_odd_row_is_judged_by_its_own_text(spark):
     leaking = [(7, ITEM), (7, ITEM), (None, ITEM)]
     docs = documents(spark, odd_rows() + leaking)
