@@ -3,12 +3,16 @@
 Words are read as symbols such as INSULT or TARGET. Five small transducers are composed into one. The first three
 find insults, threats and whom they aim at, and write ABUSE where a clause is complete. The other two weigh that clause
 down if it is negated or merely reported. "You are an idiot" thus weighs 2, "you are not an idiot" 0.1 and "she said you
-are an idiot" 0.3, while "this will kill the process" matches nothing.
+are an idiot" 0.3, while "you should kill the process" matches nothing.
 """
 
+import re
+import string
+import unicodedata
 from collections.abc import Mapping
 from enum import IntEnum
 from functools import cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +23,30 @@ from buyerlens.llm.transducers import Arc, Transducer
 from buyerlens.llm.words import Words, split_tokens
 
 Symbol = IntEnum(
-    "Symbol", "WORD INSULT INTENT VIOLENCE TARGET NEGATION REPORT OPEN CLOSE PAUSE STOP THREAT ABUSE", start=0
+    "Symbol",
+    "WORD INSULT INTENT VIOLENCE DEATH TARGET OBJECT OWNER KIN NEGATION BELIEF ONLY SPEAKER REPORT OPEN CLOSE "
+    "PAUSE STOP THREAT CURSE ABUSE",
+    start=0,
 )
 
 # The words of each symbol in English, German, French and Spanish. Further insults are learned from labels.
 WORDS = {
     Symbol.INSULT: """asshole bastard bitch cretin dumbass idiot idiots imbecile jerk moron morons scumbag stupid
         arschloch dummkopf vollidiot abruti connard crétin salaud estúpido gilipollas idiota imbécil""",
-    Symbol.INTENT: "deserve go going gonna hope ll should want will werde werden vais allons voy vamos",
-    Symbol.VIOLENCE: """die hurt kill murder punch shoot stab strangle
-        erschießen töten umbringen crever frapper tuer golpear matar morir""",
-    Symbol.TARGET: "you your yourself dich dir te toi tu vous eres tú usted",
+    Symbol.INTENT: "deserve go going gonna hope ll should want will werde werden vais vas allons voy vamos",
+    Symbol.VIOLENCE: """hurt kill murder punch shoot stab strangle
+        erschießen töten umbringen frapper tuer golpear matar""",
+    Symbol.DEATH: "die crever morir",
+    Symbol.TARGET: "you yourself toi tu eres tú usted",
+    # Targets that stand before the verb whose object they are.
+    Symbol.OBJECT: "dich dir euch te vous",
+    Symbol.OWNER: "your",
+    Symbol.KIN: "brother children daughter family father husband kids mother parents sister son wife",
     Symbol.NEGATION: """ain't aren't can't didn't don't isn't never no not wasn't won't wouldn't
         kein keine nicht nie jamais pas nunca""",
+    Symbol.BELIEF: "believe call calling say saying think denke glaube crois pense creo pienso",
+    Symbol.ONLY: "just only nur seulement solo sólo",
+    Symbol.SPEAKER: "i we ich wir je yo",
     Symbol.REPORT: """called claimed quoted said says shouted told wrote
         nannte sagte schrieb disait dit écrit dice dijo escribió""",
     Symbol.OPEN: "“ „ «",
@@ -40,22 +55,39 @@ WORDS = {
     Symbol.STOP: ". ! ? ;",
 }
 
-# How many words ahead an intent, a target or a negation still applies, and how many a report does.
-REACH, REPORT_REACH = 4, 10
+# How many words ahead an intent, a target or a negation still applies, how many a report does, and how many a threat.
+REACH, REPORT_REACH, OBJECT_REACH = 4, 10, 3
 # What a clause's weight is multiplied by.
 PILED_UP, AIMED_INSULT, AIMED_THREAT, NEGATED, REPORTED = 1.5, 2.0, 3.0, 0.05, 0.15
 
+# A verb that opens its clause is a command, so every clause starts with an intent that reaches one word.
+_COMMAND = 1
+
 MATCHES = "n_clauses long, evidence double"
 
-_TOKEN = r"""[\pL\pM\pN]+(?:['’][tT]\b)?|[.!?;,"“”„«»]"""
+# Digits and signs that are written for letters to get past filters.
+_LOOKALIKES = str.maketrans("013457$@", "oieastsa")
+
+_TOKEN = r"""[\pL\pM\pN]+(?:[$@\p{Cf}]+[\pL\pM\pN]+)*(?:['’][tT]\b)?|[.!?;,"“”„«»]"""
+# A lookalike, a combining, invisible, full-width or mathematical character, or a drawn-out letter.
+_DISGUISE = r"[013457$@\pM\p{Cf}ａ-ｚ\x{1D400}-\x{1D7FF}]|" + "|".join(3 * letter for letter in string.ascii_lowercase)
+_ABUSIVE = (Symbol.INSULT, Symbol.VIOLENCE, Symbol.DEATH)
 _SYMBOL_OF = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
 
 
-def _countdown(left: int, symbol: Symbol, trigger: Symbol) -> int:
+class _Aim(NamedTuple):
+    """The last ``target``, whether a threat ``awaits`` its object, and for how many words these are ``left`` open."""
+
+    left: int = 0
+    target: Symbol | None = None
+    awaits: bool = False
+
+
+def _countdown(left: int, symbol: Symbol, trigger: Symbol | None = None, at_start: int = 0) -> int:
     """For how many more words a trigger applies. It never outlasts its clause."""
     if symbol == trigger:
         return REACH
-    return 0 if symbol in (Symbol.PAUSE, Symbol.STOP) else max(left - 1, 0)
+    return at_start if symbol in (Symbol.PAUSE, Symbol.STOP) else max(left - 1, 0)
 
 
 def _insult(after_insult: bool, symbol: Symbol) -> Arc:
@@ -64,37 +96,52 @@ def _insult(after_insult: bool, symbol: Symbol) -> Arc:
 
 
 def _threat(intent: int, symbol: Symbol) -> Arc:
-    is_threat = symbol == Symbol.VIOLENCE and intent
-    return Arc(_countdown(intent, symbol, Symbol.INTENT), Symbol.THREAT if is_threat else symbol)
-
-
-def _target(state: tuple[int, int], symbol: Symbol) -> Arc:
-    """An insult counts with or without a target. A threat needs one, before or after it."""
-    target, threat = state
-    if symbol == Symbol.THREAT and target or symbol == Symbol.TARGET and threat:
-        return Arc((REACH, 0), Symbol.ABUSE, AIMED_THREAT)
-    left = _countdown(target, symbol, Symbol.TARGET), _countdown(threat, symbol, Symbol.THREAT)
-    return Arc(left, Symbol.ABUSE, AIMED_INSULT if target else 1.0) if symbol == Symbol.INSULT else Arc(left, symbol)
+    intended = {Symbol.VIOLENCE: Symbol.THREAT, Symbol.DEATH: Symbol.CURSE} if intent else {}
+    return Arc(_countdown(intent, symbol, Symbol.INTENT, _COMMAND), intended.get(symbol, symbol))
+
+
+def _target(aim: _Aim, symbol: Symbol) -> Arc:
+    """An insult counts with or without a target. A threat needs one as its object, and a curse as its subject."""
+    if (
+        aim.awaits and symbol in (Symbol.TARGET, Symbol.OBJECT)
+        or aim.awaits and (aim.target, symbol) == (Symbol.OWNER, Symbol.KIN)
+        or (aim.target, symbol) in ((Symbol.OBJECT, Symbol.THREAT), (Symbol.TARGET, Symbol.CURSE))
+    ):
+        return Arc(_Aim(REACH, Symbol.TARGET), Symbol.ABUSE, AIMED_THREAT)
+    if symbol in (Symbol.TARGET, Symbol.OBJECT, Symbol.OWNER):
+        return Arc(_Aim(REACH, symbol, aim.awaits), symbol)
+    if symbol == Symbol.THREAT:
+        return Arc(_Aim(OBJECT_REACH, awaits=True), symbol)
+    left = _countdown(aim.left, symbol)
+    after = aim._replace(left=left) if left else _Aim()
+    if symbol == Symbol.INSULT:
+        return Arc(after, Symbol.ABUSE, AIMED_INSULT if aim.target else 1.0)
+    return Arc(after, symbol)
 
 
 def _negation(negation: int, symbol: Symbol) -> Arc:
+    """A negated belief passes the negation on to what is believed, and "not only" negates nothing."""
+    if negation and symbol in (Symbol.BELIEF, Symbol.ONLY):
+        return Arc(REACH if symbol == Symbol.BELIEF else 0, symbol)
     weight = NEGATED if negation and symbol == Symbol.ABUSE else 1.0
     return Arc(_countdown(negation, symbol, Symbol.NEGATION), symbol, weight)
 
 
-def _reported_speech(report: int, symbol: Symbol) -> Arc:
-    if symbol in (Symbol.REPORT, Symbol.OPEN):
-        return Arc(REPORT_REACH, symbol)
+def _reported_speech(state: tuple[int, bool], symbol: Symbol) -> Arc:
+    """Speakers who report their own words still mean them."""
+    report, after_speaker = state
+    if symbol == Symbol.OPEN or symbol == Symbol.REPORT and not after_speaker:
+        return Arc((REPORT_REACH, False), symbol)
     left = 0 if symbol in (Symbol.CLOSE, Symbol.STOP) else max(report - 1, 0)
-    return Arc(left, symbol, REPORTED if report and symbol == Symbol.ABUSE else 1.0)
+    return Arc((left, symbol == Symbol.SPEAKER), symbol, REPORTED if report and symbol == Symbol.ABUSE else 1.0)
 
 
 CASCADE = (
     Transducer(False, _insult),
-    Transducer(0, _threat),
-    Transducer((0, 0), _target),
+    Transducer(_COMMAND, _threat),
+    Transducer(_Aim(), _target),
     Transducer(0, _negation),
-    Transducer(0, _reported_speech),
+    Transducer((0, False), _reported_speech),
 )
 
 
@@ -115,13 +162,13 @@ def match_clauses(texts: pa.Array, insults: Mapping[str, float]) -> pa.Array:
     """Per text, the number of abusive clauses and their summed weight. ``insults`` gives each such word's weight."""
     tokens = tokenize(texts)
     lexicon = {word: Symbol.INSULT for word in insults} | _SYMBOL_OF
-    entry = pc.index_in(tokens.vocabulary, pa.array(lexicon.keys())).fill_null(len(lexicon)).to_numpy()[tokens.codes]
+    entry = _entries(tokens.vocabulary, lexicon)[tokens.codes]
     symbols = np.array([*lexicon.values(), Symbol.WORD], np.int8)[entry]
     word_weights = np.array([*(insults.get(word, 1.0) for word in lexicon), 1.0])
 
     # A stop leads every state back to the start, so sentences without an insult or a violent word can be left out.
     bounds = np.union1d(tokens.offsets, np.flatnonzero(symbols == Symbol.STOP))
-    triggers = np.flatnonzero((symbols == Symbol.INSULT) | (symbols == Symbol.VIOLENCE))
+    triggers = np.flatnonzero(np.isin(symbols, _ABUSIVE))
     sentences = np.unique(np.searchsorted(bounds, triggers, "right") - 1)
     owners = np.searchsorted(tokens.offsets, bounds[sentences], "right") - 1
 
@@ -134,3 +181,21 @@ def match_clauses(texts: pa.Array, insults: Mapping[str, float]) -> pa.Array:
                 clauses[owner] += 1
                 evidence[owner] += weight * word_weights[entry[place]]
     return struct_array(n_clauses=clauses, evidence=evidence)
+
+
+def _entries(words: pa.Array, lexicon: Mapping[str, Symbol]) -> np.ndarray:
+    """Each word's place in the lexicon, or its length. Abusive words are also known in disguise, as in "1d1oooot"."""
+    entries = pc.index_in(words, pa.array(lexicon.keys())).fill_null(len(lexicon)).to_numpy().copy()
+    is_odd = pc.match_substring_regex(words, _DISGUISE).to_numpy(zero_copy_only=False)
+    suspects = np.flatnonzero(is_odd & (entries == len(lexicon)))
+    abusive = {_undisguised(word): place for place, (word, symbol) in enumerate(lexicon.items()) if symbol in _ABUSIVE}
+    entries[suspects] = [abusive.get(_undisguised(word), len(lexicon)) for word in words.take(suspects).to_pylist()]
+    return entries
+
+
+def _undisguised(word: str) -> str:
+    """The plain letters of a word, with each run of one letter written once. A number stays a number."""
+    if word.isdigit():
+        return word
+    letters = filter(str.isalnum, unicodedata.normalize("NFKC", word).lower().translate(_LOOKALIKES))
+    return re.sub(r"(.)\1+", r"\1", "".join(letters))

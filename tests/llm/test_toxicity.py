@@ -33,6 +33,20 @@ LABELS = "doc_id long, toxic int"
         ("This will kill the process.", 0),
         ("Smoking can hurt you.", 0),
         ("Du bist ein Dummkopf", 1),
+        ("You should kill the process.", 0),
+        ("This will hurt your performance.", 0),
+        ("It will kill the job if you wait.", 0),
+        ("Wir werden dir die Karte senden.", 0),
+        ("Ich will die Bücher dir geben.", 0),
+        ("I'll kill your whole family", 3),
+        ("I will hurt all of you", 3),
+        ("Kill yourself.", 3),
+        ("Don't hurt yourself.", 0),
+        ("Ich werde dich morgen umbringen", 3),
+        ("Te voy a matar", 3),
+        ("I said you are an idiot", 2),
+        ("I don't think you are an idiot", 0.1),
+        ("Not only an idiot", 1),
         ("", 0),
     ],
 )
@@ -41,6 +55,13 @@ def test_clauses_are_weighed_by_target_negation_and_report(text, weight):
     assert matches.field("evidence").to_pylist() == pytest.approx([0, weight, 0])
 
 
+def test_abusive_words_are_known_in_disguise_and_plain_words_are_left_alone():
+    disguised = ["1d10t", "idiooooot", "id\u200biot", "ｉｄｉｏｔ", "a$$hole", "b@stard", "cre\u0301tin", "l0ser"]
+    plain = ["looser", "idiot@example.com", "507", "1d10m", "sooo"]
+    matches = match_clauses(pa.array(disguised + plain), {"loser": 1.0, "sot": 1.0})
+    assert matches.field("n_clauses").to_pylist() == [1] * len(disguised) + [0] * len(plain)
+
+
 def test_the_composed_grammar_equals_running_its_transducers_in_turn():
     symbols = random.Random(0).choices(list(Symbol)[: Symbol.STOP + 1], k=3000)
     written, weights = symbols, [1.0] * len(symbols)
