@@ -21,10 +21,19 @@ REGIONS = _tags("article aside center dialog div fieldset footer form header mai
 # Elements that are page furniture whatever they say, and the words in a class, id or role that mark others as such.
 _FURNITURE = _tags("aside audio button canvas dialog footer form header menu nav object select svg template video")
 _FURNITURE_WORDS = _tags(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget"
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aria-hidden banner breadcrumb breadcrumbs "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr "
+    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies respond "
+    "search share sharing sidebar social sponsor sponsored subscribe toolbar widget"
 )
+# Headings after which the rest of their element is furniture. A plain "Comments" may well be part of an article.
+_FURNITURE_HEADING = re.compile(
+    r"(?:(?:\d+|no|reader) (?:comments?|repl(?:y|ies))|comments ?\(\d+\)|leave a (?:comment|reply)"
+    r"|(?:more|related) (?:articles|posts|stories)|you (?:may|might) also like)[.:]?",
+    re.IGNORECASE,
+)
+# With one of these words, a header is the article's own, as in "entry-header".
+_ARTICLE_WORDS = _tags("article entry post story")
 # A class that has one of these words describes the layout around it, as in "has-sidebar".
 _LAYOUT_WORDS = _tags("category has no tag with without")
 
@@ -66,6 +75,7 @@ class TagPath:
     signs: frozenset[str] = frozenset()
     hidden: bool = False
     in_article: bool = False
+    heads_article: bool = False
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
 
@@ -84,7 +94,7 @@ class Page:
         self.paths, self.blocks = [root], []
         # The open elements, each with the place in this list of the innermost block at or around it.
         self._open, self._open_tags = [(root, 0)], Counter()
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._has_prose = [], 0, False
 
         position = 0
         while match := _MARKUP.search(html, position):
@@ -141,6 +151,7 @@ class Page:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 self.blocks.append(TextBlock(self._innermost_block(), text, min(self._link_chars, len(text))))
+                self._has_prose |= self.blocks[-1].path.tag == "p"
             self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -150,13 +161,24 @@ class Page:
                 self._end(self._innermost_block().tag)
         parent, block = self._open[-1]
         step = (tag, *_marks(attributes)) if attributes else (tag, frozenset(), False)
-        if step not in parent.children:
+        self._open.append((self._child(parent, step), len(self._open) if tag in _BLOCKS else block))
+        self._open_tags[tag] += 1
+
+    def _child(self, parent: TagPath, step: tuple[str, frozenset[str], bool]) -> TagPath:
+        """Equal steps share a path, but each article element has its own, so that a teaser is judged apart."""
+        if step not in parent.children or step[0] == "article":
             parent.children[step] = _extend(parent, *step)
             self.paths.append(parent.children[step])
-        self._open.append((parent.children[step], len(self._open) if tag in _BLOCKS else block))
-        self._open_tags[tag] += 1
+        return parent.children[step]
+
+    def _set_rest_aside(self) -> None:
+        """Drop the heading that just ended, and hide what follows it within the innermost open element."""
+        self.blocks.pop()
+        path, block = self._open[-1]
+        self._open[-1] = (self._child(path, (path.tag, frozenset(), True)), block)
 
     def _end(self, tag: str) -> None:
+        blocks_before = len(self.blocks)
         if tag in _BLOCKS:
             self._end_block()
         # A stray end tag closes nothing, and that of an inline element no block.
@@ -165,6 +187,10 @@ class Page:
             self._open_tags[closed] -= 1
             if closed == tag:
                 break
+        is_subheading = tag in HEADINGS and tag != "h1" and len(self.blocks) > blocks_before
+        # Only running text can be followed by comments on it.
+        if is_subheading and self._has_prose and _FURNITURE_HEADING.fullmatch(self.blocks[-1].text):
+            self._set_rest_aside()
 
 
 def _marks(attributes: str) -> tuple[frozenset[str], bool]:
@@ -176,15 +202,18 @@ def _marks(attributes: str) -> tuple[frozenset[str], bool]:
             for label in value.split():
                 parts = {part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)}
                 words |= set() if parts & _LAYOUT_WORDS else parts
+        elif name == "aria-hidden" and value == "true":
+            words.add(name)
         hidden |= name == "hidden" or name == "style" and bool(_INVISIBLE.search(value))
     return frozenset(words), hidden
 
 
 def _extend(parent: TagPath, tag: str, words: frozenset[str], hidden: bool) -> TagPath:
     signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE
-    if parent.in_article:
+    heads_article = "header" in signs and (parent.in_article or parent.tag == "main" or bool(words & _ARTICLE_WORDS))
+    if heads_article:
         # An article's own header holds its headline.
         signs -= {"header"}
     # Furniture within a line has no block of its own to be judged by, so it is left out at once.
     hidden = hidden or tag != "main" and (parent.hidden or bool(signs) and tag not in _BLOCKS)
-    return TagPath(parent, tag, signs, hidden, parent.in_article or tag == "article")
+    return TagPath(parent, tag, signs, hidden, parent.in_article or tag == "article", heads_article)

@@ -6,7 +6,7 @@ a short list profits from the paragraphs beside it, fused into one score and hel
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,12 +19,14 @@ from buyerlens.llm.html_blocks import HEADINGS, REGIONS, Page, TagPath
 # The share of the best path's score that another path needs.
 THRESHOLD = 0.25
 
-# What is left of a score in the enclosing region, in an enclosed one, and in one enclosed only by the body.
-_OUTWARDS, _INWARDS, _FROM_BODY = 0.2, 0.6, 0.1
+# What is left of a score in the enclosing region, in an enclosed one, and in an article or a child of the body.
+_OUTWARDS, _INWARDS, _APART = 0.2, 0.6, 0.1
 # A headline often stands just outside the region that holds the paragraphs.
 _HEADLINE_BONUS = 2.0
 # The weight of paths outside the one article or main element, where a page has that.
 _OUTSIDE = 0.001
+# Such an element is trusted if it has a headline or this share of the page's text.
+_MIN_TEXT_SHARE = 0.25
 # A list whose text lies in links to this share is a menu.
 _MAX_LINK_SHARE = 0.8
 
@@ -90,10 +92,11 @@ def _is_menu(path: TagPath, total: _Totals) -> bool:
 
 
 def _regions(page: Page) -> dict[TagPath, TagPath]:
-    """The innermost region at or around each path, parents first. An article is one region, whatever it holds."""
+    """The innermost region at or around each path, parents first. Only another article divides an article."""
     region_of = {}
     for path in page.paths:
-        is_region = path.parent is None or path.tag in REGIONS and not path.parent.in_article
+        is_article_part = path.tag != "article" and (path.in_article or path.heads_article)
+        is_region = path.parent is None or path.tag in REGIONS and not is_article_part
         region_of[path] = path if is_region else region_of[path.parent]
     return region_of
 
@@ -103,8 +106,15 @@ def _weights(page: Page, totals: dict[TagPath, _Totals]) -> dict[TagPath, float]
         around: dict[TagPath | None, TagPath | None] = {None: None}
         for path in page.paths:
             around[path] = around[path.parent] or (path if path.tag == tag else None)
-        if len({around[path] for path in totals} - {None}) == 1:
-            return {path: 1 if around[path] else _OUTSIDE for path in totals}
+        chars = Counter()
+        for path, total in totals.items():
+            chars[around[path]] += total.chars
+        headed, least = {around[path] for path in totals if path.tag == "h1"} - {None}, _MIN_TEXT_SHARE * chars.total()
+        large = {element for element, count in chars.items() if element and count >= least}
+        # Without a headline, one of several elements is no more the article than the others.
+        trusted = (headed & large or headed | large) if headed or len(chars.keys() - {None}) == 1 else set()
+        if len(trusted) == 1:
+            return {path: 1 if around[path] in trusted else _OUTSIDE for path in totals}
     return dict.fromkeys(totals, 1)
 
 
@@ -117,5 +127,6 @@ def _smoothed(values: dict[TagPath, float], region_of: dict[TagPath, TagPath]) -
     for inner, outer in reversed(nested):
         level[outer] = max(level[outer], _OUTWARDS * level[inner])
     for inner, outer in nested:
-        level[inner] = max(level[inner], (_INWARDS if outer.parent else _FROM_BODY) * level[outer])
+        fading = _INWARDS if outer.parent and inner.tag != "article" else _APART
+        level[inner] = max(level[inner], fading * level[outer])
     return {path: level[region_of[path]] for path in values}

@@ -31,6 +31,16 @@ MENU = "<ul>" + "<li><a href='/x?a>b'>Section</a>" * 8 + "</ul>"
         f"<div class=sidebar-left><div class=sidebar><p>Hi, all.</p></div><div><h1>Title</h1>{BODY}</div></div>",
         f"<article class='post comments-open'><h1>Title</h1>{BODY}<div class=comments>{BODY * 3}</div></article>",
         f"<div><h1>Title</h1>{BODY}</div><div class=comments><h1>Replies</h1>{BODY * 3}</div>",
+        f"<div><h1>Title</h1>{BODY}</div><section><article><p>Nice, thanks.</p></article></section>",
+        f"<main><article><h1>Title</h1>{BODY}</article><article><h2>Next</h2><p>A teaser.</p></article></main>",
+        f"<article><h1>Title</h1>{BODY}<section><article><p>Nice, thanks.</p></article></section></article>",
+        f"<article><h1>Title</h1><section>{BODY}</section><section><h2>3 Comments</h2>{BODY * 3}</section></article>",
+        f"<h1>Title</h1>{BODY}<h3>Leave a reply</h3>{BODY}",
+        f"<article><h1>Title</h1>{BODY}<ins class=adsbygoogle>Buy</ins><ol class=commentlist><li>Hi</ol></article>",
+        f"<article><h1>Title<a aria-hidden=true>#</a></h1>{BODY}<div role=search>Search</div></article>",
+        f"<div><div class=entry-header><h1>Title</h1></div><div class=entry-content>{BODY}</div></div>",
+        f"<main><header><h1>Title</h1></header>{BODY}</main>",
+        f"<main><header><h1>Site</h1></header><article><h1>Title</h1>{BODY}</article></main>",
         f"<title>Tab</title><H1>Title</H1>{BODY}<script>a='</p><p>'</script><p hidden>x<div style='display: none'>y",
     ],
 )
@@ -45,7 +55,15 @@ def test_nothing_inside_the_article_is_lost():
     assert main_text(page) == f"Part {ARTICLE} unbroken &lt; 1 < 2! next line one two a b x y"
 
 
+def test_posts_of_equal_rank_and_a_section_about_comments_are_kept():
+    assert main_text(f"<article><h2>Post</h2>{BODY}</article>" * 5) == " ".join([f"Post {ARTICLE}"] * 5)
+    assert main_text(f"<article>{BODY}<h2>Comments</h2>{BODY}</article>") == f"{ARTICLE} Comments {ARTICLE}"
+    interrupted = f"<article>{BODY}<div><h3>Related stories</h3><p>A teaser.</p></div>{BODY}</article>"
+    assert main_text(interrupted) == f"{ARTICLE} {ARTICLE}"
+
+
 PIECES = ["<p>", "</p>", "<div>", "</div>", "<a ", "</a>", "<b>", "</b>", "<nav>", "</svg>", "<svg>", "<li>", "<!--"]
+PIECES += ["<h2>3 comments", "</h2>", "<main>", "</article>"]
 
 
 @given(st.lists(st.sampled_from([*PIECES, "<article>", "<script>", ">", '="', "&#", "x. "]) | st.text(max_size=3)))
