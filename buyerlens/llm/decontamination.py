@@ -6,7 +6,6 @@ Bloom filter of fixed size keeps the windows that cannot match out of the join,
 shuffled.
 """
 
-from collections import defaultdict
 from itertools import product
 
 import numpy as np
@@ -15,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.llm import arrays
+from buyerlens.llm.alignments import judge_matches
 from buyerlens.llm.bloom import SlicedBloom, build_filter
 from buyerlens.llm.documents import DOC_ID, ROW_KEY, ROW_KEY_TYPE, TEXT, doc_id, map_texts, row_key, whole_text, without
 from buyerlens.llm.storage import stored
-from buyerlens.llm.templates import readings, slots_are_consistent
+from buyerlens.llm.templates import readings
 
 ITEM_ID = "item_id"
 
@@ -28,15 +28,6 @@ MIN_PASSAGE = 13
 MIN_ITEM = 5
 
 _WINDOWS = "key long, verbatim boolean, place long, start long, end long, fillings array<long>"
-_VERDICT = "contaminated boolean, leaked_tokens long, reparameterised boolean, item_ids array<long>"
-_VERDICT_TYPE = pa.struct(
-    {
-        "contaminated": pa.bool_(),
-        "leaked_tokens": pa.int64(),
-        "reparameterised": pa.bool_(),
-        "item_ids": pa.list_(pa.int64()),
-    }
-)
 
 
 def find_contamination(
@@ -83,16 +74,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_passage: int, address_bits
     def candidates(batch: pa.RecordBatch) -> pa.Table:
         return _document_windows(batch, widths, known.value)
 
-    rows = docs.select(row_key(), whole_text())
-    matches = map_texts(rows, candidates, f"{ROW_KEY} {ROW_KEY_TYPE}, {_WINDOWS}").join(index, "key").groupBy(ROW_KEY)
-    match = F.struct("verbatim", "place", "start", "end", "fillings", "item", "binding")
-    matches = matches.agg(F.collect_set(match).alias("matches"))
-
-    def judge(lists: pa.Array) -> pa.Array:
-        return pa.array([_verdict(min_passage, windows.as_py()) for windows in lists], _VERDICT_TYPE)
-
-    verdicts = matches.select(ROW_KEY, F.arrow_udf(judge, _VERDICT)("matches").alias("verdict"))
-    return stored(verdicts.select(ROW_KEY, "verdict.*")).where("contaminated")
+    found = map_texts(docs.select(row_key(), whole_text()), candidates, f"{ROW_KEY} {ROW_KEY_TYPE}, {_WINDOWS}")
+    matches = stored(found.distinct().join(index, "key").drop("key"))
+    return stored(judge_matches(matches, min_passage)).withColumn("contaminated", F.lit(True))
 
 
 def _item_windows(batch: pa.RecordBatch) -> pa.Table:
@@ -116,54 +100,3 @@ def _document_windows(batch: pa.RecordBatch, widths: set[int], known: SlicedBloo
         rows, windows = reading.describe(starts[possible], hashes[possible], width)
         tables.append(pa.table({ROW_KEY: batch[ROW_KEY].take(rows), **windows}))
     return pa.concat_tables(tables)
-
-
-def _verdict(min_passage: int, matches: list[dict]) -> tuple[bool, int, bool, list[int]]:
-    """Judge one document by its matched windows."""
-    copies = _in_long_passages([match for match in matches if match["verbatim"]], min_passage)
-    variants = _in_long_passages(_consistent([match for match in matches if not match["verbatim"]]), min_passage)
-    copied = _tokens(copies)
-    changed = [match for match in variants if not _tokens([match]) <= copied]
-    leaks = copies + changed
-    return bool(leaks), len(_tokens(leaks)), bool(changed), sorted({match["item"][ITEM_ID] for match in leaks} - {None})
-
-
-def _consistent(matches: list[dict]) -> list[dict]:
-    """The windows of the alignments whose slots are filled consistently."""
-    alignments = defaultdict(list)
-    for match in matches:
-        alignments[match["item"][ITEM_ID], match["place"] - match["item"]["place"]].append(match)
-    return [match for group in alignments.values() if slots_are_consistent(_slots(group)) for match in group]
-
-
-def _in_long_passages(matches: list[dict], min_passage: int) -> list[dict]:
-    """The windows that, with those they touch, cover enough of one reading to be a leak."""
-    passages: list[tuple[range, list[dict]]] = []
-    for match in sorted(matches, key=lambda match: match["place"]):
-        places, members = range(match["place"], match["place"] + len(match["fillings"])), []
-        if passages and places.start <= passages[-1][0].stop:
-            earlier, members = passages.pop()
-            places = range(earlier.start, max(earlier.stop, places.stop))
-        members.append(match)
-        passages.append((places, members))
-
-    leaks = []
-    for places, members in passages:
-        if len(places) >= min(min_passage, *(match["item"]["tokens"] for match in members)):
-            leaks += members
-    return leaks
-
-
-def _tokens(matches: list[dict]) -> set[int]:
-    return {token for match in matches for token in range(match["start"], match["end"])}
-
-
-def _slots(matches: list[dict]) -> list[tuple[int, int]]:
-    """The item's and the document's filling of each slot that the binding windows cover, in reading order."""
-    slots = {
-        place: pair
-        for match in matches
-        for place, pair in enumerate(zip(match["item"]["fillings"], match["fillings"]), match["place"])
-        if match["binding"] and all(pair)
-    }
-    return [slots[place] for place in sorted(slots)]

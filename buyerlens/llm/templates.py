@@ -1,6 +1,5 @@
 """Texts as templates: numbers, names and units become typed placeholders, and their values the slots' fillings."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +11,7 @@ from buyerlens.llm.words import hash_strings, split_tokens
 
 # The kinds of token. A filling is the hash of a slot's words with the kind in its two lowest bits.
 LITERAL, NUMBER, NAME, UNIT = range(4)
+KIND_MASK = 3
 
 # English number words, and units of money, length, weight, volume and time.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -33,8 +33,6 @@ TITLES = "dr mr mrs ms prof".split()
 
 # A window with fewer fixed words than this would match any list of numbers or names.
 MIN_LITERALS = 3
-# The share of slots that may contradict the others: a number can recur by chance, and then change in one place only.
-MAX_CONFLICTS = 0.2
 
 _MARKS = ".,;:!?()"
 _NUMERAL = r"\pN+(?:[.,:]\pN+)*"
@@ -137,15 +135,3 @@ def _kinds(words: pa.Array, folded: pa.Array) -> np.ndarray:
 
 def _among(words: pa.Array, listed: list[str]) -> np.ndarray:
     return pc.is_in(words, pa.array(listed)).to_numpy(zero_copy_only=False)
-
-
-def slots_are_consistent(slots: Iterable[tuple[int, int]]) -> bool:
-    """Whether one substitution turns the first filling of each slot into the second.
-
-    A value must be replaced alike wherever it recurs, and different names or units must stay different.
-    """
-    forward, backward, conflicts = {}, {}, []
-    for original, found in slots:
-        merged = original & 3 != NUMBER and backward.setdefault(found, original) != original
-        conflicts.append(forward.setdefault(original, found) != found or merged)
-    return sum(conflicts) <= MAX_CONFLICTS * len(conflicts)

@@ -95,6 +95,13 @@ def test_items_that_share_their_opening_are_each_caught(spark):
     assert all(row.leaked_tokens == 16 and row.doc_id in row.item_ids for row in found.collect())
 
 
+def test_a_page_that_prints_the_whole_benchmark_many_times(spark):
+    items = [(i, prose(i, 30)) for i in range(200)]
+    page = "\n".join(f"{text} answer" for _, text in items * 20)
+    found = find_contamination(documents(spark, [(1, page)]), benchmark(spark, items))
+    assert rows(found) == [(1, True, 200 * 20 * 30, False, list(range(200)))]
+
+
 def test_empty_tables(spark):
     assert rows(find_contamination(documents(spark, []), benchmark(spark))) == []
     assert rows(find_contamination(documents(spark, [(1, ITEM)]), benchmark(spark, []))) == [(1, False, 0, False, [])]
