@@ -56,7 +56,9 @@ def text_function(
     """A column with one value per text, computed by ``function`` on batches of whole texts."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in _batches(texts, BATCH_BYTES)])
+        values = pa.concat_arrays([function(texts[rows]) for rows in _batches(texts, BATCH_BYTES)])
+        release_memory()
+        return values
 
     ship_library(SparkSession.active())
     return F.arrow_udf(apply, return_type)(whole_text(text))
@@ -71,11 +73,18 @@ def map_texts(
         for batch in batches:
             for part in _batches(batch[TEXT], batch_bytes):
                 yield from function(batch[part]).to_batches()
+        release_memory()
 
     ship_library(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps its Python workers, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _batches(texts: pa.Array, size: int) -> list[slice]:
     """Slices that exceed ``size`` bytes by at most their last text."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.llm.arrays import run_heads
+from buyerlens.llm.documents import release_memory
 from buyerlens.llm.minhash import Comparison
 from buyerlens.llm.storage import stored
 from buyerlens.operators.joins import lookup_join
@@ -101,6 +102,7 @@ def _connect_tiles(rows: DataFrame, contents: DataFrame, compare: Callable[[pa.A
                     roots[part], stray[part] = nodes[part].min(), not settled[part[0]]
             passed = batch.select(["group", "tile", "tiles", "node", "weight"])
             yield passed.append_column("root", pa.array(roots)).append_column("stray", pa.array(stray))
+        release_memory()
 
     rows = rows.select(*_TILE, "tiles", "node", F.col("weight").cast("long"), "settled").join(contents, "node")
     return rows.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(connect, _PLACED)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 
@@ -31,11 +32,13 @@ class Transducer:
     def table(self, alphabet: Sequence[int]) -> list[list[Arc]]:
         """The arcs by state and symbol. Only reachable states are listed, numbered from 0 for the start."""
         states, numbers, rows = [self.start], {self.start: 0}, []
+        # Most arcs recur in many states, and are then held once.
+        numbered = cache(lambda arc: arc._replace(target=numbers[arc.target]))
         for state in states:
             arcs = [self.arc(state, symbol) for symbol in alphabet]
             for arc in arcs:
                 if arc.target not in numbers:
                     numbers[arc.target] = len(states)
                     states.append(arc.target)
-            rows.append([arc._replace(target=numbers[arc.target]) for arc in arcs])
+            rows.append([numbered(arc) for arc in arcs])
         return rows
