@@ -27,6 +27,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Rows take much work per byte here, so even a small table is worth spreading over idle cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # Texts can be long, and a batch for Python is held several times over outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
     # Streams remember every key, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
