@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from buyerlens.features.store import Tables
 from buyerlens.functions.dates import calendar_days
 from buyerlens.operators.joins import lookup_join, overall
+from buyerlens.operators.screens import with_keys, without_many_keys
 from buyerlens.plans.gold import build_gold
 from buyerlens.plans.rewrite import Table, rewrite_tables
 from buyerlens.sources.parquet import parquet_scan
@@ -25,12 +26,12 @@ def without_expired(tables: Tables, days: int = RETENTION_DAYS) -> dict[str, Dat
     orders = tables[ORDERS.name].select("order_id", "customer_id", PURCHASED_AT)
     persons = lookup_join(orders, records, "customer_id").groupBy(PERSON).agg(F.max(PURCHASED_AT).alias("last"))
     expired = persons.where(calendar_days("last", overall(orders, F.max(PURCHASED_AT))) > days)
-    their_records = scratch_table(lookup_join(records, expired, PERSON, "left_semi").select("customer_id"))
-    their_orders = scratch_table(orders.join(their_records, "customer_id", "left_semi").select("order_id"))
+    their_records = scratch_table(with_keys(records, scratch_table(expired.select(PERSON))).select("customer_id"))
+    their_orders = scratch_table(with_keys(orders, their_records).select("order_id"))
 
     def remaining(name: str) -> DataFrame:
         erased = their_records if name == CUSTOMERS.name else their_orders
-        return tables[name].join(erased, tables[name][erased.columns[0]] == erased[0], "left_anti")
+        return without_many_keys(tables[name], erased)
 
     return {name: remaining(name) for name in TABLE_KEYS}
 

@@ -11,9 +11,13 @@ from buyerlens.sources.files import Files
 
 
 def parquet_writer(df: DataFrame) -> DataFrameWriter:
-    """A writer that stores times in microseconds and marks the folder once it is complete."""
-    configure(df.sparkSession)
-    return df.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    """A writer that stores times in microseconds and marks the folder once it is complete.
+
+    Unless the session names a codec, it uses zstandard: Snappy leaves text ids, most of these tables, as they are.
+    """
+    codec = configure(df.sparkSession).conf.get("spark.sql.parquet.compression.codec", "zstd")
+    writer = df.write.format("parquet").option("compression", codec)
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 def parquet_sink(df: DataFrame, path: str) -> DataFrame:
