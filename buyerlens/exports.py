@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.errors import SourceFileError
 from buyerlens.features import rfm, staging, store
 from buyerlens.operators.cleaning import clean_table, type_table
+from buyerlens.operators.dedup import Dedup, dedup_by_key
 from buyerlens.session import configure, in_parallel
 from buyerlens.sources.csv_files import csv_sink
 from buyerlens.sources.csv_text import LANDING_SCHEMA
@@ -29,12 +30,13 @@ class Exports:
     """The ``raw_<table>.parquet`` and ``landing_files.parquet`` tables of one folder.
 
     The folder may also be a warehouse. The five clean tables are then read from Silver, so that many
-    reports can run without cleaning the exports again each time.
+    reports can run without cleaning the exports again each time. Otherwise ``dedup`` drops their repeats.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, dedup: Dedup = dedup_by_key):
         self.spark = configure(spark)
         self.folder = folder
+        self._dedup = dedup
         self._files = Files(spark)
         self._has_silver = self._files.exists(f"{folder}/{SILVER_STATUS}")
 
@@ -59,7 +61,11 @@ class Exports:
     def as_csv(self) -> str:
         """Write the five exports, unchanged, as the CSV source folder of the ingest jobs, and return that folder."""
         source = scratch_folder(self.spark, "csv")
-        in_parallel(self.spark, lambda spec: csv_sink(self.delivered(spec), f"{source}/{spec.name}.csv"), TABLES)
+
+        def write(spec: TableSpec) -> DataFrame:
+            return csv_sink(self.delivered(spec), f"{source}/{spec.name}.csv", compressed=True)
+
+        in_parallel(self.spark, write, TABLES)
         return source
 
     def typed(self, spec: TableSpec) -> DataFrame:
@@ -72,7 +78,7 @@ class Exports:
         if self._has_silver and spec.name in TABLE_KEYS:
             require_audited_silver(self.spark, self.folder)
             return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{SILVER}/{spec.name}")
-        return clean_table(self.raw(spec), spec)
+        return clean_table(self.raw(spec), spec, self._dedup)
 
     def feature_inputs(self) -> dict[str, DataFrame]:
         """The five clean tables by name, as far as the feature table and its data tests read them."""

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from buyerlens.functions.columns import all_of, column, quoted, unused_name
 from buyerlens.functions.parsing import read_amount, read_integer, read_text, read_time
-from buyerlens.operators.dedup import dedup_by_key
+from buyerlens.operators.dedup import Dedup, dedup_by_key
 from buyerlens.tables import Kind, TableSpec
 
 RAW_ROWS = "_raw_rows"
@@ -99,12 +99,12 @@ def usable_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return drop_null_keys(clean_rows(raw, spec), spec.key)
 
 
-def clean_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
+def clean_table(raw: DataFrame, spec: TableSpec, dedup: Dedup = dedup_by_key) -> DataFrame:
     """One typed row per key. Unusable rows go first, so that none of them displaces a usable repeat."""
-    return dedup_by_key(usable_rows(raw, spec), spec.key, spec.attributes)
+    return dedup(usable_rows(raw, spec), spec.key, spec.attributes)
 
 
-def tally_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
+def tally_table(raw: DataFrame, spec: TableSpec, dedup: Dedup = dedup_by_key) -> DataFrame:
     """The rows of ``clean_table``, each with the number of raw rows it stands for in a last column.
 
     One further row, with a null key, stands for all unusable rows. So a single pass over the
@@ -112,4 +112,4 @@ def tally_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """
     usable = is_usable(spec)
     pooled = type_table(raw, spec).withColumns({name: F.when(usable, column(name)) for name in spec.key})
-    return dedup_by_key(pooled, spec.key, spec.attributes, count_as=unused_name(RAW_ROWS, raw.columns))
+    return dedup(pooled, spec.key, spec.attributes, count_as=unused_name(RAW_ROWS, raw.columns))

@@ -1,12 +1,16 @@
 """One row per key, chosen by a fixed rule."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.functions.columns import ColumnOrName, column, quoted, unused_name
-from buyerlens.sources.scratch import scratch_table
+from buyerlens.operators.screens import split_by_hash
+from buyerlens.sources.scratch import checkpoint, scratch_table
+
+# Any function with the arguments and the result of ``dedup_by_key``.
+Dedup = Callable[..., DataFrame]
 
 
 def nulls_last(values: Sequence[ColumnOrName]) -> Column:
@@ -39,6 +43,36 @@ def dedup_by_key(
     return groups.selectExpr(*fields, *([f"{rows} AS {quoted(count_as)}"] if count_as else []))
 
 
+def dedup_in_place(
+    df: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[ColumnOrName] = (),
+    count_as: str | None = None,
+    store: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The rows of ``dedup_by_key``, for a stored table in which most keys occur once.
+
+    Of those rows only a hash of the key is shuffled. In return, ``df`` is read three times. If the result has
+    several readers, ``store`` can keep what was found out about the repeats for them.
+    """
+    key_hash = F.xxhash64(*map(quoted, key))
+    repeated = store(df.groupBy(key_hash.alias("hash")).count().where("count > 1").drop("count"))
+    suspects, singles = split_by_hash(df, key_hash, repeated)
+    if count_as:
+        singles = singles.select("*", F.lit(1).cast("long").alias(count_as))
+    return singles.union(store(dedup_by_key(suspects, key, order_by, count_as)))
+
+
+def dedup_staged(
+    df: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName] = (), count_as: str | None = None
+) -> DataFrame:
+    """The rows of ``dedup_by_key`` in the checkpoint folder, from a single read of ``df``."""
+    if df.rdd.getNumPartitions() <= 1:
+        # The shuffle spreads what one task had to read.
+        return checkpoint(dedup_by_key(df, key, order_by, count_as))
+    return dedup_in_place(checkpoint(df), key, order_by, count_as, scratch_table)
+
+
 def possible_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose key occurs more than once, and the very few whose key only has the same hash as another.
 
@@ -50,8 +84,12 @@ def possible_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def displacing_rows(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName] = ()
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[ColumnOrName] = (),
+    dedup: Dedup = dedup_by_key,
 ) -> DataFrame:
     """The incoming rows that a merge must write: per key the first, if it is new or ranks before the stored row."""
     contest = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
-    return dedup_by_key(contest, key, order_by).where("_incoming").drop("_incoming")
+    return dedup(contest, key, order_by).where("_incoming").drop("_incoming")

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from buyerlens.errors import SourceFileError
 from buyerlens.functions.money import total
 from buyerlens.operators.cleaning import drop_null_keys, has_key, tally_table
+from buyerlens.operators.dedup import dedup_staged
 from buyerlens.operators.joins import union_all
 from buyerlens.quality.keys import dropped_rows, key_gate
 from buyerlens.session import configure, in_parallel
 from buyerlens.sources.csv_files import check_source_files, csv_scan
 from buyerlens.sources.parquet import parquet_sink
-from buyerlens.sources.scratch import checkpoint
 from buyerlens.sources.summaries import settled
 from buyerlens.tables import TABLES, TableSpec
 
@@ -58,7 +58,7 @@ def write_bronze(
     require_columns(raw, specs)
 
     def stage(spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-        tally = checkpoint(tally_table(raw[spec.name], spec))
+        tally = tally_table(raw[spec.name], spec, dedup_staged)
         summary = settled(ingest_summary({spec.name: tally}, [spec]))
         log.info("%s: %d raw rows, %d clean, %d dropped", *summary.first())
         return drop_null_keys(tally, spec.key).drop(tally.columns[-1]), summary

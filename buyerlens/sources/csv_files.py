@@ -17,6 +17,7 @@ from buyerlens.sources.files import Files
 DIALECT = {"header": True, "quote": '"', "escape": '"'}
 _VERBATIM = {"quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # With these settings every file is read by a task of its own, or its first terabyte is.
@@ -70,12 +71,13 @@ def _text_schema(header: Sequence[str], path: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def csv_sink(df: DataFrame, path: str) -> DataFrame:
+def csv_sink(df: DataFrame, path: str, compressed: bool = False) -> DataFrame:
     """Replace a folder with headed CSV files that keep every character, and return the rows as stored.
 
     CSV cannot tell empty text from null; both come back as null.
     """
-    df.write.csv(path, mode="overwrite", **DIALECT, **_VERBATIM, **_MICROSECONDS)
+    writer = df.write.options(**_GZIP) if compressed else df.write
+    writer.csv(path, mode="overwrite", **DIALECT, **_VERBATIM, **_MICROSECONDS)
     return df.sparkSession.read.csv(path, df.schema, multiLine=True, **DIALECT, **_MICROSECONDS)
 
 
