@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerlens.exports import Exports
 from buyerlens.features import rfm, store
 from buyerlens.models import anomalies, buyers, clusters, comments, delivery, forecast, lookalikes, recommendations
+from buyerlens.operators.dedup import dedup_in_place
 from buyerlens.sources.scratch import checkpoint, scratch_folder
 from buyerlens.tables import DELIVERED_AT, ITEMS, PAYMENTS, PERSON, REVIEWS
 
@@ -49,7 +50,7 @@ def delivery_time_model(spark: SparkSession, folder: str, output: str | None = N
 
 def product_recommendations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Ten products for each customer that they haven't bought yet."""
-    exports = Exports(spark, folder)
+    exports = Exports(spark, folder, dedup_in_place)
     output = output or scratch_folder(spark, "recommendations")
     return recommendations.product_recommendations(exports.purchases(), exports.clean(ITEMS, "product_id"), output)
 

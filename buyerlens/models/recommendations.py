@@ -27,17 +27,24 @@ _CATALOGUE = ""
 _PLACES_PER_STEP = 4096
 
 
-def learn_tastes(history: DataFrame, passes: int = 4) -> DataFrame:
+def learn_tastes(history: DataFrame, passes: int = 4, seeds: DataFrame | None = None) -> DataFrame:
     """Give every product a ``taste`` by label propagation between products and their buyers.
 
     In each pass a person backs their most frequent taste, and a product joins the taste that its
     buyers' other products back most. Both discount what a taste would get by its size alone, which
     keeps one taste from swallowing the catalogue.
+
+    Each product starts in a taste of its own, whose number breaks ties: its ``taste`` in ``seeds``, or else a hash
+    of its id. In the result, a taste is named after its first product.
     """
     breadth = history.groupBy(PERSON).agg(F.count("*").alias("breadth")).where("breadth > 1")
     links = scratch_table(lookup_join(history, breadth, PERSON))
     link_count = max(links.count(), 1)
-    products = links.groupBy("product_id").agg(F.count("*").alias("buyers")).withColumn("taste", F.col("product_id"))
+    products = links.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    if seeds is None:
+        products = products.withColumn("taste", F.xxhash64("product_id"))
+    else:
+        products = products.join(seeds.select("product_id", "taste"), "product_id")
 
     for _ in range(passes):
         sizes = products.groupBy("taste").agg((F.sum("buyers") / link_count).alias("size"))
@@ -47,7 +54,7 @@ def learn_tastes(history: DataFrame, passes: int = 4) -> DataFrame:
         owned = labelled.groupBy(PERSON, "breadth", "taste", "size").agg(F.count("*").alias("owned"))
         # A single product is no evidence of a taste; among such ties the larger taste wins, which lets tastes merge.
         lead = F.expr("if(owned > 1, owned - 2 * breadth * size, 1)")
-        ranking = F.struct(lead, "size", F.xxhash64("taste"), "taste", "owned")
+        ranking = F.struct(lead, "size", "taste", "owned")
         backed = owned.groupBy(PERSON).agg(F.max(ranking).alias("backs"))
 
         # A buyer's vote is the share of their other products in the taste that they back.
@@ -58,14 +65,20 @@ def learn_tastes(history: DataFrame, passes: int = 4) -> DataFrame:
         products = (
             votes.agg(F.sum(vote).alias("votes"))
             .groupBy("product_id", "buyers")
-            .agg(F.max(F.struct(margin, F.xxhash64("taste"), "taste"))["taste"].alias("taste"))
+            .agg(F.max(F.struct(margin, "taste"))["taste"].alias("taste"))
         )
         products = scratch_table(products)
-    return products.select("product_id", "taste")
+    names = products.groupBy("taste").agg(F.min("product_id").cast("string").alias("name"))
+    return scratch_table(lookup_join(products, names, "taste").selectExpr("product_id", "name AS taste"))
+
 
+def recommend(
+    history: DataFrame, tastes: DataFrame | None, count: int = 10, persons: DataFrame | None = None
+) -> DataFrame:
+    """Each person's best ``count`` products that they don't own. Without ``tastes``, these are the bestsellers.
 
-def recommend(history: DataFrame, tastes: DataFrame | None, count: int = 10) -> DataFrame:
-    """Each person's best ``count`` products that they don't own. Without ``tastes``, these are the bestsellers."""
+    Given ``persons``, only these get a list. Everyone's purchases still decide the order of the products.
+    """
     buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
     catalogue = F.lit(_CATALOGUE).alias("taste")
 
@@ -80,24 +93,36 @@ def recommend(history: DataFrame, tastes: DataFrame | None, count: int = 10) ->
         above=sum_before("buyers"),
         below=sum_after("buyers"),
     )
+    share = F.col("buyers") / (F.expr("above + buyers + below") + PRIOR_PURCHASES)
+    charts = scratch_table(charts.select("taste", "place", "product_id", "buyers", share.alias("share")))
+    if persons is not None:
+        history = scratch_table(lookup_join(history, persons.select(PERSON).distinct(), PERSON, "left_semi"))
+    owned = by_taste(history).groupBy(PERSON, "taste").agg(F.count("*").alias("owned"))
+    if tastes is not None:
+        owned = _without_needless_filling(scratch_table(owned), charts, count)
+
     # A person who owns n products of a taste finds the best others among its first count + n places.
     end = F.col("owned") + count - 1
-    wanted = (
-        by_taste(history)
-        .groupBy(PERSON, "taste")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), end, F.lit(_PLACES_PER_STEP))))
-        .withColumn("place", F.explode(F.sequence("first", F.least(F.col("first") + _PLACES_PER_STEP - 1, end))))
-    )
+    steps = owned.withColumn("first", F.explode(F.sequence(F.lit(0), end, F.lit(_PLACES_PER_STEP))))
+    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_STEP - 1, end))
+    wanted = steps.withColumn("place", F.explode(places))
     offers = lookup_join(wanted, charts, ["taste", "place"]).join(history, [PERSON, "product_id"], "left_anti")
 
-    share = F.col("buyers") / (F.expr("above + buyers + below") + PRIOR_PURCHASES)
-    score = F.when(F.col("taste") != _CATALOGUE, F.col("owned") * share).otherwise(0)
+    score = F.when(F.col("taste") != _CATALOGUE, F.col("owned") * F.col("share")).otherwise(0)
     scored = offers.groupBy(PERSON, "product_id", "buyers").agg(F.max(score).alias("score"))
     best = top_per_group(scored, [PERSON], [F.desc("score"), F.desc("buyers"), F.asc("product_id")], count, "list_rank")
     return best.select(PERSON, "list_rank", "product_id")
 
 
+def _without_needless_filling(owned: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """Drop the catalogue for persons whose own tastes fill their list, since every product of those outscores it."""
+    is_filling = F.col("taste") == _CATALOGUE
+    stocked = lookup_join(owned.where(~is_filling), charts.groupBy("taste").agg(F.count("*").alias("stock")), "taste")
+    served = stocked.groupBy(PERSON).agg(F.max(F.col("stock") - F.col("owned")).alias("choice"))
+    filling = owned.where(is_filling).join(served.where(F.col("choice") >= count), PERSON, "left_anti")
+    return owned.where(~is_filling).unionByName(filling)
+
+
 def hit_rate(recommendations: DataFrame, discoveries: DataFrame) -> float | None:
     """The share of the persons in ``discoveries`` who were recommended one of the products they went on to buy."""
     matched = discoveries.join(recommendations, [PERSON, "product_id"], "left")
@@ -110,10 +135,29 @@ def product_recommendations(purchases: DataFrame, items: DataFrame, output: str,
     by_cutoff = F.to_date(F.min(PURCHASED_AT)) <= cutoff_date(orders, held_out_days)
     sold = items.where(F.isnotnull("product_id")).join(orders, "order_id")
     bought = scratch_table(sold.groupBy(PERSON, "product_id").agg(by_cutoff.alias("known")))
+    bought, persons, products = _numbered(bought)
     history = bought.where("known").drop("known")
-    stored = parquet_sink(recommend(history, learn_tastes(history)), f"{output}/recommendations")
+    seeds = products.select("product_id", F.xxhash64("product_name").alias("taste"))
+    lists = scratch_table(recommend(history, learn_tastes(history, seeds=seeds)))
+    named = lists.join(products, "product_id").join(persons, PERSON)
+    named = named.selectExpr(f"person_name AS {PERSON}", "list_rank", "product_name AS product_id")
+    stored = parquet_sink(named, f"{output}/recommendations")
 
     discoveries = lookup_join(bought.where("NOT known"), history.select(PERSON).distinct(), PERSON, "left_semi")
-    rates = (hit_rate(stored, discoveries), hit_rate(recommend(history, None), discoveries))
+    discoveries = scratch_table(discoveries)
+    rates = (hit_rate(lists, discoveries), hit_rate(recommend(history, None, persons=discoveries), discoveries))
     report_quality(stored.sparkSession, output, {"hit_rate": rates})
     return stored
+
+
+def _numbered(bought: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The purchases with numbers for ids, which are far cheaper to shuffle, and the names of persons and products.
+
+    Product numbers sort as the ids do, so ties fall the same way.
+    """
+    named = bought.withColumnsRenamed({PERSON: "person_name", "product_id": "product_name"})
+    persons = scratch_table(named.select("person_name").distinct().withColumn(PERSON, F.monotonically_increasing_id()))
+    products = named.select("product_name").distinct()
+    products = scratch_table(with_running(products, [], ["product_name"], product_id=sum_before(F.lit(1))))
+    numbered = named.join(persons, "person_name").join(products, "product_name").select(bought.columns)
+    return scratch_table(numbered), persons, products

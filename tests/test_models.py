@@ -313,3 +313,15 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     features = table(spark, ", ".join([f"{PERSON} string", *(f"{name} double" for name in usual)]), persons)
     flagged = anomalies.customer_anomalies(features).where("flagged").select(PERSON, "main_signal")
     assert_same_rows(flagged, zip(planted, planted))
+
+
+def test_recommendations_are_learned_on_numbers_and_ties_still_go_by_id(spark, tmp_path, monkeypatch):
+    bought = [("A", "p9"), ("B", "p10"), ("C", "p2")]
+    orders = [(person, person, pd.Timestamp("2023-01-01")) for person, _ in bought]
+    orders = table(spark, f"order_id string, {PERSON} string, order_purchase_timestamp timestamp", orders)
+    types = []
+    monkeypatch.setattr(recommendations, "learn_tastes", lambda history, **_: types.extend(history.dtypes))
+    items = table(spark, "order_id string, product_id string", bought)
+    lists = rows(recommendations.product_recommendations(orders, items, str(tmp_path), held_out_days=0))
+    assert [product for *_, product in lists] == ["p10", "p2", "p2", "p9", "p10", "p9"]
+    assert types == [(PERSON, "bigint"), ("product_id", "bigint")]
