@@ -47,11 +47,30 @@ def retry_once(step: Callable[[], Result], pause: float = RETRY_PAUSE) -> Result
 def load_silver(
     warehouse: Warehouse, source: str, layout: Layout = DEFAULT_LAYOUT, pause: float = RETRY_PAUSE
 ) -> DataFrame:
-    """Clean the CSV exports into Bronze, replace Silver with copies of Bronze, and return the key audit."""
-    retry_once(lambda: ingest(warehouse.spark, source, warehouse.path(BRONZE), layout=layout), pause)
+    """Clean the CSV exports into Bronze, replace Silver with copies of Bronze, and return the key audit.
+
+    A load that stopped after Bronze goes on from there, provided that no file of the exports or of Bronze has changed.
+    """
+    retry_once(lambda: _fill_bronze(warehouse, source, layout), pause)
     return replace_silver(warehouse, warehouse.promote, pause)
 
 
+def _fill_bronze(warehouse: Warehouse, source: str, layout: Layout) -> None:
+    files, note = Files(warehouse.spark), warehouse.path(SILVER, "_INPUT")
+    folders = [warehouse.path(BRONZE, name) for name in TABLE_KEYS]
+    exports = files.fingerprint(f"{source}/{layout.pattern.replace('{table}', name)}" for name in TABLE_KEYS)
+
+    def state() -> str:
+        return f"{exports} {sorted(layout.single_line)} {files.fingerprint(folders)}"
+
+    stopped = files.read_note(warehouse.path(SILVER_STATUS)) == LOADING
+    if stopped and all(map(files.is_finished, folders)) and files.read_note(note) == state():
+        log.info("Bronze already holds these exports, so the stopped load goes on with Silver")
+        return
+    ingest(warehouse.spark, source, warehouse.path(BRONZE), layout=layout)
+    files.write_note(note, state())
+
+
 def replace_silver(warehouse: Warehouse, store: Callable[[str], DataFrame], pause: float = RETRY_PAUSE) -> DataFrame:
     """Have ``store`` replace each Silver table by name, audit what it stored, and release Silver if that passes."""
     files, status = Files(warehouse.spark), warehouse.path(SILVER_STATUS)

@@ -1,6 +1,7 @@
 """File metadata on any file system that Spark can reach. No table data passes through here."""
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,18 @@ class Files:
 
     def data_files(self, pattern: str) -> Iterator[tuple[str, int]]:
         """The path and bytes of each file in or under what a path or glob matches, without Spark's hidden ones."""
+        return ((entry.getPath().toString(), entry.getLen()) for entry in self._data_entries(pattern))
+
+    def fingerprint(self, patterns: Iterable[str]) -> str:
+        """A digest of the path, size and time of change of all ``data_files``, in whatever order they are listed."""
+        digest = 0
+        for pattern in patterns:
+            for entry in self._data_entries(pattern):
+                stamp = pattern, entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+                digest += int(hashlib.sha256(repr(stamp).encode()).hexdigest(), 16)
+        return f"{digest:x}"
+
+    def _data_entries(self, pattern: str) -> Iterator:
         system, location = self._locate(pattern)
         listings = [system.globStatus(location) or []]
         while listings:
@@ -52,7 +65,7 @@ class Files:
                 if entry.isDirectory():
                     listings.append(system.listStatus(path))
                 else:
-                    yield path.toString(), entry.getLen()
+                    yield entry
 
     def size(self, folder: str) -> int:
         system, location = self._locate(folder)

@@ -279,3 +279,19 @@ def test_readers_keep_the_last_good_version(spark, tmp_path):
     assert publish_if_valid(table(spark, schema, [("e", "RJ", 1.0, 1), *bad]), published, quarantine) == (5, 4, False)
     assert rows(published.read()) == good
     assert_same_rows(spark.read.parquet(quarantine), bad)
+
+
+def test_a_stopped_load_cleans_the_exports_again_only_if_they_changed(spark, source, monkeypatch):
+    warehouse, files = Warehouse.at(spark), Files(spark)
+    monkeypatch.setattr(Warehouse, "promote", lambda *_: 1 / 0)
+
+    def bronze_after_a_stop():
+        with pytest.raises(ZeroDivisionError):
+            silver.load_silver(warehouse, source)
+        return set(files.data_files(warehouse.path(BRONZE)))
+
+    first = bronze_after_a_stop()
+    assert first and bronze_after_a_stop() == first
+    with open(f"{source}/customers.csv", "a") as export:
+        export.write("\n")
+    assert bronze_after_a_stop().isdisjoint(first)
