@@ -13,6 +13,9 @@ TIER_RATIO = 64
 # The rows of a bestseller are spread over several buckets, about this many to each.
 ROWS_PER_COPY = 100_000
 
+# Up to this size, a basket's links cost an iteration less than its total does.
+LISTED_BASKET = 8
+
 
 def partner_counts(contents: DataFrame, tier_ratio: int = TIER_RATIO) -> DataFrame:
     """Per product that shares a basket: the number of distinct products it shares one with.
@@ -31,11 +34,12 @@ def partner_counts(contents: DataFrame, tier_ratio: int = TIER_RATIO) -> DataFra
         for half in (0, 1)
     ]
     products = scratch_table(members.groupBy("product_id").agg(F.array(*hashes).alias("hashes")))
+    products = _with_groups(products, len(tiers))
 
     links: list[DataFrame] = []
     reached = []
     for tier in tiers:
-        grouped = products.select("product_id", F.slice("hashes", 1, 2 * len(links) + 2).alias("group"))
+        grouped = products.select("product_id", F.slice("groups", 1, len(links) + 1).alias("group"))
         links.append(scratch_table(_new_links(members.where(F.col("tier") == tier).join(grouped, "product_id"), links)))
         group_sizes = grouped.groupBy(F.col("group").alias("other")).count()
         reach = lookup_join(links[-1], group_sizes, "other").groupBy("group").agg(F.sum("count").alias("products"))
@@ -44,6 +48,17 @@ def partner_counts(contents: DataFrame, tier_ratio: int = TIER_RATIO) -> DataFra
     return union_all(reached).groupBy("product_id").agg((F.sum("products") - 1).alias("partner_count"))
 
 
+def _with_groups(products: DataFrame, tiers: int) -> DataFrame:
+    """Add ``groups``: after each tier, the first product of the product's group, which is shorter than its hashes."""
+    products = products.withColumn("groups", F.array())
+    for depth in range(1, tiers + 1):
+        keyed = products.withColumn("so_far", F.slice("hashes", 1, 2 * depth))
+        led = lookup_join(keyed, keyed.groupBy("so_far").agg(F.min("product_id").alias("leader")), "so_far")
+        groups = F.concat("groups", F.array("leader"))
+        products = scratch_table(led.select("product_id", "hashes", groups.alias("groups")))
+    return products
+
+
 def _new_links(members: DataFrame, earlier: list[DataFrame]) -> DataFrame:
     """Each ``group`` and ``other`` group, itself included, that share one of these baskets and no earlier one."""
     groups = scratch_table(members.select("order_id", F.col("group").alias("product_id")).distinct())
@@ -51,7 +66,7 @@ def _new_links(members: DataFrame, earlier: list[DataFrame]) -> DataFrame:
     pairs = joint_purchases(groups).drop("order_id").distinct().selectExpr(both_ways)
     links = pairs.union(groups.select("product_id").distinct().select("product_id", "product_id"))
     for depth, known in enumerate(earlier, 1):
-        coarse = {f"coarse_{name}": F.slice(name, 1, 2 * depth) for name in ("group", "other")}
+        coarse = {f"coarse_{name}": F.slice(name, 1, depth) for name in ("group", "other")}
         links = links.withColumns(coarse).join(known.toDF(*coarse), list(coarse), "left_anti").select("group", "other")
     return links
 
@@ -59,33 +74,52 @@ def _new_links(members: DataFrame, earlier: list[DataFrame]) -> DataFrame:
 def page_rank(contents: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of the products, where a link weighs as many baskets as its two products share.
 
-    The links are never listed. A product offers the same amount to each partner in each of its
-    baskets, so what it receives from a basket is the basket's total less its own offer. An iteration
+    Only the links of small baskets are listed. A product offers the same amount to each partner in each of its
+    baskets, so what it receives from a larger one is the basket's total less its own offer. An iteration
     is thus linear in the basket contents, however large a basket is.
     """
     members, products = _numbered(contents)
-    even_share = 1 / max(products.count(), 1)
+    return products.join(_scores(members, products, iterations, damping), "product").select("product_id", "score")
+
 
-    scores = products.withColumn("score", F.lit(even_share))
+def _scores(members: DataFrame, products: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Links and large baskets are stored in buckets by product and ``copy``, so that scores can join them in place."""
+    buckets = max(members.rdd.getNumPartitions(), members.sparkSession.sparkContext.defaultParallelism)
+
+    def in_buckets(rows: DataFrame, spread_by: str) -> DataFrame:
+        copy = F.pmod(F.xxhash64(spread_by), F.col("last_copy") + 1)
+        return bucketed_table(rows.withColumn("copy", copy).drop("last_copy"), ["product", "copy"], buckets)
+
+    is_small = F.col("others") < LISTED_BASKET
+    small = members.where(is_small)
+    pairs = small.join(small.selectExpr("basket", "product AS partner"), "basket").where("product <> partner")
+    links = in_buckets(pairs.groupBy("product", "last_copy", "partner").agg(F.count("*").alias("shared")), "partner")
+    large = in_buckets(members.where(~is_small).drop("others"), "basket")
+
+    even_share = 1 / max(products.count(), 1)
+    score = (1 - damping) * even_share + damping * F.sum("received")
+    weights = products.select("product", "weight", "last_copy")
+    scores = weights.withColumn("score", F.lit(even_share))
     for _ in range(iterations):
         copies = scores.selectExpr("product", "explode(sequence(0, last_copy)) AS copy", "score / weight AS offer")
-        offers = members.join(copies, ["product", "copy"])
+        direct = links.join(copies, ["product", "copy"]).selectExpr("partner AS product", "shared * offer AS received")
+        offers = large.join(copies, ["product", "copy"])
         pots = offers.groupBy("basket").agg(F.sum("offer").alias("pot"))
-        score = (1 - damping) * even_share + damping * F.sum(F.col("pot") - F.col("offer"))
+        pooled = lookup_join(offers, pots, "basket").selectExpr("product", "pot - offer AS received")
         scores = scratch_table(
-            lookup_join(offers, pots, "basket")
+            union_all([direct, pooled, weights])
             .groupBy("product")
-            .agg(F.sum("others").alias("weight"), F.max("copy").alias("last_copy"), score.alias("score"))
+            .agg(F.max("weight").alias("weight"), F.max("last_copy").alias("last_copy"), score.alias("score"))
         )
-    return products.join(scores, "product").select("product_id", "score")
+    return scores.select("product", "score")
 
 
 def _numbered(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give baskets and products numbers, which every iteration shuffles far more cheaply than text ids.
+    """Give baskets and products numbers, which are far cheaper to shuffle than text ids.
 
     Returns the members (``basket``, ``product`` and the count of ``others`` in that basket) and the
     products (``product_id``, ``product`` and total link ``weight``), without baskets of one product.
-    The members are stored in buckets by product and ``copy``, so that scores can join them in place.
+    Both tell the product's ``last_copy``.
     """
     number = F.monotonically_increasing_id()
     baskets = contents.groupBy("order_id").agg((F.count("*") - 1).alias("others")).where("others > 0")
@@ -94,12 +128,13 @@ def _numbered(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
     last_copy = F.floor(F.count("*") / ROWS_PER_COPY).alias("last_copy")
     products = linked.groupBy("product_id").agg(F.sum("others").alias("weight"), last_copy)
     products = scratch_table(products.withColumn("product", number))
-    copy = F.pmod(F.xxhash64("basket"), F.col("last_copy") + 1).alias("copy")
-    members = linked.join(products, "product_id").select("basket", "product", "others", copy)
-    return bucketed_table(members, ["product", "copy"], linked.rdd.getNumPartitions() or 1), products
+    members = linked.join(products, "product_id").select("basket", "product", "others", "last_copy")
+    return scratch_table(members), products
 
 
 def product_rank(contents: DataFrame) -> DataFrame:
     """Per product with a partner: the number of partners and the PageRank score."""
-    contents = scratch_table(contents)
-    return partner_counts(contents).join(page_rank(contents), "product_id")
+    members, products = _numbered(scratch_table(contents))
+    numbered = members.selectExpr("basket AS order_id", "product AS product_id")
+    ranked = partner_counts(numbered).join(page_rank(numbered), "product_id").withColumnRenamed("product_id", "product")
+    return ranked.join(products, "product").select("product_id", "partner_count", "score")

@@ -66,3 +66,16 @@ def test_spreading_a_bestseller_over_buckets_changes_no_score(contents, monkeypa
     expected = rows(page_rank(contents, iterations=2))
     monkeypatch.setattr(centrality, "ROWS_PER_COPY", 3)
     assert_same_rows(page_rank(contents, iterations=2), expected)
+
+
+@pytest.mark.parametrize("listed", [1, 3, 64])
+def test_scores_are_the_same_whichever_baskets_have_their_links_listed(contents, monkeypatch, listed):
+    links = PAIRS | {pair[::-1]: shared for pair, shared in PAIRS.items()}
+    weights, received = Counter(), Counter()
+    for (product, _), shared in links.items():
+        weights[product] += shared
+    for (product, partner), shared in links.items():
+        received[partner] += shared / weights[product]
+    monkeypatch.setattr(centrality, "LISTED_BASKET", listed)
+    expected = [(product, (0.15 + 0.85 * share) / len(weights)) for product, share in received.items()]
+    assert_same_rows(page_rank(contents, iterations=1), expected)
