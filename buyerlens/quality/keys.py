@@ -40,8 +40,17 @@ def key_audit(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
 
 
 def key_gate(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Run ``key_audit`` now and return it, or fail naming every table that doesn't pass."""
-    audit = settled(key_audit(tables, keys))
+    """Run ``key_audit`` now and return it, or fail naming every table that doesn't pass.
+
+    Keys whose hashes all differ are all different, so the keys themselves are shuffled only if their hashes fail.
+    """
+    hashes = {
+        name: table.select(F.when(has_key(keys[name]), F.xxhash64(*keys[name])).alias("hash"))
+        for name, table in tables.items()
+    }
+    audit = settled(key_audit(hashes, dict.fromkeys(tables, ["hash"])))
+    if not audit.where("NOT passed").isEmpty():
+        audit = settled(key_audit(tables, keys))
     faults = [
         f"{row.table_name} has {row.total} rows, {row.distinct_keys} distinct keys and {row.null_keys} null keys"
         for row in audit.where("NOT passed").collect()
