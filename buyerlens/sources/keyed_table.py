@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from buyerlens.errors import IncompleteInputError
 from buyerlens.operators.joins import null_safe_join
+from buyerlens.operators.screens import screened
 from buyerlens.sources.files import Files
 from buyerlens.sources.parquet import parquet_writer
 from buyerlens.sources.summaries import summary_table
@@ -86,7 +87,7 @@ class KeyedTable:
         """
 
         def matching(rows: DataFrame) -> DataFrame:
-            return null_safe_join(rows, wanted.distinct(), wanted.columns, "left_semi")
+            return null_safe_join(screened(rows, wanted), wanted.distinct(), wanted.columns, "left_semi")
 
         parts = self._live_parts(self._version_of(before_batch))
         if parts and self.key[0] in wanted.columns:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from buyerlens.features import rfm
 from buyerlens.functions.money import Amount, amount_columns, amount_fields, amounts_as_doubles
 from buyerlens.operators.cleaning import exclude_values, usable_rows
-from buyerlens.operators.dedup import dedup_by_key, displacing_rows
+from buyerlens.operators.dedup import dedup_by_key, dedup_in_place, displacing_rows
 from buyerlens.operators.joins import lookup_join, union_all
 from buyerlens.streaming.job import StreamJob, added_totals
 from buyerlens.tables import EXCLUDED_STATUSES, ORDERS, PAYMENTS, PERSON, PURCHASED_AT, STATE
@@ -46,11 +46,12 @@ class LedgerJob(StreamJob):
         # Payments have no customer id, and a join would send all of them to the partition of null.
         placed, others = batch.where("customer_id IS NOT NULL"), batch.where("customer_id IS NULL")
         records = self.customers.lookup(placed.select("customer_id"))
-        entries = union_all([lookup_join(placed, records, "customer_id", "left"), others])
+        entries = self.staged(union_all([lookup_join(placed, records, "customer_id", "left"), others]), "entries")
 
         before = self.staged(self.ledger.lookup(batch.select("order_id"), before_batch=batch_id), "before")
-        written = self.ledger.upsert(displacing_rows(before, entries, self.ledger.key), batch=batch_id)
-        after = dedup_by_key(before.unionByName(written), self.ledger.key)
+        displacing = displacing_rows(before, entries, self.ledger.key, dedup=dedup_in_place)
+        written = self.ledger.upsert(displacing, batch=batch_id)
+        after = dedup_in_place(before.unionByName(written), self.ledger.key)
         orders = self._valid_orders(before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1)))
         self.book(orders, batch_id)
 

@@ -15,6 +15,7 @@ from buyerlens.streaming.feeds import read_feed
 from buyerlens.streaming.ingest import KeyedIngest
 from buyerlens.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 from tests.support import assert_same_rows, connect, rows, sql_rows, table
+from tests.test_plans import final_plan
 
 
 def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
@@ -177,3 +178,11 @@ def test_the_command_line_runs_a_stream_until_it_has_caught_up(spark, small_shop
     exports.raw(ITEMS).write.parquet(str(tmp_path / "feeds" / "order_items"))
     assert cli.main(["stream", str(tmp_path), "order_items", str(tmp_path / "feeds")]) == cli.SUCCESS
     assert_same_rows(KeyedIngest(spark, str(tmp_path / "streams" / "order_items")).result(), exports.clean(ITEMS))
+
+
+def test_a_lookup_screens_the_stored_rows_before_shuffling_them(spark, tmp_path, spread_out):
+    stored = KeyedTable(spark, str(tmp_path / "table"), ["k"], "k string, v int")
+    stored.replace(table(spark, "k string, v int", [("a", 1), ("b", 2), (None, 3)]))
+    found = stored.lookup(table(spark, "k string", [("a",), (None,)]))
+    assert_same_rows(found, [("a", 1), (None, 3)])
+    assert "bit_or" in final_plan(found)
