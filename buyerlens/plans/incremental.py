@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.features import rfm, store
 from buyerlens.operators.joins import null_safe_join, union_all
+from buyerlens.operators.screens import screened, with_keys, without_keys
 from buyerlens.plans.bronze import require_columns
 from buyerlens.plans.silver import read_silver
 from buyerlens.plans.upsert import newer_versions, orders_table, seed_orders, set_aside_unusable
@@ -12,7 +13,7 @@ from buyerlens.sources.files import Files
 from buyerlens.sources.keyed_table import KeyedTable
 from buyerlens.sources.scratch import checkpoint, scratch_table
 from buyerlens.sources.warehouse import GOLD, LIVE, Warehouse
-from buyerlens.tables import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, PERSON, REVIEWS
+from buyerlens.tables import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, PAYMENTS, PERSON, PURCHASED_AT, REVIEWS
 
 
 def live_tables(warehouse: Warehouse) -> tuple[KeyedTable, KeyedTable]:
@@ -72,14 +73,14 @@ def apply_order_updates(
 
 def _inputs_of_affected_persons(tables: store.Tables, stored: DataFrame, changed: DataFrame) -> dict[str, DataFrame]:
     """The five tables as they are after the change, cut down to the old and new owners of the changed orders."""
-    customers = tables[CUSTOMERS.name]
-    versions = changed.unionByName(stored.join(changed, "order_id", "left_semi"))
-    owners = customers.join(versions.select("customer_id").distinct(), "customer_id", "left_semi")
-    records = scratch_table(null_safe_join(customers, owners.select(PERSON).distinct(), [PERSON], "left_semi"))
-
-    merged = changed.unionByName(stored.join(changed, "order_id", "left_anti"))
-    their_orders = scratch_table(merged.join(records, "customer_id", "left_semi"))
-    details = {
-        spec.name: tables[spec.name].join(their_orders, "order_id", "left_semi") for spec in (ITEMS, PAYMENTS, REVIEWS)
-    }
+    customers, changed_ids = tables[CUSTOMERS.name], changed.select("order_id")
+    versions = changed.unionByName(with_keys(stored, changed_ids))
+    owners = with_keys(customers, scratch_table(versions.select("customer_id").distinct()))
+    persons = scratch_table(owners.select(PERSON).distinct())
+    records = scratch_table(null_safe_join(screened(customers, persons), persons, [PERSON], "left_semi"))
+
+    merged = changed.unionByName(without_keys(stored, changed_ids)).select(*ORDERS.narrowed(PURCHASED_AT).columns)
+    their_orders = scratch_table(with_keys(merged, records.select("customer_id")))
+    their_ids = their_orders.select("order_id")
+    details = {spec.name: with_keys(tables[spec.name], their_ids) for spec in (ITEMS, PAYMENTS, REVIEWS)}
     return {CUSTOMERS.name: records, ORDERS.name: their_orders, **details}

@@ -12,6 +12,7 @@ from buyerlens.operators import ranking
 from buyerlens.operators.dedup import dedup_by_key
 from buyerlens.operators.joins import lookup_join
 from buyerlens.operators.running import sum_before, with_running
+from buyerlens.plans import incremental
 from buyerlens.quality import queries as quality
 from buyerlens.quality.keys import key_audit
 from buyerlens.reports import dashboard
@@ -103,3 +104,9 @@ def test_a_hot_key_is_split_when_joined_to_a_freshly_deduplicated_table(spark, s
     }
     with settings(spark, sizes | {"spark.sql.shuffle.partitions": 16}):
         assert "skew=true" in final_plan(lookup_join(facts, lookup, "k", how).agg(F.sum(F.hash("*"))))
+
+
+def test_an_update_screens_the_items_before_shuffling_them(exports):
+    tables = exports.feature_inputs()
+    inputs = incremental._inputs_of_affected_persons(tables, tables["orders"], settled(tables["orders"].limit(20)))
+    assert "bit_or" in final_plan(inputs[ITEMS.name])
