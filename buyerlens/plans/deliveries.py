@@ -16,6 +16,7 @@ from buyerlens.operators.cleaning import usable_rows
 from buyerlens.operators.dedup import dedup_by_key
 from buyerlens.operators.joins import union_all
 from buyerlens.operators.running import sum_before, with_running
+from buyerlens.operators.screens import screened, without_keys
 from buyerlens.plans.rewrite import Table, rewrite_tables
 from buyerlens.plans.silver import RETRY_PAUSE, read_silver
 from buyerlens.quality.deliveries import delivery_gate
@@ -77,9 +78,10 @@ def _merge(stored: DataFrame, files: DataFrame, checked: DataFrame, spec: TableS
     rows = _usable_records(files.where(F.col("source_table") == spec.name).join(accepted, "drop_id"), spec)
     turn = rows.columns[0]
     latest = dedup_by_key(rows, key, [-column(turn), *spec.attributes]).drop(turn)
-    merged = union_all([stored.join(latest, key, "left_anti").select(*map(column, stored.columns)), latest])
+    merged = union_all([without_keys(stored, rows.select(key)), latest])
 
-    new_keys = rows.groupBy(key).agg(F.min(turn).alias("turn")).join(stored, key, "left_anti")
+    known = screened(stored, rows.select(key))
+    new_keys = rows.groupBy(key).agg(F.min(turn).alias("turn")).join(known, key, "left_anti")
     inserts = new_keys.groupBy("turn").agg(F.count("*").alias("inserted_rows"))
     entries = checked.join(inserts, "turn", "left").fillna(0, "inserted_rows")
     entries = with_running(entries, [], ["turn"], earlier=sum_before("inserted_rows")).select(

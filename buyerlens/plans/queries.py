@@ -72,7 +72,7 @@ def load_silver(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def _with_silver(spark: SparkSession, folder: str, output: str | None) -> Warehouse:
     exports, warehouse = Exports(spark, folder), Warehouse.at(spark, output)
-    clean = {spec.name: clean_table(exports.delivered(spec), spec) for spec in TABLES}
+    clean = {spec.name: clean_table(exports.delivered(spec), spec, dedup_in_place) for spec in TABLES}
     silver.replace_silver(warehouse, lambda name: warehouse.replace(SILVER, name, clean[name]))
     return warehouse
 
