@@ -14,6 +14,7 @@ from buyerlens.functions.dates import calendar_days
 from buyerlens.functions.money import ratio
 from buyerlens.functions.text import words
 from buyerlens.models.evaluation import area_under_roc, report_quality
+from buyerlens.models.topics import fit_topics
 from buyerlens.operators.joins import overall
 from buyerlens.sources.parquet import parquet_sink
 from buyerlens.sources.scratch import checkpoint
@@ -96,7 +97,7 @@ def review_topics(reviews: DataFrame, output: str, topics: int = 8, min_reviews:
     is_common = Vectors.dense([count >= min_reviews for count in reviews_per_slot])
     common = ElementwiseProduct(inputCol="slots", outputCol="features", scalingVec=is_common)
     counted = checkpoint(common.transform(hashing.transform(comments)).drop("terms", "slots"))
-    model = LDA(
+    lda = LDA(
         k=topics,
         maxIter=TOPIC_PASSES,
         subsamplingRate=1.0,
@@ -107,7 +108,8 @@ def review_topics(reviews: DataFrame, output: str, topics: int = 8, min_reviews:
         docConcentration=[0.4],
         optimizeDocConcentration=False,
         seed=1,
-    ).fit(counted)
+    )
+    model = fit_topics(lda, counted)
     PipelineModel([remover, hashing, common, model]).write().overwrite().save(f"{output}/model")
 
     labels = F.lit(_topic_labels(model, hashing, comments))
@@ -134,7 +136,8 @@ def review_topics(reviews: DataFrame, output: str, topics: int = 8, min_reviews:
 def _topic_labels(model: LDAModel, hashing: HashingTF, comments: DataFrame) -> list[str]:
     """The leading slots of each theme, each named by the most used of its words."""
     leading = [topic.termIndices for topic in model.describeTopics(maxTermsPerTopic=8).orderBy("topic").collect()]
-    terms = comments.select(F.explode("terms").alias("term")).groupBy("term").count()
+    # Without the checkpoint, Spark filters before counting and so hashes every use of every word.
+    terms = checkpoint(comments.select(F.explode("terms").alias("term")).groupBy("term").count())
     slot = F.unwrap_udt("slots")["indices"][0]
     slotted = hashing.transform(terms.withColumn("terms", F.array("term"))).where(slot.isin(sum(leading, [])))
     names = dict(slotted.groupBy(slot).agg(F.max_by("term", F.struct("count", "term"))).collect())
